@@ -1,0 +1,53 @@
+"""The few file operations that tables need, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system. All paths are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._path(location)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def find(self, pattern: str) -> list[str]:
+        """Return the paths that match a glob pattern, sorted."""
+        return [self._relative(match, pattern) for match in self._matches(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """Return the last of the paths that match a glob pattern."""
+        matches = self._matches(pattern)
+        return self._relative(matches[len(matches) - 1], pattern) if matches else None
+
+    def read_text(self, path: str) -> str:
+        """Return the content of a small file."""
+        stream = self._files.open(self._path(self._root, path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        target = self._path(self._root, path)
+        draft = self._path(target.getParent(), f"draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(target.toString())
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path(self._root, pattern)) or []
+
+    @staticmethod
+    def _relative(match, pattern: str) -> str:
+        depth = pattern.count("/") + 1
+        return "/".join(match.getPath().toString().split("/")[-depth:])
