@@ -1,0 +1,77 @@
+"""Reading untrusted JSON. What doesn't fit is null; nothing here ever raises an error.
+
+Documents are held as Spark variants, which know the type of each member, tell a missing member
+from a null one and keep decimal numbers exact.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tellerlake.functions.times import parse_instant
+
+ROOT = "$[0]"
+"""The path of the document inside the result of :func:`parse_framed`."""
+
+_END_MARK = "end of text"
+
+
+def parse_framed(text: Column) -> Column:
+    """Parse the text as the first element of a list that ends with a mark.
+
+    Spark's parser ignores whatever follows a document. Inside the list, such leftovers either
+    break the syntax or take the place of the mark, which :func:`is_whole` then notices.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def is_whole(framed: Column) -> Column:
+    """Test whether the text behind :func:`parse_framed` was exactly one well-formed document."""
+    return F.try_variant_get(framed, "$[1]", "string").eqNullSafe(_END_MARK)
+
+
+def is_object(value: Column) -> Column:
+    """Test whether a variant is a JSON object."""
+    return value.try_cast("struct<_any:string>").isNotNull()
+
+
+def has_members(value: Column) -> Column:
+    """Test whether a variant is a JSON object that is not empty."""
+    return (F.size(value.try_cast("map<string,variant>")) > 0).eqNullSafe(True)
+
+
+def as_integer(value: Column) -> Column:
+    """Read a variant that is a JSON integer of at most 64 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def text_member(document: Column, name: str) -> Column:
+    """Read a member as text."""
+    return F.try_variant_get(document, f"$.{name}", "string")
+
+
+def integer_member(document: Column, name: str) -> Column:
+    """Read a member that is a JSON integer. Fractions and digits in quotes give null."""
+    return as_integer(_member(document, name))
+
+
+def amount_member(document: Column, name: str) -> Column:
+    """Read a member that is a JSON number, rounded half up to two places."""
+    value = _member(document, name)
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number, value.try_cast("decimal(18,2)"))
+
+
+def instant_member(document: Column, name: str) -> Column:
+    """Read a member that is ISO 8601 text ending in ``Z`` or an offset."""
+    return parse_instant(text_member(document, name))
+
+
+def flag_member(document: Column, name: str) -> Column:
+    """Test whether a member is true or 1. Never null."""
+    return text_member(document, name).isin("true", "1").eqNullSafe(True)
+
+
+def _member(document: Column, name: str) -> Column:
+    return F.try_variant_get(document, f"$.{name}", "variant")

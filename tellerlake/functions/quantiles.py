@@ -1,0 +1,28 @@
+"""Quantiles from a mergeable sketch, whose size does not grow with its group."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+RANK_ERROR = 0.0005
+"""How far the share of values below an estimate may be from the share that was asked for."""
+
+
+def estimated_quantiles(column: str, data_type: str, **shares: float) -> list[Column]:
+    """Return one aggregate per named share. Spark computes a single sketch for all of them.
+
+    The sketch holds doubles. Estimates that are a group's extremes are therefore taken from the
+    exact values, which a double may not be able to express.
+    """
+    sketch = F.percentile_approx(
+        F.col(column).cast("double"), list(shares.values()), round(1 / RANK_ERROR)
+    )
+    lowest, highest = F.min(column), F.max(column)
+    return [
+        F.when(sketch[index] <= lowest, lowest)
+        .when(sketch[index] >= highest, highest)
+        .otherwise(sketch[index].cast(data_type))
+        .alias(name)
+        for index, name in enumerate(shares)
+    ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
-OPEN_END = datetime(2999, 12, 31, tzinfo=timezone.utc)
+OPEN_END = datetime(2999, 12, 31, tzinfo=UTC)
 """The ``valid_to`` of a version that is still current."""
 
+# The epoch seconds of the calendar from the year 1 to the year 9999.
+FIRST_SECOND = -62_135_596_800
+LAST_SECOND = 253_402_300_799
+
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
@@ -52,3 +56,15 @@ def utc_month(instant: Column | str) -> Column:
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text that ends in ``Z`` or an offset. Anything else gives null."""
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+
+
+def instant_of_millis(millis: Column) -> Column:
+    """Read epoch milliseconds. A value outside the calendar gives null."""
+    in_calendar = millis.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999)
+    return F.when(in_calendar, F.timestamp_millis(millis))
+
+
+def date_of_second(second: int) -> date:
+    """Return the UTC date of an epoch second, or the nearest date of the calendar."""
+    in_calendar = min(max(second, FIRST_SECOND), LAST_SECOND)
+    return date(1970, 1, 1) + timedelta(days=in_calendar // SECONDS_PER_DAY)

@@ -11,14 +11,14 @@ so the work is a sort, however crowded the windows are.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import period_number
 from tellerlake.operators.ordered import OrderedGroups, next_row, previous_row, running_sum
-from tellerlake.operators.skew import HotKeys, is_small
+from tellerlake.operators.skew import HotKeys
 from tellerlake.session import materialize
 
 _WINDOWS_PER_PERIOD = 8
@@ -41,10 +41,6 @@ class Count:
         if self.seconds < 0:
             raise ValueError(f"A window cannot last {self.seconds} seconds")
 
-    def only(self, condition: Column) -> Count:
-        """Return this count narrowed to the rows that also meet ``condition``."""
-        return replace(self, where=condition if self.where is None else self.where & condition)
-
     def includes(self) -> Column:
         """Test whether a row takes part in the count. Never null."""
         included = F.lit(True) if self.where is None else self.where.eqNullSafe(True)
@@ -68,8 +64,9 @@ def forward_counts(
 
     Args:
         order: The column with the epoch second, and a unique column that orders equal seconds.
-        min_rows: Returns only events whose longest window has this many rows. The others are
-            left out early, which spares most of the work when bursts are rare.
+        min_rows: For callers who only look for windows of this many rows. Events that lie in no
+            such window are left out early, which spares most of the work when bursts are rare.
+            The counts of events whose own longest window is shorter are null.
         sampled_from: A frame with the keys and seconds of ``events`` that is cheaper to scan.
     """
     reach = max(count.seconds for count in counts.values())
@@ -82,8 +79,8 @@ def forward_counts(
     all_counts = {**counts, "_rows": Count(reach)}
 
     profile = (events if sampled_from is None else sampled_from).withColumn("_period", own_period)
-    crowded = None if is_small(profile) else HotKeys.of(profile, group)
-    roomy_rows = rows.where(~crowded.is_hot()) if crowded else rows
+    crowded = HotKeys.of(profile, group)
+    roomy_rows = (rows.where(~crowded.is_hot()) if crowded else rows).repartition(*group)
     if min_rows > 1:
         roomy_rows = _rows_in_bursts(roomy_rows, group, order, reach, min_rows)
     counted = _count_in_place(roomy_rows, group, order, all_counts)
@@ -92,7 +89,8 @@ def forward_counts(
         counted = counted.unionByName(_count_by_sweep(crowded_rows, group, order, all_counts))
 
     if min_rows > 1:
-        counted = counted.where(F.col("_rows") >= min_rows)
+        is_burst = F.col("_rows") >= min_rows
+        counted = counted.withColumns({name: F.when(is_burst, F.col(name)) for name in counts})
     return counted.where(F.col("_period") == own_period).select(*events.columns, *counts)
 
 

@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.operators.lookup import lookup
-from tellerlake.operators.ordered import summary_window
+from tellerlake.operators.skew import rereadable
 
 
-def is_beyond(value: str, gate: Column) -> Column:
+def is_beyond(value: str, gate: str = "gate") -> Column:
     """Test whether a value is strictly above the gate. A null gate lets everything pass."""
-    return gate.isNull() | (F.col(value) > gate)
+    return F.col(gate).isNull() | (F.col(value) > F.col(gate))
+
+
+def highest(rows: DataFrame, column: Column | str) -> int | None:
+    """Return the largest value of an integer column, or None if there is none."""
+    return rows.agg(F.max(column)).first()[0]
 
 
 def beyond_stored(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
@@ -22,33 +27,25 @@ def beyond_stored(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     The gate becomes a literal, so that it is pushed down into the scan of ``rows``.
     """
     is_time = dict(stored.dtypes)[column] == "timestamp"
-    highest = stored.agg(F.max(F.unix_micros(column) if is_time else column)).first()[0]
-    if highest is None:
+    gate = highest(stored, F.unix_micros(column) if is_time else column)
+    if gate is None:
         return rows
-    return rows.where(F.col(column) > (F.timestamp_micros(F.lit(highest)) if is_time else highest))
+    return rows.where(F.col(column) > (F.timestamp_micros(F.lit(gate)) if is_time else gate))
 
 
-def gates_by_run(rows: DataFrame, run: str, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Return, per key and run, the ``gate`` before the run and the ``next_gate`` after it.
+def with_gates(
+    rows: DataFrame, run: str, value: str, keys: Sequence[str] = (), *, spread_by: str
+) -> DataFrame:
+    """Add the ``gate`` that each row meets when successive runs load it, per key.
 
     A run takes the rows above the largest value taken so far. Since a row that raises the maximum
     is always taken, that gate is simply the largest value that earlier runs have seen, and any
-    number of runs can be settled in one pass.
+    number of runs can be settled in one pass. The window sees one row per run.
     """
-    runs = summary_window(keys, run)
-    earlier = F.max("_highest").over(runs.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    earlier_runs = Window.partitionBy(*keys).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    gates = (
         rows.groupBy(*keys, run)
         .agg(F.max(value).alias("_highest"))
-        .withColumn("gate", earlier)
-        .select(*keys, run, "gate", F.greatest("gate", "_highest").alias("next_gate"))
+        .select(*keys, run, F.max("_highest").over(earlier_runs).alias("gate"))
     )
-
-
-def taken_by_runs(
-    rows: DataFrame, run: str, value: str, keys: Sequence[str] = (), *, spread_by: str
-) -> DataFrame:
-    """Keep the rows that successive gated runs take; see :func:`gates_by_run`."""
-    gates = gates_by_run(rows, run, value, keys).drop("next_gate")
-    gated = lookup(rows, gates, [*keys, run], "inner", spread_by=spread_by)
-    return gated.where(is_beyond(value, F.col("gate"))).select(*rows.columns)
+    return lookup(rows, rereadable(gates), [*keys, run], "inner", spread_by=spread_by)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.operators.skew import HotKeys, is_small
+from tellerlake.operators.skew import HotKeys, broadcast_limit, is_small
 
-SALT = "_salt"
+_SALT = "_salt"
 _SALTS_PER_SLICE = 4
+_BYTES_PER_KEY_AND_NUMBER = 24
 
 
 def lookup(
@@ -29,7 +30,7 @@ def lookup(
 
     Args:
         on: The key columns, named alike on both sides.
-        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        how: ``left``, ``inner``, ``semi`` or ``anti``.
         spread_by: A column that varies among the rows of one key, such as the row's id.
         sampled_from: A frame with the keys of ``rows`` that is cheaper to scan, such as the
             table that ``rows`` was joined from.
@@ -38,10 +39,7 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = HotKeys.of(rows if sampled_from is None else sampled_from, keys)
-    if not hot:
-        return rows.join(table, keys, how)
-    joined = with_salt(rows, hot, spread_by).join(with_every_salt(table, hot), [*keys, SALT], how)
-    return joined.drop(SALT)
+    return _salted_join(rows, table, hot, how, spread_by)
 
 
 def resolve(
@@ -58,14 +56,31 @@ def resolve(
     return joined.withColumn(key, F.when(F.col("_found"), F.col(key))).drop("_found")
 
 
-def with_salt(rows: DataFrame, hot: HotKeys, spread_by: str) -> DataFrame:
-    """Give each row of the many side one salt. It is a hash, so retried tasks agree on it."""
-    salt = F.pmod(F.xxhash64(spread_by), hot.slice_count() * _SALTS_PER_SLICE) if hot else None
-    return rows.withColumn(SALT, F.coalesce(F.lit(salt).cast("int"), F.lit(0)))
+def repeated_lookup(
+    rows: DataFrame, key: str, *, spread_by: str
+) -> Callable[[DataFrame], DataFrame]:
+    """Prepare inner joins of the same rows to many tables that hold one number per key.
+
+    The choice between a broadcast and a salted shuffle is made once, from the number of keys.
+    Joins within one plan then share the shuffle of ``rows``.
+    """
+    key_count = rows.agg(F.approx_count_distinct(key)).first()[0]
+    if key_count * _BYTES_PER_KEY_AND_NUMBER <= broadcast_limit(rows.sparkSession):
+        return lambda numbers: rows.join(F.broadcast(numbers), key)
+    hot = HotKeys.of(rows, [key])
+    return lambda numbers: _salted_join(rows, numbers, hot, "inner", spread_by)
 
 
-def with_every_salt(table: DataFrame, hot: HotKeys) -> DataFrame:
-    """Repeat each row of the one side for every salt that its key can have."""
-    salts = hot.slice_count() * _SALTS_PER_SLICE if hot else None
-    last_salt = F.coalesce(F.lit(salts).cast("int"), F.lit(1)) - 1
-    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+def _salted_join(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, spread_by: str
+) -> DataFrame:
+    """Give each row one salt, and repeat the table's row of a hot key for all of its salts.
+
+    The salt is a hash, so a task that is retried sends every row to the same place.
+    """
+    if not hot:
+        return rows.join(table, list(hot.keys), how)
+    salts = F.coalesce(hot.slice_count() * _SALTS_PER_SLICE, F.lit(1))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*hot.keys, _SALT], how).drop(_SALT)

@@ -9,21 +9,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tellerlake.operators.skew import SAMPLES_PER_SLICE, slice_sample
+from tellerlake.operators.skew import SAMPLES_PER_SLICE, is_small, slice_sample
 
 _SLICE = "_slice"
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def summary_window(keys: Sequence[str], order: str) -> WindowSpec:
-    """Return a window over a summary that has just one row per slice or per run.
-
-    Without keys the summary is one group on purpose. ``order`` is never null, so grouping by
-    that fact changes nothing but spares the log Spark's warning about unpartitioned windows.
-    """
-    return Window.partitionBy(*(keys or [F.col(order).isNull()])).orderBy(order)
-
-
 @dataclass(frozen=True, eq=False)
 class Scan:
     """A window function that can be computed slice by slice.
@@ -79,13 +70,14 @@ def row_number() -> Scan:
     return running_sum(F.lit(1))
 
 
-def last_known(value: Column) -> Scan:
-    """The latest non-null value among the row and all before it."""
+def last_known(value: Column, *, before_row: bool = False) -> Scan:
+    """The latest non-null value up to the row, or with ``before_row`` strictly before it."""
+    last_offset = -1 if before_row else 0
     return Scan(
         summarize=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
         carry=lambda known, slices: F.last(known, ignorenulls=True).over(_up_to(slices, -1)),
         finish=lambda carried, window: F.coalesce(
-            F.last(value, ignorenulls=True).over(_up_to(window, 0)), carried
+            F.last(value, ignorenulls=True).over(_up_to(window, last_offset)), carried
         ),
     )
 
@@ -111,15 +103,15 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Choose the cuts for ``rows``. They are valid for any frame that has these columns."""
-        sample = slice_sample(rows.select(*keys, *order))
-        if sample is None:
+        if keys and is_small(rows):
             return cls(keys, order)
-        return cls(keys, order, _slice_number(sample, keys))
+        sample = slice_sample(rows.select(*keys, *order))
+        return cls(keys, order, None if sample is None else _slice_number(sample, keys))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. If a group is cut, ``rows`` is evaluated a second time."""
         if self.slice_number is None:
-            window = summary_window(self.keys, self.order[0]).orderBy(*self.order)
+            window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns(
                 {name: scan.finish(F.lit(None), window) for name, scan in scans.items()}
             )
@@ -138,7 +130,7 @@ class OrderedGroups:
 
     def _carries(self, sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
-        slices = summary_window(self.keys, _SLICE)
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
             sliced.where(F.col(_SLICE) > 0)

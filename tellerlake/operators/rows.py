@@ -1,8 +1,8 @@
-"""Stacking, repeating, updating and merging rows."""
+"""Typing, stacking, repeating, updating and lining up rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,26 @@ _COPIES_PER_TASK = 10_000
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Select the declared columns, in their order and with their types."""
-    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
+    casts = [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items()]
+    return rows.selectExpr(*casts)
+
+
+def record(**values: object) -> Column:
+    """Return a struct of named columns or constants."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
+
+
+def unpivot_records(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
+    """Turn each row into one row per record."""
+    return rows.select(F.inline(F.array(*records)))
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in such a way that later filters don't evaluate them again.
+
+    Spark copies a projected expression into every filter on it, but not a generated one.
+    """
+    return rows.select("*", F.inline(F.array(record(**columns))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,12 +68,6 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, object
     return rows.withColumn("changed", condition.eqNullSafe(True)).withColumns(updated)
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the stored rows that share a key with a change, and add the other changes."""
-    kept = stored.join(changes.select(*keys), list(keys), "left_anti")
-    return union_all([kept, changes])
-
-
 def side_by_side(key: str, **sides: DataFrame) -> DataFrame:
     """Line up tables by their unique key: one struct per side, null where it lacks the key."""
     packed = [rows.select(key, F.struct("*").alias(name)) for name, rows in sides.items()]

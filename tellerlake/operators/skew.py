@@ -9,9 +9,11 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.session import materialize
+
 MIN_SLICE_ROWS_SETTING = "spark.tellerlake.minSliceRows"
 """Session setting: a key with fewer rows than this is never split."""
 
@@ -27,25 +29,32 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Test whether all that ``rows`` is read from fits the session's broadcast limit."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Write out a frame that is about to be read several times, unless its input is small."""
+    return rows if is_small(rows) else materialize(rows)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too small to be scanned by all cores, ahead of costly row work."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    return rows.repartition(cores) if input_bytes(rows) < cores * smallest_split else rows
+    """Spread a small input, which only a task or two would scan, ahead of costly row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows
 
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:
     """Sample ``SAMPLES_PER_SLICE`` rows per slice, a slice being one task's fair share of rows.
 
     The sample has about ``MAX_SLICES * SAMPLES_PER_SLICE`` rows at most, whatever the input's
-    size. Returns None if all rows fit in one slice.
+    size. Returns None if one task can take all rows.
     """
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
@@ -66,8 +75,8 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the hot keys of ``rows`` in two passes over the key columns."""
-        sample = slice_sample(rows.select(*keys))
+        """Find the hot keys of ``rows`` from a count and a sample of the key columns."""
+        sample = None if is_small(rows) else slice_sample(rows.select(*keys))
         if sample is None:
             return cls(keys, {})
         counts = sample.groupBy(F.xxhash64(*keys)).count()

@@ -1,4 +1,7 @@
-"""A folder in which each table is a Parquet file or folder called ``<table>.parquet``."""
+"""A folder in which each table is a Parquet file or folder called ``<table>.parquet``.
+
+Tables are always read with their declared schemas.
+"""
 
 from __future__ import annotations
 
@@ -9,36 +12,37 @@ from pyspark.sql import functions as F
 
 from tellerlake.schemas import Entity, SourceTable, ddl
 
-DEFAULT_FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 1000
+
+
+def read_table(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:
+    """Read one whole table."""
+    return spark.read.schema(ddl(table.columns)).parquet(f"{location}/{table.name}.parquet")
+
+
+def read_tables(spark: SparkSession, location: str, *tables: SourceTable) -> list[DataFrame]:
+    """Read several whole tables."""
+    return [read_table(spark, location, table) for table in tables]
+
+
+def stream_table(
+    spark: SparkSession, location: str, table: SourceTable, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Read a table as a stream of its files, from the oldest on."""
+    # The braces make the path a pattern; as a plain path, a single file would be refused.
+    pattern = f"{location}/{{{table.name}.parquet}}"
+    reader = spark.readStream.schema(ddl(table.columns))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """Reads the folder's tables with their declared schemas, at rest or as streams."""
+    """The folder as a source of the copy jobs, in place of the live database."""
 
     spark: SparkSession
     location: str
 
-    def read(self, table: SourceTable) -> DataFrame:
-        """Read a whole table."""
-        path = f"{self.location}/{table.name}.parquet"
-        return self.spark.read.schema(ddl(table.columns)).parquet(path)
-
     def extract(self, entity: Entity, above: int | None = None) -> DataFrame:
         """Read a table in full, or only the ids beyond ``above``."""
-        rows = self.read(entity)
+        rows = read_table(self.spark, self.location, entity)
         return rows if above is None else rows.where(F.col(entity.key) > above)
-
-    def stream(
-        self, table: SourceTable, files_per_batch: int = DEFAULT_FILES_PER_BATCH
-    ) -> DataFrame:
-        """Read a table as a stream of its files, from the oldest on."""
-        # The braces make the path a pattern; as a plain path, a single file would be refused.
-        pattern = f"{self.location}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(ddl(table.columns))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-
-
-def read_tables(spark: SparkSession, location: str, *tables: SourceTable) -> list[DataFrame]:
-    """Read several whole tables of one folder."""
-    return [ParquetSource(spark, location).read(table) for table in tables]

@@ -10,6 +10,9 @@ from tellerlake.session import scratch_location
 from tellerlake.warehouse.layout import Layout
 from tellerlake.warehouse.table import Table
 
+BUCKETS_SETTING = "spark.tellerlake.buckets"
+"""Session setting: the buckets of tables created from now on. By default one per core."""
+
 MAX_DEFAULT_BUCKETS = 1024
 
 
@@ -19,22 +22,19 @@ class Warehouse:
 
     Attributes:
         location: A folder on any file system that all executors share.
-        buckets: The number of buckets of tables created from now on; a table keeps its own for
-            life. By default one per core of the cluster.
     """
 
     spark: SparkSession
     location: str
-    buckets: int | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """Return a new, empty warehouse in the session's shared scratch folder."""
-        return cls(spark, scratch_location(spark, "warehouse"))
+    def at(cls, spark: SparkSession, location: str | None) -> Warehouse:
+        """Open the warehouse at a location, or a new one in the shared scratch folder."""
+        return cls(spark, location or scratch_location(spark, "warehouse"))
 
     def __getitem__(self, layout: Layout) -> Table:
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = self.buckets or min(cores, MAX_DEFAULT_BUCKETS)
+        per_core = min(self.spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(per_core)))
         return Table(self.spark, f"{self.location}/{layout.name}", layout, buckets)
 
     def checkpoint_location(self, stream: str) -> str:

@@ -23,12 +23,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.operators.rows import upsert
+from tellerlake.functions.times import LAST_SECOND, date_of_second
+from tellerlake.operators.lookup import lookup
+from tellerlake.operators.rows import conform, union_all
 from tellerlake.schemas import ddl
 from tellerlake.session import materialize
 from tellerlake.warehouse.files import Folder
 from tellerlake.warehouse.layout import DAY, MONTH, Layout
 
+Combine = Callable[[DataFrame], DataFrame]
+"""Reduces the stored and the new rows of some keys to the rows that these keys should have."""
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -47,6 +52,22 @@ class Version:
     folders: Sequence[str] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
 
+    def has_reached(self, progress: Progress | None) -> bool:
+        """Test whether the write with this progress has been made already."""
+        if progress is None:
+            return False
+        reached = self.progress.get(progress.name, -1)
+        if reached > progress.position:
+            raise ValueError(
+                f"{progress.name} is back at {progress.position} after {reached}; "
+                "its checkpoint no longer belongs to this table"
+            )
+        return reached == progress.position
+
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        """Return the folders of some months or buckets."""
+        return [folder for folder in self.folders if _partition(folder) in partitions]
+
 
 def _load_number(folder: str) -> int:
     return int(folder.removeprefix("load=").partition("-")[0])
@@ -83,35 +104,36 @@ class Table:
         """Test whether the table was ever written."""
         return self.version().number > 0
 
-    def has_reached(self, progress: Progress | None) -> bool:
-        """Test whether a write with this progress has been made already."""
-        if progress is None:
-            return False
-        return self.version().progress.get(progress.name, -1) >= progress.position
-
     def read(self) -> DataFrame:
-        """Return all rows, with their stamp. A table that was never written is empty."""
-        return self._scan(self.version().folders).drop(DAY)
+        """Return all rows. A table that was never written is empty."""
+        return self.read_stamped().select(*self.layout.columns)
 
-    def read_unstamped(self) -> DataFrame:
-        """Return all rows, with only the columns that writers supply."""
-        return self.read().select(*self.layout.columns)
-
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """Return the rows of some months or buckets, without listing any other's files."""
-        folders = [name for name in self.version().folders if _partition(name) in partitions]
-        return self._scan(folders).drop(DAY)
+    def read_stamped(self) -> DataFrame:
+        """Return all rows together with the time at which each was written."""
+        return self._scan(self.version().folders).drop(DAY)
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """Return the rows of some UTC dates, for a layout with ``dated_by``."""
-        months = {_month(day) for day in days}
-        rows = self._scan_months(lambda month: month in months)
-        return rows.where(F.col(DAY).isin(list(days))).drop(DAY)
+    def read_month(self, month: str) -> DataFrame:
+        """Return the rows of a month like ``202512``, without listing any other's files."""
+        return self._scan(self.version().folders_of({month})).select(*self.layout.columns)
 
-    def read_from_day(self, day: date) -> DataFrame:
-        """Return the rows from a UTC date on, for a layout with ``dated_by``."""
-        rows = self._scan_months(lambda month: month >= _month(day))
-        return rows.where(F.col(DAY) >= day).drop(DAY)
+    def read_period(self, first_second: int, last_second: int = LAST_SECOND) -> DataFrame:
+        """Return the rows whose ``dated_by`` time lies from one epoch second to another."""
+        first, last = date_of_second(first_second), date_of_second(last_second)
+        folders = self.version().folders
+        if self.layout.folder_columns == [MONTH]:
+            folders = [one for one in folders if _month(first) <= _partition(one) <= _month(last)]
+        return (
+            self._scan(folders)
+            .where(F.col(DAY).between(first.isoformat(), last.isoformat()))
+            .where(F.unix_seconds(self.layout.dated_by).between(first_second, last_second))
+            .select(*self.layout.columns)
+        )
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """Return the rows of the months or buckets in which ``rows`` belong."""
+        version = self.version()
+        partitions = self._partitions_of(rows, version.buckets) if version.folders else ()
+        return self._scan(version.folders_of(partitions)).select(*self.layout.columns)
 
     def read_new_for(self, consumer: Table) -> tuple[DataFrame, Progress]:
         """Return what was written since ``consumer`` last caught up, and the progress to store.
@@ -120,61 +142,62 @@ class Table:
         """
         version = self.version()
         seen = consumer.version().progress.get(self.layout.name, 0)
-        rows = self._scan(name for name in version.folders if _load_number(name) > seen)
-        return rows.drop(DAY), Progress(self.layout.name, version.number)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Return the months or buckets in which ``rows`` belong."""
-        value = self.layout.partitioning.value(self.version().buckets).cast("string")
-        return {partition for (partition,) in rows.select(value).distinct().collect()}
+        rows = self._scan(folder for folder in version.folders if _load_number(folder) > seen)
+        return rows.select(*self.layout.columns), Progress(self.layout.name, version.number)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> Table:
         """Make ``rows`` the table's whole content."""
-        return self._write(rows, lambda _: False, progress)
+        old = self.version()
+        return self._write(rows, old, old.folders, progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
         """Add ``rows``, leaving all stored files as they are."""
-        return self._write(rows, lambda _: True, progress)
+        return self._write(rows, self.version(), (), progress)
 
-    def merge(
+    def upsert(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str],
+        combine: Combine | None = None,
         progress: Progress | None = None,
     ) -> Table:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``.
+        """Replace or add rows by key. A key has to stay in its month or bucket.
+
+        Only the months or buckets that ``changes`` fall in are read and written.
 
-        The files of all other partitions are neither read nor written.
+        Args:
+            combine: Is given the changes stacked on the stored rows of their keys, and of no
+                other keys. Without it, the changes simply take the place of those rows.
         """
-        if self.has_reached(progress):
+        old = self.version()
+        if old.has_reached(progress):
             return self
-        if not self.version().folders:
-            return self.replace(combine(self.read(), changes), progress)
+        if not old.folders:
+            return self._write(combine(changes) if combine else changes, old, (), progress)
 
         changes = materialize(changes)
-        if self.layout.partitioning:
-            touched = self.partitions_of(changes)
-        else:
-            touched = set() if changes.isEmpty() else {""}
+        touched = self._partitions_of(changes, old.buckets)
         if not touched:
             return self
-        merged = combine(self.read_partitions(touched), changes)
-        return self._write(merged, lambda folder: _partition(folder) not in touched, progress)
+        folders = old.folders_of(touched)
+        stored = self._scan(folders)
 
-    def upsert(
-        self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None
-    ) -> Table:
-        """Replace or add rows by key. A key comes once, and stays in its partition."""
-        return self.merge(changes, lambda stored, new: upsert(stored, new, keys), progress)
+        def stored_rows(how: str) -> DataFrame:
+            changed_keys = changes.select(*keys).distinct()
+            return lookup(stored, changed_keys, keys, how, spread_by=self.layout.sort_by[-1])
+
+        new_rows = changes
+        if combine:
+            new_rows = combine(stored_rows("semi").select(*changes.columns).union(changes))
+        merged = union_all([stored_rows("anti"), conform(new_rows, self.layout.columns)])
+        return self._write(merged, old, folders, progress)
 
     def compact(self, max_folders: int = 1) -> Table:
-        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
-        counts = Counter(_partition(folder) for folder in self.version().folders)
-        scattered = {partition for partition, count in counts.items() if count > max_folders}
-        if not scattered:
-            return self
-        rows = self.read_partitions(scattered)
-        return self._write(rows, lambda folder: _partition(folder) not in scattered, None)
+        """Rewrite the months or buckets that appends have spread over more than ``max_folders``."""
+        old = self.version()
+        counts = Counter(_partition(folder) for folder in old.folders)
+        scattered = old.folders_of({name for name, count in counts.items() if count > max_folders})
+        return self._write(self._scan(scattered), old, scattered, None) if scattered else self
 
     def superseded_folders(self) -> list[str]:
         """List the folders that neither the current version nor a running write needs."""
@@ -186,6 +209,12 @@ class Table:
             if folder not in in_force and _load_number(folder) <= version.number
         ]
 
+    def _partitions_of(self, rows: DataFrame, buckets: int) -> set[str]:
+        if not self.layout.partitioning:
+            return set() if rows.isEmpty() else {""}
+        value = self.layout.partitioning.value(buckets).cast("string")
+        return {partition for (partition,) in rows.select(value).distinct().collect()}
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         columns = self.layout.file_columns
         paths = [f"{self.location}/{folder}" for folder in folders]
@@ -194,28 +223,21 @@ class Table:
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
-    def _scan_months(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        folders = self.version().folders
-        if self.layout.folder_columns == [MONTH]:
-            folders = [folder for folder in folders if is_wanted(_partition(folder))]
-        return self._scan(folders)
-
     def _find_folders(self, load: str) -> list[str]:
         levels = [load, *[f"{column}=*" for column in self.layout.folder_columns]]
         return self._folder.find("/".join(levels))
 
     def _write(
-        self, rows: DataFrame, keeps: Callable[[str], bool], progress: Progress | None
+        self, rows: DataFrame, old: Version, replaced: Collection[str], progress: Progress | None
     ) -> Table:
-        if self.has_reached(progress):
+        if old.has_reached(progress):
             return self
-        old = self.version()
         number = old.number + 1
         load = f"load={number:08d}-{uuid.uuid4().hex[:8]}"
         writer = self.layout.arrange(rows, old.buckets).write
         writer.partitionBy(self.layout.folder_columns).parquet(f"{self.location}/{load}")
 
-        folders = [*filter(keeps, old.folders), *self._find_folders(load)]
+        folders = sorted({*old.folders, *self._find_folders(load)}.difference(replaced))
         reached = {progress.name: progress.position} if progress else {}
         new = Version(number, old.buckets, folders, {**old.progress, **reached})
         self._folder.create_text(f"_versions/{number:08d}.json", json.dumps(asdict(new), indent=1))

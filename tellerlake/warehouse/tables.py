@@ -63,11 +63,6 @@ def _landing(kind: str) -> Layout:
     )
 
 
-def _updated_copy(entity: Entity, note: Columns) -> Layout:
-    columns = {**entity.stored_columns, **note}
-    return _declare(f"updated_{entity.short_name}", columns, sort_by=(entity.key,))
-
-
 STAGING = {
     entity: _declare(
         f"staging_{entity.short_name}",
@@ -104,9 +99,14 @@ RAW_STREAMED_TRANSACTIONS = _declare(
     {**TRANSACTION.columns, "src_ts": "timestamp", **MESSAGE_KEY},
     sort_by=("txn_id",),
     partitioning=by_id_range("txn_id"),
+    spread=Spread.BY_FOLDER,
     dated_by="txn_ts",
 )
 
+RAW_KEY_GATED_TRANSACTIONS = _declare(
+    "raw_transaction_key_gated", TRANSACTION.columns, sort_by=("txn_id",)
+)
+
 RAW_ACCOUNT_EXTRACTS = _declare(
     "raw_account_extract", ACCOUNT_EXTRACT.stored_columns, sort_by=("account_id",)
 )
@@ -208,11 +208,20 @@ FRAUD_DAILY = _declare(
     spread=Spread.BY_RANGE,
 )
 
+FRAUD_MODEL = _declare(
+    "dm_fraud_model", {"feature": "string", "weight": "double"}, sort_by=("feature",)
+)
+
 UPDATED = {
-    CUSTOMER: _updated_copy(CUSTOMER, {"outcome": "string"}),
-    ACCOUNT: _updated_copy(ACCOUNT, {"changed": "boolean"}),
-    CARD: _updated_copy(CARD, {"changed": "boolean"}),
-    TERMINAL: _updated_copy(TERMINAL, {"changed": "boolean"}),
+    entity: _declare(
+        f"updated_{entity.short_name}", {**entity.stored_columns, **notes}, sort_by=(entity.key,)
+    )
+    for entity, notes in {
+        CUSTOMER: {"changed": "boolean", "outcome": "string"},
+        ACCOUNT: {"changed": "boolean"},
+        CARD: {"changed": "boolean"},
+        TERMINAL: {"changed": "boolean"},
+    }.items()
 }
 
 LOAD_WATERMARKS = _declare(
@@ -263,13 +272,16 @@ LIVE_TERMINAL_HOURS = _declare(
     partitioning=by_month("hour_start"),
 )
 
-LIVE_WITHDRAWALS = _declare(
-    "live_withdrawal",
-    without(TRANSACTION.columns, "currency_code"),
-    sort_by=("txn_ts",),
-    partitioning=by_month("txn_ts"),
-    dated_by="txn_ts",
-)
+LIVE_WITHDRAWALS = {
+    fraud_type: _declare(
+        f"live_withdrawal_{fraud_type}",
+        without(TRANSACTION.columns, "currency_code"),
+        sort_by=("txn_ts",),
+        partitioning=by_month("txn_ts"),
+        dated_by="txn_ts",
+    )
+    for fraud_type in ALERTS
+}
 
 LIVE_CARD_CHANGES = _declare(
     "live_card_change",
@@ -283,26 +295,6 @@ LIVE_CARD_CHANGES = _declare(
     sort_by=("card_id", "valid_from"),
 )
 
-LIVE_REPLACED_TRANSACTIONS = _declare(
-    "live_replaced_transaction", {"card_id": "bigint", "txn_ts": "timestamp"}, sort_by=("card_id",)
-)
-
-LIVE_HITS = _by_card(
-    "live_fraud_hit",
-    {
-        "card_id": "bigint",
-        "slot": "bigint",
-        "fraud_type": "string",
-        "second": "bigint",
-        "txn_id": "bigint",
-        "terminal_id": "bigint",
-        "card_status_at_txn": "string",
-    },
-    "slot",
-)
-
-LIVE_ALERTS = _by_card("live_fraud_alert", _ALERT)
-
-LIVE_FRAUD_DAILY = _declare(
-    "live_fraud_daily", FRAUD_DAILY.columns, sort_by=FRAUD_DAILY.sort_by, spread=Spread.BY_RANGE
+LIVE_TOUCHED_CARDS = _declare(
+    "live_touched_card", {"card_id": "bigint", "touched_at": "timestamp"}, sort_by=("card_id",)
 )
