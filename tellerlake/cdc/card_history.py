@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.cdc.envelope import ARRIVAL_ORDER, CARD_EVENTS, events_of
-from tellerlake.functions import documents
-from tellerlake.functions.times import utc_date, whole_second
+from tellerlake.functions.json_text import read_members
+from tellerlake.functions.times import parse_instant, utc_date, whole_second
 from tellerlake.operators.as_of import as_of
 from tellerlake.operators.ordered import previous_row, row_number, scan_groups
 from tellerlake.operators.ranking import latest
-from tellerlake.operators.rows import record
+from tellerlake.operators.rows import compute_once, record
 from tellerlake.operators.skew import rereadable
 from tellerlake.operators.versions import as_versions
 from tellerlake.schemas import MESSAGE_KEY
@@ -23,6 +23,8 @@ CHANGE_ORDER = ("valid_from", *ARRIVAL_ORDER)
 UNKNOWN_STATUS = "UNKNOWN"
 AUDITED_ATTRIBUTES = ("card_number", "account_id", "status", "is_deleted")
 
+_IMAGE = {**dict.fromkeys(tables.CARD_STATE, "string"), "account_id": "bigint"}
+
 
 def card_changes(events: DataFrame) -> DataFrame:
     """Read from each card event the state that the card has from ``valid_from`` on.
@@ -30,15 +32,16 @@ def card_changes(events: DataFrame) -> DataFrame:
     A delete has no image afterwards, so it keeps whatever the image before holds.
     """
     is_delete = F.col("op") == "d"
-    image = F.when(is_delete, F.col("before")).otherwise(F.col("after"))
-    return events.select(
+    image = F.when(is_delete, F.col("payload_before")).otherwise(F.col("payload_after"))
+    is_deleted = is_delete | F.col("image.is_deleted").isin("true", "1").eqNullSafe(True)
+    return compute_once(events, image=read_members(image, _IMAGE)).select(
         F.col("entity_id").alias("card_id"),
-        documents.text_member(image, "card_number").alias("card_number"),
-        documents.integer_member(image, "account_id").alias("account_id"),
-        documents.text_member(image, "status").alias("status"),
-        documents.instant_member(image, "opened_at").alias("opened_at"),
-        documents.instant_member(image, "closed_at").alias("closed_at"),
-        (is_delete | documents.flag_member(image, "is_deleted")).cast("int").alias("is_deleted"),
+        "image.card_number",
+        "image.account_id",
+        "image.status",
+        parse_instant(F.col("image.opened_at")).alias("opened_at"),
+        parse_instant(F.col("image.closed_at")).alias("closed_at"),
+        is_deleted.cast("int").alias("is_deleted"),
         F.col("src_ts").alias("valid_from"),
         *MESSAGE_KEY,
     )
@@ -50,8 +53,8 @@ def changes_in(messages: DataFrame) -> DataFrame:
 
 
 def status_changes_in(messages: DataFrame) -> DataFrame:
-    """Return only those columns of :func:`changes_in` that tell whether a card may be used."""
-    return changes_in(messages).select("card_id", "status", "is_deleted", *CHANGE_ORDER)
+    """Return each change once, with only the columns that tell whether a card may be used."""
+    return changes_in(messages).select("card_id", "status", "is_deleted", *CHANGE_ORDER).distinct()
 
 
 def current_states(changes: DataFrame) -> DataFrame:

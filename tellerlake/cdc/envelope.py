@@ -5,23 +5,23 @@ A message's value is an envelope, either bare or as the member ``payload`` besid
     {"before": {...} or null, "after": {...} or null, "op": "u", "ts_ms": 1768900000000}
 
 An event has the message's topic, partition, offset and ``broker_ts``, plus ``kind``, ``op``,
-``entity_id``, ``src_ts`` and its two row images: as variants in ``before`` and ``after``, and as
-JSON text in ``payload_before`` and ``payload_after``. Spark computes only the form that is used.
+``entity_id``, ``src_ts`` and the row's images ``payload_before`` and ``payload_after`` as JSON text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions import documents
+from tellerlake.functions import json_text
 from tellerlake.functions.predicates import any_of
 from tellerlake.functions.times import instant_of_millis
 from tellerlake.operators.rows import compute_once
 from tellerlake.operators.skew import use_all_cores
-from tellerlake.schemas import MESSAGE_KEY
+from tellerlake.schemas import MESSAGE_KEY, ddl
 
 ARRIVAL_ORDER = ("kafka_partition", "kafka_offset", "topic")
 """Orders the events of one row that have the same time."""
@@ -45,98 +45,71 @@ TRANSACTION_EVENTS = Kind("transaction", "txn_id", ("r", "c"))
 CARD_EVENTS = Kind("card", "card_id", ("r", "c", "u", "d"))
 KINDS = (TRANSACTION_EVENTS, CARD_EVENTS)
 
-_ENVELOPE = "struct<op:string, ts_ms:variant, before:variant, after:variant>"
-_DIGITS_OF_A_DOUBLE = 15
+_ENVELOPE = {"op": "string", "ts_ms": "string", "before": "string", "after": "string"}
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add an event's columns to every message, and the ``reason`` to drop it, null for none."""
-    opened = _open_envelopes(use_all_cores(messages))
-    identified = compute_once(
-        opened, entity_id=F.coalesce(_entity_id(F.col("after")), _entity_id(F.col("before")))
-    )
-    picked_up = instant_of_millis(documents.as_integer(F.col("ts_ms")))
+def events_of(messages: DataFrame, *kinds: Kind) -> DataFrame:
+    """Return the events of the given kinds, by default of both. Repeated deliveries stay.
+
+    A transaction has no image before. Its image after falls back on the message's ``before``.
+    """
+    kinds = kinds or KINDS
+    judged = _judge(messages.where(any_of(kind.has_topic() for kind in kinds)), kinds)
+    before, after = F.col("before"), F.col("after")
     is_transaction = TRANSACTION_EVENTS.has_topic()
-    falls_back = is_transaction & _only_before_is_filled()
-    return identified.select(
-        *messages.columns,
-        F.coalesce(*[F.when(kind.has_topic(), kind.name) for kind in KINDS]).alias("kind"),
+    falls_back = is_transaction & (after == json_text.EMPTY_OBJECT)
+    picked_up = instant_of_millis(F.col("ts_ms").try_cast("bigint"))
+    return judged.where("reason IS NULL").select(
+        *MESSAGE_KEY,
+        F.substring_index("topic", ".", -1).alias("kind"),
         "op",
         "entity_id",
+        F.when(~is_transaction, before).alias("payload_before"),
+        F.when(falls_back, before).otherwise(after).alias("payload_after"),
         F.coalesce(picked_up, "broker_ts").alias("src_ts"),
-        "before",
-        F.when(falls_back, F.col("before")).otherwise(F.col("after")).alias("after"),
-        F.when(~is_transaction, _image_text("before")).alias("payload_before"),
-        F.when(falls_back, _image_text("before"))
-        .otherwise(_image_text("after"))
-        .alias("payload_after"),
-        _reason_to_drop().alias("reason"),
+        "broker_ts",
     )
 
 
-def events_of(messages: DataFrame, *kinds: Kind) -> DataFrame:
-    """Return the events of the given kinds, by default of both. Repeated deliveries stay."""
-    routed = messages.where(any_of(kind.has_topic() for kind in kinds or KINDS))
-    return decode(routed).where(F.col("reason").isNull()).drop("reason", "msg_key", "msg_value")
-
-
-def dead_letters(decoded: DataFrame) -> DataFrame:
-    """Return each dropped message among the rows of :func:`decode` once, with the reason."""
-    dropped = decoded.where(F.col("reason").isNotNull())
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """Return, once each, the messages that yield no event, with the first reason that applies."""
+    dropped = _judge(messages, KINDS).where("reason IS NOT NULL")
     return dropped.select(*MESSAGE_KEY, "reason", "msg_value", "broker_ts").distinct()
 
 
-def with_images(landed: DataFrame) -> DataFrame:
-    """Give events that were stored as text their ``before`` and ``after`` variants again."""
-    return compute_once(
-        landed, before=F.try_parse_json("payload_before"), after=F.try_parse_json("payload_after")
+def _judge(messages: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    """Add the envelope's members, the ``entity_id`` and the ``reason`` to drop a message."""
+    has_topic = {kind: kind.has_topic() for kind in kinds}
+    ids = [
+        F.when(has_topic[kind], json_text.integer_member(F.col(image), kind.key))
+        for kind in kinds
+        for image in ("after", "before")
+    ]
+    is_allowed = any_of(has_topic[kind] & F.col("op").isin(*kind.ops) for kind in kinds)
+    reason = (
+        F.when(~any_of(has_topic.values()), "other_topic")
+        .when(~F.col("has_envelope"), "no_envelope")
+        .when(F.isnull("op"), "no_op")
+        .when(~is_allowed, "op_not_allowed")
+        .when(F.isnull("entity_id"), "no_key")
     )
+    opened = _open_envelopes(use_all_cores(messages))
+    return compute_once(opened, entity_id=F.coalesce(*ids)).withColumn("reason", reason)
 
 
 def _open_envelopes(messages: DataFrame) -> DataFrame:
-    """Add the envelope's members as columns, parsing each message once."""
-    parsed = compute_once(messages, _value=documents.parse_framed(F.col("msg_value")))
-    value, payload = F.col("_value"), f"{documents.ROOT}.payload"
-    is_wrapped = F.try_variant_get(value, payload, "variant").isNotNull()
-    envelope = (
-        F.when(~documents.is_whole(value), None)
-        .when(is_wrapped, F.try_variant_get(value, payload, _ENVELOPE))
-        .otherwise(F.try_variant_get(value, documents.ROOT, _ENVELOPE))
-    )
-    opened = compute_once(parsed, _envelope=envelope, _is_wrapped=is_wrapped)
-    return opened.select("*", "_envelope.*")
-
-
-def _entity_id(image: Column) -> Column:
-    ids = [F.when(kind.has_topic(), documents.integer_member(image, kind.key)) for kind in KINDS]
-    return F.coalesce(*ids)
-
-
-def _only_before_is_filled() -> Column:
-    return documents.is_object(F.col("before")) & ~documents.has_members(F.col("after"))
-
-
-def _image_text(image: str) -> Column:
-    """Return an image as JSON text, ``{}`` if there is none.
-
-    Cutting it out of the message is several times faster than printing the variant, but passes
-    fractions through a double, so an amount with too many digits takes the slow way.
-    """
-    is_long = F.length(documents.text_member(F.col(image), "amount")) > _DIGITS_OF_A_DOUBLE
-    return (
-        F.when(~documents.is_object(F.col(image)), "{}")
-        .when(is_long, F.to_json(image))
-        .when(F.col("_is_wrapped"), F.get_json_object("msg_value", f"$.payload.{image}"))
-        .otherwise(F.get_json_object("msg_value", f"$.{image}"))
-    )
-
-
-def _reason_to_drop() -> Column:
-    is_allowed = any_of(kind.has_topic() & F.col("op").isin(*kind.ops) for kind in KINDS)
-    return (
-        F.when(~any_of(kind.has_topic() for kind in KINDS), "other_topic")
-        .when(F.col("_envelope").isNull(), "no_envelope")
-        .when(F.col("op").isNull(), "no_op")
-        .when(~is_allowed, "op_not_allowed")
-        .when(F.col("entity_id").isNull(), "no_key")
+    """Add the envelope's members, reading the bare and the wrapped form in a single parse."""
+    text, value = F.col("msg_value"), json_text.unframe("_parsed")
+    either_form = {**_ENVELOPE, "payload": f"struct<{ddl(_ENVELOPE)}>"}
+    parsed = json_text.parse_framed(json_text.shield_long_number(text, "amount"), either_form)
+    bare = F.when(~json_text.has_member(text, "payload"), value.dropFields("payload"))
+    envelope = F.coalesce(value["payload"], bare)
+    opened = compute_once(compute_once(messages, _parsed=parsed), _envelope=envelope)
+    return opened.select(
+        *messages.columns,
+        F.isnotnull("_envelope").alias("has_envelope"),
+        "_envelope.op",
+        "_envelope.ts_ms",
+        json_text.object_text(F.col("_envelope.before")).alias("before"),
+        json_text.object_text(F.col("_envelope.after")).alias("after"),
     )

@@ -27,7 +27,7 @@ def land_messages(
 
     def land(kind: Kind) -> None:
         table = warehouse[LANDING_TABLES[kind]]
-        events = events_of(messages, kind).select(*table.layout.columns).distinct()
+        events = events_of(messages, kind).distinct()
         if table.exists():
             events = events.join(_landed_around(table, messages), list(MESSAGE_KEY), "anti")
         table.append(events, progress)

@@ -27,7 +27,7 @@ def cdc_transactions_typed(
 
 def cdc_dead_letters(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store every message that yields no event, with the reason."""
-    dropped = envelope.dead_letters(envelope.decode(read_table(spark, source, CDC_MESSAGE)))
+    dropped = envelope.dead_letters(read_table(spark, source, CDC_MESSAGE))
     table = Warehouse.at(spark, warehouse)[tables.DEAD_LETTERS]
     return table.replace(dropped).read().drop("broker_ts")
 

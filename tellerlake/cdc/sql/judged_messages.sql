@@ -29,7 +29,7 @@ opened AS (
             try_cast(regexp_extract(json_extract(image_after, id_path), '^-?\d+$') AS BIGINT),
             try_cast(regexp_extract(json_extract(image_before, id_path), '^-?\d+$') AS BIGINT)
         ) AS entity_id,
-        try_cast(regexp_extract(json_extract(envelope, '$.ts_ms'), '^-?\d+$') AS BIGINT) AS ts_ms
+        try_cast(regexp_extract(envelope ->> '$.ts_ms', '^-?\d+$') AS BIGINT) AS ts_ms
     FROM unwrapped
 )
 SELECT

@@ -6,28 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.cdc.envelope import ARRIVAL_ORDER, TRANSACTION_EVENTS, events_of
-from tellerlake.functions import documents
+from tellerlake.functions.json_text import read_members
+from tellerlake.functions.times import parse_instant
 from tellerlake.operators.ranking import latest
-from tellerlake.schemas import MESSAGE_KEY, TRANSACTION
+from tellerlake.operators.rows import compute_once
+from tellerlake.schemas import MESSAGE_KEY, TRANSACTION, without
 from tellerlake.warehouse.table import Progress, Table
 
 
 def typed_events(events: DataFrame) -> DataFrame:
     """Read each event's image as a transaction. An unreadable member gives null, not an error."""
-    image = F.col("after")
-    return events.select(
-        F.col("entity_id").alias("txn_id"),
-        documents.integer_member(image, "card_id").alias("card_id"),
-        documents.integer_member(image, "terminal_id").alias("terminal_id"),
-        documents.instant_member(image, "txn_ts").alias("txn_ts"),
-        documents.amount_member(image, "amount").alias("amount"),
-        documents.text_member(image, "currency_code").alias("currency_code"),
-        documents.text_member(image, "txn_type").alias("txn_type"),
-        documents.text_member(image, "status").alias("status"),
-        "src_ts",
-        "broker_ts",
-        *MESSAGE_KEY,
-    )
+    members = {**without(TRANSACTION.columns, "txn_id"), "txn_ts": "string"}
+    parsed = compute_once(events, image=read_members(F.col("payload_after"), members))
+    return parsed.select(
+        F.col("entity_id").alias("txn_id"), "image.*", "src_ts", "broker_ts", *MESSAGE_KEY
+    ).withColumn("txn_ts", parse_instant(F.col("txn_ts")))
 
 
 def last_forms(typed: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ A withdrawal's window is itself and those after it that are at most ``window_sec
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from typing import ClassVar
 
@@ -226,6 +226,14 @@ class AmountProbe(Rule):
 DEFAULT_RULES = (RapidWithdrawals(), BlockedCardAttempts(), AmountProbe())
 
 
+def rules_with(thresholds: Mapping[str, Mapping[str, object]]) -> list[Rule]:
+    """Return the three rules with some of their fields replaced, given by fraud type."""
+    unknown = set(thresholds) - {rule.fraud_type for rule in DEFAULT_RULES}
+    if unknown:
+        raise ValueError(f"No such rule: {', '.join(sorted(unknown))}")
+    return [replace(rule, **thresholds.get(rule.fraud_type, {})) for rule in DEFAULT_RULES]
+
+
 def all_alerts(evidence: Evidence, rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
     """Stack the alerts of several rules."""
     return union_all(rule.alerts(evidence) for rule in rules)

@@ -6,7 +6,7 @@ WITH RECURSIVE pairs AS (
     WHERE terminal_id IS NOT NULL
 ),
 arrows (from_kind, from_id, to_kind, to_id, own_part, damping) AS (
-    SELECT 'card', card_id, 'terminal', terminal_id, 0, 1 FROM pairs
+    SELECT 'card', card_id, 'terminal', terminal_id, 0::DOUBLE, 1::DOUBLE FROM pairs
     UNION ALL SELECT 'terminal', terminal_id, 'card', card_id, 0.15 * base, 0.85 FROM pairs
 ),
 scores (half_step, kind, entity_id, score) AS (

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions import documents
+from tellerlake.functions.json_text import parse_framed, unframe
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ordered import next_row, running_sum, scan_groups
 from tellerlake.operators.rows import compute_once, record, union_all
@@ -123,11 +123,10 @@ def lag_incidents(readings: DataFrame, lag_limit: int = DEFAULT_LAG_LIMIT) -> Da
 
 
 def _connector_states(probes: DataFrame) -> DataFrame:
-    replies = compute_once(probes, reply=documents.parse_framed(F.col("body")))
-    state = F.try_variant_get("reply", f"{documents.ROOT}.connector.state", "string")
-    is_running = (
-        (F.col("http_status") == 200) & documents.is_whole(F.col("reply")) & (state == "RUNNING")
-    ).eqNullSafe(True)
+    parsed = parse_framed(F.col("body"), {"connector": "struct<state:string>"})
+    replies = compute_once(probes, _parsed=parsed)
+    state = unframe("_parsed")["connector"]["state"]
+    is_running = ((F.col("http_status") == 200) & (state == "RUNNING")).eqNullSafe(True)
     return replies.select("polled_at", "connector", is_running.alias("is_running")).distinct()
 
 

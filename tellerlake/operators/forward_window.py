@@ -21,7 +21,7 @@ from tellerlake.operators.ordered import OrderedGroups, next_row, previous_row,
 from tellerlake.operators.skew import HotKeys
 from tellerlake.session import materialize
 
-_WINDOWS_PER_PERIOD = 8
+_WINDOWS_PER_PERIOD = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,7 +73,12 @@ def forward_counts(
     period_seconds = max(reach, 1) * _WINDOWS_PER_PERIOD
     second = F.col(order[0])
     own_period = period_number(second, period_seconds)
-    seen_from = F.sequence(period_number(second - reach, period_seconds), own_period)
+    # To tell whether its first events lie in a burst, a period also needs the end of the last.
+    look_back = reach if min_rows > 1 else 0
+    seen_from = F.sequence(
+        period_number(second - reach, period_seconds),
+        period_number(second + look_back, period_seconds),
+    )
     rows = events.withColumn("_period", F.explode(seen_from))
     group = [key, "_period"]
     all_counts = {**counts, "_rows": Count(reach)}

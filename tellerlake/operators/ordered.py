@@ -7,12 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tellerlake.operators.skew import SAMPLES_PER_SLICE, is_small, slice_sample
+from tellerlake.operators.skew import Cuts, is_small
 
 _SLICE = "_slice"
-_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,95 +90,61 @@ class OrderedGroups:
     still shuffled only once. Without keys the whole input is one group.
 
     Attributes:
-        slice_number: Rises along the order within a group that is cut, and is 0 in other groups.
-            None if no group is cut.
+        cuts: None if every group fits one task.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Choose the cuts for ``rows``. They are valid for any frame that has these columns."""
-        if keys and is_small(rows):
-            return cls(keys, order)
-        sample = slice_sample(rows.select(*keys, *order))
-        return cls(keys, order, None if sample is None else _slice_number(sample, keys))
+        return cls(keys, order, None if keys and is_small(rows) else Cuts.of(rows, keys, order))
 
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice number, which rises along the order within its group."""
+        return self.cuts.with_slice(rows, name) if self.cuts else rows.withColumn(name, F.lit(0))
+
+    def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
         """Add one column per scan. If a group is cut, ``rows`` is evaluated a second time."""
-        if self.slice_number is None:
+        if self.cuts is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns(
                 {name: scan.finish(F.lit(None), window) for name, scan in scans.items()}
             )
 
-        sliced = rows.withColumn(_SLICE, self.slice_number)
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        is_own = [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in (*self.keys, _SLICE)]
         # The carries have at most two rows per cut, and the sample bounds the cuts.
-        carries = F.broadcast(self._carries(sliced, scans))
+        carries = F.broadcast(self._carries(rows, scans))
         return (
-            sliced.join(carries, F.struct(*self.keys, _SLICE) == F.col("_carry_to"), "left")
+            self.with_slice(rows, _SLICE)
+            .join(carries, is_own, "left")
+            .select(*rows.columns, _SLICE, "_carry")
             .withColumns(
                 {name: scan.finish(F.col("_carry")[name], window) for name, scan in scans.items()}
             )
-            .drop(_SLICE, "_carry_to", "_carry")
+            .drop(_SLICE, "_carry")
         )
 
-    def _carries(self, sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+    def _carries(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
-            sliced.where(F.col(_SLICE) > 0)
+            self.with_slice(rows.where(self.cuts.in_cut_group), _SLICE)
             .groupBy(*self.keys, _SLICE)
             .agg(*[scan.summarize(position).alias(name) for name, scan in scans.items()])
             .select(
-                F.struct(*self.keys, _SLICE).alias("_carry_to"), F.struct(*carried).alias("_carry")
+                *[F.col(name).alias(f"_of{name}") for name in (*self.keys, _SLICE)],
+                F.struct(*carried).alias("_carry"),
             )
         )
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **scans: Scan
 ) -> DataFrame:
     """Run scans over the groups of ``rows``, which should be cheap to read several times."""
     return OrderedGroups.of(rows, keys, order).scan(rows, **scans)
-
-
-def _slice_number(sample: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Cut after every slice's worth of sampled rows that all belong to one group."""
-
-    def group_of(position: Column) -> Column:
-        return F.xxhash64(F.lit(0), *[position[key] for key in keys])
-
-    def is_cut(position: Column, index: Column) -> Column:
-        slice_start = F.get("positions", index - SAMPLES_PER_SLICE)
-        ends_slice = (index > 0) & (index % SAMPLES_PER_SLICE == 0)
-        return ends_slice & (group_of(slice_start) == group_of(position))
-
-    own_position = F.struct(*sample.columns)
-    cuts_json, cut_groups = (
-        sample.agg(F.sort_array(F.collect_list(own_position)).alias("positions"))
-        .select(F.filter("positions", is_cut).alias("cuts"))
-        .select(F.to_json("cuts", _MICROSECONDS), F.transform("cuts", group_of))
-        .first()
-    )
-    if not cut_groups:
-        return None
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema), _MICROSECONDS)
-    passed_cuts = _count_up_to(cuts, len(cut_groups), own_position)
-    return F.when(group_of(own_position).isin(set(cut_groups)), passed_cuts + 1).otherwise(0)
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """Count the elements of a sorted array that are at most ``value``, by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(
-            F.get(ascending, found + step - 1) <= value, found + step
-        ).otherwise(found),
-    )

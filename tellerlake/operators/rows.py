@@ -29,7 +29,7 @@ def unpivot_records(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
     return rows.select(F.inline(F.array(*records)))
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that later filters don't evaluate them again.
 
     Spark copies a projected expression into every filter on it, but not a generated one.

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tellerlake.session import materialize
 
@@ -20,7 +21,8 @@ MIN_SLICE_ROWS_SETTING = "spark.tellerlake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 SAMPLES_PER_SLICE = 32
 MAX_SLICES = 8192
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
+_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -95,3 +97,59 @@ class HotKeys:
         hashes, counts = zip(*self.slices_by_hash.items())
         by_hash = F.map_from_arrays(F.lit(list(hashes)), F.lit(list(counts)))
         return F.when(self.is_hot(), by_hash[F.xxhash64(*self.keys)])
+
+
+@dataclass(frozen=True, eq=False)
+class Cuts:
+    """The points at which large ordered groups are cut; no more than about ``MAX_SLICES``.
+
+    Attributes:
+        points: A constant, sorted array of ``count`` positions.
+        position: A row's own position: a struct of its keys and its order columns.
+        in_cut_group: Tests whether a row's group has any cut.
+    """
+
+    points: Column
+    count: int
+    position: Column
+    in_cut_group: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+        """Cut after every slice's worth of sampled rows that all belong to one group."""
+        sample = slice_sample(rows.select(*keys, *order))
+        if sample is None:
+            return None
+
+        def group_of(position: Column) -> Column:
+            return F.xxhash64(F.lit(0), *[position[key] for key in keys])
+
+        def is_cut(position: Column, index: Column) -> Column:
+            slice_start = F.get("positions", index - SAMPLES_PER_SLICE)
+            ends_slice = (index > 0) & (index % SAMPLES_PER_SLICE == 0)
+            return ends_slice & (group_of(slice_start) == group_of(position))
+
+        own_position = F.struct(*sample.columns)
+        points_json, cut_groups = (
+            sample.agg(F.sort_array(F.collect_list(own_position)).alias("positions"))
+            .select(F.filter("positions", is_cut).alias("points"))
+            .select(F.to_json("points", _MICROSECONDS), F.transform("points", group_of))
+            .first()
+        )
+        if not cut_groups:
+            return None
+        points = F.from_json(F.lit(points_json), ArrayType(sample.schema), _MICROSECONDS)
+        return cls(points, len(cut_groups), own_position, group_of(own_position).isin({*cut_groups}))
+
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row, or null outside the cut groups.
+
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        passed = F.col(name)
+        rows = rows.withColumn(name, F.when(self.in_cut_group, 0))
+        for bit in reversed(range(self.count.bit_length())):
+            further = passed + 2**bit
+            is_reached = F.get(self.points, further - 1) <= self.position
+            rows = rows.withColumn(name, F.when(is_reached, further).otherwise(passed))
+        return rows

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from tellerlake.cdc.card_history import build_history, card_changes
-from tellerlake.cdc.envelope import with_images
 from tellerlake.cdc.transactions import typed_events, upsert_transactions
 from tellerlake.plans.fact import Dimensions, rebuild_fact
 from tellerlake.session import run_concurrently
@@ -24,10 +23,10 @@ def load_landed_transactions(warehouse: Warehouse) -> Table:
     """Upsert the transaction events that have landed since the last run, whatever their ids."""
     table = warehouse[tables.RAW_STREAMED_TRANSACTIONS]
     landed, progress = warehouse[tables.LANDED_TRANSACTION_EVENTS].read_new_for(table)
-    return upsert_transactions(table, typed_events(with_images(landed)), progress)
+    return upsert_transactions(table, typed_events(landed), progress)
 
 
 def rebuild_card_history(warehouse: Warehouse) -> Table:
     """Replace the card history by that of all landed card events."""
-    events = with_images(warehouse[tables.LANDED_CARD_EVENTS].read())
+    events = warehouse[tables.LANDED_CARD_EVENTS].read()
     return warehouse[tables.CARD_HISTORY].replace(build_history(card_changes(events)))

@@ -26,8 +26,7 @@ def monthly_totals(transactions: DataFrame) -> DataFrame:
 def numbered_in_parts(transactions: DataFrame) -> DataFrame:
     """Add a gapless ``row_no`` in order of id, and the ``part_no`` of an unbroken range of it."""
     ranges = OrderedGroups.of(transactions, [], ["txn_id"])
-    numbered = ranges.scan(transactions, row_no=row_number())
-    return numbered.withColumn("part_no", F.coalesce(F.lit(ranges.slice_number), F.lit(1)))
+    return ranges.with_slice(ranges.scan(transactions, row_no=row_number()), "part_no")
 
 
 def unify(copied: DataFrame, streamed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_MESSAGES_PER_BATCH = 1_000_000
+MESSAGES_PER_BATCH = 1_000_000
 
 
 def checked_topics(topics: str | Iterable[str]) -> list[str]:
@@ -23,7 +23,7 @@ def broker_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topics: str | Iterable[str],
-    messages_per_batch: int = DEFAULT_MESSAGES_PER_BATCH,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
 ) -> DataFrame:
     """Subscribe to the topics from their earliest messages on."""
     records = spark.readStream.format("kafka").options(

@@ -13,6 +13,9 @@ from tests.support.settings import AS_IF_LARGE, session_settings
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# The tests run many tiny jobs, for which the JVM's optimising compiler doesn't pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             BUCKETS_SETTING: "4",

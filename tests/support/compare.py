@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -29,9 +28,9 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def stated(folder: Path | str, name: str, without: Sequence[str] = ()) -> pa.Table:
+def stated(folder: Path | str, name: str) -> pa.Table:
     """Return the result of one of the library's plain SQL statements."""
-    return run_sql(folder, plain_sql.statement(name)).drop_columns(list(without))
+    return run_sql(folder, plain_sql.statement(name))
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

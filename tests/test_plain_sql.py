@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tellerlake import catalog, plain_sql
+from tests.support.awkward import awkward_tables
+from tests.support.bank import Bank
 from tests.support.compare import assert_same_rows, stated, values_of
 
 QUERIES = catalog.queries()
@@ -19,6 +21,16 @@ _STATED_ELSEWHERE = {
 STATEMENTS = {name: name for name in QUERIES if name in plain_sql.names()} | _STATED_ELSEWHERE
 
 
+@pytest.fixture(scope="module")
+def awkward(tmp_path_factory) -> Bank:
+    return Bank(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> Bank:
+    return Bank(tmp_path_factory.mktemp("empty"))
+
+
 def check(spark, folder, name: str) -> int:
     """Compare a query with its statement, and return the number of rows."""
     actual = QUERIES[name](spark, str(folder)).toArrow()
@@ -35,3 +47,16 @@ def check(spark, folder, name: str) -> int:
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_generated_tables(spark, data, name):
     assert check(spark, data / "sf0.01", name) > 0
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plans_for_large_data_on_awkward_tables(spark, as_if_large, awkward, name):
+    assert check(spark, awkward.folder, name) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty, name):
+    if name in STATEMENTS:
+        check(spark, empty.folder, name)
+    else:
+        assert QUERIES[name](spark, empty.folder).isEmpty()
