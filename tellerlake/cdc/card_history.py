@@ -90,7 +90,7 @@ def with_card_state(transactions: DataFrame, changes: DataFrame, *columns: str)
     """Add ``card_status_at_txn`` and ``card_is_deleted`` as of each transaction's whole second.
 
     Args:
-        changes: Card changes or versions, cheap to read several times.
+        changes: Card changes or versions.
         columns: Further columns to take from the change in force.
     """
     matched = as_of(

@@ -5,7 +5,7 @@ A message's value is an envelope, either bare or as the member ``payload`` besid
     {"before": {...} or null, "after": {...} or null, "op": "u", "ts_ms": 1768900000000}
 
 An event has the message's topic, partition, offset and ``broker_ts``, plus ``kind``, ``op``,
-``entity_id``, ``src_ts`` and the row's images ``payload_before`` and ``payload_after`` as JSON text.
+``entity_id``, ``src_ts`` and the row's images ``payload_before`` and ``payload_after`` as JSON.
 """
 
 from __future__ import annotations
@@ -54,12 +54,12 @@ def events_of(messages: DataFrame, *kinds: Kind) -> DataFrame:
     A transaction has no image before. Its image after falls back on the message's ``before``.
     """
     kinds = kinds or KINDS
-    judged = _judge(messages.where(any_of(kind.has_topic() for kind in kinds)), kinds)
+    classified = _classify(messages.where(any_of(kind.has_topic() for kind in kinds)), kinds)
     before, after = F.col("before"), F.col("after")
     is_transaction = TRANSACTION_EVENTS.has_topic()
     falls_back = is_transaction & (after == json_text.EMPTY_OBJECT)
     picked_up = instant_of_millis(F.col("ts_ms").try_cast("bigint"))
-    return judged.where("reason IS NULL").select(
+    return classified.where("reason IS NULL").select(
         *MESSAGE_KEY,
         F.substring_index("topic", ".", -1).alias("kind"),
         "op",
@@ -73,11 +73,11 @@ def events_of(messages: DataFrame, *kinds: Kind) -> DataFrame:
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Return, once each, the messages that yield no event, with the first reason that applies."""
-    dropped = _judge(messages, KINDS).where("reason IS NOT NULL")
+    dropped = _classify(messages, KINDS).where("reason IS NOT NULL")
     return dropped.select(*MESSAGE_KEY, "reason", "msg_value", "broker_ts").distinct()
 
 
-def _judge(messages: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+def _classify(messages: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Add the envelope's members, the ``entity_id`` and the ``reason`` to drop a message."""
     has_topic = {kind: kind.has_topic() for kind in kinds}
     ids = [

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.cdc import card_history, envelope, gated_loads, transactions
-from tellerlake.operators.skew import rereadable
 from tellerlake.schemas import CDC_MESSAGE, MESSAGE_KEY, TRANSACTION
 from tellerlake.sources.parquet import read_table, read_tables
 from tellerlake.warehouse import Warehouse, tables
@@ -77,11 +76,8 @@ def card_state_at_txn(spark: SparkSession, source: str) -> DataFrame:
     """Show for every transaction which version of its card was in force."""
     all_transactions, messages = read_tables(spark, source, TRANSACTION, CDC_MESSAGE)
     history = card_history.build_history(card_history.changes_in(messages))
-    states = history.select(
-        "card_id", "version_no", "status", "is_deleted", *card_history.CHANGE_ORDER
-    )
     moments = all_transactions.select("txn_id", "card_id", "txn_ts")
-    return card_history.with_card_state(moments, rereadable(states), "version_no")
+    return card_history.with_card_state(moments, history, "version_no")
 
 
 def card_field_changes(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: judged_messages
+-- uses: classified_messages
 SELECT topic, kafka_partition, kafka_offset, reason, msg_value
-FROM judged_messages
+FROM classified_messages
 WHERE reason IS NOT NULL

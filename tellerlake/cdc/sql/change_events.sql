@@ -1,11 +1,11 @@
 -- The messages that are kept, with their time and their images as text.
--- uses: judged_messages
+-- uses: classified_messages
 WITH kept AS (
     SELECT
         *,
         if(json_type(image_before) = 'OBJECT', image_before::VARCHAR, '{}') AS text_before,
         if(json_type(image_after) = 'OBJECT', image_after::VARCHAR, '{}') AS text_after
-    FROM judged_messages
+    FROM classified_messages
     WHERE reason IS NULL
 )
 SELECT

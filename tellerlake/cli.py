@@ -20,7 +20,7 @@ from tellerlake.plans import layers
 from tellerlake.plans.batch_load import run_batch_load
 from tellerlake.plans.change_load import run_change_load
 from tellerlake.schemas import BROKER_OFFSET, CARD, CDC_MESSAGE, CONNECTOR_PROBE, TERMINAL
-from tellerlake.session import build_session
+from tellerlake.session import build_session, scratch_scope
 from tellerlake.sources import Source
 from tellerlake.sources.broker import MESSAGES_PER_BATCH, broker_stream, checked_topics
 from tellerlake.sources.database import DatabaseSource
@@ -39,7 +39,10 @@ _CREDENTIALS = {"user": "TELLERLAKE_DB_USER", "password": "TELLERLAKE_DB_PASSWOR
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.run(options) or 0
+    if options.run is _list:
+        return _list()
+    with scratch_scope(_session(options)):
+        return options.run(options) or 0
 
 
 def _batch_load(options: argparse.Namespace) -> None:
@@ -109,10 +112,11 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list() -> int:
     """List the queries."""
     for name, query in sorted(catalog.queries().items()):
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,8 +1,10 @@
-"""The few file operations that tables need, on any file system that Spark can write to."""
+"""The few file operations that the jobs need, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[str]:
+        """Make a new folder inside this one, give its location, and remove it after the block."""
+        child = self._path(self._root, f"{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path(self._root, pattern)) or []
 

@@ -106,4 +106,4 @@ def _narrowed(evidence: Evidence, in_doubt: DataFrame, rule: Rule) -> Evidence:
     if not rule.needs_card_changes:
         return narrowed
     changes = lookup(evidence.card_changes, in_doubt, "card_id", "semi", spread_by="kafka_offset")
-    return replace(narrowed, card_changes=rereadable(changes))
+    return replace(narrowed, card_changes=changes)

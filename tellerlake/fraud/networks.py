@@ -22,7 +22,7 @@ def card_rings(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
         "card_id", "terminal_id", "txn_id", utc_date("txn_ts").alias("day")
     )
     on_alert_days = lookup(uses, alert_days, ["card_id", "day"], "semi", spread_by="txn_id")
-    visits = rereadable(on_alert_days.drop("txn_id").distinct())
+    visits = materialize(on_alert_days.drop("txn_id").distinct())
     flagged = alert_days.select("card_id").distinct()
     rings = connected_groups(flagged, visits, "card_id", via=["terminal_id", "day"])
     return rings.withColumnsRenamed({"group_id": "ring_id", "group_size": "ring_size"})
@@ -37,6 +37,29 @@ def customer_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def points_of_compromise(transactions: DataFrame, frauds: DataFrame, days: int = 30) -> DataFrame:
+    """Score terminals by how many of their cards were first defrauded soon after using them.
+
+    A skimmer copies cards at one terminal, and the copies are cashed out elsewhere. A card is a
+    terminal's victim if it was used there on one of the ``days`` before the day of its first
+    fraud. ``z_score`` tells how far the victims exceed what the rate over all terminals predicts.
+    """
+    first_frauds = frauds.groupBy("card_id").agg(F.min(utc_date("txn_ts")).alias("defrauded_on"))
+    uses = transactions.where(F.col("terminal_id").isNotNull())
+    is_lead_up = F.datediff("defrauded_on", utc_date("txn_ts")).between(1, days)
+    terminals = materialize(
+        lookup(uses, materialize(first_frauds), "card_id", spread_by="txn_id")
+        .groupBy("terminal_id", "card_id")
+        .agg(F.bool_or(is_lead_up).alias("is_victim"))
+        .groupBy("terminal_id")
+        .agg(F.count("*").alias("card_cnt"), F.count_if("is_victim").alias("victim_cnt"))
+    )
+    rate = terminals.agg(F.sum("victim_cnt") / F.sum("card_cnt")).scalar()
+    expected = F.col("card_cnt") * rate
+    z_score = F.try_divide(F.col("victim_cnt") - expected, F.sqrt(expected * (1 - rate)))
+    return terminals.withColumns({"expected_cnt": expected, "z_score": z_score})
+
+
 def spread_risk(
     transactions: DataFrame, confirmed: DataFrame, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:

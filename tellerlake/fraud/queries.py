@@ -13,6 +13,7 @@ from tellerlake.cdc.card_history import status_changes_in
 from tellerlake.fraud import mart, networks, patterns, review
 from tellerlake.fraud.rules import (
     DEFAULT_RULES,
+    PAYOUT_RULES,
     AmountProbe,
     BlockedCardAttempts,
     Evidence,
@@ -20,7 +21,6 @@ from tellerlake.fraud.rules import (
     Rule,
     all_alerts,
 )
-from tellerlake.operators.skew import rereadable
 from tellerlake.plans.fact import Dimensions
 from tellerlake.plans.watermarks import TRANSACTION_LOAD
 from tellerlake.schemas import (
@@ -33,7 +33,7 @@ from tellerlake.schemas import (
     TERMINAL,
     TRANSACTION,
 )
-from tellerlake.session import run_concurrently
+from tellerlake.session import materialize, run_concurrently
 from tellerlake.sources.parquet import read_table, read_tables
 from tellerlake.warehouse import Warehouse, tables
 
@@ -68,6 +68,14 @@ def fraud_amount_probe(
     return _detect(spark, source, warehouse, rule)
 
 
+def fraud_daily(
+    spark: SparkSession, source: str, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
+    """Count alerts per day and rule straight from the source, to try thresholds without storing."""
+    alerts = all_alerts(_evidence(spark, source, rules), rules)
+    return mart.daily_counts(alerts).orderBy("fraud_dt", "fraud_type")
+
+
 def forward_window_velocity(spark: SparkSession, source: str) -> DataFrame:
     """Count withdrawals and terminals in the twenty minutes from each successful withdrawal."""
     return RapidWithdrawals().windows(read_table(spark, source, TRANSACTION))
@@ -118,6 +126,19 @@ def fraud_rule_quality(spark: SparkSession, source: str) -> DataFrame:
     return review.rule_quality(all_alerts(_evidence(spark, source)), confirmed, fraud_types)
 
 
+def fraud_response_times(spark: SparkSession, source: str) -> DataFrame:
+    """Show how long cards with rapid withdrawals or amount probing went on paying out."""
+    evidence = _evidence(spark, source)
+    return review.response_times(all_alerts(evidence, PAYOUT_RULES), evidence)
+
+
+def fraud_compromised_terminals(spark: SparkSession, source: str) -> DataFrame:
+    """Look for skimmers: terminals that many cards used shortly before their first fraud."""
+    transactions, labels = read_tables(spark, source, TRANSACTION, FRAUD_LABEL)
+    frauds = review.confirmed_frauds(transactions, labels)
+    return networks.points_of_compromise(transactions, frauds)
+
+
 def fraud_rings(spark: SparkSession, source: str) -> DataFrame:
     """Group flagged cards into rings that shared terminals on the days of their alerts."""
     evidence = _evidence(spark, source)
@@ -144,6 +165,7 @@ def fraud_daily_restatement(
     """
     store = Warehouse.at(spark, warehouse)
     evidence = _evidence(spark, source)
+    evidence = replace(evidence, card_changes=materialize(evidence.card_changes))
     is_new = F.col("txn_id") > TRANSACTION_LOAD.watermark(read_table(spark, source, LOAD_CONTROL))
     if not store[tables.FRAUD_DAILY].exists():
         earlier = replace(evidence, transactions=evidence.transactions.where(~is_new))
@@ -168,4 +190,4 @@ def _evidence(spark: SparkSession, source: str, rules: Sequence[Rule] = DEFAULT_
     if not any(rule.needs_card_changes for rule in rules):
         return evidence
     changes = status_changes_in(read_table(spark, source, CDC_MESSAGE))
-    return replace(evidence, card_changes=rereadable(changes))
+    return replace(evidence, card_changes=changes)

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.fraud.rules import Evidence
+from tellerlake.functions.predicates import is_inactive_card, is_successful, is_withdrawal
+from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ranking import latest, top_per_key
 from tellerlake.operators.rows import record, union_all, unpivot_records
 from tellerlake.operators.skew import rereadable
 from tellerlake.plans.fact import Dimensions
+from tellerlake.session import materialize
 
 ANY_RULE = "any"
 
@@ -54,15 +58,53 @@ def terminal_ranking(alerts: DataFrame, terminals: DataFrame, per_city: int = 3)
     return ranked.select("city", "rank_no", "terminal_id", "alert_cnt", "card_cnt")
 
 
+def response_times(alerts: DataFrame, evidence: Evidence) -> DataFrame:
+    """Return when each flagged card was next stopped, and how often it paid out until then.
+
+    A card is stopped by a change that leaves it blocked, closed or deleted. Where none has come
+    since the card's first alert, ``stopped_at`` is null and all later withdrawals count.
+    """
+    flagged = materialize(alerts.groupBy("card_id").agg(F.min("fraud_ts").alias("flagged_at")))
+    stops = evidence.card_changes.where(is_inactive_card("status", "is_deleted"))
+    first_stops = (
+        lookup(rereadable(stops), flagged, "card_id", "inner", spread_by="kafka_offset")
+        .where(F.col("valid_from") >= F.col("flagged_at"))
+        .groupBy("card_id")
+        .agg(F.min("valid_from").alias("stopped_at"))
+    )
+    cases = materialize(flagged.join(first_stops, "card_id", "left"))
+
+    paid_out = evidence.transactions.where(is_withdrawal() & is_successful())
+    is_exposed = (F.col("txn_ts") >= F.col("flagged_at")) & (
+        F.isnull("stopped_at") | (F.col("txn_ts") < F.col("stopped_at"))
+    )
+    payouts = (
+        lookup(paid_out, cases, "card_id", "inner", spread_by="txn_id")
+        .groupBy("card_id")
+        .agg(F.count_if(is_exposed).alias("payout_cnt"))
+    )
+    response = F.unix_seconds("stopped_at") - F.unix_seconds("flagged_at")
+    return cases.join(payouts, "card_id", "left").select(
+        *cases.columns,
+        response.alias("response_sec"),
+        F.zeroifnull("payout_cnt").alias("payout_cnt"),
+    )
+
+
 def verdicts(labels: DataFrame) -> DataFrame:
     """Return ``is_fraud`` of each transaction's latest review. In a tie, fraud wins."""
     return latest(labels, ["txn_id"], ["reviewed_at", "is_fraud"]).select("txn_id", "is_fraud")
 
 
+def confirmed_frauds(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Return the transactions whose verdict is fraud."""
+    frauds = verdicts(labels).where(F.col("is_fraud") == 1).select("txn_id")
+    return transactions.join(rereadable(frauds), "txn_id", "semi")
+
+
 def confirmed_cards(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Return the ids of the cards that have a transaction whose verdict is fraud."""
-    frauds = verdicts(labels).where(F.col("is_fraud") == 1).select("txn_id")
-    return transactions.join(rereadable(frauds), "txn_id", "semi").select("card_id").distinct()
+    return confirmed_frauds(transactions, labels).select("card_id").distinct()
 
 
 def rule_quality(alerts: DataFrame, confirmed: DataFrame, fraud_types: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,11 @@ from tellerlake.cdc.card_history import with_card_state
 from tellerlake.functions import predicates
 from tellerlake.functions.times import utc_date
 from tellerlake.operators.forward_window import Count, forward_counts
-from tellerlake.operators.lookup import lookup, resolve
+from tellerlake.operators.lookup import resolve
 from tellerlake.operators.ranking import earliest
 from tellerlake.operators.rows import union_all
 from tellerlake.operators.skew import rereadable
+from tellerlake.session import run_concurrently
 
 TIMELINE = ("second", "txn_id")
 """The order of a card's transactions."""
@@ -52,7 +54,8 @@ class Evidence:
     def at_known_terminals(self, rows: DataFrame) -> DataFrame:
         """Set ``terminal_id`` to null where the terminal is unknown."""
         known = self.terminals.select("terminal_id")
-        return resolve(rows, known, "terminal_id", spread_by="txn_id")
+        sampled = self.transactions
+        return resolve(rows, known, "terminal_id", spread_by="txn_id", sampled_from=sampled)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,7 +84,7 @@ class Rule(ABC):
     def alerts(self, evidence: Evidence) -> DataFrame:
         """Return one row per known card that has a hit, describing its first."""
         hits = self.hits(evidence).select("card_id", *TIMELINE, "terminal_id", *self.details)
-        first_hits = rereadable(earliest(hits, ["card_id"], TIMELINE))
+        first_hits = earliest(hits, ["card_id"], TIMELINE)
         fraud_ts = F.timestamp_seconds("second")
         return (
             evidence.at_known_terminals(first_hits)
@@ -177,11 +180,11 @@ class BlockedCardAttempts(Rule):
     def hits(self, evidence: Evidence) -> DataFrame:
         if evidence.card_changes is None:
             raise ValueError("The blocked-card rule needs the card changes")
-        failures = self._withdrawals(evidence.transactions, "txn_ts")
-        was_inactive = predicates.is_one_of("card_status_at_txn", self.inactive_statuses)
-        attempts = with_card_state(failures, evidence.card_changes).where(
-            was_inactive | predicates.is_set("card_is_deleted")
+        failures = rereadable(self._withdrawals(evidence.transactions, "txn_ts"))
+        was_inactive = predicates.is_inactive_card(
+            "card_status_at_txn", "card_is_deleted", self.inactive_statuses
         )
+        attempts = with_card_state(failures, evidence.card_changes).where(was_inactive)
         counts = {"attempts": Count(self.window_seconds)}
         counted = forward_counts(
             rereadable(attempts), "card_id", TIMELINE, counts, min_rows=self.min_attempts
@@ -225,6 +228,9 @@ class AmountProbe(Rule):
 
 DEFAULT_RULES = (RapidWithdrawals(), BlockedCardAttempts(), AmountProbe())
 
+PAYOUT_RULES = (RapidWithdrawals(), AmountProbe())
+"""The rules that flag a card which is still paying out, and so call for blocking it."""
+
 
 def rules_with(thresholds: Mapping[str, Mapping[str, object]]) -> list[Rule]:
     """Return the three rules with some of their fields replaced, given by fraud type."""
@@ -236,4 +242,5 @@ def rules_with(thresholds: Mapping[str, Mapping[str, object]]) -> list[Rule]:
 
 def all_alerts(evidence: Evidence, rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
     """Stack the alerts of several rules."""
-    return union_all(rule.alerts(evidence) for rule in rules)
+    steps = (partial(rule.alerts, evidence) for rule in rules)
+    return union_all(run_concurrently(evidence.transactions.sparkSession, steps))

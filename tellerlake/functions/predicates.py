@@ -64,6 +64,13 @@ def is_live() -> Column:
     return (F.col("status") == "active") & ~is_set("is_deleted")
 
 
+def is_inactive_card(
+    status: str, deleted: str, statuses: Iterable[str] = INACTIVE_CARD_STATUSES
+) -> Column:
+    """Test whether two columns show a card that is blocked, closed or deleted."""
+    return is_one_of(status, statuses) | is_set(deleted)
+
+
 def is_in_service() -> Column:
     """Test whether a terminal is working and not deleted."""
     return is_set("is_working") & ~is_set("is_deleted")

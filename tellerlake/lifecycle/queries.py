@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.fraud.rules import AmountProbe, Evidence, RapidWithdrawals, all_alerts
+from tellerlake.fraud.rules import PAYOUT_RULES, Evidence, all_alerts
 from tellerlake.lifecycle import closing, eligibility, reissue
 from tellerlake.operators.ranking import sample_by_key
 from tellerlake.operators.rows import union_all
@@ -103,7 +103,7 @@ def block_flagged_cards(
 ) -> DataFrame:
     """Block the active cards that show rapid withdrawals or amount probing."""
     evidence = Evidence(*read_tables(spark, source, TRANSACTION, CARD, TERMINAL))
-    alerts = all_alerts(evidence, [RapidWithdrawals(), AmountProbe()])
+    alerts = all_alerts(evidence, PAYOUT_RULES)
     cards = _store(closing.block_cards(evidence.cards, alerts, blocked_at), warehouse, CARD)
     return cards.select("card_id", "account_id", *_STATE)
 

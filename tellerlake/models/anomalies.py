@@ -40,7 +40,9 @@ def anomaly_scores(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     visits = rereadable(placed.groupBy("card_id", "city").agg(F.count("*").alias("city_cnt")))
     profiles = lookup(visits, rereadable(card_habits(own)), "card_id", spread_by="city")
     timed = scan_groups(placed, ["card_id"], TIMELINE, before=previous_row("second"))
-    described = lookup(timed, profiles, ["card_id", "city"], spread_by="txn_id", sampled_from=placed)
+    described = lookup(
+        timed, profiles, ["card_id", "city"], spread_by="txn_id", sampled_from=placed
+    )
 
     same_time_of_day = F.col("txn_cnt") * (1 - F.abs(F.col("night") - F.col("night_share")))
     surprises = {
@@ -62,7 +64,7 @@ def anomaly_scores(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
 
 
 def _rarity(alike: Column) -> Column:
-    """Return the surprise of a trait that ``alike`` of the card's transactions have, this one too."""
+    """Return the surprise of a trait that ``alike`` of the card's transactions share."""
     return F.log(F.col("txn_cnt") / (alike - 0.5))
 
 

@@ -23,7 +23,6 @@ from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ordered import next_row, previous_row, scan_groups
 from tellerlake.operators.rows import record, unpivot_records
 from tellerlake.operators.skew import rereadable
-from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
 
 IDENTITY = ("txn_id", "card_id", "txn_ts")
@@ -42,13 +41,12 @@ class FraudModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def train(cls, features: DataFrame, verdicts: DataFrame, penalty: float = 0.01) -> FraudModel:
-        """Fit the model to the rows of ``features`` that have a verdict.
+    def train(cls, examples: DataFrame, penalty: float = 0.01) -> FraudModel:
+        """Fit the model to rows of :func:`fraud_features` with a verdict in ``is_fraud``.
 
         Without examples of both verdicts, every transaction gets the same score.
         """
-        names = [name for name in features.columns if name not in IDENTITY]
-        examples = materialize(features.join(verdicts, "txn_id").select("is_fraud", *names))
+        names = examples.drop(*IDENTITY, "is_fraud").columns
         frauds, others = examples.agg(
             F.count_if(F.col("is_fraud") == 1), F.count_if(F.col("is_fraud") != 1)
         ).first()
@@ -75,7 +73,8 @@ class FraudModel:
         """Replace the stored model by this one."""
         terms = {_INTERCEPT: self.intercept, **self.weights}
         rows = [record(feature=name, weight=weight) for name, weight in terms.items()]
-        warehouse[tables.FRAUD_MODEL].replace(unpivot_records(warehouse.spark.range(1), rows))
+        one_row = warehouse.spark.range(0, 1, numPartitions=1)
+        warehouse[tables.FRAUD_MODEL].replace(unpivot_records(one_row, rows))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Return each transaction's ``score`` between 0 and 1."""

@@ -12,8 +12,8 @@ from tellerlake.models.anomalies import rank_anomalies
 from tellerlake.models.forecast import Horizon, forecast_withdrawals
 from tellerlake.models.fraud_score import FraudModel, fraud_features
 from tellerlake.models.segments import segment_cards
-from tellerlake.operators.skew import rereadable
 from tellerlake.schemas import FRAUD_LABEL, TERMINAL, TRANSACTION
+from tellerlake.session import materialize
 from tellerlake.sources.parquet import read_table, read_tables
 from tellerlake.warehouse import Warehouse
 
@@ -34,11 +34,12 @@ def fraud_score_model(
     """
     store = Warehouse.at(spark, warehouse)
     features = fraud_features(read_table(spark, source, TRANSACTION))
+    is_due = F.col("txn_ts") >= start
     if train:
-        features = rereadable(features)
-        known = verdicts(read_table(spark, source, FRAUD_LABEL))
-        FraudModel.train(features.where(F.col("txn_ts") < start), known).store(store)
-    return FraudModel.load(store).score(features.where(F.col("txn_ts") >= start))
+        reviewed = features.join(verdicts(read_table(spark, source, FRAUD_LABEL)), "txn_id", "left")
+        features = materialize(reviewed.where(is_due | F.isnotnull("is_fraud")))
+        FraudModel.train(features.where(~is_due)).store(store)
+    return FraudModel.load(store).score(features.where(is_due))
 
 
 def transaction_anomalies(spark: SparkSession, source: str) -> DataFrame:

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.json_text import parse_framed, unframe
 from tellerlake.operators.lookup import lookup
-from tellerlake.operators.ordered import next_row, running_sum, scan_groups
 from tellerlake.operators.rows import compute_once, record, union_all
-from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
 
 DEFAULT_LAG_LIMIT = 5000
@@ -45,9 +43,9 @@ def run_monitoring(
     """Append the metrics that the monitoring table lacks, and only then hand them back."""
     table = warehouse[tables.METRICS]
     metrics = health_metrics(probes, readings, lag_limit, consumer_group)
-    unrecorded = materialize(metrics.join(table.read(), ["ts", "metric", "subject"], "anti"))
-    table.append(unrecorded)
-    return MonitoringRun(unrecorded)
+    version_before = table.version().number
+    table.append(metrics.join(table.read(), ["ts", "metric", "subject"], "anti"))
+    return MonitoringRun(table.read_written_after(version_before))
 
 
 def health_metrics(
@@ -57,7 +55,7 @@ def health_metrics(
 
     While a connector is down the lag says nothing, so such a poll gives no lag metrics.
     """
-    connectors = _connector_states(probes)
+    connectors = connector_states(probes)
     failed_polls = connectors.where(~F.col("is_running")).select("polled_at").distinct()
     lags = lookup(
         partition_lags(readings),
@@ -85,7 +83,7 @@ def health_metrics(
         alarm=F.lit(False),
     )
     total_metrics = _as_metric(
-        _total_lags(lags),
+        total_lags(lags),
         TOTAL_LAG_METRIC,
         subject=F.lit(consumer_group),
         value=lag,
@@ -102,27 +100,8 @@ def partition_lags(readings: DataFrame) -> DataFrame:
     return readings.select("polled_at", "topic", "kafka_partition", lag).distinct()
 
 
-def lag_incidents(readings: DataFrame, lag_limit: int = DEFAULT_LAG_LIMIT) -> DataFrame:
-    """Return every unbroken series of polls whose total lag is above the limit."""
-    is_calm = F.col("lag") <= lag_limit
-    polls = scan_groups(
-        materialize(_total_lags(partition_lags(readings))),
-        [],
-        ["polled_at"],
-        calm_polls_so_far=running_sum(is_calm.cast("int")),
-        next_poll=next_row("polled_at"),
-    )
-    incidents = polls.where(~is_calm).groupBy("calm_polls_so_far")
-    return incidents.agg(
-        F.min("polled_at").alias("started_at"),
-        F.max("polled_at").alias("ended_at"),
-        F.count("*").alias("poll_cnt"),
-        F.max("lag").alias("peak_lag"),
-        F.max_by("next_poll.polled_at", "polled_at").alias("recovered_at"),
-    ).drop("calm_polls_so_far")
-
-
-def _connector_states(probes: DataFrame) -> DataFrame:
+def connector_states(probes: DataFrame) -> DataFrame:
+    """Return, once per probe, whether its connector answered that it ``is_running``."""
     parsed = parse_framed(F.col("body"), {"connector": "struct<state:string>"})
     replies = compute_once(probes, _parsed=parsed)
     state = unframe("_parsed")["connector"]["state"]
@@ -130,7 +109,8 @@ def _connector_states(probes: DataFrame) -> DataFrame:
     return replies.select("polled_at", "connector", is_running.alias("is_running")).distinct()
 
 
-def _total_lags(lags: DataFrame) -> DataFrame:
+def total_lags(lags: DataFrame) -> DataFrame:
+    """Add up the :func:`partition_lags` of each poll."""
     return lags.groupBy("polled_at").agg(F.sum("lag").alias("lag"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.cdc.envelope import events_of
-from tellerlake.monitoring import delivery, health
+from tellerlake.monitoring import delivery, health, incidents
 from tellerlake.schemas import BROKER_OFFSET, CDC_MESSAGE, CONNECTOR_PROBE
 from tellerlake.sources.parquet import read_table, read_tables
 from tellerlake.warehouse import Warehouse
@@ -28,7 +28,12 @@ def lag_alarm_episodes(
     spark: SparkSession, source: str, lag_limit: int = health.DEFAULT_LAG_LIMIT
 ) -> DataFrame:
     """List the incidents in which the consumer's total lag stayed above the limit."""
-    return health.lag_incidents(read_table(spark, source, BROKER_OFFSET), lag_limit)
+    return incidents.lag_incidents(read_table(spark, source, BROKER_OFFSET), lag_limit)
+
+
+def connector_outages(spark: SparkSession, source: str) -> DataFrame:
+    """List the incidents in which a connector was down, and when it came back."""
+    return incidents.connector_incidents(read_table(spark, source, CONNECTOR_PROBE))
 
 
 def cdc_offset_gaps(spark: SparkSession, source: str) -> DataFrame:

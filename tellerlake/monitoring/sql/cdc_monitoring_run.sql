@@ -1,15 +1,6 @@
--- uses: partition_lags
-WITH connectors AS (
-    SELECT DISTINCT
-        polled_at, connector,
-        (
-            http_status = 200
-            AND (if(json_valid(body), body, NULL) ->> '$.connector.state') = 'RUNNING'
-        ) IS TRUE AS is_running
-    FROM connector_probe
-),
-lags AS (
-    FROM partition_lags ANTI JOIN (FROM connectors WHERE NOT is_running) USING (polled_at)
+-- uses: connector_states, partition_lags
+WITH lags AS (
+    FROM partition_lags ANTI JOIN (FROM connector_states WHERE NOT is_running) USING (polled_at)
 )
 SELECT
     polled_at AS ts,
@@ -18,7 +9,7 @@ SELECT
     is_running::DOUBLE AS value,
     json_object('connector', connector)::VARCHAR AS labels,
     NOT is_running AS alarm
-FROM connectors
+FROM connector_states
 UNION ALL
 SELECT
     polled_at, 'kafka_partition_lag', topic || ':' || kafka_partition, behind,

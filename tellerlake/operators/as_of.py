@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.ordered import last_known, scan_groups
+from tellerlake.operators.rows import union_all
+from tellerlake.operators.skew import is_small
+from tellerlake.session import materialize
 
 
 def as_of(
@@ -27,6 +30,7 @@ def as_of(
     Every event is returned exactly once; the struct is null before the key's first version.
 
     Args:
+        events: Should be cheap to read several times.
         version_order: The column with the time at which a version starts, then at least one
             column that orders versions of equal time.
     """
@@ -42,7 +46,9 @@ def as_of(
     event_points = events.withColumns(
         {"_at": event_time, "_is_event": F.lit(True), "_spread": F.hash(*events.columns)}
     )
-    timeline = event_points.unionByName(version_points, allowMissingColumns=True)
+    timeline = union_all([event_points, version_points])
+    if not is_small(timeline):
+        timeline = union_all([event_points, materialize(version_points)])
     order = ["_at", "_is_event", "_tiebreak", "_spread"]
     return (
         scan_groups(timeline, [key], order, **{name: last_known(F.col("_version"))})

@@ -95,11 +95,8 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Return the distinct edges between the labels of the edges' ends."""
     half = lookup(edges, merge.toDF("a", "label_a"), "a", "inner", spread_by="b")
     both = lookup(half, merge.toDF("b", "label_b"), "b", "inner", spread_by="a", sampled_from=edges)
-    return (
-        both.where(F.col("label_a") != F.col("label_b"))
-        .select(F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b"))
-        .distinct()
-    )
+    ends = (F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b"))
+    return both.select(*ends).where(F.col("a") != F.col("b")).distinct()
 
 
 def _settle_in_one_task(edges: DataFrame) -> DataFrame:

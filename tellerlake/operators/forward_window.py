@@ -65,7 +65,7 @@ def forward_counts(
     Args:
         order: The column with the epoch second, and a unique column that orders equal seconds.
         min_rows: For callers who only look for windows of this many rows. Events that lie in no
-            such window are left out early, which spares most of the work when bursts are rare.
+            such window may be left out, which spares most of the work when bursts are rare.
             The counts of events whose own longest window is shorter are null.
         sampled_from: A frame with the keys and seconds of ``events`` that is cheaper to scan.
     """
@@ -102,17 +102,15 @@ def forward_counts(
 def _rows_in_bursts(
     rows: DataFrame, group: Sequence[str], order: tuple[str, str], reach: int, min_rows: int
 ) -> DataFrame:
-    """Keep the rows that lie in some window of at least ``min_rows`` rows."""
-    second = F.col(order[0])
+    """Drop rows that can't lie in a window of ``min_rows`` rows.
+
+    Of the other rows of such a window, at least half are on one side of the row.
+    """
+    second, half = F.col(order[0]), min_rows // 2
     window = Window.partitionBy(*group).orderBy(*order)
-    starts_burst = F.lead(second, min_rows - 1).over(window) <= second + reach
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("_burst_start", F.when(starts_burst, second))
-        .withColumn("_burst_start", F.max("_burst_start").over(so_far))
-        .where(second <= F.col("_burst_start") + reach)
-        .drop("_burst_start")
-    )
+    back, ahead = F.lag(second, half).over(window), F.lead(second, half).over(window)
+    has_company = F.least(second - back, ahead - second) <= reach
+    return rows.withColumn("_has_company", has_company).where("_has_company").drop("_has_company")
 
 
 def _with_steps(

@@ -64,7 +64,7 @@ def repeated_lookup(
     The choice between a broadcast and a salted shuffle is made once, from the number of keys.
     Joins within one plan then share the shuffle of ``rows``.
     """
-    key_count = rows.agg(F.approx_count_distinct(key)).first()[0]
+    key_count = rows.select(key).distinct().count()
     if key_count * _BYTES_PER_KEY_AND_NUMBER <= broadcast_limit(rows.sparkSession):
         return lambda numbers: rows.join(F.broadcast(numbers), key)
     hot = HotKeys.of(rows, [key])

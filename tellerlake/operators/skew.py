@@ -22,6 +22,8 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 SAMPLES_PER_SLICE = 32
 MAX_SLICES = 8192
 _SLICES_PER_PARTITION = 8
+_BYTES_OF_A_WIDE_ROW = 512
+_UNKNOWN_BYTES = 2**63 - 1
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -31,6 +33,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def has_known_size(rows: DataFrame) -> bool:
+    """Test whether ``rows`` comes from files, as opposed to a database or a broker."""
+    return input_bytes(rows) < _UNKNOWN_BYTES
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Return ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -52,36 +59,39 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small(rows) else rows
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
-    """Sample ``SAMPLES_PER_SLICE`` rows per slice, a slice being one task's fair share of rows.
+def slice_sample(rows: DataFrame) -> DataFrame:
+    """Draw ``SAMPLES_PER_SLICE`` rows per slice, a slice being one task's fair share of rows.
 
-    The sample has about ``MAX_SLICES * SAMPLES_PER_SLICE`` rows at most, whatever the input's
-    size. Returns None if one task can take all rows.
+    Each row draws a lot and the lowest lots are kept, never more than for ``MAX_SLICES``. Most rows
+    are ruled out during the scan, going by the fewest rows that an input of this size should have.
     """
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    fewest_rows = input_bytes(rows) / _BYTES_OF_A_WIDE_ROW if has_known_size(rows) else rows.count()
     min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
-    slice_rows = max(total / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES), min_slice_rows)
-    if total <= slice_rows:
-        return None
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    return (
+        rows.withColumn("_lot", F.rand(seed=0))
+        .where(F.col("_lot") < SAMPLES_PER_SLICE / max(fewest_rows / slices, min_slice_rows))
+        .orderBy("_lot")
+        .limit(slices * SAMPLES_PER_SLICE)
+        .drop("_lot")
+    )
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that fill a slice or more; by construction no more than about ``MAX_SLICES``."""
+    """The keys that fill a slice or more; by construction no more than ``MAX_SLICES``."""
 
     keys: Sequence[str]
     slices_by_hash: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the hot keys of ``rows`` from a count and a sample of the key columns."""
-        sample = None if is_small(rows) else slice_sample(rows.select(*keys))
-        if sample is None:
+        """Find the hot keys of ``rows`` in one pass over the key columns."""
+        if is_small(rows):
             return cls(keys, {})
-        counts = sample.groupBy(F.xxhash64(*keys)).count()
+        counts = slice_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys)).count()
         hot = counts.where(F.col("count") >= SAMPLES_PER_SLICE).collect()
         return cls(keys, {key: math.ceil(count / SAMPLES_PER_SLICE) for key, count in hot})
 
@@ -101,7 +111,7 @@ class HotKeys:
 
 @dataclass(frozen=True, eq=False)
 class Cuts:
-    """The points at which large ordered groups are cut; no more than about ``MAX_SLICES``.
+    """The points at which large ordered groups are cut; no more than ``MAX_SLICES``.
 
     Attributes:
         points: A constant, sorted array of ``count`` positions.
@@ -118,8 +128,6 @@ class Cuts:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
         """Cut after every slice's worth of sampled rows that all belong to one group."""
         sample = slice_sample(rows.select(*keys, *order))
-        if sample is None:
-            return None
 
         def group_of(position: Column) -> Column:
             return F.xxhash64(F.lit(0), *[position[key] for key in keys])
@@ -139,7 +147,8 @@ class Cuts:
         if not cut_groups:
             return None
         points = F.from_json(F.lit(points_json), ArrayType(sample.schema), _MICROSECONDS)
-        return cls(points, len(cut_groups), own_position, group_of(own_position).isin({*cut_groups}))
+        in_cut_group = group_of(own_position).isin(set(cut_groups))
+        return cls(points, len(cut_groups), own_position, in_cut_group)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of cuts at or before each row, or null outside the cut groups.

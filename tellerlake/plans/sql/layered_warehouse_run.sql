@@ -1,2 +1,3 @@
--- uses: all_alerts
-SELECT fraud_dt, fraud_type, count(*) AS fraud_cnt FROM all_alerts GROUP BY ALL
+-- Going through all layers gives the same counts as going straight from the source.
+-- uses: fraud_daily
+SELECT * FROM fraud_daily

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.files import Folder
+
 T = TypeVar("T")
 
 # No result depends on these settings.
@@ -21,9 +25,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def build_session(
     app_name: str = "tellerlake",
@@ -37,19 +44,35 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """Return a new path inside the shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder named by ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerlake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """Return a new path inside the shared folder."""
+    return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's own scratch data when it ends. Frames made in it must not outlive it."""
+    with Folder(spark, shared_folder(spark)).temporary_child("scope") as folder:
+        entered = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(entered)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,6 +91,7 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> l
 
     All steps come to an end before the first failure is raised.
     """
+    threaded = (inheritable_thread_target(spark)(step) for step in steps)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in threaded]
     return [step.result() for step in running]

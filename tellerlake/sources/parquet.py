@@ -14,6 +14,9 @@ from tellerlake.schemas import Entity, SourceTable, ddl
 
 FILES_PER_BATCH = 1000
 
+# By default Spark skips a file that turns up a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:
     """Read one whole table."""
@@ -32,7 +35,7 @@ def stream_table(
     # The braces make the path a pattern; as a plain path, a single file would be refused.
     pattern = f"{location}/{{{table.name}.parquet}}"
     reader = spark.readStream.schema(ddl(table.columns))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(pattern)
 
 
 @dataclass(frozen=True)

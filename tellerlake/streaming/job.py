@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tellerlake.operators.skew import has_known_size
+from tellerlake.session import materialize, scratch_scope
 from tellerlake.warehouse import Warehouse
 from tellerlake.warehouse.table import Progress
 
@@ -36,8 +38,11 @@ class StreamJob:
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self) -> DataStreamWriter:
-        def on_batch(batch: DataFrame, number: int) -> None:
-            self.apply_batch(batch, Progress(self.name, number))
-
-        checkpoint = self.warehouse.checkpoint_location(self.name)
-        return self.rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+        writer = self.rows.writeStream.foreachBatch(self._on_batch)
+        return writer.option("checkpointLocation", self.warehouse.checkpoint_location(self.name))
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            # Files are cheap to read again; a batch from the broker is fetched only once.
+            rows = batch if has_known_size(batch) else materialize(batch)
+            self.apply_batch(rows, Progress(self.name, number))

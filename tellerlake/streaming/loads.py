@@ -18,6 +18,8 @@ from tellerlake.streaming.job import StreamJob
 from tellerlake.warehouse import Warehouse, tables
 from tellerlake.warehouse.table import Progress
 
+_TERMINAL_HOUR = ("terminal_id", "hour_start")
+
 
 def landing_stream(
     warehouse: Warehouse, messages: DataFrame, topics: str | Iterable[str] | None = None
@@ -65,17 +67,10 @@ def fact_stream(
 def terminal_hour_stream(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
     """Keep counts of transactions and failures per terminal and UTC clock hour."""
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*hour).agg(
-            F.sum("txn_cnt").alias("txn_cnt"),
-            F.sum("failed_cnt").alias("failed_cnt"),
-            F.max("last_ts").alias("last_ts"),
-        )
-
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        warehouse[tables.LIVE_TERMINAL_HOURS].upsert(add_up(batch), hour, add_up, progress)
+        hours = warehouse[tables.LIVE_TERMINAL_HOURS]
+        hours.upsert(_add_up_hours(batch), _TERMINAL_HOUR, _add_up_hours, progress)
 
-    hour = ("terminal_id", "hour_start")
     single_counts = transactions.where(F.col("terminal_id").isNotNull()).select(
         "terminal_id",
         hour_start("txn_ts").alias("hour_start"),
@@ -84,3 +79,11 @@ def terminal_hour_stream(warehouse: Warehouse, transactions: DataFrame) -> Strea
         F.col("txn_ts").alias("last_ts"),
     )
     return StreamJob(warehouse, "terminal_hours", single_counts, apply_batch)
+
+
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_TERMINAL_HOUR).agg(
+        F.sum("txn_cnt").alias("txn_cnt"),
+        F.sum("failed_cnt").alias("failed_cnt"),
+        F.max("last_ts").alias("last_ts"),
+    )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,15 +50,31 @@ def by_value(column: str) -> Partitioning:
     return Partitioning("part", lambda _: F.col(column))
 
 
-class Spread(Enum):
-    """How rows reach the tasks that write them. None of these ties a folder to a single task."""
+Spread = Callable[[DataFrame, "Layout"], DataFrame]
+"""Takes rows to the tasks that write them. None of these ties a folder to a single task."""
 
-    AS_GIVEN = auto()
+
+def as_given(rows: DataFrame, _: Layout) -> DataFrame:
     """No shuffle: for rows that arrive roughly in the table's order."""
-    BY_FOLDER = auto()
-    """Few files per folder, with large folders split between tasks."""
-    BY_RANGE = auto()
-    """Files that hold consecutive ranges of the sort order."""
+    return rows
+
+
+def in_blocks(block: str = "0") -> Spread:
+    """Few files per folder: rows stay together if they share a folder and the SQL value ``block``.
+
+    Spark splits a block that is too large for one task.
+    """
+
+    def spread(rows: DataFrame, layout: Layout) -> DataFrame:
+        numbered = rows.withColumn("_block", F.expr(block))
+        return numbered.hint("rebalance", *layout.folder_columns, "_block").drop("_block")
+
+    return spread
+
+
+def in_ranges(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Files that follow each other in the sort order, at the price of a pass to find the ranges."""
+    return rows.repartitionByRange(*layout.folder_columns, *layout.sort_by)
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,7 +92,7 @@ class Layout:
     columns: Columns
     sort_by: tuple[str, ...]
     partitioning: Partitioning | None = None
-    spread: Spread = Spread.AS_GIVEN
+    spread: Spread = as_given
     stamp: str = "loaded_at"
     dated_by: str | None = None
 
@@ -98,17 +113,15 @@ class Layout:
 
     def arrange(self, rows: DataFrame, buckets: int) -> DataFrame:
         """Type, stamp, distribute and sort rows for writing. Stamped rows keep their stamp."""
-        earlier_stamp = [self.stamp] if self.stamp in rows.columns else []
-        rows = rows.withColumn(self.stamp, F.coalesce(*earlier_stamp, F.current_timestamp()))
-        rows = conform(rows, self.stamped_columns)
+        is_stamped = self.stamp in rows.columns
+        rows = conform(rows, self.stamped_columns if is_stamped else self.columns)
         if self.dated_by:
             rows = rows.withColumn(DAY, utc_date(self.dated_by))
         if self.partitioning:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value(buckets))
-
-        order = [*self.folder_columns, *self.sort_by]
-        if self.spread is Spread.BY_RANGE:
-            rows = rows.repartitionByRange(*order)
-        elif self.spread is Spread.BY_FOLDER:
-            rows = rows.hint("rebalance", *self.folder_columns)
-        return rows.sortWithinPartitions(*order)
+        now = F.current_timestamp()
+        return (
+            self.spread(rows, self)
+            .withColumn(self.stamp, F.coalesce(self.stamp, now) if is_stamped else now)
+            .sortWithinPartitions(*self.folder_columns, *self.sort_by)
+        )

@@ -23,12 +23,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.files import Folder
 from tellerlake.functions.times import LAST_SECOND, date_of_second
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import conform, union_all
 from tellerlake.schemas import ddl
 from tellerlake.session import materialize
-from tellerlake.warehouse.files import Folder
 from tellerlake.warehouse.layout import DAY, MONTH, Layout
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -135,15 +135,18 @@ class Table:
         partitions = self._partitions_of(rows, version.buckets) if version.folders else ()
         return self._scan(version.folders_of(partitions)).select(*self.layout.columns)
 
+    def read_written_after(self, version_number: int) -> DataFrame:
+        """Return the rows of later writes. Those rewritten by :meth:`compact` count as well."""
+        folders = (one for one in self.version().folders if _load_number(one) > version_number)
+        return self._scan(folders).select(*self.layout.columns)
+
     def read_new_for(self, consumer: Table) -> tuple[DataFrame, Progress]:
         """Return what was written since ``consumer`` last caught up, and the progress to store.
 
-        Rows that were rewritten in the meantime, as by :meth:`compact`, come again.
+        No row is missed, but one can come again, so the consumer should upsert.
         """
-        version = self.version()
-        seen = consumer.version().progress.get(self.layout.name, 0)
-        rows = self._scan(folder for folder in version.folders if _load_number(folder) > seen)
-        return rows.select(*self.layout.columns), Progress(self.layout.name, version.number)
+        progress = Progress(self.layout.name, self.version().number)
+        return self.read_written_after(consumer.version().progress.get(progress.name, 0)), progress
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> Table:
         """Make ``rows`` the table's whole content."""

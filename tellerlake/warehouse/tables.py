@@ -19,10 +19,17 @@ from tellerlake.schemas import (
     TERMINAL,
     TRANSACTION,
     Columns,
-    Entity,
     without,
 )
-from tellerlake.warehouse.layout import Layout, Spread, by_hash, by_id_range, by_month, by_value
+from tellerlake.warehouse.layout import (
+    Layout,
+    by_hash,
+    by_id_range,
+    by_month,
+    by_value,
+    in_blocks,
+    in_ranges,
+)
 
 ALL: dict[str, Layout] = {}
 """Every declared table by name."""
@@ -33,16 +40,6 @@ def _declare(name: str, columns: Columns, **layout) -> Layout:
     return ALL[name]
 
 
-def _by_card(name: str, columns: Columns, *then_by: str) -> Layout:
-    return _declare(
-        name,
-        columns,
-        sort_by=("card_id", *then_by),
-        partitioning=by_hash("card_id"),
-        spread=Spread.BY_FOLDER,
-    )
-
-
 def _landing(kind: str) -> Layout:
     return _declare(
         f"staging_cdc_{kind}",
@@ -99,7 +96,7 @@ RAW_STREAMED_TRANSACTIONS = _declare(
     {**TRANSACTION.columns, "src_ts": "timestamp", **MESSAGE_KEY},
     sort_by=("txn_id",),
     partitioning=by_id_range("txn_id"),
-    spread=Spread.BY_FOLDER,
+    spread=in_blocks("pmod(txn_id DIV 1000000, 64)"),
     dated_by="txn_ts",
 )
 
@@ -122,7 +119,7 @@ DIMENSION = {
 
 CARD_STATE: Columns = without(CARD.stored_columns, "card_id", "created_at", "updated_at")
 
-CARD_HISTORY = _by_card(
+CARD_HISTORY = _declare(
     "ods_dim_card_scd2",
     {
         "card_id": "bigint",
@@ -134,8 +131,9 @@ CARD_HISTORY = _by_card(
         "is_current": "int",
         **MESSAGE_KEY,
     },
-    "valid_from",
-    "version_no",
+    sort_by=("card_id", "valid_from", "version_no"),
+    partitioning=by_hash("card_id"),
+    spread=in_blocks("version_no DIV 20000"),
 )
 
 FACT = _declare(
@@ -158,7 +156,7 @@ FACT = _declare(
     },
     sort_by=("txn_ts", "txn_id"),
     partitioning=by_month("txn_ts"),
-    spread=Spread.BY_RANGE,
+    spread=in_ranges,
 )
 
 UNIFIED_TRANSACTIONS = _declare(
@@ -205,7 +203,7 @@ FRAUD_DAILY = _declare(
     "dm_fraud_daily",
     {"fraud_dt": "date", "fraud_type": "string", "fraud_cnt": "bigint"},
     sort_by=("fraud_dt", "fraud_type"),
-    spread=Spread.BY_RANGE,
+    spread=in_ranges,
 )
 
 FRAUD_MODEL = _declare(
@@ -255,8 +253,12 @@ METRICS = _declare(
     dated_by="ts",
 )
 
-LIVE_CARDS = _by_card(
-    "live_card", {"card_id": "bigint", **CARD_STATE, "valid_from": "timestamp", **MESSAGE_KEY}
+LIVE_CARDS = _declare(
+    "live_card",
+    {"card_id": "bigint", **CARD_STATE, "valid_from": "timestamp", **MESSAGE_KEY},
+    sort_by=("card_id",),
+    partitioning=by_hash("card_id"),
+    spread=in_blocks(),
 )
 
 LIVE_TERMINAL_HOURS = _declare(

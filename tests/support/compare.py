@@ -49,7 +49,7 @@ def values_of(result: DataFrame | pa.Table, column: str) -> list:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Check for equal column names and rows, in any order. Doubles may differ in the last digits."""
+    """Check for equal column names and rows, in any order. Doubles may differ slightly."""
     actual, expected = (
         side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
     )

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tellerlake.warehouse.files import Folder
+from tellerlake.files import Folder
 from tellerlake.warehouse.layout import Layout
 
 

@@ -75,9 +75,9 @@ def test_as_of_is_balanced_when_both_sides_are_hot(events):
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, capsys):
-    rows = spark.range(100)
-    assert "Broadcast" in plan_of(lookup(rows, spark.range(1000), "id", spread_by="id"), capsys)
-    assert "Broadcast" not in plan_of(lookup(rows, spark.range(10**9), "id", spread_by="id"), capsys)
+    rows, small, large = map(spark.range, (100, 1000, 10**9))
+    assert "Broadcast" in plan_of(lookup(rows, small, "id", spread_by="id"), capsys)
+    assert "Broadcast" not in plan_of(lookup(rows, large, "id", spread_by="id"), capsys)
 
 
 def test_the_watermark_reaches_the_scan(spark, data, capsys):

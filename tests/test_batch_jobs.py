@@ -28,7 +28,7 @@ FAR_FUTURE = 100_000 * DAY
 def columns_by_file(rows, *columns: str) -> list[list[tuple]]:
     """Return the content of each non-empty file behind ``rows``, in its stored order."""
     files = [pq.ParquetFile(urlparse(file).path).read(columns) for file in rows.inputFiles()]
-    return sorted(list(zip(*[file[name].to_pylist() for name in columns])) for file in files if file)
+    return sorted(list(zip(*file.to_pydict().values())) for file in files if file)
 
 
 @pytest.mark.parametrize(
@@ -94,7 +94,8 @@ def test_raw_models_take_only_rows_beyond_their_gate(spark, tmp_path, warehouse)
         TRANSACTION: map(bank.transaction, [4, 5, 6]),
     }
     for name, content in {"first": first, "second": second}.items():
-        layers.reload_staging(warehouse, ParquetSource(spark, Bank(tmp_path / name, content).folder))
+        source = Bank(tmp_path / name, content)
+        layers.reload_staging(warehouse, ParquetSource(spark, source.folder))
         layers.build_models(warehouse, ["raw_card", "raw_transaction", "stg"])
 
     cards = warehouse[tables.RAW[CARD]].read()
@@ -174,9 +175,10 @@ def test_merging_the_extracts_again_changes_nothing(spark, data, warehouse):
 
 
 def test_monthly_files_are_in_order_of_id(spark, data, warehouse):
+    source = str(data / "sf0.01")
     for _ in range(2):
-        totals = queries.transaction_monthly_storage(spark, str(data / "sf0.01"), warehouse.location)
-    assert_same_rows(totals, stated(data / "sf0.01", "transaction_monthly_storage"))
+        totals = queries.transaction_monthly_storage(spark, source, warehouse.location)
+    assert_same_rows(totals, stated(source, "transaction_monthly_storage"))
     files = columns_by_file(warehouse[tables.RAW[TRANSACTION]].read(), "txn_id")
     assert all(ids == sorted(ids) for ids in files)
 

@@ -165,8 +165,9 @@ def test_versions_follow_time_then_partition_then_offset(spark, tmp_path):
 
 
 def test_a_change_later_in_the_same_second_is_not_seen_yet(spark, tmp_path):
+    changes = [bank.card_change(0, 1, 10, "active"), bank.card_change(1, 1, 20.2, "Blocked")]
     content = {
-        CDC_MESSAGE: [bank.card_change(0, 1, 10, "active"), bank.card_change(1, 1, 20.2, "Blocked")],
+        CDC_MESSAGE: changes,
         TRANSACTION: [bank.transaction(n, seconds=s) for n, s in enumerate([9.9, 10, 20.9, 21])],
     }
     states = queries.card_state_at_txn(spark, Bank(tmp_path, content).folder)

@@ -21,10 +21,10 @@ SCALES = ["sf0.01", "sf0.1"]
 
 def area_under_curve(folder, scores: pd.DataFrame) -> float:
     """Return the chance that a reviewed fraud scores above a reviewed honest transaction."""
-    judged = scores.merge(stated(folder, "latest_verdicts").to_pandas())
-    is_fraud = judged["is_fraud"] == 1
+    known = scores.merge(stated(folder, "latest_verdicts").to_pandas())
+    is_fraud = known["is_fraud"] == 1
     frauds, others = is_fraud.sum(), (~is_fraud).sum()
-    return (judged["score"].rank()[is_fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * others)
+    return (known["score"].rank()[is_fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * others)
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -41,7 +41,8 @@ def test_later_verdicts_play_no_role_and_scoring_needs_none(spark, data, tmp_pat
         pq.read_table(data / "sf0.001" / f"{table.name}.parquet").to_pylist()
         for table in (TRANSACTION, FRAUD_LABEL)
     )
-    earlier = {one["txn_id"] for one in transactions if one["txn_ts"] < queries.DEFAULT_SCORING_START}
+    start = queries.DEFAULT_SCORING_START
+    earlier = {one["txn_id"] for one in transactions if one["txn_ts"] < start}
     known = [label for label in labels if label["txn_id"] in earlier]
     blind = Bank(tmp_path / "blind", {TRANSACTION: transactions, FRAUD_LABEL: known})
     unlabelled = Bank(tmp_path / "unlabelled", {TRANSACTION: transactions})

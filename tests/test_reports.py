@@ -46,7 +46,8 @@ def test_active_cards_are_within_five_percent(spark, source):
         FROM uses WINDOW day AS (PARTITION BY country, txn_dt)
     """
     estimated = rows_of(queries.approx_active_cards(spark, source))
-    for estimate, truth in zip(estimated, exact(source, "timed_transactions", question), strict=True):
+    counted = exact(source, "timed_transactions", question)
+    for estimate, truth in zip(estimated, counted, strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 

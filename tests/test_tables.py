@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tellerlake.session import materialize, run_concurrently, scratch_location
+from tellerlake.files import Folder
+from tellerlake.session import materialize, run_concurrently, scratch_location, scratch_scope
 from tellerlake.warehouse import BUCKETS_SETTING
-from tellerlake.warehouse.files import Folder
 from tellerlake.warehouse.layout import Layout, by_hash, by_month
 from tellerlake.warehouse.table import Progress
 from tests.support.bank import DAY, at
@@ -135,6 +136,18 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    def scratch_file() -> Path:
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = scratch_file()
+    with scratch_scope(spark):
+        inside = [scratch_file(), *run_concurrently(spark, [scratch_file])]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and scratch_file().exists()
+
+
 def test_concurrent_steps_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
