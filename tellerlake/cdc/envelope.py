@@ -58,7 +58,6 @@ def events_of(messages: DataFrame, *kinds: Kind) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     is_transaction = TRANSACTION_EVENTS.has_topic()
     falls_back = is_transaction & (after == json_text.EMPTY_OBJECT)
-    picked_up = instant_of_millis(F.col("ts_ms").try_cast("bigint"))
     return classified.where("reason IS NULL").select(
         *MESSAGE_KEY,
         F.substring_index("topic", ".", -1).alias("kind"),
@@ -66,7 +65,7 @@ def events_of(messages: DataFrame, *kinds: Kind) -> DataFrame:
         "entity_id",
         F.when(~is_transaction, before).alias("payload_before"),
         F.when(falls_back, before).otherwise(after).alias("payload_after"),
-        F.coalesce(picked_up, "broker_ts").alias("src_ts"),
+        F.coalesce(instant_of_millis(F.col("ts_ms")), "broker_ts").alias("src_ts"),
         "broker_ts",
     )
 
@@ -104,12 +103,12 @@ def _open_envelopes(messages: DataFrame) -> DataFrame:
     parsed = json_text.parse_framed(json_text.shield_long_number(text, "amount"), either_form)
     bare = F.when(~json_text.has_member(text, "payload"), value.dropFields("payload"))
     envelope = F.coalesce(value["payload"], bare)
-    opened = compute_once(compute_once(messages, _parsed=parsed), _envelope=envelope)
+    opened = compute_once(messages, _parsed=parsed).withColumn("_envelope", envelope)
     return opened.select(
         *messages.columns,
         F.isnotnull("_envelope").alias("has_envelope"),
         "_envelope.op",
-        "_envelope.ts_ms",
+        F.col("_envelope.ts_ms").try_cast("bigint").alias("ts_ms"),
         json_text.object_text(F.col("_envelope.before")).alias("before"),
         json_text.object_text(F.col("_envelope.after")).alias("after"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.cdc.card_history import status_changes_in
+from tellerlake.dimensions import Dimensions
 from tellerlake.fraud import mart, networks, patterns, review
 from tellerlake.fraud.rules import (
     DEFAULT_RULES,
@@ -21,7 +22,6 @@ from tellerlake.fraud.rules import (
     Rule,
     all_alerts,
 )
-from tellerlake.plans.fact import Dimensions
 from tellerlake.plans.watermarks import TRANSACTION_LOAD
 from tellerlake.schemas import (
     CARD,

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.dimensions import Dimensions
 from tellerlake.fraud.rules import Evidence
 from tellerlake.functions.predicates import is_inactive_card, is_successful, is_withdrawal
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ranking import latest, top_per_key
 from tellerlake.operators.rows import record, union_all, unpivot_records
 from tellerlake.operators.skew import rereadable
-from tellerlake.plans.fact import Dimensions
 from tellerlake.session import materialize
 
 ANY_RULE = "any"

@@ -20,11 +20,11 @@ from tellerlake.cdc.card_history import with_card_state
 from tellerlake.functions import predicates
 from tellerlake.functions.times import utc_date
 from tellerlake.operators.forward_window import Count, forward_counts
-from tellerlake.operators.lookup import resolve
+from tellerlake.operators.lookup import lookup, resolve
 from tellerlake.operators.ranking import earliest
 from tellerlake.operators.rows import union_all
-from tellerlake.operators.skew import rereadable
-from tellerlake.session import run_concurrently
+from tellerlake.operators.skew import is_small, rereadable
+from tellerlake.session import materialize, run_concurrently
 
 TIMELINE = ("second", "txn_id")
 """The order of a card's transactions."""
@@ -42,17 +42,20 @@ class Evidence:
     Attributes:
         transactions: Source transactions, streamed ones or the fact.
         cards: The known cards; others raise no alert.
-        terminals: The known terminals; others count as null.
+        terminals: The known terminals; others count as null. None if, as in the fact, they are
+            null already.
         card_changes: Card changes or versions. Only the blocked-card rule needs them.
     """
 
     transactions: DataFrame
     cards: DataFrame
-    terminals: DataFrame
+    terminals: DataFrame | None
     card_changes: DataFrame | None = None
 
     def at_known_terminals(self, rows: DataFrame) -> DataFrame:
         """Set ``terminal_id`` to null where the terminal is unknown."""
+        if self.terminals is None:
+            return rows
         known = self.terminals.select("terminal_id")
         sampled = self.transactions
         return resolve(rows, known, "terminal_id", spread_by="txn_id", sampled_from=sampled)
@@ -204,8 +207,9 @@ class AmountProbe(Rule):
     large_from: Decimal = Decimal(5000)
 
     def hits(self, evidence: Evidence) -> DataFrame:
+        candidates = self._of_cards_with_small_amounts(evidence.transactions)
         large_is_extra_row = self.large_from > self.small_up_to
-        counted = self._count(evidence.transactions, self.min_small + large_is_extra_row)
+        counted = self._count(candidates, self.min_small + large_is_extra_row)
         return counted.where((F.col("small_cnt") >= self.min_small) & (F.col("large_cnt") > 0))
 
     def windows(self, transactions: DataFrame) -> DataFrame:
@@ -213,14 +217,24 @@ class AmountProbe(Rule):
         has_big = (F.col("large_cnt") > 0).alias("has_big")
         return self._count(transactions).select("txn_id", "card_id", "small_cnt", has_big)
 
+    def _of_cards_with_small_amounts(self, transactions: DataFrame) -> DataFrame:
+        """Spare most cards the shuffle, if those with enough tiny amounts can be broadcast."""
+        if is_small(transactions) or self.min_small < 1:
+            return transactions
+        counts = transactions.where(F.col("amount") <= self.small_up_to).groupBy("card_id").count()
+        cards = materialize(counts.where(F.col("count") >= self.min_small).select("card_id"))
+        if not is_small(cards):
+            return transactions
+        return lookup(transactions, cards, "card_id", "semi", spread_by="txn_id")
+
     def _count(self, transactions: DataFrame, min_rows: int = 1) -> DataFrame:
         withdrawals = self._withdrawals(
             transactions,
-            (F.col("amount") <= self.small_up_to).alias("is_small"),
+            (F.col("amount") <= self.small_up_to).alias("is_tiny"),
             ((F.col("amount") >= self.large_from) & self._is_successful()).alias("is_large"),
         )
         counts = {
-            "small_cnt": Count(self.window_seconds, where=F.col("is_small")),
+            "small_cnt": Count(self.window_seconds, where=F.col("is_tiny")),
             "large_cnt": Count(self.window_seconds, where=F.col("is_large")),
         }
         return forward_counts(withdrawals, "card_id", TIMELINE, counts, min_rows=min_rows)

@@ -56,8 +56,8 @@ def has_member(text: Column, name: str) -> Column:
 
 def shield_long_number(text: Column, member: str) -> Column:
     """Turn the member's number into text if it has more digits than a double can hold."""
-    pattern = rf'("{member}"\s*:\s*)({_LONG_NUMBER})'
-    shielded = F.regexp_replace(text, pattern, f'$1{{"{_SHIELD}":"$2"}}')
+    pattern = rf'"{member}"\s*:\s*({_LONG_NUMBER})'
+    shielded = F.regexp_replace(text, pattern, f'"{member}":{{"{_SHIELD}":"$1"}}')
     return F.when(text.rlike(pattern), shielded).otherwise(text)
 
 

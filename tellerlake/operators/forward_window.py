@@ -21,7 +21,9 @@ from tellerlake.operators.ordered import OrderedGroups, next_row, previous_row,
 from tellerlake.operators.skew import HotKeys
 from tellerlake.session import materialize
 
+PERIOD = "_period"
 _WINDOWS_PER_PERIOD = 16
+_SLICES_OF_A_CROWD = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,6 +49,32 @@ class Count:
         return included & F.col(self.distinct).isNotNull() if self.distinct else included
 
 
+@dataclass(frozen=True)
+class Periods:
+    """Stretches of time that each also get copies of the events just after and before them."""
+
+    second: str
+    ahead: int
+    behind: int = 0
+
+    def assign(self, events: DataFrame) -> DataFrame:
+        """Return each event once per period that needs it."""
+        needed_by = F.sequence(self._period(-self.ahead), self._period(self.behind))
+        return events.withColumn(PERIOD, F.explode(needed_by))
+
+    def is_original(self) -> Column:
+        """Test whether a row is in its own period, as opposed to being a copy."""
+        return F.col(PERIOD) == self._period(0)
+
+    def crowded(self, events: DataFrame, key: str) -> HotKeys:
+        """Find the periods of a key that, with their copies, would hold up a task."""
+        return HotKeys.of(self.assign(events), [key, PERIOD], min_slices=_SLICES_OF_A_CROWD)
+
+    def _period(self, shift: int) -> Column:
+        length = max(self.ahead, self.behind, 1) * _WINDOWS_PER_PERIOD
+        return period_number(F.col(self.second) + shift, length)
+
+
 def forward_counts(
     events: DataFrame,
     key: str,
@@ -70,21 +98,13 @@ def forward_counts(
         sampled_from: A frame with the keys and seconds of ``events`` that is cheaper to scan.
     """
     reach = max(count.seconds for count in counts.values())
-    period_seconds = max(reach, 1) * _WINDOWS_PER_PERIOD
-    second = F.col(order[0])
-    own_period = period_number(second, period_seconds)
     # To tell whether its first events lie in a burst, a period also needs the end of the last.
-    look_back = reach if min_rows > 1 else 0
-    seen_from = F.sequence(
-        period_number(second - reach, period_seconds),
-        period_number(second + look_back, period_seconds),
-    )
-    rows = events.withColumn("_period", F.explode(seen_from))
-    group = [key, "_period"]
+    periods = Periods(order[0], ahead=reach, behind=reach if min_rows > 1 else 0)
+    rows = periods.assign(events)
+    group = [key, PERIOD]
     all_counts = {**counts, "_rows": Count(reach)}
 
-    profile = (events if sampled_from is None else sampled_from).withColumn("_period", own_period)
-    crowded = HotKeys.of(profile, group)
+    crowded = periods.crowded(events if sampled_from is None else sampled_from, key)
     roomy_rows = (rows.where(~crowded.is_hot()) if crowded else rows).repartition(*group)
     if min_rows > 1:
         roomy_rows = _rows_in_bursts(roomy_rows, group, order, reach, min_rows)
@@ -96,7 +116,7 @@ def forward_counts(
     if min_rows > 1:
         is_burst = F.col("_rows") >= min_rows
         counted = counted.withColumns({name: F.when(is_burst, F.col(name)) for name in counts})
-    return counted.where(F.col("_period") == own_period).select(*events.columns, *counts)
+    return counted.where(periods.is_original()).select(*events.columns, *counts)
 
 
 def _rows_in_bursts(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tellerlake.operators.skew import HotKeys, broadcast_limit, is_small
 
 _SALT = "_salt"
-_SALTS_PER_SLICE = 4
+_SALTS_PER_SLICE = 2
 _BYTES_PER_KEY_AND_NUMBER = 24
 
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tellerlake.operators.skew import Cuts, is_small
+from tellerlake.operators.cuts import Cuts
+from tellerlake.operators.skew import is_small
 
 _SLICE = "_slice"
 
@@ -133,7 +134,7 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
-            self.with_slice(rows.where(self.cuts.in_cut_group), _SLICE)
+            self.with_slice(rows.where(self.cuts.in_cut_group()), _SLICE)
             .groupBy(*self.keys, _SLICE)
             .agg(*[scan.summarize(position).alias(name) for name, scan in scans.items()])
             .select(

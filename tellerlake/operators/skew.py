@@ -6,12 +6,13 @@ The measurements only steer how work is spread. No result depends on what a samp
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tellerlake.session import materialize
 
@@ -24,7 +25,6 @@ MAX_SLICES = 8192
 _SLICES_PER_PARTITION = 8
 _BYTES_OF_A_WIDE_ROW = 512
 _UNKNOWN_BYTES = 2**63 - 1
-_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -60,7 +60,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def slice_sample(rows: DataFrame) -> DataFrame:
-    """Draw ``SAMPLES_PER_SLICE`` rows per slice, a slice being one task's fair share of rows.
+    """Draw ``SAMPLES_PER_SLICE`` rows per slice, a slice being a part of one task's fair share.
 
     Each row draws a lot and the lowest lots are kept, never more than for ``MAX_SLICES``. Most rows
     are ruled out during the scan, going by the fewest rows that an input of this size should have.
@@ -81,84 +81,42 @@ def slice_sample(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that fill a slice or more; by construction no more than ``MAX_SLICES``."""
+    """The keys that fill a slice or more; by construction no more than ``MAX_SLICES``.
+
+    Attributes:
+        hashes_by_slices: The keys' hashes by their number of slices, rounded up to a power of two.
+    """
 
     keys: Sequence[str]
-    slices_by_hash: Mapping[int, int]
+    hashes_by_slices: Mapping[int, Sequence[int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the hot keys of ``rows`` in one pass over the key columns."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], min_slices: int = 1) -> HotKeys:
+        """Find the keys that fill at least ``min_slices``, in one pass over the key columns."""
         if is_small(rows):
             return cls(keys, {})
         counts = slice_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys)).count()
-        hot = counts.where(F.col("count") >= SAMPLES_PER_SLICE).collect()
-        return cls(keys, {key: math.ceil(count / SAMPLES_PER_SLICE) for key, count in hot})
+        hot = counts.where(F.col("count") >= min_slices * SAMPLES_PER_SLICE)
+        hashes_by_slices = defaultdict(list)
+        for key_hash, samples in hot.collect():
+            slices = 2 ** math.ceil(math.log2(samples / SAMPLES_PER_SLICE))
+            hashes_by_slices[slices].append(key_hash)
+        return cls(keys, dict(hashes_by_slices))
 
     def __bool__(self) -> bool:
-        return bool(self.slices_by_hash)
+        return bool(self.hashes_by_slices)
 
     def is_hot(self) -> Column:
         """Test whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.slices_by_hash))
+        return self._has_hash_in(chain(*self.hashes_by_slices.values()))
 
     def slice_count(self) -> Column:
         """Return how many slices a row's key fills, or null if the key is not hot."""
-        hashes, counts = zip(*self.slices_by_hash.items())
-        by_hash = F.map_from_arrays(F.lit(list(hashes)), F.lit(list(counts)))
-        return F.when(self.is_hot(), by_hash[F.xxhash64(*self.keys)])
-
-
-@dataclass(frozen=True, eq=False)
-class Cuts:
-    """The points at which large ordered groups are cut; no more than ``MAX_SLICES``.
-
-    Attributes:
-        points: A constant, sorted array of ``count`` positions.
-        position: A row's own position: a struct of its keys and its order columns.
-        in_cut_group: Tests whether a row's group has any cut.
-    """
-
-    points: Column
-    count: int
-    position: Column
-    in_cut_group: Column
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-        """Cut after every slice's worth of sampled rows that all belong to one group."""
-        sample = slice_sample(rows.select(*keys, *order))
-
-        def group_of(position: Column) -> Column:
-            return F.xxhash64(F.lit(0), *[position[key] for key in keys])
-
-        def is_cut(position: Column, index: Column) -> Column:
-            slice_start = F.get("positions", index - SAMPLES_PER_SLICE)
-            ends_slice = (index > 0) & (index % SAMPLES_PER_SLICE == 0)
-            return ends_slice & (group_of(slice_start) == group_of(position))
-
-        own_position = F.struct(*sample.columns)
-        points_json, cut_groups = (
-            sample.agg(F.sort_array(F.collect_list(own_position)).alias("positions"))
-            .select(F.filter("positions", is_cut).alias("points"))
-            .select(F.to_json("points", _MICROSECONDS), F.transform("points", group_of))
-            .first()
-        )
-        if not cut_groups:
-            return None
-        points = F.from_json(F.lit(points_json), ArrayType(sample.schema), _MICROSECONDS)
-        in_cut_group = group_of(own_position).isin(set(cut_groups))
-        return cls(points, len(cut_groups), own_position, in_cut_group)
-
-    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of cuts at or before each row, or null outside the cut groups.
-
-        This is a binary search with one projection per step, which keeps it in generated code.
-        """
-        passed = F.col(name)
-        rows = rows.withColumn(name, F.when(self.in_cut_group, 0))
-        for bit in reversed(range(self.count.bit_length())):
-            further = passed + 2**bit
-            is_reached = F.get(self.points, further - 1) <= self.position
-            rows = rows.withColumn(name, F.when(is_reached, further).otherwise(passed))
-        return rows
+        sizes = [
+            F.when(self._has_hash_in(hashes), slices)
+            for slices, hashes in self.hashes_by_slices.items()
+        ]
+        return F.when(self.is_hot(), F.coalesce(*sizes))
+
+    def _has_hash_in(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, hashes))})")

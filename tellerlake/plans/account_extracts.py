@@ -43,7 +43,7 @@ def gate_losses(extracts: DataFrame) -> DataFrame:
     never notices that a row is gone.
     """
     run, account = F.col("extracted_at"), F.struct(*ACCOUNT.columns)
-    gated = with_gates(extracts, "extracted_at", "updated_at", spread_by="account_id")
+    gated = with_gates(extracts.distinct(), "extracted_at", "updated_at", spread_by="account_id")
     compared = (
         gated.withColumn("is_last_run", run == extracts.agg(F.max(run)).scalar())
         .groupBy("account_id")

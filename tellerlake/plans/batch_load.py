@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.dimensions import Dimensions
 from tellerlake.operators.gates import highest
-from tellerlake.plans.fact import Dimensions, rebuild_fact
+from tellerlake.plans.fact import rebuild_fact
 from tellerlake.plans.watermarks import TRANSACTION_LOAD
 from tellerlake.schemas import DIMENSIONS, TRANSACTION, Entity
 from tellerlake.session import run_concurrently

@@ -6,7 +6,8 @@ from functools import partial
 
 from tellerlake.cdc.card_history import build_history, card_changes
 from tellerlake.cdc.transactions import typed_events, upsert_transactions
-from tellerlake.plans.fact import Dimensions, rebuild_fact
+from tellerlake.dimensions import Dimensions
+from tellerlake.plans.fact import rebuild_fact
 from tellerlake.session import run_concurrently
 from tellerlake.warehouse import Warehouse, tables
 from tellerlake.warehouse.table import Table

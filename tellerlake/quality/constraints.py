@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.dimensions import Dimensions
 from tellerlake.functions.predicates import has_valid_currency
 from tellerlake.functions.text import names_where
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import record, union_all, unpivot_records
-from tellerlake.plans.fact import Dimensions
 
 # The values that the bank's database allows, spelled exactly.
 ACCOUNT_AND_CARD_STATUSES = ("active", "blocked", "closed")

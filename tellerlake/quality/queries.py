@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tellerlake.cdc.card_history import changes_in, current_states
 from tellerlake.cdc.transactions import streamed_transactions
+from tellerlake.dimensions import Dimensions
 from tellerlake.operators.skew import rereadable
-from tellerlake.plans.fact import Dimensions
 from tellerlake.quality import constraints, reconciliation
 from tellerlake.schemas import CARD, CDC_MESSAGE, DIMENSIONS, TERMINAL, TRANSACTION
 from tellerlake.session import run_concurrently

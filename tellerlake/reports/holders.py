@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.dimensions import Dimensions
 from tellerlake.functions.predicates import is_successful, is_withdrawal
 from tellerlake.functions.times import utc_date, utc_month, whole_second
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ordered import row_number, running_sum, scan_groups
 from tellerlake.operators.ranking import top_per_key
 from tellerlake.operators.skew import rereadable
-from tellerlake.plans.fact import Dimensions
 from tellerlake.reports.cash import cash_sums
 from tellerlake.schemas import TRANSACTION, without
 

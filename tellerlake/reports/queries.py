@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.plans.fact import Dimensions
+from tellerlake.dimensions import Dimensions
 from tellerlake.reports import cash, estimates, holders
 from tellerlake.schemas import ACCOUNT, CARD, DIMENSIONS, TERMINAL, TRANSACTION
 from tellerlake.sources.parquet import read_table, read_tables

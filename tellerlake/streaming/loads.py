@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tellerlake.cdc.card_history import changes_in, current_states, merge_into_history
 from tellerlake.cdc.landing import land_messages
+from tellerlake.dimensions import Dimensions
 from tellerlake.functions.predicates import is_successful
 from tellerlake.functions.times import hour_start
-from tellerlake.plans.fact import Dimensions
 from tellerlake.sources.broker import checked_topics
 from tellerlake.streaming.job import StreamJob
 from tellerlake.warehouse import Warehouse, tables

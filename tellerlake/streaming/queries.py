@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.cdc.landing import landed_events
+from tellerlake.dimensions import Dimensions
 from tellerlake.fraud.rules import AmountProbe, BlockedCardAttempts, RapidWithdrawals, Rule
-from tellerlake.plans.fact import Dimensions
 from tellerlake.schemas import CARD, CDC_MESSAGE, DIMENSIONS, MESSAGE_KEY, TERMINAL, TRANSACTION
 from tellerlake.sources.parquet import FILES_PER_BATCH, read_tables, stream_table
 from tellerlake.streaming import alerts, loads

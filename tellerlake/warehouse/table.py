@@ -27,7 +27,7 @@ from tellerlake.files import Folder
 from tellerlake.functions.times import LAST_SECOND, date_of_second
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import conform, union_all
-from tellerlake.schemas import ddl
+from tellerlake.schemas import Columns, ddl
 from tellerlake.session import materialize
 from tellerlake.warehouse.layout import DAY, MONTH, Layout
 
@@ -106,15 +106,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return all rows. A table that was never written is empty."""
-        return self.read_stamped().select(*self.layout.columns)
+        return self._scan(self.version().folders)
 
     def read_stamped(self) -> DataFrame:
         """Return all rows together with the time at which each was written."""
-        return self._scan(self.version().folders).drop(DAY)
+        return self._scan(self.version().folders, self.layout.stamped_columns)
 
     def read_month(self, month: str) -> DataFrame:
         """Return the rows of a month like ``202512``, without listing any other's files."""
-        return self._scan(self.version().folders_of({month})).select(*self.layout.columns)
+        return self._scan(self.version().folders_of({month}))
 
     def read_period(self, first_second: int, last_second: int = LAST_SECOND) -> DataFrame:
         """Return the rows whose ``dated_by`` time lies from one epoch second to another."""
@@ -123,7 +123,7 @@ class Table:
         if self.layout.folder_columns == [MONTH]:
             folders = [one for one in folders if _month(first) <= _partition(one) <= _month(last)]
         return (
-            self._scan(folders)
+            self._scan(folders, self.layout.file_columns)
             .where(F.col(DAY).between(first.isoformat(), last.isoformat()))
             .where(F.unix_seconds(self.layout.dated_by).between(first_second, last_second))
             .select(*self.layout.columns)
@@ -133,12 +133,12 @@ class Table:
         """Return the rows of the months or buckets in which ``rows`` belong."""
         version = self.version()
         partitions = self._partitions_of(rows, version.buckets) if version.folders else ()
-        return self._scan(version.folders_of(partitions)).select(*self.layout.columns)
+        return self._scan(version.folders_of(partitions))
 
     def read_written_after(self, version_number: int) -> DataFrame:
         """Return the rows of later writes. Those rewritten by :meth:`compact` count as well."""
         folders = (one for one in self.version().folders if _load_number(one) > version_number)
-        return self._scan(folders).select(*self.layout.columns)
+        return self._scan(folders)
 
     def read_new_for(self, consumer: Table) -> tuple[DataFrame, Progress]:
         """Return what was written since ``consumer`` last caught up, and the progress to store.
@@ -183,7 +183,7 @@ class Table:
         if not touched:
             return self
         folders = old.folders_of(touched)
-        stored = self._scan(folders)
+        stored = self._scan(folders, self.layout.stamped_columns)
 
         def stored_rows(how: str) -> DataFrame:
             changed_keys = changes.select(*keys).distinct()
@@ -200,7 +200,9 @@ class Table:
         old = self.version()
         counts = Counter(_partition(folder) for folder in old.folders)
         scattered = old.folders_of({name for name, count in counts.items() if count > max_folders})
-        return self._write(self._scan(scattered), old, scattered, None) if scattered else self
+        if not scattered:
+            return self
+        return self._write(self._scan(scattered, self.layout.stamped_columns), old, scattered, None)
 
     def superseded_folders(self) -> list[str]:
         """List the folders that neither the current version nor a running write needs."""
@@ -218,8 +220,8 @@ class Table:
         value = self.layout.partitioning.value(buckets).cast("string")
         return {partition for (partition,) in rows.select(value).distinct().collect()}
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        columns = self.layout.file_columns
+    def _scan(self, folders: Iterable[str], columns: Columns | None = None) -> DataFrame:
+        columns = columns or self.layout.columns
         paths = [f"{self.location}/{folder}" for folder in folders]
         if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())

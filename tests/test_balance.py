@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tellerlake import catalog
 from tellerlake.operators.as_of import as_of
-from tellerlake.operators.forward_window import Count, forward_counts
+from tellerlake.operators.forward_window import PERIOD, Count, Periods, forward_counts
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ordered import row_number, scan_groups
 from tellerlake.schemas import TRANSACTION
@@ -62,6 +62,12 @@ def test_forward_windows_are_balanced_even_within_one_second(events):
     assert largest_share(counted, "n") < FAIR_SHARE
 
 
+def test_a_crowd_at_the_start_of_a_period_also_crowds_the_one_before(events):
+    periods = Periods("second", ahead=600)
+    crowded = periods.assign(events).where(periods.crowded(events, "key").is_hot())
+    assert set(values_of(crowded, PERIOD)) == {-1, 0}
+
+
 def test_as_of_is_balanced_when_both_sides_are_hot(events):
     joined = as_of(
         events,

@@ -20,6 +20,7 @@ from tellerlake.operators.rows import repeat_rows
 from tellerlake.operators.skew import HotKeys
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.frames import frame
+from tests.support.settings import session_settings
 
 EVENT = "key bigint, second bigint, id bigint, place bigint"
 ORDER = ("second", "id")
@@ -106,6 +107,14 @@ def test_scans_equal_brute_force(spark, either_size, keys):
     assert rows_of(scanned) == sorted(expected)
 
 
+def test_thousands_of_slices_are_numbered_through(spark, as_if_large):
+    rows = spark.range(70_000)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        groups = ordered.OrderedGroups.of(rows, [], ["id"])
+    assert len(groups.cuts.points) > 2000
+    assert groups.scan(rows, number=ordered.row_number()).where("number <> id + 1").isEmpty()
+
+
 def test_as_of_equals_brute_force(spark, either_size):
     events, versions = random_events(seed=4), random_events(seed=5)[::4]
 
@@ -129,7 +138,8 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     rows = frame(spark, random_events(seed=6), EVENT)
     names = frame(spark, [(1, "one"), (2, None), (9, "unused")], "place bigint, name string")
     assert HotKeys.of(rows, ["place"])
-    assert_same_rows(lookup(rows, names, "place", how, spread_by="id"), rows.join(names, "place", how))
+    salted = lookup(rows, names, "place", how, spread_by="id")
+    assert_same_rows(salted, rows.join(names, "place", how))
 
 
 def test_resolve_clears_unknown_keys(spark):

@@ -1,13 +1,18 @@
-"""Every query whose result SQL can state, against that statement."""
+"""Every query whose result SQL can state, against that statement, on three sets of tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+
+import pyarrow as pa
 import pytest
 
 from tellerlake import catalog, plain_sql
 from tests.support.awkward import awkward_tables
 from tests.support.bank import Bank
 from tests.support.compare import assert_same_rows, stated, values_of
+from tests.support.settings import AS_IF_LARGE, session_settings
 
 QUERIES = catalog.queries()
 
@@ -21,42 +26,66 @@ _STATED_ELSEWHERE = {
 STATEMENTS = {name: name for name in QUERIES if name in plain_sql.names()} | _STATED_ELSEWHERE
 
 
+@dataclass
+class Results:
+    """What the queries have returned, or raised, on one folder."""
+
+    folder: str
+    by_query: dict[str, Future[pa.Table]]
+
+    @classmethod
+    def of(cls, spark, folder: str, request: pytest.FixtureRequest) -> Results:
+        """Run the queries of all selected tests that use the fixture, several at a time."""
+
+        def run(name: str) -> pa.Table:
+            return QUERIES[name](spark, folder).toArrow()
+
+        tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        names = [test.callspec.params["name"] for test in tests]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return cls(folder, {name: pool.submit(run, name) for name in names})
+
+    def check(self, name: str) -> int:
+        """Compare a query with its statement, if it has one, and return its number of rows."""
+        actual = self.by_query[name].result()
+        if "card_sk" in actual.column_names:
+            assert len(set(values_of(actual, "card_sk")) - {None}) == actual.num_rows
+            actual = actual.drop_columns("card_sk")
+        if name in STATEMENTS:
+            expected = stated(self.folder, STATEMENTS[name])
+            columns = [column for column in expected.column_names if column != "broker_ts"]
+            assert_same_rows(actual, expected.select(columns))
+        return actual.num_rows
+
+
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> Bank:
-    return Bank(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+def on_generated(spark, data, request) -> Results:
+    return Results.of(spark, str(data / "sf0.01"), request)
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> Bank:
-    return Bank(tmp_path_factory.mktemp("empty"))
+def on_awkward(spark, tmp_path_factory, request) -> Results:
+    source = Bank(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    with session_settings(spark, AS_IF_LARGE):
+        return Results.of(spark, source.folder, request)
 
 
-def check(spark, folder, name: str) -> int:
-    """Compare a query with its statement, and return the number of rows."""
-    actual = QUERIES[name](spark, str(folder)).toArrow()
-    expected = stated(folder, STATEMENTS[name])
-    if "card_sk" in actual.column_names:
-        assert len(set(values_of(actual, "card_sk")) - {None}) == actual.num_rows
-        actual = actual.drop_columns("card_sk")
-    if "broker_ts" in expected.column_names:
-        expected = expected.drop_columns("broker_ts")
-    assert_same_rows(actual, expected)
-    return actual.num_rows
+@pytest.fixture(scope="module")
+def on_empty(spark, tmp_path_factory, request) -> Results:
+    return Results.of(spark, Bank(tmp_path_factory.mktemp("empty")).folder, request)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_generated_tables(spark, data, name):
-    assert check(spark, data / "sf0.01", name) > 0
+def test_on_generated_tables(on_generated, name):
+    assert on_generated.check(name) > 0
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plans_for_large_data_on_awkward_tables(spark, as_if_large, awkward, name):
-    assert check(spark, awkward.folder, name) > 0
+def test_plans_for_large_data_on_awkward_tables(on_awkward, name):
+    assert on_awkward.check(name) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
-    if name in STATEMENTS:
-        check(spark, empty.folder, name)
-    else:
-        assert QUERIES[name](spark, empty.folder).isEmpty()
+def test_on_empty_tables(on_empty, name):
+    row_count = on_empty.check(name)
+    assert name in STATEMENTS or row_count == 0
