@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.cdc.envelope import CARD_EVENTS, TRANSACTION_EVENTS, Kind, events_of
+from tellerlake.cdc.envelope import CARD_EVENTS, TRANSACTION_EVENTS, dead_letters, events_of
 from tellerlake.operators.rows import union_all
 from tellerlake.schemas import MESSAGE_KEY
 from tellerlake.session import run_concurrently
 from tellerlake.warehouse import Warehouse, tables
+from tellerlake.warehouse.layout import Layout
 from tellerlake.warehouse.table import Progress, Table
 
 LANDING_TABLES = {
@@ -21,18 +22,30 @@ LANDING_TABLES = {
 
 
 def land_messages(
-    warehouse: Warehouse, messages: DataFrame, progress: Progress | None = None
+    warehouse: Warehouse,
+    messages: DataFrame,
+    progress: Progress | None = None,
+    keep_dead_letters: bool = False,
 ) -> None:
-    """Append the events of messages that haven't landed before to the table of their kind."""
+    """Append the events of messages that haven't landed before to the table of their kind.
 
-    def land(kind: Kind) -> None:
-        table = warehouse[LANDING_TABLES[kind]]
-        events = events_of(messages, kind).distinct()
-        if table.exists():
-            events = events.join(_landed_around(table, messages), list(MESSAGE_KEY), "anti")
-        table.append(events, progress)
+    Args:
+        keep_dead_letters: Also stores the dropped messages, at the price of a second parse.
+    """
 
-    run_concurrently(warehouse.spark, (partial(land, kind) for kind in LANDING_TABLES))
+    def land(layout: Layout, rows: DataFrame) -> None:
+        table = warehouse[layout]
+        if table.exists():
+            rows = rows.join(_landed_around(table, messages), list(MESSAGE_KEY), "anti")
+        table.append(rows, progress)
+
+    steps = [
+        partial(land, layout, events_of(messages, kind).distinct())
+        for kind, layout in LANDING_TABLES.items()
+    ]
+    if keep_dead_letters:
+        steps.append(partial(land, tables.DEAD_LETTERS, dead_letters(messages)))
+    run_concurrently(warehouse.spark, steps)
 
 
 def landed_events(warehouse: Warehouse) -> DataFrame:

@@ -66,7 +66,8 @@ def _change_load(options: argparse.Namespace) -> None:
 
 def _land(options: argparse.Namespace) -> None:
     """Append change events to the landing tables."""
-    _run_stream(landing_stream(_warehouse(options), _messages(options)), options)
+    warehouse, messages = _warehouse(options), _messages(options)
+    _run_stream(landing_stream(warehouse, messages, options.topics, options.dead_letters), options)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -148,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--topics", required=True, type=checked_topics, help="comma-separated")
         stream.add_argument("--batch-size", type=int, help="messages, or files, per batch")
         stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+    land.add_argument("--dead-letters", action="store_true", help="also store dropped messages")
     for detecting in (build, watch):
         detecting.add_argument(
             "--rules", type=_rules_file, default=DEFAULT_RULES, help="a TOML file of thresholds"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.fraud.rules import Evidence, Rule
-from tellerlake.functions.times import FIRST_SECOND
+from tellerlake.functions.times import FIRST_SECOND, is_within_seconds
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import union_all
 from tellerlake.operators.skew import rereadable
@@ -75,7 +75,7 @@ def revise_alerts(
     first_second = in_doubt.agg(F.min("from_second")).first()[0]
     if first_second is None:
         return table
-    evidence = _narrowed(evidence_from(first_second), in_doubt, rule)
+    evidence = _narrowed(evidence_from(first_second), rule, in_doubt, first_second)
     standing = stored.join(in_doubt, "card_id", "anti")
     return table.replace(union_all([standing, rule.alerts(evidence)]), progress)
 
@@ -98,8 +98,10 @@ def _cards_in_doubt(touched: DataFrame, alerts: DataFrame, window_seconds: int)
     )
 
 
-def _narrowed(evidence: Evidence, in_doubt: DataFrame, rule: Rule) -> Evidence:
-    concerned = evidence.transactions.where(rule.concerns())
+def _narrowed(evidence: Evidence, rule: Rule, in_doubt: DataFrame, first_second: int) -> Evidence:
+    """Keep each card in doubt from its own second on. The earliest of those prunes the scan."""
+    in_reach = is_within_seconds("txn_ts", first_second)
+    concerned = evidence.transactions.where(in_reach & rule.concerns())
     of_cards = lookup(concerned, in_doubt, "card_id", "inner", spread_by="txn_id")
     recent = of_cards.where(F.unix_seconds("txn_ts") >= F.col("from_second"))
     narrowed = replace(evidence, transactions=rereadable(recent))

@@ -174,7 +174,7 @@ def fraud_daily_restatement(
         mart.rebuild_mart(store)
 
     old_mart = store[tables.FRAUD_DAILY].read()
-    touched = mart.touched_cards([evidence.transactions.where(is_new)])
+    touched = materialize(mart.touched_cards([evidence.transactions.where(is_new)]))
     revise = partial(mart.revise_alerts, store, touched=touched, evidence_from=lambda _: evidence)
     run_concurrently(spark, (partial(revise, rule) for rule in DEFAULT_RULES))
     return mart.restatement(old_mart, mart.rebuild_mart(store).read())

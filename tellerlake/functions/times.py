@@ -64,7 +64,17 @@ def instant_of_millis(millis: Column) -> Column:
     return F.when(in_calendar, F.timestamp_millis(millis))
 
 
+def is_within_seconds(instant: str, first: int, last: int = LAST_SECOND) -> Column:
+    """Test whether an instant lies in a range of epoch seconds, in a form that scans can use."""
+    start = F.timestamp_seconds(F.lit(_in_calendar(first)))
+    end = F.timestamp_seconds(F.lit(_in_calendar(last) + 1))
+    return (F.col(instant) >= start) & (F.col(instant) < end)
+
+
 def date_of_second(second: int) -> date:
     """Return the UTC date of an epoch second, or the nearest date of the calendar."""
-    in_calendar = min(max(second, FIRST_SECOND), LAST_SECOND)
-    return date(1970, 1, 1) + timedelta(days=in_calendar // SECONDS_PER_DAY)
+    return date(1970, 1, 1) + timedelta(days=_in_calendar(second) // SECONDS_PER_DAY)
+
+
+def _in_calendar(second: int) -> int:
+    return min(max(second, FIRST_SECOND), LAST_SECOND)

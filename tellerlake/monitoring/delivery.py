@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.quantiles import estimated_quantiles
 from tellerlake.functions.times import utc_date
+from tellerlake.operators import sketches
 from tellerlake.operators.ordered import next_row, scan_groups
 from tellerlake.operators.skew import rereadable
 from tellerlake.schemas import MESSAGE_KEY
@@ -38,11 +38,15 @@ def delivery_delays(events: DataFrame) -> DataFrame:
         utc_date("broker_ts").alias("arrival_dt"),
         F.floor(delay / 1000).alias("delay_ms"),
     ).distinct()
-    return delays.groupBy("kind", "arrival_dt").agg(
-        F.count("*").alias("event_cnt"),
-        *estimated_quantiles("delay_ms", "bigint", p50_ms=0.5, p99_ms=0.99),
-        F.max("delay_ms").alias("max_ms"),
+    days = sketches.summarize(
+        delays,
+        ["kind", "arrival_dt"],
+        event_cnt=sketches.row_count(),
+        quantiles=sketches.quantiles(F.col("delay_ms"), [0.5, 0.99]),
+        max_ms=sketches.maximum("delay_ms"),
     )
+    median, p99 = F.col("quantiles")[0].alias("p50_ms"), F.col("quantiles")[1].alias("p99_ms")
+    return days.select("kind", "arrival_dt", "event_cnt", median, p99, "max_ms")
 
 
 def _present_runs(messages: DataFrame) -> DataFrame:

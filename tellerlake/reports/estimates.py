@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.predicates import is_withdrawal
-from tellerlake.functions.quantiles import estimated_quantiles
 from tellerlake.functions.times import utc_date, utc_month
+from tellerlake.operators import sketches
 from tellerlake.operators.lookup import lookup
-from tellerlake.operators.rows import record
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
-# Tracking this many items keeps every count within 0.03% of its month's rows.
-_TRACKED_ITEMS = 10_000
+_AMOUNT_SHARES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def cards_in_use(transactions: DataFrame, terminals: DataFrame, days: int = 30) -> DataFrame:
@@ -44,29 +43,31 @@ def cards_in_use(transactions: DataFrame, terminals: DataFrame, days: int = 30)
 
 def withdrawal_quantiles(transactions: DataFrame) -> DataFrame:
     """Estimate the distribution of withdrawal amounts per currency and month."""
-    quantiles = estimated_quantiles("amount", "decimal(18,2)", p01=0.01, p50=0.5, p90=0.9, p99=0.99)
-    return (
-        transactions.where(is_withdrawal())
-        .groupBy("currency_code", utc_month("txn_ts").alias("ym"))
-        .agg(F.count("*").alias("txn_cnt"), *quantiles)
+    cents = (F.col("amount") * 100).cast("bigint")
+    months = sketches.summarize(
+        transactions.where(is_withdrawal()).withColumn("ym", utc_month("txn_ts")),
+        ["currency_code", "ym"],
+        txn_cnt=sketches.row_count(),
+        cents=sketches.quantiles(cents, list(_AMOUNT_SHARES.values())),
     )
+    amounts = {
+        name: (F.col("cents")[index] * Decimal("0.01")).cast("decimal(18,2)")
+        for index, name in enumerate(_AMOUNT_SHARES)
+    }
+    return months.withColumns(amounts).drop("cents")
 
 
 def heavy_hitters(transactions: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """Return the cards and terminals estimated to have ``min_share`` of a month's transactions."""
-    most_possible = math.ceil(1 / min_share)
-
-    def busiest(kind: str) -> Column:
-        arguments = (F.col(f"{kind}_id"), F.lit(2 * most_possible), F.lit(_TRACKED_ITEMS))
-        return record(kind=kind, busiest=F.call_function("approx_top_k", *arguments))
-
+    kinds, room_for_all = ("card", "terminal"), 2 * math.ceil(1 / min_share)
+    months = sketches.summarize(
+        transactions.withColumn("ym", utc_month("txn_ts")),
+        ["ym"],
+        month_cnt=sketches.row_count(),
+        **{kind: sketches.most_frequent(f"{kind}_id", room_for_all) for kind in kinds},
+    )
     return (
-        transactions.groupBy(utc_month("txn_ts").alias("ym"))
-        .agg(
-            F.count("*").alias("month_cnt"),
-            F.array(busiest("card"), busiest("terminal")).alias("kinds"),
-        )
-        .select("ym", "month_cnt", F.inline("kinds"))
+        months.unpivot(["ym", "month_cnt"], kinds, "kind", "busiest")
         .select("ym", "kind", F.inline("busiest").alias("entity_id", "est_cnt"), "month_cnt")
         .where(F.col("entity_id").isNotNull())
         .where(F.col("est_cnt") >= F.col("month_cnt") * min_share)

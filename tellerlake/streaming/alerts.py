@@ -80,9 +80,7 @@ def fraud_mart_stream(
 
         # A transaction that is sent again also touches the card and time of its old form. The
         # upsert destroys that form, so the touched cards are stored first, for a replay to find.
-        old_forms = transactions.read_partitions_of(typed).join(
-            typed.select("txn_id").distinct(), "txn_id", "semi"
-        )
+        old_forms = transactions.read_matching(typed, ["txn_id"])
         touched = warehouse[tables.LIVE_TOUCHED_CARDS].replace(
             touched_cards([typed, old_forms], [changes]), progress
         )

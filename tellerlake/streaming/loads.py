@@ -22,7 +22,10 @@ _TERMINAL_HOUR = ("terminal_id", "hour_start")
 
 
 def landing_stream(
-    warehouse: Warehouse, messages: DataFrame, topics: str | Iterable[str] | None = None
+    warehouse: Warehouse,
+    messages: DataFrame,
+    topics: str | Iterable[str] | None = None,
+    keep_dead_letters: bool = False,
 ) -> StreamJob:
     """Append card and transaction events to their landing tables.
 
@@ -31,7 +34,8 @@ def landing_stream(
     """
     if topics is not None:
         messages = messages.where(F.col("topic").isin(checked_topics(topics)))
-    return StreamJob(warehouse, "landing", messages, partial(land_messages, warehouse))
+    land = partial(land_messages, warehouse, keep_dead_letters=keep_dead_letters)
+    return StreamJob(warehouse, "landing", messages, land)
 
 
 def current_card_stream(warehouse: Warehouse, messages: DataFrame) -> StreamJob:

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.files import Folder
-from tellerlake.functions.times import LAST_SECOND, date_of_second
+from tellerlake.functions.times import LAST_SECOND, date_of_second, is_within_seconds
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import conform, union_all
+from tellerlake.operators.skew import is_small
 from tellerlake.schemas import Columns, ddl
 from tellerlake.session import materialize
 from tellerlake.warehouse.layout import DAY, MONTH, Layout
@@ -34,6 +35,8 @@ from tellerlake.warehouse.layout import DAY, MONTH, Layout
 Combine = Callable[[DataFrame], DataFrame]
 """Reduces the stored and the new rows of some keys to the rows that these keys should have."""
 
+_FOLDER_IN_PATH = r".*/(load=.*)/"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -125,15 +128,17 @@ class Table:
         return (
             self._scan(folders, self.layout.file_columns)
             .where(F.col(DAY).between(first.isoformat(), last.isoformat()))
-            .where(F.unix_seconds(self.layout.dated_by).between(first_second, last_second))
-            .select(*self.layout.columns)
+            .where(is_within_seconds(self.layout.dated_by, first_second, last_second))
+            .drop(DAY, self.layout.stamp)
         )
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Return the rows of the months or buckets in which ``rows`` belong."""
+    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Return the stored rows that share their key with one of ``rows``."""
         version = self.version()
-        partitions = self._partitions_of(rows, version.buckets) if version.folders else ()
-        return self._scan(version.folders_of(partitions))
+        if not version.folders:
+            return self.read()
+        folders, in_range = self._where_to_look(version, rows, keys)
+        return self._join_keys(self._scan(folders).where(in_range), rows, keys, "semi")
 
     def read_written_after(self, version_number: int) -> DataFrame:
         """Return the rows of later writes. Those rewritten by :meth:`compact` count as well."""
@@ -164,11 +169,10 @@ class Table:
         combine: Combine | None = None,
         progress: Progress | None = None,
     ) -> Table:
-        """Replace or add rows by key. A key has to stay in its month or bucket.
-
-        Only the months or buckets that ``changes`` fall in are read and written.
+        """Replace or add rows by key, rewriting only the folders that hold one of the keys.
 
         Args:
+            keys: Non-null columns, the first an id. A key has to stay in its month or bucket.
             combine: Is given the changes stacked on the stored rows of their keys, and of no
                 other keys. Without it, the changes simply take the place of those rows.
         """
@@ -177,22 +181,17 @@ class Table:
             return self
         if not old.folders:
             return self._write(combine(changes) if combine else changes, old, (), progress)
-
         changes = materialize(changes)
-        touched = self._partitions_of(changes, old.buckets)
-        if not touched:
+        if changes.isEmpty():
             return self
-        folders = old.folders_of(touched)
-        stored = self._scan(folders, self.layout.stamped_columns)
-
-        def stored_rows(how: str) -> DataFrame:
-            changed_keys = changes.select(*keys).distinct()
-            return lookup(stored, changed_keys, keys, how, spread_by=self.layout.sort_by[-1])
 
-        new_rows = changes
+        folders = self._folders_to_rewrite(old, changes, keys)
+        stored = self._scan(folders, self.layout.stamped_columns)
+        kept = self._join_keys(stored, changes, keys, "anti")
         if combine:
-            new_rows = combine(stored_rows("semi").select(*changes.columns).union(changes))
-        merged = union_all([stored_rows("anti"), conform(new_rows, self.layout.columns)])
+            matched = self._join_keys(stored, changes, keys, "semi")
+            changes = combine(matched.select(*changes.columns).union(changes))
+        merged = union_all([kept, conform(changes, self.layout.columns)])
         return self._write(merged, old, folders, progress)
 
     def compact(self, max_folders: int = 1) -> Table:
@@ -214,11 +213,33 @@ class Table:
             if folder not in in_force and _load_number(folder) <= version.number
         ]
 
-    def _partitions_of(self, rows: DataFrame, buckets: int) -> set[str]:
-        if not self.layout.partitioning:
-            return set() if rows.isEmpty() else {""}
-        value = self.layout.partitioning.value(buckets).cast("string")
-        return {partition for (partition,) in rows.select(value).distinct().collect()}
+    def _where_to_look(
+        self, version: Version, rows: DataFrame, keys: Sequence[str]
+    ) -> tuple[list[str], Column]:
+        """Return the folders in which the keys of ``rows`` would lie, and a filter on their ids."""
+        partitioning, first_key = self.layout.partitioning, F.col(keys[0])
+        partition = partitioning.value(version.buckets) if partitioning else F.lit("")
+        partitions, lowest, highest = rows.agg(
+            F.collect_set(partition.cast("string")), F.min(first_key), F.max(first_key)
+        ).first()
+        return version.folders_of(set(partitions)), first_key.between(lowest, highest)
+
+    def _folders_to_rewrite(
+        self, version: Version, changes: DataFrame, keys: Sequence[str]
+    ) -> list[str]:
+        folders, in_range = self._where_to_look(version, changes, keys)
+        stored = self._scan(folders)
+        if not folders or is_small(stored):
+            return folders
+        located = stored.withColumn("_file", F.col("_metadata.file_path")).where(in_range)
+        files = self._join_keys(located, changes, keys, "semi").select("_file").distinct()
+        return files.agg(F.collect_set(F.regexp_extract("_file", _FOLDER_IN_PATH, 1))).first()[0]
+
+    def _join_keys(
+        self, stored: DataFrame, rows: DataFrame, keys: Sequence[str], how: str
+    ) -> DataFrame:
+        wanted = rows.select(*keys).distinct()
+        return lookup(stored, wanted, keys, how, spread_by=self.layout.sort_by[-1])
 
     def _scan(self, folders: Iterable[str], columns: Columns | None = None) -> DataFrame:
         columns = columns or self.layout.columns

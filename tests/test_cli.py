@@ -48,7 +48,10 @@ def test_copy_then_build_selected_layers(run, source, warehouse, strict_rules, c
 def test_land_then_load_changes_then_compact(run, source, warehouse, capsys):
     landing = ("land", "--source", source.folder, "--topics", bank.TRANSACTION_TOPIC)
     source.deliver(CDC_MESSAGE, [bank.transaction_event(2, bank.transaction(9))])
-    assert run(*landing, "--batch-size", 1) == 0
+    for _ in range(2):
+        source.deliver(CDC_MESSAGE, [bank.message(3, None)])
+    assert run(*landing, "--batch-size", 1, "--dead-letters") == 0
+    assert values_of(warehouse[tables.DEAD_LETTERS].read(), "reason") == ["no_envelope"]
     assert run("compact", "--max-folders", 1) == 0
     assert capsys.readouterr().out.count(tables.LANDED_TRANSACTION_EVENTS.name) == 2
     assert run("change-load") == 0

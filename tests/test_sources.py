@@ -7,11 +7,14 @@ import uuid
 import pytest
 
 from tellerlake.plans.batch_load import load_new_transactions
+from tellerlake.plans.layers import reload_staging
 from tellerlake.schemas import CDC_MESSAGE, CUSTOMER, TRANSACTION
 from tellerlake.sources.broker import as_messages, broker_stream
 from tellerlake.sources.database import DatabaseSource
-from tellerlake.sources.parquet import read_table
-from tests.support.bank import at
+from tellerlake.sources.parquet import ParquetSource, read_table
+from tellerlake.warehouse import tables
+from tests.support import bank
+from tests.support.bank import Bank, at
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.frames import frame
 
@@ -50,6 +53,14 @@ def test_the_incremental_load_runs_on_the_database(database, originals, warehous
     assert load_new_transactions(warehouse, database).rows.isEmpty()
 
 
+def test_staging_can_be_reloaded_above_a_key(spark, tmp_path, warehouse):
+    content = {CUSTOMER: map(bank.customer, [1, 2]), TRANSACTION: map(bank.transaction, [1, 2])}
+    source = ParquetSource(spark, Bank(tmp_path, content).folder)
+    reload_staging(warehouse, source, above={TRANSACTION: 1})
+    assert values_of(warehouse[tables.STAGING[CUSTOMER]].read(), "customer_id") == [1, 2]
+    assert values_of(warehouse[tables.STAGING[TRANSACTION]].read(), "txn_id") == [2]
+
+
 def test_broker_records_become_messages(spark):
     records = frame(
         spark,

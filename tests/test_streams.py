@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from queue import Queue
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +13,7 @@ from tellerlake import plain_sql
 from tellerlake.schemas import CARD, CDC_MESSAGE, TERMINAL, TRANSACTION
 from tellerlake.sources.parquet import stream_table
 from tellerlake.streaming import loads, queries
+from tellerlake.streaming.job import StreamJob
 from tellerlake.warehouse import tables
 from tests.support import bank
 from tests.support.awkward import awkward_tables
@@ -69,6 +73,26 @@ def test_the_streamed_mart_equals_the_rules_on_typed_transactions(spark, tmp_pat
     assert len(set(values_of(mart, "fraud_type"))) == 3
 
 
+def test_a_stream_with_the_plans_for_large_data(spark, tmp_path, warehouse, as_if_large):
+    history = run_with_a_stop(
+        spark, tmp_path, warehouse, queries.stream_card_history, tables.CARD_HISTORY
+    ).drop("card_sk")
+    assert_same_rows(history, stated(tmp_path, "card_versions").select(history.columns))
+
+
+def test_a_batch_of_unknown_size_is_fetched_once_and_its_copy_removed(spark, warehouse):
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 3).load()
+    seen = Queue()
+    job = StreamJob(warehouse, "ticks", ticks, lambda batch, _: seen.put(batch.inputFiles()))
+    running = job.start("100 milliseconds")
+    try:
+        first_files, _ = seen.get(timeout=120), seen.get(timeout=120)
+    finally:
+        running.stop()
+    assert first_files
+    assert not any(Path(urlparse(file).path).exists() for file in first_files)
+
+
 def test_late_card_changes_raise_move_and_withdraw_an_alert(spark, tmp_path, warehouse):
     attempts = [bank.transaction(id_, seconds=id_ * 10, status="declined") for id_ in range(1, 5)]
     source = Bank(tmp_path, {CARD: [bank.card(1)], TRANSACTION: attempts})

@@ -80,6 +80,14 @@ def test_an_upsert_touches_only_its_own_months_and_rows(table, notes):
     assert [id_ for id_, stamp in restamped if stamp != stamps.get(id_)] == [2, 5]
 
 
+def test_a_large_upsert_rewrites_only_the_loads_that_hold_its_keys(table, notes, as_if_large):
+    untouched = set(table.read().inputFiles())
+    table.append(notes((6, FEBRUARY, "f"), (7, FEBRUARY, "g")))
+    table.upsert(notes((0, FEBRUARY, "added"), (7, FEBRUARY, "new"), (9, JANUARY, "late")), ["id"])
+    assert values_of(table.read(), "note") == ["a", "added", "b", "c", "f", "late", "new"]
+    assert untouched < set(table.read().inputFiles())
+
+
 def test_an_upsert_combines_only_the_changed_keys(table, notes):
     def count_rows(rows):
         return rows.groupBy("id", "ts").agg(F.count("*").cast("string").alias("note"))
