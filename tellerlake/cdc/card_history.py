@@ -17,7 +17,8 @@ from tellerlake.operators.versions import as_versions
 from tellerlake.schemas import MESSAGE_KEY
 from tellerlake.session import materialize
 from tellerlake.warehouse import tables
-from tellerlake.warehouse.table import Progress, Table
+from tellerlake.warehouse.table import Table
+from tellerlake.warehouse.version import Progress
 
 CHANGE_ORDER = ("valid_from", *ARRIVAL_ORDER)
 UNKNOWN_STATUS = "UNKNOWN"

@@ -20,7 +20,7 @@ from tellerlake.functions import json_text
 from tellerlake.functions.predicates import any_of
 from tellerlake.functions.times import instant_of_millis
 from tellerlake.operators.rows import compute_once
-from tellerlake.operators.skew import use_all_cores
+from tellerlake.operators.skew import use_more_cores
 from tellerlake.schemas import MESSAGE_KEY, ddl
 
 ARRIVAL_ORDER = ("kafka_partition", "kafka_offset", "topic")
@@ -92,7 +92,7 @@ def _classify(messages: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         .when(~is_allowed, "op_not_allowed")
         .when(F.isnull("entity_id"), "no_key")
     )
-    opened = _open_envelopes(use_all_cores(messages))
+    opened = _open_envelopes(use_more_cores(messages))
     return compute_once(opened, entity_id=F.coalesce(*ids)).withColumn("reason", reason)
 
 

@@ -13,7 +13,8 @@ from tellerlake.schemas import MESSAGE_KEY
 from tellerlake.session import run_concurrently
 from tellerlake.warehouse import Warehouse, tables
 from tellerlake.warehouse.layout import Layout
-from tellerlake.warehouse.table import Progress, Table
+from tellerlake.warehouse.table import Table
+from tellerlake.warehouse.version import Progress
 
 LANDING_TABLES = {
     CARD_EVENTS: tables.LANDED_CARD_EVENTS,

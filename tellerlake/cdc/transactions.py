@@ -11,7 +11,8 @@ from tellerlake.functions.times import parse_instant
 from tellerlake.operators.ranking import latest
 from tellerlake.operators.rows import compute_once
 from tellerlake.schemas import MESSAGE_KEY, TRANSACTION, without
-from tellerlake.warehouse.table import Progress, Table
+from tellerlake.warehouse.table import Table
+from tellerlake.warehouse.version import Progress
 
 
 def typed_events(events: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ import os
 import sys
 import tomllib
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,19 +93,21 @@ def _monitor(options: argparse.Namespace) -> int:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the small loads of all tables, and list the folders that are no longer needed."""
+    """Merge the small loads of all tables, and list the paths that are no longer needed."""
     warehouse = _warehouse(options)
     for layout in tables.ALL.values():
-        for folder in warehouse[layout].compact(options.max_folders).superseded_folders():
-            print(folder)
+        table = warehouse[layout].compact(options.max_folders)
+        for path in (*table.superseded_folders(), *table.superseded_versions()):
+            print(path)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run one query on a folder of Parquet tables."""
     query = catalog.queries()[options.name]
+    arguments = {name: value for setting in options.set for name, value in setting.items()}
     if "warehouse" in inspect.signature(query).parameters:
-        query = partial(query, warehouse=options.warehouse)
-    result = query(_session(options), options.source)
+        arguments["warehouse"] = options.warehouse
+    result = query(_session(options), options.source, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -167,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, warehouse=False)
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="see 'list'")
     query.add_argument("--source", required=True, help="a folder of Parquet tables")
+    query.add_argument(
+        "--set", action="append", type=tomllib.loads, default=[], help="an argument, name=value"
+    )
     query.add_argument("--output", help="a new folder for the result; else its top is printed")
 
     commands.add_parser("list", help=_list.__doc__).set_defaults(run=_list)

@@ -15,7 +15,8 @@ from tellerlake.operators.rows import union_all
 from tellerlake.operators.skew import rereadable
 from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
-from tellerlake.warehouse.table import Progress, Table
+from tellerlake.warehouse.table import Table
+from tellerlake.warehouse.version import Progress
 
 EvidenceFrom = Callable[[int], Evidence]
 """Gives evidence with all card changes, and at least the transactions from an epoch second on."""

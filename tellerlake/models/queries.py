@@ -53,7 +53,12 @@ def card_segments(spark: SparkSession, source: str, segments: int = 4, seed: int
 
 
 def withdrawal_forecast(
-    spark: SparkSession, source: str, horizon: Horizon = DEFAULT_HORIZON
+    spark: SparkSession,
+    source: str,
+    learn_from: date = DEFAULT_HORIZON.learn_from,
+    start: date = DEFAULT_HORIZON.start,
+    days: int = DEFAULT_HORIZON.days,
 ) -> DataFrame:
-    """Forecast every terminal's successful withdrawals per day."""
-    return forecast_withdrawals(*read_tables(spark, source, TRANSACTION, TERMINAL), horizon)
+    """Forecast every terminal's successful withdrawals for each of the ``days`` from ``start``."""
+    transactions, terminals = read_tables(spark, source, TRANSACTION, TERMINAL)
+    return forecast_withdrawals(transactions, terminals, Horizon(learn_from, start, days))

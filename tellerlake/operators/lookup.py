@@ -7,11 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.operators.skew import HotKeys, broadcast_limit, is_small
+from tellerlake.operators.skew import HotKeys, is_small
 
 _SALT = "_salt"
 _SALTS_PER_SLICE = 2
-_BYTES_PER_KEY_AND_NUMBER = 24
 
 
 def lookup(
@@ -61,14 +60,11 @@ def repeated_lookup(
 ) -> Callable[[DataFrame], DataFrame]:
     """Prepare inner joins of the same rows to many tables that hold one number per key.
 
-    The choice between a broadcast and a salted shuffle is made once, from the number of keys.
-    Joins within one plan then share the shuffle of ``rows``.
+    The hot keys are found once, and joins within one plan share the shuffle of ``rows``. A hash
+    join spares sorting them every time; a task's numbers are fewer than its rows.
     """
-    key_count = rows.select(key).distinct().count()
-    if key_count * _BYTES_PER_KEY_AND_NUMBER <= broadcast_limit(rows.sparkSession):
-        return lambda numbers: rows.join(F.broadcast(numbers), key)
     hot = HotKeys.of(rows, [key])
-    return lambda numbers: _salted_join(rows, numbers, hot, "inner", spread_by)
+    return lambda numbers: _salted_join(rows, numbers.hint("shuffle_hash"), hot, "inner", spread_by)
 
 
 def _salted_join(

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.session import materialize
@@ -24,6 +24,7 @@ SAMPLES_PER_SLICE = 32
 MAX_SLICES = 8192
 _SLICES_PER_PARTITION = 8
 _BYTES_OF_A_WIDE_ROW = 512
+_BYTES_WORTH_A_TASK = 256 * 1024
 _UNKNOWN_BYTES = 2**63 - 1
 
 
@@ -38,14 +39,10 @@ def has_known_size(rows: DataFrame) -> bool:
     return input_bytes(rows) < _UNKNOWN_BYTES
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """Return ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def is_small(rows: DataFrame) -> bool:
     """Test whether all that ``rows`` is read from fits the session's broadcast limit."""
-    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
@@ -53,10 +50,11 @@ def rereadable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_more_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input, which only a task or two would scan, ahead of costly row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows) else rows
+    tasks = min(cores, input_bytes(rows) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
 
 
 def slice_sample(rows: DataFrame) -> DataFrame:

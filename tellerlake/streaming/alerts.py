@@ -21,7 +21,8 @@ from tellerlake.operators.rows import union_all
 from tellerlake.session import materialize, run_concurrently
 from tellerlake.streaming.job import StreamJob
 from tellerlake.warehouse import Warehouse, tables
-from tellerlake.warehouse.table import Progress, Table
+from tellerlake.warehouse.table import Table
+from tellerlake.warehouse.version import Progress
 
 ReadKnown = Callable[[], Sequence[DataFrame]]
 """Gives the known cards and the known terminals. It is called anew for each batch."""

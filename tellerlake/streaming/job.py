@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tellerlake.operators.skew import has_known_size
 from tellerlake.session import materialize, scratch_scope
 from tellerlake.warehouse import Warehouse
-from tellerlake.warehouse.table import Progress
+from tellerlake.warehouse.version import Progress
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,7 +42,9 @@ class StreamJob:
         return writer.option("checkpointLocation", self.warehouse.checkpoint_location(self.name))
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        with scratch_scope(self.warehouse.spark):
+        spark = self.warehouse.spark
+        checkpoint_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(spark):
             # Files are cheap to read again; a batch from the broker is fetched only once.
             rows = batch if has_known_size(batch) else materialize(batch)
-            self.apply_batch(rows, Progress(self.name, number))
+            self.apply_batch(rows, Progress(self.name, number, checkpoint_id))

@@ -16,7 +16,7 @@ from tellerlake.functions.times import hour_start
 from tellerlake.sources.broker import checked_topics
 from tellerlake.streaming.job import StreamJob
 from tellerlake.warehouse import Warehouse, tables
-from tellerlake.warehouse.table import Progress
+from tellerlake.warehouse.version import Progress
 
 _TERMINAL_HOUR = ("terminal_id", "hour_start")
 

@@ -13,14 +13,12 @@ A job that stops at any point leaves the previous version readable. Nothing is e
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.files import Folder
@@ -31,55 +29,15 @@ from tellerlake.operators.skew import is_small
 from tellerlake.schemas import Columns, ddl
 from tellerlake.session import materialize
 from tellerlake.warehouse.layout import DAY, MONTH, Layout
+from tellerlake.warehouse.version import Progress, Version, load_number_of, partition_of
 
 Combine = Callable[[DataFrame], DataFrame]
 """Reduces the stored and the new rows of some keys to the rows that these keys should have."""
 
+_VERSION_FILES = "_versions/*.json"
 _FOLDER_IN_PATH = r".*/(load=.*)/"
 
 
-@dataclass(frozen=True)
-class Progress:
-    """How far a named input has been applied, such as a stream and its batch number."""
-
-    name: str
-    position: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """The content of a version file. Progress is stored with the rows that it accounts for."""
-
-    number: int
-    buckets: int
-    folders: Sequence[str] = ()
-    progress: Mapping[str, int] = field(default_factory=dict)
-
-    def has_reached(self, progress: Progress | None) -> bool:
-        """Test whether the write with this progress has been made already."""
-        if progress is None:
-            return False
-        reached = self.progress.get(progress.name, -1)
-        if reached > progress.position:
-            raise ValueError(
-                f"{progress.name} is back at {progress.position} after {reached}; "
-                "its checkpoint no longer belongs to this table"
-            )
-        return reached == progress.position
-
-    def folders_of(self, partitions: Collection[str]) -> list[str]:
-        """Return the folders of some months or buckets."""
-        return [folder for folder in self.folders if _partition(folder) in partitions]
-
-
-def _load_number(folder: str) -> int:
-    return int(folder.removeprefix("load=").partition("-")[0])
-
-
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2].partition("=")[2]
-
-
 def _month(day: date) -> str:
     return f"{day.year:04d}{day.month:02d}"
 
@@ -100,8 +58,8 @@ class Table:
 
     def version(self) -> Version:
         """Return the current version; number 0 if the table was never written."""
-        newest = self._folder.find_last("_versions/*.json")
-        return Version(**json.loads(self._folder.read_text(newest))) if newest else self._initial
+        newest = self._folder.find_last(_VERSION_FILES)
+        return Version.from_json(self._folder.read_text(newest)) if newest else self._initial
 
     def exists(self) -> bool:
         """Test whether the table was ever written."""
@@ -124,7 +82,7 @@ class Table:
         first, last = date_of_second(first_second), date_of_second(last_second)
         folders = self.version().folders
         if self.layout.folder_columns == [MONTH]:
-            folders = [one for one in folders if _month(first) <= _partition(one) <= _month(last)]
+            folders = [one for one in folders if _month(first) <= partition_of(one) <= _month(last)]
         return (
             self._scan(folders, self.layout.file_columns)
             .where(F.col(DAY).between(first.isoformat(), last.isoformat()))
@@ -142,7 +100,7 @@ class Table:
 
     def read_written_after(self, version_number: int) -> DataFrame:
         """Return the rows of later writes. Those rewritten by :meth:`compact` count as well."""
-        folders = (one for one in self.version().folders if _load_number(one) > version_number)
+        folders = (one for one in self.version().folders if load_number_of(one) > version_number)
         return self._scan(folders)
 
     def read_new_for(self, consumer: Table) -> tuple[DataFrame, Progress]:
@@ -151,7 +109,8 @@ class Table:
         No row is missed, but one can come again, so the consumer should upsert.
         """
         progress = Progress(self.layout.name, self.version().number)
-        return self.read_written_after(consumer.version().progress.get(progress.name, 0)), progress
+        seen = consumer.version().progress_of(progress.name)
+        return self.read_written_after(seen.position if seen else 0), progress
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> Table:
         """Make ``rows`` the table's whole content."""
@@ -197,7 +156,7 @@ class Table:
     def compact(self, max_folders: int = 1) -> Table:
         """Rewrite the months or buckets that appends have spread over more than ``max_folders``."""
         old = self.version()
-        counts = Counter(_partition(folder) for folder in old.folders)
+        counts = Counter(partition_of(folder) for folder in old.folders)
         scattered = old.folders_of({name for name, count in counts.items() if count > max_folders})
         if not scattered:
             return self
@@ -210,9 +169,13 @@ class Table:
         return [
             f"{self.location}/{folder}"
             for folder in self._find_folders("load=*")
-            if folder not in in_force and _load_number(folder) <= version.number
+            if folder not in in_force and load_number_of(folder) <= version.number
         ]
 
+    def superseded_versions(self) -> list[str]:
+        """List the version files before the current one."""
+        return [f"{self.location}/{file}" for file in self._folder.find(_VERSION_FILES)[:-1]]
+
     def _where_to_look(
         self, version: Version, rows: DataFrame, keys: Sequence[str]
     ) -> tuple[list[str], Column]:
@@ -258,13 +221,9 @@ class Table:
     ) -> Table:
         if old.has_reached(progress):
             return self
-        number = old.number + 1
-        load = f"load={number:08d}-{uuid.uuid4().hex[:8]}"
+        load = f"load={old.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         writer = self.layout.arrange(rows, old.buckets).write
         writer.partitionBy(self.layout.folder_columns).parquet(f"{self.location}/{load}")
-
-        folders = sorted({*old.folders, *self._find_folders(load)}.difference(replaced))
-        reached = {progress.name: progress.position} if progress else {}
-        new = Version(number, old.buckets, folders, {**old.progress, **reached})
-        self._folder.create_text(f"_versions/{number:08d}.json", json.dumps(asdict(new), indent=1))
+        new = old.after(self._find_folders(load), replaced, progress)
+        self._folder.create_text(f"_versions/{new.number:08d}.json", new.to_json())
         return self

@@ -53,7 +53,10 @@ def test_land_then_load_changes_then_compact(run, source, warehouse, capsys):
     assert run(*landing, "--batch-size", 1, "--dead-letters") == 0
     assert values_of(warehouse[tables.DEAD_LETTERS].read(), "reason") == ["no_envelope"]
     assert run("compact", "--max-folders", 1) == 0
-    assert capsys.readouterr().out.count(tables.LANDED_TRANSACTION_EVENTS.name) == 2
+    unneeded = capsys.readouterr().out
+    landed = warehouse[tables.LANDED_TRANSACTION_EVENTS]
+    assert unneeded.count(f"{landed.location}/load=") == 2
+    assert unneeded.count(f"{landed.location}/_versions/") == landed.version().number - 1
     assert run("change-load") == 0
     assert values_of(warehouse[tables.FACT].read(), "txn_id") == [1, 2, 9]
 
@@ -76,6 +79,12 @@ def test_a_query_writes_its_result(spark, run, source, tmp_path):
     assert values_of(spark.read.parquet(str(tmp_path / "out")), "terminal_id") == [1, 2, 3]
 
 
+def test_a_query_takes_typed_arguments(run, source, capsys):
+    horizon = ("--set", "start=2026-03-01", "--set", "days=1")
+    run("query", "withdrawal_forecast", "--source", source.folder, *horizon)
+    assert capsys.readouterr().out.count("2026-03-") == 3
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "List the cards that may be used." in capsys.readouterr().out

@@ -8,13 +8,14 @@ from random import Random
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tellerlake import plain_sql
 from tellerlake.schemas import CARD, CDC_MESSAGE, TERMINAL, TRANSACTION
 from tellerlake.sources.parquet import stream_table
 from tellerlake.streaming import loads, queries
 from tellerlake.streaming.job import StreamJob
-from tellerlake.warehouse import tables
+from tellerlake.warehouse import Warehouse, tables
 from tests.support import bank
 from tests.support.awkward import awkward_tables
 from tests.support.bank import DAY, Bank, at
@@ -149,6 +150,14 @@ def test_a_running_stream_counts_each_batch_as_it_comes(spark, tmp_path, warehou
     ]
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path, warehouse, monkeypatch):
+    source = Bank(tmp_path, {TRANSACTION: [bank.transaction(1)]})
+    queries.stream_terminal_hourly(spark, source.folder, warehouse.location)
+    monkeypatch.setattr(Warehouse, "checkpoint_location", lambda *_: str(tmp_path / "another"))
+    with pytest.raises(StreamingQueryException, match="no longer belongs to this table"):
+        queries.stream_terminal_hourly(spark, source.folder, warehouse.location)
+
+
 def test_only_the_named_topics_land(spark, data):
     source = str(data / "sf0.001")
     landed = queries.cdc_land_stream(spark, source, topics=f" {bank.CARD_TOPIC}, ")

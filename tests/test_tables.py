@@ -12,7 +12,7 @@ from tellerlake.files import Folder
 from tellerlake.session import materialize, run_concurrently, scratch_location, scratch_scope
 from tellerlake.warehouse import BUCKETS_SETTING
 from tellerlake.warehouse.layout import Layout, by_hash, by_month
-from tellerlake.warehouse.table import Progress
+from tellerlake.warehouse.version import Progress
 from tests.support.bank import DAY, at
 from tests.support.compare import rows_of, values_of
 from tests.support.frames import frame
