@@ -29,7 +29,7 @@ def alert_cases(alerts: DataFrame, transactions: DataFrame, dimensions: Dimensio
     flagged = alerts.select(
         F.col("fraud_txn_id").alias("txn_id"), "fraud_type", "fraud_ts", rule_cnt.alias("rule_cnt")
     )
-    cases = transactions.join(rereadable(flagged), "txn_id")
+    cases = transactions.join(materialize(flagged), "txn_id")
     return dimensions.describe(rereadable(cases)).select(
         "card_id",
         "fraud_type",

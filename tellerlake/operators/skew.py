@@ -25,6 +25,7 @@ MAX_SLICES = 8192
 _SLICES_PER_PARTITION = 8
 _BYTES_OF_A_WIDE_ROW = 512
 _BYTES_WORTH_A_TASK = 256 * 1024
+_BYTES_TO_FILL_A_CORE = 64 * 1024 * 1024
 _UNKNOWN_BYTES = 2**63 - 1
 
 
@@ -51,10 +52,13 @@ def rereadable(rows: DataFrame) -> DataFrame:
 
 
 def use_more_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input, which only a task or two would scan, ahead of costly row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, input_bytes(rows) // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
+    """Deal out the rows of a modest input ahead of costly work on each.
+
+    After a filter, most of them can be in a task or two. A large input has splits enough.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_TO_FILL_A_CORE else rows
 
 
 def slice_sample(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from tellerlake.functions.predicates import has_valid_currency
 from tellerlake.functions.text import names_where
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import record, union_all, unpivot_records
+from tellerlake.warehouse import Warehouse, tables
+from tellerlake.warehouse.table import Table
 
 # The values that the bank's database allows, spelled exactly.
 ACCOUNT_AND_CARD_STATUSES = ("active", "blocked", "closed")
@@ -31,6 +33,17 @@ def with_faults(transactions: DataFrame, cards: DataFrame, terminals: DataFrame)
     return checked.select(*transactions.columns, names_where(faults).alias("reasons"))
 
 
+def split_off_faulty(
+    warehouse: Warehouse, transactions: DataFrame, cards: DataFrame, terminals: DataFrame
+) -> Table:
+    """Replace and return the quarantine, and store all other transactions as the clean ones."""
+    faulty = with_faults(transactions, cards, terminals).where(F.isnotnull("reasons"))
+    quarantine = warehouse[tables.QUARANTINE].replace(faulty)
+    clean = transactions.join(quarantine.read().select("txn_id"), "txn_id", "anti")
+    warehouse[tables.CLEAN_TRANSACTIONS].replace(clean)
+    return quarantine
+
+
 def count_violations(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Return, per rule, how many rows were checked and how many of them break it."""
     accounts, cards, terminals = dimensions.accounts, dimensions.cards, dimensions.terminals

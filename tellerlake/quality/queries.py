@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tellerlake.cdc.card_history import changes_in, current_states
 from tellerlake.cdc.transactions import streamed_transactions
 from tellerlake.dimensions import Dimensions
-from tellerlake.operators.skew import rereadable
 from tellerlake.quality import constraints, reconciliation
 from tellerlake.schemas import CARD, CDC_MESSAGE, DIMENSIONS, TERMINAL, TRANSACTION
-from tellerlake.session import run_concurrently
 from tellerlake.sources.parquet import read_tables
-from tellerlake.warehouse import Warehouse, tables
+from tellerlake.warehouse import Warehouse
 
 
 def source_constraint_check(spark: SparkSession, source: str) -> DataFrame:
@@ -28,16 +23,8 @@ def transaction_quarantine(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store loadable and faulty transactions apart, and return the faulty ones with reasons."""
-    store = Warehouse.at(spark, warehouse)
     inputs = read_tables(spark, source, TRANSACTION, CARD, TERMINAL)
-    checked = rereadable(constraints.with_faults(*inputs))
-    is_clean = F.col("reasons").isNull()
-    writes = [
-        partial(store[tables.CLEAN_TRANSACTIONS].replace, checked.where(is_clean)),
-        partial(store[tables.QUARANTINE].replace, checked.where(~is_clean)),
-    ]
-    _, quarantine = run_concurrently(spark, writes)
-    return quarantine.read()
+    return constraints.split_off_faulty(Warehouse.at(spark, warehouse), *inputs).read()
 
 
 def reconcile_transactions(spark: SparkSession, source: str) -> DataFrame:

@@ -91,6 +91,7 @@ RAW = {
     for entity in ENTITIES
 }
 
+# Stored by id, because a correction can move a transaction to another month.
 RAW_STREAMED_TRANSACTIONS = _declare(
     "raw_transaction_cdc",
     {**TRANSACTION.columns, "src_ts": "timestamp", **MESSAGE_KEY},
@@ -100,6 +101,7 @@ RAW_STREAMED_TRANSACTIONS = _declare(
     dated_by="txn_ts",
 )
 
+# What a load behind a gate on the highest id would hold.
 RAW_KEY_GATED_TRANSACTIONS = _declare(
     "raw_transaction_key_gated", TRANSACTION.columns, sort_by=("txn_id",)
 )
@@ -119,6 +121,7 @@ DIMENSION = {
 
 CARD_STATE: Columns = without(CARD.stored_columns, "card_id", "created_at", "updated_at")
 
+# Each version keeps the key of its message, so that a late change can be ordered among them.
 CARD_HISTORY = _declare(
     "ods_dim_card_scd2",
     {
@@ -210,6 +213,7 @@ FRAUD_MODEL = _declare(
     "dm_fraud_model", {"feature": "string", "weight": "double"}, sort_by=("feature",)
 )
 
+# Copies of the source tables after requests to close, block or retire were applied.
 UPDATED = {
     entity: _declare(
         f"updated_{entity.short_name}", {**entity.stored_columns, **notes}, sort_by=(entity.key,)
@@ -274,6 +278,7 @@ LIVE_TERMINAL_HOURS = _declare(
     partitioning=by_month("hour_start"),
 )
 
+# What each streamed rule has seen so far, to examine it again when a late row arrives.
 LIVE_WITHDRAWALS = {
     fraud_type: _declare(
         f"live_withdrawal_{fraud_type}",
@@ -297,6 +302,7 @@ LIVE_CARD_CHANGES = _declare(
     sort_by=("card_id", "valid_from"),
 )
 
+# The cards that the latest batch of the change stream has touched.
 LIVE_TOUCHED_CARDS = _declare(
     "live_touched_card", {"card_id": "bigint", "touched_at": "timestamp"}, sort_by=("card_id",)
 )

@@ -35,11 +35,13 @@ _ARROW_TYPES = {
 class Bank:
     """A source folder whose tables start empty and grow by one file per delivery."""
 
-    def __init__(self, folder: Path, content: Mapping[SourceTable, Iterable[dict]] = {}) -> None:
+    def __init__(
+        self, folder: Path, content: Mapping[SourceTable, Iterable[dict]] | None = None
+    ) -> None:
         self.folder = str(folder)
         self._deliveries = count()
         for table in SOURCE_TABLES:
-            self.deliver(table, content.get(table, []))
+            self.deliver(table, (content or {}).get(table, []))
 
     def deliver(self, table: SourceTable, rows: Iterable[dict]) -> None:
         """Add a file that streams will see after all earlier ones. Missing columns are null."""

@@ -13,6 +13,7 @@ from tellerlake.fraud import queries as fraud
 from tellerlake.operators.skew import MIN_SLICE_ROWS_SETTING
 from tellerlake.plans import layers, queries
 from tellerlake.plans.watermarks import TRANSACTION_LOAD
+from tellerlake.quality.queries import transaction_quarantine
 from tellerlake.schemas import CARD, CDC_MESSAGE, LOAD_CONTROL, TERMINAL, TRANSACTION
 from tellerlake.sources.parquet import ParquetSource
 from tellerlake.warehouse import tables
@@ -183,6 +184,14 @@ def test_monthly_files_are_in_order_of_id(spark, data, warehouse):
     assert all(ids == sorted(ids) for ids in files)
 
 
+def test_every_transaction_is_either_clean_or_in_quarantine(spark, data, warehouse):
+    source = str(data / "sf0.001")
+    faulty = transaction_quarantine(spark, source, warehouse.location).drop("reasons")
+    clean = warehouse[tables.CLEAN_TRANSACTIONS].read()
+    assert not faulty.isEmpty()
+    assert_same_rows(clean.union(faulty), ParquetSource(spark, source).extract(TRANSACTION))
+
+
 def test_each_export_file_holds_one_unbroken_range(spark, data):
     with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "2000"}):
         export = queries.transaction_numbered_export(spark, str(data / "sf0.01"))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
+from tellerlake import catalog
 from tellerlake.cli import ALARM_EXIT_STATUS, main
 from tellerlake.schemas import BROKER_OFFSET, CARD, CDC_MESSAGE, TERMINAL, TRANSACTION
 from tellerlake.warehouse import tables
@@ -90,6 +94,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "List the cards that may be used." in capsys.readouterr().out
 
 
+def test_the_documentation_lists_exactly_the_queries():
+    text = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(catalog.queries())
+
+
 def test_an_empty_topic_list_is_refused(run, source, capsys):
     with pytest.raises(SystemExit):
         run("land", "--source", source.folder, "--topics", ",")

@@ -30,8 +30,10 @@ def random_events(seed: int) -> list[tuple]:
     """Return events in order. Key 1 is crowded into a few seconds, the others are sparse."""
     random = Random(seed)
     crowded = [(1, random.randint(-12, 12)) for _ in range(300)]
-    sparse = [(random.randint(2, 30), random.randint(-4, 4) * 40 + random.randint(-6, 6))
-              for _ in range(500)]
+    sparse = [
+        (random.randint(2, 30), random.randint(-4, 4) * 40 + random.randint(-6, 6))
+        for _ in range(500)
+    ]
     ids = random.sample(range(10_000), 800)
     places = [None, 1, 2, 3, 4, 5, 6]
     return sorted((*event, id_, random.choice(places)) for event, id_ in zip(crowded + sparse, ids))
