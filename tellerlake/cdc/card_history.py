@@ -9,10 +9,9 @@ from tellerlake.cdc.envelope import ARRIVAL_ORDER, CARD_EVENTS, events_of
 from tellerlake.functions.json_text import read_members
 from tellerlake.functions.times import parse_instant, utc_date, whole_second
 from tellerlake.operators.as_of import as_of
-from tellerlake.operators.ordered import previous_row, row_number, scan_groups
+from tellerlake.operators.ordered import OrderedGroups, previous_row, row_number
 from tellerlake.operators.ranking import latest
 from tellerlake.operators.rows import compute_once, record
-from tellerlake.operators.skew import rereadable
 from tellerlake.operators.versions import as_versions
 from tellerlake.schemas import MESSAGE_KEY
 from tellerlake.session import materialize
@@ -65,7 +64,7 @@ def current_states(changes: DataFrame) -> DataFrame:
 
 def build_history(changes: DataFrame) -> DataFrame:
     """Return one version per change, however often it was delivered."""
-    versions = as_versions(rereadable(changes.distinct()), "card_id", CHANGE_ORDER)
+    versions = as_versions(changes.distinct(), "card_id", CHANGE_ORDER)
     return versions.withColumn("card_sk", _surrogate_key()).select(*tables.CARD_HISTORY.columns)
 
 
@@ -112,14 +111,10 @@ def with_card_state(transactions: DataFrame, changes: DataFrame, *columns: str)
 
 def field_changes(changes: DataFrame) -> DataFrame:
     """Return one row per version and audited attribute that differs from the version before."""
-    states = rereadable(changes.select("card_id", *CHANGE_ORDER, *AUDITED_ATTRIBUTES).distinct())
-    versions = scan_groups(
-        states,
-        ["card_id"],
-        CHANGE_ORDER,
-        version_no=row_number(),
-        earlier=previous_row(*AUDITED_ATTRIBUTES),
-    )
+    states = changes.select("card_id", *CHANGE_ORDER, *AUDITED_ATTRIBUTES).distinct()
+    cards, states = OrderedGroups.of_costly(states, ["card_id"], CHANGE_ORDER)
+    earlier = previous_row(*AUDITED_ATTRIBUTES)
+    versions = cards.scan(states, version_no=row_number(), earlier=earlier)
     comparisons = [
         record(
             attribute_name=name,

@@ -14,9 +14,15 @@ from tellerlake.functions.geo import great_circle_km
 from tellerlake.functions.predicates import is_declined, is_successful, is_withdrawal
 from tellerlake.functions.times import SECONDS_PER_HOUR
 from tellerlake.operators.lookup import lookup
-from tellerlake.operators.ordered import last_known, next_row, previous_row, scan_groups
+from tellerlake.operators.ordered import (
+    OrderedGroups,
+    last_known,
+    next_row,
+    previous_row,
+    scan_groups,
+)
 from tellerlake.operators.rows import record, unpivot_records
-from tellerlake.operators.skew import rereadable
+from tellerlake.session import materialize
 
 
 def withdrawal_episodes(
@@ -30,14 +36,15 @@ def withdrawal_episodes(
     bursts = rule.bursts(evidence).select(
         "card_id", *TIMELINE, "terminal_id", rule.is_hit().eqNullSafe(True).alias("is_hit")
     )
+    cards, bursts = OrderedGroups.of_costly(bursts, ["card_id"], TIMELINE)
     last_hit = last_known(F.when(F.col("is_hit"), F.col("second")), before_row=True)
     is_covered = (F.col("second") - F.col("last_hit") <= rule.window_seconds).eqNullSafe(True)
     members = (
-        scan_groups(rereadable(bursts), ["card_id"], TIMELINE, last_hit=last_hit)
+        cards.scan(bursts, last_hit=last_hit)
         .where(F.col("is_hit") | is_covered)
         .withColumn("is_first", ~is_covered)
     )
-    episodes = _with_first_txn_id(members).groupBy("card_id", "first_txn_id")
+    episodes = _with_first_txn_id(cards, members).groupBy("card_id", "first_txn_id")
     return episodes.agg(
         F.timestamp_seconds(F.min("second")).alias("started_at"),
         F.timestamp_seconds(F.max("second")).alias("ended_at"),
@@ -103,16 +110,15 @@ def falling_amounts(
         is_successful().alias("succeeded"),
     )
     attempt = ("second", "terminal_id", "amount", "declined")
-    with_neighbours = scan_groups(
-        withdrawals, ["card_id"], TIMELINE, before=previous_row(*attempt), after=next_row(*attempt)
-    )
+    cards = OrderedGroups.of(withdrawals, ["card_id"], TIMELINE)
     links = (
-        with_neighbours.withColumn("is_first", ~is_retry(F.col("before"), F.struct(*attempt)))
+        cards.scan(withdrawals, before=previous_row(*attempt), after=next_row(*attempt))
+        .withColumn("is_first", ~is_retry(F.col("before"), F.struct(*attempt)))
         .where(~F.col("is_first") | is_retry(F.struct(*attempt), F.col("after")))
         .drop("before", "after")
     )
     # Amounts fall along a chain, and all its rows but the last were declined.
-    chains = _with_first_txn_id(links).groupBy("first_txn_id", "card_id", "terminal_id")
+    chains = _with_first_txn_id(cards, links).groupBy("first_txn_id", "card_id", "terminal_id")
     return chains.agg(
         F.timestamp_seconds(F.min("second")).alias("started_at"),
         F.count("*").alias("attempt_cnt"),
@@ -149,7 +155,7 @@ def impossible_travel(
     )
 
 
-def _with_first_txn_id(members: DataFrame) -> DataFrame:
+def _with_first_txn_id(cards: OrderedGroups, members: DataFrame) -> DataFrame:
     """Give each row of a run the id of the row that started it, which has ``is_first`` set."""
     first_txn_id = last_known(F.when(F.col("is_first"), F.col("txn_id")))
-    return scan_groups(rereadable(members), ["card_id"], TIMELINE, first_txn_id=first_txn_id)
+    return cards.scan(materialize(members) if cards.cuts else members, first_txn_id=first_txn_id)

@@ -31,12 +31,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def delivery_delays(events: DataFrame) -> DataFrame:
     """Estimate, per kind and day, how many milliseconds changes took to reach the broker."""
-    delay = F.unix_micros("broker_ts") - F.unix_micros("src_ts")
     delays = events.select(
         *MESSAGE_KEY,
         "kind",
         utc_date("broker_ts").alias("arrival_dt"),
-        F.floor(delay / 1000).alias("delay_ms"),
+        (F.unix_millis("broker_ts") - F.unix_millis("src_ts")).alias("delay_ms"),
     ).distinct()
     days = sketches.summarize(
         delays,

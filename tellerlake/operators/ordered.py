@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators.cuts import Cuts
 from tellerlake.operators.skew import is_small
+from tellerlake.session import materialize
 
 _SLICE = "_slice"
 
@@ -103,6 +104,19 @@ class OrderedGroups:
         """Choose the cuts for ``rows``. They are valid for any frame that has these columns."""
         return cls(keys, order, None if keys and is_small(rows) else Cuts.of(rows, keys, order))
 
+    @classmethod
+    def of_costly(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> tuple[OrderedGroups, DataFrame]:
+        """Choose the cuts for rows that are costly to compute, and return the rows to scan.
+
+        Rows from a large input are written out once, and sampled however well they compress.
+        """
+        if is_small(rows):
+            return cls(keys, order), rows
+        written = materialize(rows)
+        return cls(keys, order, Cuts.of(written, keys, order)), written
+
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice number, which rises along the order within its group."""
         return self.cuts.with_slice(rows, name) if self.cuts else rows.withColumn(name, F.lit(0))

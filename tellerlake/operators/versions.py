@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import OPEN_END
-from tellerlake.operators.ordered import next_row, row_number, scan_groups
+from tellerlake.operators.ordered import OrderedGroups, next_row, row_number
 
 
 def ending_at(next_start: Column) -> dict[str, Column]:
@@ -28,7 +28,8 @@ def as_versions(changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame
         order: The time at which a change takes effect, then columns that settle ties.
     """
     starts_at = order[0]
-    ordered = scan_groups(changes, [key], order, version_no=row_number(), _next=next_row(starts_at))
+    groups, changes = OrderedGroups.of_costly(changes, [key], order)
+    ordered = groups.scan(changes, version_no=row_number(), _next=next_row(starts_at))
     return (
         ordered.withColumn("version_no", F.col("version_no").cast("int"))
         .withColumns(ending_at(F.col("_next")[starts_at]))

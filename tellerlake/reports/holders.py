@@ -9,9 +9,8 @@ from tellerlake.dimensions import Dimensions
 from tellerlake.functions.predicates import is_successful, is_withdrawal
 from tellerlake.functions.times import utc_date, utc_month, whole_second
 from tellerlake.operators.lookup import lookup
-from tellerlake.operators.ordered import row_number, running_sum, scan_groups
+from tellerlake.operators.ordered import OrderedGroups, row_number, running_sum, scan_groups
 from tellerlake.operators.ranking import top_per_key
-from tellerlake.operators.skew import rereadable
 from tellerlake.reports.cash import cash_sums
 from tellerlake.schemas import TRANSACTION, without
 
@@ -72,13 +71,8 @@ def limit_breaches(transactions: DataFrame, cards: DataFrame, accounts: DataFram
         .withColumn("txn_dt", utc_date("txn_ts"))
         .select("account_id", "txn_dt", "txn_ts", "txn_id", "amount", "daily_transfer_limit")
     )
-    running = scan_groups(
-        rereadable(charged),
-        ["account_id", "txn_dt"],
-        ["txn_ts", "txn_id"],
-        so_far=running_sum(F.col("amount")),
-        position=row_number(),
-    )
+    days, charged = OrderedGroups.of_costly(charged, ["account_id", "txn_dt"], ["txn_ts", "txn_id"])
+    running = days.scan(charged, so_far=running_sum(F.col("amount")), position=row_number())
     # The running sum only rises, so the rows above the limit include the day's last.
     above_limit = running.where(F.col("so_far") > F.col("daily_transfer_limit"))
     return above_limit.groupBy("account_id", "txn_dt").agg(
