@@ -1,34 +1,23 @@
-"""Groups of ids that are connected through shared values, along chains of any length.
+"""Groups of ids that are connected through edges or shared values, along chains of any length.
 
-The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, "In-database connected
-component analysis", 2020): every node merges into the neighbour that drew the lowest lot. A pass
-removes a constant share of the nodes on average, so the passes grow with the logarithm of the
-graph's size and not with the length of its chains.
+The graph is shrunk by local contraction (Lacki, Mirrokni and Wlodarczyk, "Connected components at
+scale via local contractions", 2018): every node merges into whichever node within two steps drew
+the lowest lot. A star or a clique goes in one pass, and a chain in a logarithmic number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.lookup import lookup
 from tellerlake.session import materialize
 
-MAX_EDGES_IN_ONE_TASK = 200_000
-"""Once contraction has left no more edges than this, one task settles them."""
-
 
 def connected_groups(
-    members: DataFrame,
-    links: DataFrame,
-    member: str,
-    via: Sequence[str],
-    max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK,
+    members: DataFrame, links: DataFrame, member: str, via: Sequence[str]
 ) -> DataFrame:
     """Give every member its ``group_id``, the smallest id in its group, and the ``group_size``.
 
@@ -45,73 +34,62 @@ def connected_groups(
         .where(F.col("_hub") < F.col("_last"))
         .drop("_last")
     )
-    edges = (
-        lookup(links, hubs, via, "inner", spread_by=member)
-        .select(F.col("_hub").alias("a"), F.col(member).alias("b"))
-        .where(F.col("a") != F.col("b"))
-    )
-    labels = _label_nodes(materialize(edges.distinct()), max_edges_in_one_task)
-    groups = labels.groupBy("label").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    grouped = lookup(labels, groups, "label", "inner", spread_by="node")
-    return members.join(grouped.withColumnRenamed("node", member), member, "left").select(
+    edges = lookup(links, hubs, via, "inner", spread_by=member).select("_hub", member)
+    return members.join(components(edges).withColumnRenamed("node", member), member, "left").select(
         member,
         F.coalesce("group_id", member).alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
-def _label_nodes(edges: DataFrame, max_edges_in_one_task: int) -> DataFrame:
-    """Return ``node`` and ``label`` for every end of an edge; connected nodes share a label."""
-    merges = []
-    for seed in count():
-        merges.append(materialize(_choose_neighbours(edges, seed)))
+def components(edges: DataFrame) -> DataFrame:
+    """Return ``node``, ``group_id`` and ``group_size`` for every id that is linked to another.
+
+    Args:
+        edges: Two bigint columns, in either order. Loops, repeats and nulls are ignored.
+    """
+    edges = materialize(_undirected(edges))
+    merges: list[DataFrame] = []
+    while not edges.isEmpty():
+        merges.append(materialize(_choose_labels(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= max_edges_in_one_task:
-            break
 
-    labels = _settle_in_one_task(edges) if remaining else merges.pop()
+    labels = merges.pop() if merges else edges.toDF("node", "label")
     for merge in reversed(merges):
-        later = labels.select(F.col("node").alias("label"), F.col("label").alias("_later"))
-        followed = lookup(merge, later, "label", spread_by="node")
+        followed = lookup(merge, labels.toDF("label", "_later"), "label", spread_by="node")
         labels = materialize(followed.select("node", F.coalesce("_later", "label").alias("label")))
-    return labels
 
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup(labels, groups, "label", "inner", spread_by="node").drop("label")
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the one that drew the lowest lot within two steps of it."""
+
+    def lot(node: str) -> Column:
+        # For one seed this hash is a bijection of the ids, so no two lots are equal.
+        return F.xxhash64(F.lit(seed), node)
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours drew the lowest lot."""
-    lot_a, lot_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(lot_a <= lot_b, F.col("a")).otherwise(F.col("b")).alias("winner"),
-        F.least(lot_a, lot_b).alias("lot"),
+    winner = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
+    lowest = F.min_by("label", lot("label")).alias("label")
+    both_ways = F.array(
+        *(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba"))
     )
-    return ends.groupBy("node").agg(F.min_by("winner", "lot").alias("label"))
+    arcs = edges.select(F.inline(both_ways), winner.alias("label"))
+    nearby = arcs.groupBy("neighbour").agg(lowest)
+    offers = lookup(arcs.drop("label"), nearby, "neighbour", "inner", spread_by="node")
+    return offers.groupBy("node").agg(lowest)
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Return the distinct edges between the labels of the edges' ends."""
     half = lookup(edges, merge.toDF("a", "label_a"), "a", "inner", spread_by="b")
     both = lookup(half, merge.toDF("b", "label_b"), "b", "inner", spread_by="a", sampled_from=edges)
-    ends = (F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b"))
-    return both.select(*ends).where(F.col("a") != F.col("b")).distinct()
-
-
-def _settle_in_one_task(edges: DataFrame) -> DataFrame:
-    """Label the few edges that are left, by hooking trees together and halving their paths."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        ends = np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()])
-        nodes, indexes = np.unique(ends, return_inverse=True)
-        a, b = np.split(indexes, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(settle, "node bigint, label bigint")
+    return _undirected(both.select("label_a", "label_b"))
