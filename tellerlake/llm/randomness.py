@@ -43,11 +43,16 @@ def infer_encoding(token: str) -> str | None:
 
 
 def randomness(token: str, alphabet: str) -> float:
-    """Combine the tests into one p-value by Fisher's method. A low one means: not random."""
-    tests = (symbol_uniformity, class_balance, runs, serial_correlation)
-    surprise = -sum(math.log(max(test(token, alphabet), _LEAST_P)) for test in tests)
-    terms = (surprise**n / math.factorial(n) for n in range(len(tests)))
-    return min(1.0, math.exp(-surprise) * sum(terms))
+    """Combine the tests into one p-value. A low one means: not random.
+
+    The two tests of frequency depend on each other, as do the two of order, so each pair is joined
+    by Simes' rule. Frequency and order are independent, and are joined by Fisher's method.
+    """
+    product = 1.0
+    for pair in ((symbol_uniformity, class_balance), (runs, serial_correlation)):
+        lower, higher = sorted(test(token, alphabet) for test in pair)
+        product *= max(min(2 * lower, higher), _LEAST_P)
+    return min(1.0, product * (1 - math.log(product)))
 
 
 def symbol_uniformity(token: str, alphabet: str) -> float:

@@ -15,7 +15,7 @@ from tellerlake.llm import names
 from tellerlake.llm.entities import card_check_digit, iban_check_digits
 
 _ROUNDS = 10
-_HEX = string.digits + "abcdef"
+_HEX_LETTERS = "abcdef"
 _ASCII_CLASSES = (string.digits, "aeiou", "bcdfghjklmnpqrstvwxyz")
 _OCTETS_BY_WIDTH = {width: [str(n) for n in range(256) if len(str(n)) == width] for width in (1, 2, 3)}
 
@@ -33,7 +33,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         octets = value.split(".")
         return ".".join(_permute(key, octets, [_OCTETS_BY_WIDTH[len(one)] for one in octets]))
     if kind == "ipv6":
-        return "".join(_permute(key, value, [_HEX if one in _HEX else one for one in value]))
+        alphabets = [_HEX_LETTERS if one in _HEX_LETTERS else _peers(one) for one in value]
+        return "".join(_permute(key, value, alphabets))
     if kind == "card":
         digits = value[0] + _lookalike(key, value[1:-1])
         return digits + card_check_digit(digits)
