@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.cdc.envelope import ARRIVAL_ORDER, CARD_EVENTS, events_of
+from tellerlake.cdc.envelope import CARD_EVENTS, events_of
 from tellerlake.functions.json_text import read_members
 from tellerlake.functions.times import parse_instant, utc_date, whole_second
 from tellerlake.operators.as_of import as_of
@@ -13,7 +13,7 @@ from tellerlake.operators.ordered import OrderedGroups, previous_row, row_number
 from tellerlake.operators.ranking import latest
 from tellerlake.operators.rows import compute_once, record
 from tellerlake.operators.versions import as_versions
-from tellerlake.schemas import MESSAGE_KEY
+from tellerlake.schemas import ARRIVAL_ORDER, MESSAGE_KEY
 from tellerlake.session import materialize
 from tellerlake.warehouse import tables
 from tellerlake.warehouse.table import Table
@@ -23,6 +23,7 @@ CHANGE_ORDER = ("valid_from", *ARRIVAL_ORDER)
 UNKNOWN_STATUS = "UNKNOWN"
 AUDITED_ATTRIBUTES = ("card_number", "account_id", "status", "is_deleted")
 
+_PLACE = ("version_no", "valid_to", "is_current")
 _IMAGE = {**dict.fromkeys(tables.CARD_STATE, "string"), "account_id": "bigint"}
 
 
@@ -69,13 +70,23 @@ def build_history(changes: DataFrame) -> DataFrame:
 
 
 def merge_into_history(table: Table, changes: DataFrame, progress: Progress | None = None) -> Table:
-    """Fit changes of any age in among the stored versions, recomputing only their cards."""
-    return table.upsert(changes, ["card_id"], build_history, progress)
+    """Fit changes of any age in among the stored versions, recomputing only their cards.
+
+    Only new versions, and those whose number or end has moved, are written.
+    """
+    if not table.exists():
+        return table.append(build_history(changes), progress)
+    if table.version().has_reached(progress):
+        return table
+    changes = materialize(changes)
+    stored = materialize(table.read_matching(changes, ["card_id"]))
+    merged = build_history(stored.select(*changes.columns).union(changes))
+    return table.append(merged.join(stored, ["card_sk", *_PLACE], "anti"), progress)
 
 
 def with_merge_effect(history: DataFrame, earlier_history: DataFrame) -> DataFrame:
     """Say for each version whether it was ``inserted``, ``updated`` or ``kept`` by a merge."""
-    place = F.struct("version_no", "valid_to", "is_current")
+    place = F.struct(*_PLACE)
     earlier = earlier_history.select("card_sk", place.alias("_earlier"))
     effect = (
         F.when(F.col("_earlier").isNull(), "inserted")

@@ -23,9 +23,6 @@ from tellerlake.operators.rows import compute_once
 from tellerlake.operators.skew import use_more_cores
 from tellerlake.schemas import MESSAGE_KEY, ddl
 
-ARRIVAL_ORDER = ("kafka_partition", "kafka_offset", "topic")
-"""Orders the events of one row that have the same time."""
-
 
 @dataclass(frozen=True)
 class Kind:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.cdc.transactions import last_forms, typed_events, upsert_transactions
-from tellerlake.functions.times import utc_date
+from tellerlake.functions.times import day_start, utc_date
 from tellerlake.operators.gates import is_beyond, with_gates
 from tellerlake.operators.lookup import lookup
 from tellerlake.session import materialize
@@ -47,22 +47,35 @@ def load_behind_key_gate(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 def load_behind_offset_gate(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Upsert the events beyond the stored offsets, then store and return the offsets.
 
-    After a stop between the two writes, the next run upserts the same events to the same effect.
+    A run that is continued later has its row counted anew. Events of a day before a partition's
+    latest run join that run, so its offsets keep rising. After a stop between the writes, the next
+    call takes the same events to the same effect.
     """
     control = warehouse[tables.CDC_OFFSETS]
-    stored = control.read().groupBy(*_PARTITION).agg(F.max("last_offset").alias("stored_offset"))
-    compared = lookup(events, stored, _PARTITION, spread_by="kafka_offset")
-    pending = _by_run(compared.where(is_beyond("kafka_offset", "stored_offset")))
-    if pending.isEmpty():
+    stored = control.read().groupBy(*_PARTITION).agg(
+        F.max("last_offset").alias("stored_offset"), F.max("run_dt").alias("stored_run")
+    )
+    beyond = lookup(events, stored, _PARTITION, spread_by="kafka_offset").where(
+        is_beyond("kafka_offset", "stored_offset")
+    )
+    pending = _by_run(beyond.withColumn("broker_ts", F.greatest("broker_ts", day_start("stored_run"))))
+    run_start = F.unix_seconds(day_start("run_dt"))
+    first_run, last_run = pending.agg(F.min(run_start), F.max(run_start)).first()
+    if first_run is None:
         return control.read()
 
     gated = with_gates(pending, "run_dt", "kafka_offset", _PARTITION, spread_by="kafka_offset")
     taken = gated.where(is_beyond("kafka_offset"))
     upsert_transactions(warehouse[tables.RAW_STREAMED_TRANSACTIONS], taken)
-    offsets = taken.groupBy("run_dt", *_PARTITION).agg(
-        F.count_distinct("kafka_offset").alias("event_cnt"),
-        F.count_distinct("txn_id").alias("txn_cnt"),
-        F.max("kafka_offset").alias("last_offset"),
+    log = warehouse[tables.CDC_TAKEN_EVENTS].append(taken.withColumn("run_start", day_start("run_dt")))
+    offsets = (
+        log.read_period(first_run, last_run)
+        .groupBy(utc_date("run_start").alias("run_dt"), *_PARTITION)
+        .agg(
+            F.count_distinct("kafka_offset").alias("event_cnt"),
+            F.count_distinct("txn_id").alias("txn_cnt"),
+            F.max("kafka_offset").alias("last_offset"),
+        )
     )
     return control.append(offsets).read()
 

@@ -49,6 +49,17 @@ def land_messages(
     run_concurrently(warehouse.spark, steps)
 
 
+def next_offsets(messages: DataFrame, name: str) -> DataFrame:
+    """Return, per topic and partition, the offset that follows the last of the messages."""
+    following = (F.max("kafka_offset") + 1).alias(name)
+    return messages.groupBy("topic", "kafka_partition").agg(following)
+
+
+def commit_offsets(warehouse: Warehouse, messages: DataFrame, progress: Progress | None) -> None:
+    """Record that the messages were taken. Spark itself tells the broker nothing of the kind."""
+    warehouse[tables.CONSUMER_OFFSETS].append(next_offsets(messages, "committed_offset"), progress)
+
+
 def landed_events(warehouse: Warehouse) -> DataFrame:
     """Return the content of both landing tables."""
     return union_all(warehouse[layout].read() for layout in LANDING_TABLES.values())

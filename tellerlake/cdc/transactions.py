@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.cdc.envelope import ARRIVAL_ORDER, TRANSACTION_EVENTS, events_of
-from tellerlake.functions.json_text import read_members
+from tellerlake.cdc.envelope import TRANSACTION_EVENTS, events_of
+from tellerlake.functions.json_text import is_text_but_no_number, read_members
 from tellerlake.functions.times import parse_instant
 from tellerlake.operators.ranking import latest
 from tellerlake.operators.rows import compute_once
-from tellerlake.schemas import MESSAGE_KEY, TRANSACTION, without
+from tellerlake.schemas import ARRIVAL_ORDER, MESSAGE_KEY, TRANSACTION, without
 from tellerlake.warehouse.table import Table
 from tellerlake.warehouse.version import Progress
 
@@ -19,9 +19,15 @@ def typed_events(events: DataFrame) -> DataFrame:
     """Read each event's image as a transaction. An unreadable member gives null, not an error."""
     members = {**without(TRANSACTION.columns, "txn_id"), "txn_ts": "string"}
     parsed = compute_once(events, image=read_members(F.col("payload_after"), members))
+    has_amount = ~is_text_but_no_number(F.col("payload_after"), "amount")
+    checked = {
+        "txn_ts": parse_instant(F.col("image.txn_ts")),
+        "amount": F.when(has_amount, F.col("image.amount")),
+    }
+    columns = [checked.get(name, F.col("image")[name]).alias(name) for name in members]
     return parsed.select(
-        F.col("entity_id").alias("txn_id"), "image.*", "src_ts", "broker_ts", *MESSAGE_KEY
-    ).withColumn("txn_ts", parse_instant(F.col("txn_ts")))
+        F.col("entity_id").alias("txn_id"), *columns, "src_ts", "broker_ts", *MESSAGE_KEY
+    )
 
 
 def last_forms(typed: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ class Folder:
         matches = self._matches(pattern)
         return self._relative(matches[len(matches) - 1], pattern) if matches else None
 
+    def has(self, path: str) -> bool:
+        """Test whether a path exists."""
+        return self._files.exists(self._path(self._root, path))
+
     def read_text(self, path: str) -> str:
         """Return the content of a small file."""
         stream = self._files.open(self._path(self._root, path))
@@ -36,7 +40,11 @@ class Folder:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
+        """Create a small file that appears whole or not at all, unless it exists already.
+
+        Two writers at the very same moment are only kept apart where renaming refuses to
+        overwrite, as on HDFS. Object stores and local disks don't promise that.
+        """
         target = self._path(self._root, path)
         draft = self._path(target.getParent(), f"draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)

@@ -2,24 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.fraud.rules import Evidence, Rule
-from tellerlake.functions.times import FIRST_SECOND, is_within_seconds
+from tellerlake.functions.predicates import any_of
+from tellerlake.functions.times import (
+    LAST_SECOND,
+    SECONDS_PER_DAY,
+    covering_periods,
+    is_within_seconds,
+    period_number,
+)
 from tellerlake.operators.lookup import lookup
+from tellerlake.operators.ranking import earliest
 from tellerlake.operators.rows import union_all
-from tellerlake.operators.skew import rereadable
 from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
-from tellerlake.warehouse.table import Table
+from tellerlake.warehouse.table import Period, Table
 from tellerlake.warehouse.version import Progress
 
-EvidenceFrom = Callable[[int], Evidence]
-"""Gives evidence with all card changes, and at least the transactions from an epoch second on."""
+_MAX_PERIODS_PER_SCAN = 32
+
+
+@dataclass(frozen=True, eq=False)
+class Archive:
+    """All the evidence so far, with ways to read just a part of it.
+
+    Attributes:
+        transactions_in: Gives the transactions of some periods.
+        changes_of: Gives all changes of the cards in a frame.
+    """
+
+    evidence: Evidence
+    transactions_in: Callable[[Sequence[Period]], DataFrame]
+    changes_of: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, evidence: Evidence) -> Archive:
+        """Read the parts by filtering the evidence itself."""
+
+        def transactions_in(periods: Sequence[Period]) -> DataFrame:
+            is_within = any_of(is_within_seconds("txn_ts", *period) for period in periods)
+            return evidence.transactions.where(is_within)
+
+        def changes_of(rows: DataFrame) -> DataFrame:
+            cards = rows.select("card_id").distinct()
+            return lookup(evidence.card_changes, cards, "card_id", "semi", spread_by="kafka_offset")
+
+        return cls(evidence, transactions_in, changes_of)
 
 
 def daily_counts(alerts: DataFrame) -> DataFrame:
@@ -39,46 +73,60 @@ def rebuild_alerts(warehouse: Warehouse, rule: Rule, evidence: Evidence) -> Tabl
 
 
 def touched_cards(
-    transactions: Iterable[DataFrame], card_changes: Iterable[DataFrame] = ()
+    added: DataFrame, removed: DataFrame | None = None, card_changes: DataFrame | None = None
 ) -> DataFrame:
-    """Return each card in the given rows with ``touched_at``, the earliest time they concern."""
-    moments = [
-        *[rows.select("card_id", F.col("txn_ts").alias("at")) for rows in transactions],
-        *[rows.select("card_id", F.col("valid_from").alias("at")) for rows in card_changes],
-    ]
-    return union_all(moments).dropna().groupBy("card_id").agg(F.min("at").alias("touched_at"))
+    """Sum up added or removed transactions and card changes per card, ``cause`` and UTC day."""
+    causes = {
+        "added": (added, "txn_ts"),
+        "removed": (removed, "txn_ts"),
+        "card_change": (card_changes, "valid_from"),
+    }
+    moments = union_all(
+        rows.select("card_id", F.lit(cause).alias("cause"), F.unix_seconds(time).alias("second"))
+        for cause, (rows, time) in causes.items()
+        if rows is not None
+    )
+    return (
+        moments.dropna()
+        .groupBy("card_id", "cause", period_number(F.col("second"), SECONDS_PER_DAY).alias("day"))
+        .agg(F.min("second").alias("first_second"), F.max("second").alias("last_second"))
+        .drop("day")
+    )
 
 
 def revise_alerts(
     warehouse: Warehouse,
     rule: Rule,
     touched: DataFrame,
-    evidence_from: EvidenceFrom,
+    archive: Archive,
     progress: Progress | None = None,
 ) -> Table:
-    """Bring a rule's stored alerts up to date after rows were added, changed or taken back.
+    """Append the alerts that are new, moved or withdrawn after rows were added or taken back.
 
-    Windows that end before a card was touched are as they were. So an alert in such a window
-    stands, and any other touched card has no hit before them and is examined only from there on.
-    The work thus follows the new rows and how late they are, not the length of the history.
+    An added transaction can only make hits in the windows around it, so a late one costs a look at
+    its own minutes, not at all the time since. A card is examined up to the present only if its
+    state changed, or if a transaction left the window of its alert.
 
     Args:
         touched: The result of :func:`touched_cards` for all that changed since the last revision.
     """
     table = warehouse[tables.ALERTS[rule.fraud_type]]
     if not table.exists():
-        return table.replace(rule.alerts(evidence_from(FIRST_SECOND)), progress)
+        return table.replace(rule.alerts(archive.evidence), progress)
     if table.version().has_reached(progress):
         return table
 
-    stored = table.read_stamped()
-    in_doubt = materialize(_cards_in_doubt(touched, stored, rule.window_seconds))
-    first_second = in_doubt.agg(F.min("from_second")).first()[0]
-    if first_second is None:
+    stored = materialize(table.read_matching(touched, ["card_id"]))
+    spans = materialize(_spans_in_doubt(touched, stored, rule))
+    periods = _periods_of(spans)
+    if not periods:
         return table
-    evidence = _narrowed(evidence_from(first_second), rule, in_doubt, first_second)
-    standing = stored.join(in_doubt, "card_id", "anti")
-    return table.replace(union_all([standing, rule.alerts(evidence)]), progress)
+    standing = stored.join(spans.where(F.col("to_second") == LAST_SECOND), "card_id", "anti")
+    found = rule.alerts(_narrowed(archive, rule, spans, periods))
+    current = earliest(standing.unionByName(found), ["card_id"], ["fraud_ts", "fraud_txn_id"])
+    before = stored.select("card_id", F.struct(*stored.columns).alias("before"))
+    differs = ~F.struct(*stored.columns).eqNullSafe(F.col("before"))
+    return table.append(current.join(before, "card_id", "full").where(differs), progress)
 
 
 def restatement(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
@@ -89,24 +137,34 @@ def restatement(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     return both.where(F.col("old_cnt") != F.col("new_cnt"))
 
 
-def _cards_in_doubt(touched: DataFrame, alerts: DataFrame, window_seconds: int) -> DataFrame:
-    alert_stands = (F.unix_seconds("fraud_ts") < F.col("from_second")).eqNullSafe(True)
+def _spans_in_doubt(touched: DataFrame, alerts: DataFrame, rule: Rule) -> DataFrame:
+    """Return the stretches of each card's time in which its first hit may have changed."""
+    cause, alerted = F.col("cause"), F.unix_seconds("fraud_ts")
+    to_second = (
+        F.when(cause == "added", F.col("last_second") + rule.window_seconds)
+        .when((cause == "removed") & (alerted <= F.col("last_second")), LAST_SECOND)
+        .when((cause == "card_change") & F.lit(rule.needs_card_changes), LAST_SECOND)
+    )
+    from_second = F.col("first_second") - rule.window_seconds
     return (
-        touched.withColumn("from_second", F.unix_seconds("touched_at") - window_seconds)
-        .join(alerts.select("card_id", "fraud_ts"), "card_id", "left")
-        .where(~alert_stands)
-        .select("card_id", "from_second")
+        touched.join(alerts.select("card_id", "fraud_ts"), "card_id", "left")
+        .where(alerted.isNull() | (alerted >= from_second))
+        .select("card_id", from_second.alias("from_second"), to_second.alias("to_second"))
+        .dropna()
     )
 
 
-def _narrowed(evidence: Evidence, rule: Rule, in_doubt: DataFrame, first_second: int) -> Evidence:
-    """Keep each card in doubt from its own second on. The earliest of those prunes the scan."""
-    in_reach = is_within_seconds("txn_ts", first_second)
-    concerned = evidence.transactions.where(in_reach & rule.concerns())
-    of_cards = lookup(concerned, in_doubt, "card_id", "inner", spread_by="txn_id")
-    recent = of_cards.where(F.unix_seconds("txn_ts") >= F.col("from_second"))
-    narrowed = replace(evidence, transactions=rereadable(recent))
-    if not rule.needs_card_changes:
-        return narrowed
-    changes = lookup(evidence.card_changes, in_doubt, "card_id", "semi", spread_by="kafka_offset")
-    return replace(narrowed, card_changes=changes)
+def _periods_of(spans: DataFrame) -> list[Period]:
+    """Return a few periods that cover all spans. One row per calendar day is fetched."""
+    day = period_number(F.col("from_second"), SECONDS_PER_DAY)
+    days = spans.groupBy(day).agg(F.min("from_second"), F.max("to_second")).collect()
+    return covering_periods([(first, last) for _, first, last in days], _MAX_PERIODS_PER_SCAN)
+
+
+def _narrowed(archive: Archive, rule: Rule, spans: DataFrame, periods: list[Period]) -> Evidence:
+    """Keep the cards in doubt during the periods. A hit among some rows is one among all."""
+    concerned = archive.transactions_in(periods).where(rule.concerns())
+    cards = spans.select("card_id").distinct()
+    transactions = materialize(lookup(concerned, cards, "card_id", "semi", spread_by="txn_id"))
+    changes = archive.changes_of(transactions) if rule.needs_card_changes else None
+    return replace(archive.evidence, transactions=transactions, card_changes=changes)

@@ -76,19 +76,25 @@ def fraud_daily(
     return mart.daily_counts(alerts).orderBy("fraud_dt", "fraud_type")
 
 
-def forward_window_velocity(spark: SparkSession, source: str) -> DataFrame:
+def forward_window_velocity(
+    spark: SparkSession, source: str, rule: RapidWithdrawals = RapidWithdrawals()
+) -> DataFrame:
     """Count withdrawals and terminals in the twenty minutes from each successful withdrawal."""
-    return RapidWithdrawals().windows(read_table(spark, source, TRANSACTION))
+    return rule.windows(read_table(spark, source, TRANSACTION))
 
 
-def forward_window_probe(spark: SparkSession, source: str) -> DataFrame:
+def forward_window_probe(
+    spark: SparkSession, source: str, rule: AmountProbe = AmountProbe()
+) -> DataFrame:
     """Count tiny amounts and look for a large success in the ten minutes from each withdrawal."""
-    return AmountProbe().windows(read_table(spark, source, TRANSACTION))
+    return rule.windows(read_table(spark, source, TRANSACTION))
 
 
-def fraud_episodes(spark: SparkSession, source: str) -> DataFrame:
+def fraud_episodes(
+    spark: SparkSession, source: str, rule: RapidWithdrawals = RapidWithdrawals()
+) -> DataFrame:
     """List every burst of rapid withdrawals, not only each card's first."""
-    return patterns.withdrawal_episodes(_evidence(spark, source, [RapidWithdrawals()]))
+    return patterns.withdrawal_episodes(_evidence(spark, source, [rule]), rule)
 
 
 def fraud_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
@@ -106,30 +112,37 @@ def fraud_impossible_travel(spark: SparkSession, source: str) -> DataFrame:
     return patterns.impossible_travel(*read_tables(spark, source, TRANSACTION, TERMINAL))
 
 
-def fraud_alert_cases(spark: SparkSession, source: str) -> DataFrame:
+def fraud_alert_cases(
+    spark: SparkSession, source: str, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """List the alerts of all rules with their transaction, account, customer and terminal."""
-    evidence = _evidence(spark, source)
     dimensions = Dimensions(*read_tables(spark, source, *DIMENSIONS))
-    return review.alert_cases(all_alerts(evidence), evidence.transactions, dimensions)
+    return review.alert_cases(_evidence(spark, source, rules), rules, dimensions)
 
 
-def fraud_terminal_ranking(spark: SparkSession, source: str) -> DataFrame:
+def fraud_terminal_ranking(
+    spark: SparkSession, source: str, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """Rank the three terminals with the most alerts in each city."""
     evidence = _evidence(spark, source)
-    return review.terminal_ranking(all_alerts(evidence), evidence.terminals)
+    return review.terminal_ranking(all_alerts(evidence, rules), evidence.terminals)
 
 
-def fraud_rule_quality(spark: SparkSession, source: str) -> DataFrame:
+def fraud_rule_quality(
+    spark: SparkSession, source: str, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """Measure each rule's precision and recall against the investigators' verdicts."""
     confirmed = review.confirmed_cards(*read_tables(spark, source, TRANSACTION, FRAUD_LABEL))
-    fraud_types = [rule.fraud_type for rule in DEFAULT_RULES]
-    return review.rule_quality(all_alerts(_evidence(spark, source)), confirmed, fraud_types)
+    fraud_types = [rule.fraud_type for rule in rules]
+    return review.rule_quality(all_alerts(_evidence(spark, source), rules), confirmed, fraud_types)
 
 
-def fraud_response_times(spark: SparkSession, source: str) -> DataFrame:
+def fraud_response_times(
+    spark: SparkSession, source: str, rules: Sequence[Rule] = PAYOUT_RULES
+) -> DataFrame:
     """Show how long cards with rapid withdrawals or amount probing went on paying out."""
     evidence = _evidence(spark, source)
-    return review.response_times(all_alerts(evidence, PAYOUT_RULES), evidence)
+    return review.response_times(all_alerts(evidence, rules), evidence)
 
 
 def fraud_compromised_terminals(spark: SparkSession, source: str) -> DataFrame:
@@ -139,10 +152,12 @@ def fraud_compromised_terminals(spark: SparkSession, source: str) -> DataFrame:
     return networks.points_of_compromise(transactions, frauds)
 
 
-def fraud_rings(spark: SparkSession, source: str) -> DataFrame:
+def fraud_rings(
+    spark: SparkSession, source: str, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """Group flagged cards into rings that shared terminals on the days of their alerts."""
     evidence = _evidence(spark, source)
-    return networks.card_rings(all_alerts(evidence), evidence.transactions)
+    return networks.card_rings(all_alerts(evidence, rules), evidence.transactions)
 
 
 def linked_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -157,7 +172,10 @@ def fraud_risk_spread(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fraud_daily_restatement(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
     """Revise the mart for the transactions beyond the watermark, and list the changed counts.
 
@@ -169,14 +187,14 @@ def fraud_daily_restatement(
     is_new = F.col("txn_id") > TRANSACTION_LOAD.watermark(read_table(spark, source, LOAD_CONTROL))
     if not store[tables.FRAUD_DAILY].exists():
         earlier = replace(evidence, transactions=evidence.transactions.where(~is_new))
-        builds = (partial(mart.rebuild_alerts, store, rule, earlier) for rule in DEFAULT_RULES)
+        builds = (partial(mart.rebuild_alerts, store, rule, earlier) for rule in rules)
         run_concurrently(spark, builds)
         mart.rebuild_mart(store)
 
     old_mart = store[tables.FRAUD_DAILY].read()
-    touched = materialize(mart.touched_cards([evidence.transactions.where(is_new)]))
-    revise = partial(mart.revise_alerts, store, touched=touched, evidence_from=lambda _: evidence)
-    run_concurrently(spark, (partial(revise, rule) for rule in DEFAULT_RULES))
+    touched = materialize(mart.touched_cards(evidence.transactions.where(is_new)))
+    revise = partial(mart.revise_alerts, store, touched=touched, archive=mart.Archive.of(evidence))
+    run_concurrently(spark, (partial(revise, rule) for rule in rules))
     return mart.restatement(old_mart, mart.rebuild_mart(store).read())
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.cdc.card_history import CHANGE_ORDER
 from tellerlake.dimensions import Dimensions
-from tellerlake.fraud.rules import Evidence
-from tellerlake.functions.predicates import is_inactive_card, is_successful, is_withdrawal
+from tellerlake.fraud.rules import Evidence, Rule, all_alerts
+from tellerlake.functions.predicates import is_inactive_card, is_set, is_successful, is_withdrawal
 from tellerlake.operators.lookup import lookup
+from tellerlake.operators.ordered import OrderedGroups, previous_row
 from tellerlake.operators.ranking import latest, top_per_key
 from tellerlake.operators.rows import record, union_all, unpivot_records
 from tellerlake.operators.skew import rereadable
@@ -19,18 +22,17 @@ from tellerlake.session import materialize
 ANY_RULE = "any"
 
 
-def alert_cases(alerts: DataFrame, transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add to each alert its transaction, its owner and how many rules flagged its card.
+def alert_cases(evidence: Evidence, rules: Sequence[Rule], dimensions: Dimensions) -> DataFrame:
+    """Return the rules' alerts with their amount, their owner and how many rules flagged the card.
 
-    Only the alerts' own transactions are joined to the dimensions, not the whole fact.
+    The amount travels with the hit, so only the alerts are joined, never all transactions.
     """
+    carrying = [replace(rule, carried=("amount", "currency_code")) for rule in rules]
+    alerts = all_alerts(evidence, carrying).withColumnRenamed("fraud_txn_id", "txn_id")
     # A card has at most one alert per rule.
     rule_cnt = F.count("*").over(Window.partitionBy("card_id")).cast("int")
-    flagged = alerts.select(
-        F.col("fraud_txn_id").alias("txn_id"), "fraud_type", "fraud_ts", rule_cnt.alias("rule_cnt")
-    )
-    cases = transactions.join(materialize(flagged), "txn_id")
-    return dimensions.describe(rereadable(cases)).select(
+    cases = materialize(alerts.drop("card_number").withColumn("rule_cnt", rule_cnt))
+    return dimensions.describe(cases).select(
         "card_id",
         "fraud_type",
         "fraud_ts",
@@ -61,18 +63,27 @@ def terminal_ranking(alerts: DataFrame, terminals: DataFrame, per_city: int = 3)
 def response_times(alerts: DataFrame, evidence: Evidence) -> DataFrame:
     """Return when each flagged card was next stopped, and how often it paid out until then.
 
-    A card is stopped by a change that leaves it blocked, closed or deleted. Where none has come
-    since the card's first alert, ``stopped_at`` is null and all later withdrawals count.
+    A card is stopped by a change from usable, or unknown, to blocked, closed or deleted. Where none
+    has come since the card's first alert, ``stopped_at`` is null and all later withdrawals count.
+    ``was_inactive`` marks the cards that were out of use already when they were flagged.
     """
     flagged = materialize(alerts.groupBy("card_id").agg(F.min("fraud_ts").alias("flagged_at")))
-    stops = evidence.card_changes.where(is_inactive_card("status", "is_deleted"))
-    first_stops = (
-        lookup(rereadable(stops), flagged, "card_id", "inner", spread_by="kafka_offset")
-        .where(F.col("valid_from") >= F.col("flagged_at"))
+    states = evidence.card_changes.select(
+        "card_id", *CHANGE_ORDER, is_inactive_card("status", "is_deleted").alias("is_inactive")
+    )
+    of_flagged = lookup(rereadable(states), flagged, "card_id", "inner", spread_by="kafka_offset")
+    cards, of_flagged = OrderedGroups.of_costly(of_flagged, ["card_id"], CHANGE_ORDER)
+    is_earlier = F.col("valid_from") < F.col("flagged_at")
+    stops = ~is_earlier & is_set("is_inactive") & ~is_set("before.is_inactive")
+    responses = (
+        cards.scan(of_flagged, before=previous_row("is_inactive"))
         .groupBy("card_id")
-        .agg(F.min("valid_from").alias("stopped_at"))
+        .agg(
+            F.max_by("is_inactive", F.when(is_earlier, F.struct(*CHANGE_ORDER))).alias("was_inactive"),
+            F.min(F.when(stops, F.col("valid_from"))).alias("stopped_at"),
+        )
     )
-    cases = materialize(flagged.join(first_stops, "card_id", "left"))
+    cases = materialize(flagged.join(responses, "card_id", "left").fillna(False, "was_inactive"))
 
     paid_out = evidence.transactions.where(is_withdrawal() & is_successful())
     is_exposed = (F.col("txn_ts") >= F.col("flagged_at")) & (

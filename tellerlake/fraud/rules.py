@@ -20,11 +20,11 @@ from tellerlake.cdc.card_history import with_card_state
 from tellerlake.functions import predicates
 from tellerlake.functions.times import utc_date
 from tellerlake.operators.forward_window import Count, forward_counts
-from tellerlake.operators.lookup import lookup, resolve
+from tellerlake.operators.lookup import resolve
 from tellerlake.operators.ranking import earliest
 from tellerlake.operators.rows import union_all
-from tellerlake.operators.skew import is_small, rereadable
-from tellerlake.session import materialize, run_concurrently
+from tellerlake.operators.skew import rereadable
+from tellerlake.session import run_concurrently
 
 TIMELINE = ("second", "txn_id")
 """The order of a card's transactions."""
@@ -63,7 +63,11 @@ class Evidence:
 
 @dataclass(frozen=True, kw_only=True)
 class Rule(ABC):
-    """A pattern in a short window of one card's withdrawals."""
+    """A pattern in a short window of one card's withdrawals. More rows never undo a hit.
+
+    Attributes:
+        carried: Further columns of its first transaction that an alert should have.
+    """
 
     fraud_type: ClassVar[str]
     details: ClassVar[tuple[str, ...]] = ()
@@ -72,6 +76,7 @@ class Rule(ABC):
     window_seconds: int
     withdrawal_types: tuple[str, ...] = predicates.WITHDRAWAL_TYPES
     success_statuses: tuple[str, ...] = predicates.SUCCESS_STATUSES
+    carried: tuple[str, ...] = ()
 
     def concerns(self) -> Column:
         """Test whether a transaction can play a part in this rule."""
@@ -86,7 +91,8 @@ class Rule(ABC):
 
     def alerts(self, evidence: Evidence) -> DataFrame:
         """Return one row per known card that has a hit, describing its first."""
-        hits = self.hits(evidence).select("card_id", *TIMELINE, "terminal_id", *self.details)
+        details = (*self.details, *self.carried)
+        hits = self.hits(evidence).select("card_id", *TIMELINE, "terminal_id", *details)
         first_hits = earliest(hits, ["card_id"], TIMELINE)
         fraud_ts = F.timestamp_seconds("second")
         return (
@@ -99,7 +105,7 @@ class Rule(ABC):
                 fraud_ts.alias("fraud_ts"),
                 F.col("txn_id").alias("fraud_txn_id"),
                 "terminal_id",
-                *self.details,
+                *details,
                 F.lit(self.fraud_type).alias("fraud_type"),
             )
         )
@@ -109,7 +115,7 @@ class Rule(ABC):
 
     def _withdrawals(self, transactions: DataFrame, *columns: Column | str) -> DataFrame:
         concerned = with_second(transactions.where(self.concerns()))
-        return concerned.select("card_id", *TIMELINE, "terminal_id", *columns)
+        return concerned.select("card_id", *TIMELINE, "terminal_id", *self.carried, *columns)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -207,9 +213,8 @@ class AmountProbe(Rule):
     large_from: Decimal = Decimal(5000)
 
     def hits(self, evidence: Evidence) -> DataFrame:
-        candidates = self._of_cards_with_small_amounts(evidence.transactions)
         large_is_extra_row = self.large_from > self.small_up_to
-        counted = self._count(candidates, self.min_small + large_is_extra_row)
+        counted = self._count(evidence.transactions, self.min_small + large_is_extra_row)
         return counted.where((F.col("small_cnt") >= self.min_small) & (F.col("large_cnt") > 0))
 
     def windows(self, transactions: DataFrame) -> DataFrame:
@@ -217,16 +222,6 @@ class AmountProbe(Rule):
         has_big = (F.col("large_cnt") > 0).alias("has_big")
         return self._count(transactions).select("txn_id", "card_id", "small_cnt", has_big)
 
-    def _of_cards_with_small_amounts(self, transactions: DataFrame) -> DataFrame:
-        """Spare most cards the shuffle, if those with enough tiny amounts can be broadcast."""
-        if is_small(transactions) or self.min_small < 1:
-            return transactions
-        counts = transactions.where(F.col("amount") <= self.small_up_to).groupBy("card_id").count()
-        cards = materialize(counts.where(F.col("count") >= self.min_small).select("card_id"))
-        if not is_small(cards):
-            return transactions
-        return lookup(transactions, cards, "card_id", "semi", spread_by="txn_id")
-
     def _count(self, transactions: DataFrame, min_rows: int = 1) -> DataFrame:
         withdrawals = self._withdrawals(
             transactions,

@@ -5,14 +5,26 @@ WITH flagged AS (
     WHERE fraud_type <> 'blocked_card_attempts'
     GROUP BY card_id
 ),
+states AS (
+    SELECT
+        *,
+        coalesce(upper(status) IN ('BLOCKED', 'CLOSED') OR is_deleted = 1, false) AS is_inactive,
+        lag(is_inactive, 1, false) OVER (PARTITION BY card_id ORDER BY version_no) AS inactive_before
+    FROM card_versions
+),
 cases AS (
     SELECT
         *,
+        (
+            SELECT coalesce(arg_max(is_inactive, version_no), false)
+            FROM states
+            WHERE card_id = flagged.card_id AND valid_from < flagged_at
+        ) AS was_inactive,
         (
             SELECT min(valid_from)
-            FROM card_versions
+            FROM states
             WHERE card_id = flagged.card_id AND valid_from >= flagged_at
-                AND (upper(status) IN ('BLOCKED', 'CLOSED') OR is_deleted = 1)
+                AND is_inactive AND NOT inactive_before
         ) AS stopped_at
     FROM flagged
 )

@@ -19,6 +19,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_malformed",
 }
 _LONG_NUMBER = r"-?(?=[\d.]{16})(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d{1,3})?(?=\s*[,}])"
+_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 _SHIELD = "_verbatim_number"
 
 
@@ -33,6 +34,12 @@ def integer_member(text: Column, name: str) -> Column:
     return F.coalesce(leading.try_cast("bigint"), read_members(text, {name: "bigint"})[name])
 
 
+def is_text_but_no_number(text: Column, name: str) -> Column:
+    """Test for a member like ``"12,50"``, from which Spark would read the decimal 1250."""
+    as_text = read_members(text, {name: "string"})[name]
+    return text.rlike(rf'"{name}"\s*:\s*"') & ~as_text.rlike(_NUMBER)
+
+
 def parse_framed(text: Column, members: Columns) -> Column:
     """Parse untrusted text as the only item of a list that is followed by a mark.
 
@@ -54,6 +61,28 @@ def has_member(text: Column, name: str) -> Column:
     return text.contains(f'"{name}"') & F.array_contains(F.json_object_keys(text), name)
 
 
+def member_types(text: Column) -> Column:
+    """List ``member_name`` and ``json_type`` of a well-formed object's members, each name once."""
+    # Read as text, "7" and 7 would look the same, so every string first gets a leading s.
+    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+
+    def described(member: Column) -> Column:
+        initial = F.substring(member["value"], 1, 1)
+        json_type = F.when(initial.isNull(), "null")
+        for initials, name in {"s": "string", "tf": "boolean", "{": "object", "[": "array"}.items():
+            json_type = json_type.when(initial.isin(*initials), name)
+        name = F.substr(member["key"], F.lit(2)).alias("member_name")
+        return F.struct(name, json_type.otherwise("number").alias("json_type"))
+
+    def add_if_new(known: Column, member: Column) -> Column:
+        is_known = F.array_contains(known["member_name"], member["member_name"])
+        return F.when(is_known, known).otherwise(F.array_append(known, member))
+
+    members = F.transform(F.map_entries(F.from_json(tagged, "map<string, string>")), described)
+    none = F.array().cast("array<struct<member_name: string, json_type: string>>")
+    return F.aggregate(F.coalesce(members, none), none, add_if_new)
+
+
 def shield_long_number(text: Column, member: str) -> Column:
     """Turn the member's number into text if it has more digits than a double can hold."""
     pattern = rf'"{member}"\s*:\s*({_LONG_NUMBER})'

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ OPEN_END = datetime(2999, 12, 31, tzinfo=UTC)
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_MINUTE = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def period_number(second: Column, length: int) -> Column:
@@ -47,6 +50,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(day.cast("int"))
 
 
+def day_start(day: Column | str) -> Column:
+    """Return the instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def utc_month(instant: Column | str) -> Column:
     """Return an instant's UTC month as six digits, like ``202512``."""
     day = utc_date(instant)
@@ -55,7 +63,11 @@ def utc_month(instant: Column | str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text that ends in ``Z`` or an offset. Anything else gives null."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    return (
+        F.when(text.rlike(rf"{_ISO_MINUTE}:\d\d(\.\d+)?{_ISO_ZONE}"), text)
+        .when(text.rlike(_ISO_MINUTE + _ISO_ZONE), F.regexp_replace(text, _ISO_MINUTE, "$0:00"))
+        .try_cast("timestamp")
+    )
 
 
 def instant_of_millis(millis: Column) -> Column:
@@ -71,6 +83,17 @@ def is_within_seconds(instant: str, first: int, last: int = LAST_SECOND) -> Colu
     return (F.col(instant) >= start) & (F.col(instant) < end)
 
 
+def covering_periods(periods: Iterable[tuple[int, int]], at_most: int) -> list[tuple[int, int]]:
+    """Merge periods that overlap, and then those closest together until few enough are left."""
+    ordered = sorted(periods)
+    if not ordered:
+        return []
+    firsts, reached = [first for first, _ in ordered], list(accumulate((b for _, b in ordered), max))
+    gaps = sorted((reached[at - 1] - firsts[at], at) for at in range(1, len(ordered)))
+    cuts = sorted(at for overlap, at in gaps[: at_most - 1] if overlap < 0)
+    return [(firsts[start], reached[end - 1]) for start, end in pairwise([0, *cuts, len(ordered)])]
+
+
 def date_of_second(second: int) -> date:
     """Return the UTC date of an epoch second, or the nearest date of the calendar."""
     return date(1970, 1, 1) + timedelta(days=_in_calendar(second) // SECONDS_PER_DAY)

@@ -16,31 +16,23 @@ from tellerlake.lifecycle.eligibility import usable_accounts, usable_cards, with
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ranking import earliest
 from tellerlake.operators.rows import update_where
-from tellerlake.schemas import ACCOUNT, CARD
-from tellerlake.warehouse import Warehouse, tables
 
 _REQUEST_ORDER = ("requested_at", "request_id")
 
 
-def close_accounts(
-    requests: DataFrame, accounts: DataFrame, cards: DataFrame, customers: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Close the requested usable accounts and their live cards; return accounts and cards."""
+def close_usable_accounts(
+    requests: DataFrame, accounts: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Close the requested accounts that are usable, each at the time of its first request."""
     requested = _first_request_times(requests, "close_account", "account_id")
     closing = requested.join(usable_accounts(accounts, customers), "account_id", "semi")
-
-    def close(rows: DataFrame, key: str) -> DataFrame:
-        timed = lookup(rows, closing, "account_id", spread_by=key)
-        closed = update_where(timed, _is_requested() & is_live(), _closed_values())
-        return closed.select(*rows.columns, "changed")
-
-    return close(accounts, "account_id"), close(cards, "card_id")
+    return _close_by_account(accounts, closing, "account_id")
 
 
-def store_closed_accounts(warehouse: Warehouse, accounts: DataFrame, cards: DataFrame) -> None:
-    """Store the cards first, so that no stop can leave a closed account with open cards."""
-    warehouse[tables.UPDATED[CARD]].replace(cards)
-    warehouse[tables.UPDATED[ACCOUNT]].replace(accounts)
+def close_cards_of(closed_accounts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Close the live cards of the given accounts, at the time when their account was closed."""
+    closing = closed_accounts.select("account_id", F.col("closed_at").alias("requested_at"))
+    return _close_by_account(cards, closing, "card_id")
 
 
 def close_or_block_cards(
@@ -99,6 +91,12 @@ def take_out_of_service(requests: DataFrame, terminals: DataFrame) -> DataFrame:
     return update_where(timed, _is_requested() & is_in_service(), values).drop("requested_at")
 
 
+def _close_by_account(rows: DataFrame, closing: DataFrame, key: str) -> DataFrame:
+    timed = lookup(rows, closing, "account_id", spread_by=key)
+    closed = update_where(timed, _is_requested() & is_live(), _closed_values())
+    return closed.select(*rows.columns, "changed")
+
+
 def _first_request_times(requests: DataFrame, request_type: str, target: str) -> DataFrame:
     of_type = requests.where(F.col("request_type") == request_type)
     return of_type.groupBy(target).agg(F.min("requested_at").alias("requested_at"))

@@ -1,30 +1,25 @@
 """Lifecycle queries over a folder of Parquet tables.
 
-The source is never changed. Closing and blocking store an updated copy in the warehouse.
+The source is never changed. Closing and blocking work on a copy in the warehouse, where each call
+builds on the earlier ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.fraud.rules import PAYOUT_RULES, Evidence, all_alerts
-from tellerlake.lifecycle import closing, eligibility, reissue
+from tellerlake.fraud.rules import PAYOUT_RULES, Rule
+from tellerlake.lifecycle import eligibility, reissue
+from tellerlake.lifecycle.working_copy import WorkingCopy, run_lifecycle
 from tellerlake.operators.ranking import sample_by_key
 from tellerlake.operators.rows import union_all
-from tellerlake.schemas import (
-    ACCOUNT,
-    CARD,
-    CLOSE_REQUEST,
-    CUSTOMER,
-    TERMINAL,
-    TRANSACTION,
-    Entity,
-)
-from tellerlake.sources.parquet import read_tables
-from tellerlake.warehouse import Warehouse, tables
+from tellerlake.schemas import ACCOUNT, CARD, CLOSE_REQUEST, CUSTOMER, TERMINAL, Entity
+from tellerlake.sources.parquet import ParquetSource, read_table, read_tables
+from tellerlake.warehouse import Warehouse
 
 DEFAULT_BLOCKING_TIME = datetime(2026, 2, 1, tzinfo=UTC)
 
@@ -55,42 +50,50 @@ def closable_customers(spark: SparkSession, source: str) -> DataFrame:
     return eligibility.customers_without_live_account(customers, accounts)
 
 
+def lifecycle_run(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    blocked_at: datetime = DEFAULT_BLOCKING_TIME,
+    rules: Sequence[Rule] = PAYOUT_RULES,
+) -> DataFrame:
+    """Apply all requests and fraud blocks, and list the four tables with what changed each row."""
+    rows = _stacked(run_lifecycle(*_open(spark, source, warehouse), blocked_at, rules))
+    changed_by = F.when(F.col("changed"), F.col("changed_by")).alias("changed_by")
+    return rows.select("entity", "entity_id", *_STATE, "is_working", changed_by).drop("changed")
+
+
 def cascade_close_accounts(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Close the requested accounts with their active cards, and list all accounts and cards."""
-    store = Warehouse.at(spark, warehouse)
-    inputs = read_tables(spark, source, CLOSE_REQUEST, ACCOUNT, CARD, CUSTOMER)
-    closing.store_closed_accounts(store, *closing.close_accounts(*inputs))
-
-    def states(entity: Entity) -> DataFrame:
-        identity = (F.lit(entity.short_name).alias("entity"), F.col(entity.key).alias("entity_id"))
-        return store[tables.UPDATED[entity]].read().select(*identity, *_STATE)
-
-    return union_all([states(ACCOUNT), states(CARD)])
+    copy, requests = _open(spark, source, warehouse)
+    copy.close_accounts(requests)
+    return _stacked(copy.store()).select("entity", "entity_id", *_STATE)
 
 
 def soft_close_cards(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Apply the requests to close or block cards."""
-    inputs = read_tables(spark, source, CLOSE_REQUEST, CARD, ACCOUNT, CUSTOMER)
-    cards = _store(closing.close_or_block_cards(*inputs), warehouse, CARD)
-    return cards.select("card_id", "account_id", *_STATE)
+    copy, requests = _open(spark, source, warehouse)
+    copy.close_or_block_cards(requests)
+    return copy.store()[CARD].select("card_id", "account_id", *_STATE)
 
 
 def soft_close_customers(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Apply the requests to close customers, refusing those with an active account."""
-    inputs = read_tables(spark, source, CLOSE_REQUEST, CUSTOMER, ACCOUNT)
-    customers = _store(closing.close_customers(*inputs), warehouse, CUSTOMER)
-    return customers.select("customer_id", "updated_at", "is_deleted", "outcome")
+    copy, requests = _open(spark, source, warehouse)
+    copy.close_customers(requests)
+    copy.store()
+    return copy[CUSTOMER].select("customer_id", "updated_at", "is_deleted", "outcome")
 
 
 def retire_terminals(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Apply the requests to take terminals out of service."""
-    inputs = read_tables(spark, source, CLOSE_REQUEST, TERMINAL)
-    terminals = _store(closing.take_out_of_service(*inputs), warehouse, TERMINAL)
-    return terminals.select(
+    copy, requests = _open(spark, source, warehouse)
+    copy.retire_terminals(requests)
+    return copy.store()[TERMINAL].select(
         "terminal_id", "terminal_code", "updated_at", "is_working", "is_deleted", "changed"
     )
 
@@ -100,12 +103,12 @@ def block_flagged_cards(
     source: str,
     warehouse: str | None = None,
     blocked_at: datetime = DEFAULT_BLOCKING_TIME,
+    rules: Sequence[Rule] = PAYOUT_RULES,
 ) -> DataFrame:
     """Block the active cards that show rapid withdrawals or amount probing."""
-    evidence = Evidence(*read_tables(spark, source, TRANSACTION, CARD, TERMINAL))
-    alerts = all_alerts(evidence, PAYOUT_RULES)
-    cards = _store(closing.block_cards(evidence.cards, alerts, blocked_at), warehouse, CARD)
-    return cards.select("card_id", "account_id", *_STATE)
+    copy = WorkingCopy(Warehouse.at(spark, warehouse), ParquetSource(spark, source))
+    copy.block_flagged_cards(blocked_at, rules)
+    return copy.store()[CARD].select("card_id", "account_id", *_STATE)
 
 
 def reissue_card_numbers(spark: SparkSession, source: str) -> DataFrame:
@@ -113,5 +116,13 @@ def reissue_card_numbers(spark: SparkSession, source: str) -> DataFrame:
     return reissue.replacement_cards(*read_tables(spark, source, CARD, ACCOUNT))
 
 
-def _store(rows: DataFrame, warehouse: str | None, entity: Entity) -> DataFrame:
-    return Warehouse.at(rows.sparkSession, warehouse)[tables.UPDATED[entity]].replace(rows).read()
+def _open(spark: SparkSession, source: str, warehouse: str | None) -> tuple[WorkingCopy, DataFrame]:
+    copy = WorkingCopy(Warehouse.at(spark, warehouse), ParquetSource(spark, source))
+    return copy, read_table(spark, source, CLOSE_REQUEST)
+
+
+def _stacked(stored: Mapping[Entity, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.withColumns({"entity": F.lit(entity.short_name), "entity_id": F.col(entity.key)})
+        for entity, rows in stored.items()
+    )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.json_text import parse_framed, unframe
+from tellerlake.functions.times import is_within_seconds
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import compute_once, record, union_all
+from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
 
 DEFAULT_LAG_LIMIT = 5000
@@ -23,9 +27,15 @@ TOTAL_LAG_METRIC = "kafka_total_lag"
 
 @dataclass(frozen=True, eq=False)
 class MonitoringRun:
-    """The metrics that one run has stored."""
+    """The stored metrics that nobody has been told of yet.
+
+    Attributes:
+        acknowledge: To be called once they have been passed on. Until then, later runs return
+            them again, so an alarm can be repeated but never lost.
+    """
 
     metrics: DataFrame
+    acknowledge: Callable[[], object]
 
     @property
     def alarms(self) -> DataFrame:
@@ -40,12 +50,30 @@ def run_monitoring(
     lag_limit: int = DEFAULT_LAG_LIMIT,
     consumer_group: str = DEFAULT_CONSUMER_GROUP,
 ) -> MonitoringRun:
-    """Append the metrics that the monitoring table lacks, and only then hand them back."""
-    table = warehouse[tables.METRICS]
-    metrics = health_metrics(probes, readings, lag_limit, consumer_group)
-    version_before = table.version().number
-    table.append(metrics.join(table.read(), ["ts", "metric", "subject"], "anti"))
-    return MonitoringRun(table.read_written_after(version_before))
+    """Append the metrics that the monitoring table lacks, and only then hand them back.
+
+    Only the polls that are new, or have gained rows, are computed, however late they are.
+    """
+    table, reported = warehouse[tables.METRICS], warehouse[tables.REPORTED_POLLS]
+    times = union_all(rows.select("polled_at") for rows in (probes, readings))
+    polls = times.groupBy("polled_at").agg(F.count("*").alias("row_cnt"))
+    pending = materialize(polls.join(reported.read(), polls.columns, "anti"))
+    second = F.unix_seconds("polled_at")
+    first, last = pending.agg(F.min(second), F.max(second)).first()
+
+    def of_pending(rows: DataFrame) -> DataFrame:
+        recent = rows.where(is_within_seconds("polled_at", first, last))
+        return recent.join(pending, "polled_at", "semi")
+
+    if first is not None:
+        metrics = health_metrics(of_pending(probes), of_pending(readings), lag_limit, consumer_group)
+        new = metrics.join(table.read_period(first, last), ["ts", "metric", "subject"], "anti")
+        table.append(new.withColumn("run_no", F.lit(table.version().number + 1)))
+
+    told = reported.version().progress_of(table.layout.name)
+    later, progress = table.read_new_for(reported)
+    untold = later.where(F.col("run_no") > (told.position if told else 0)).drop("run_no")
+    return MonitoringRun(untold, partial(reported.append, pending, progress))
 
 
 def health_metrics(
@@ -65,7 +93,6 @@ def health_metrics(
         spread_by="kafka_partition",
         sampled_from=readings,
     )
-    topic, partition, lag = F.col("topic"), F.col("kafka_partition"), F.col("lag")
     connector_metrics = _as_metric(
         connectors,
         CONNECTOR_METRIC,
@@ -74,6 +101,12 @@ def health_metrics(
         labels=record(connector=F.col("connector")),
         alarm=~F.col("is_running"),
     )
+    return union_all([connector_metrics, lag_metrics(lags, lag_limit, consumer_group)])
+
+
+def lag_metrics(lags: DataFrame, lag_limit: int, consumer_group: str) -> DataFrame:
+    """Return :func:`partition_lags` as metrics, with each poll's total, which may be an alarm."""
+    topic, partition, lag = F.col("topic"), F.col("kafka_partition"), F.col("lag")
     partition_metrics = _as_metric(
         lags,
         PARTITION_LAG_METRIC,
@@ -90,7 +123,7 @@ def health_metrics(
         labels=record(group=consumer_group),
         alarm=lag > lag_limit,
     )
-    return union_all([connector_metrics, partition_metrics, total_metrics])
+    return union_all([partition_metrics, total_metrics])
 
 
 def partition_lags(readings: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def lookup(
     spread_by: str,
     sampled_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+    """Join ``rows`` to a ``table`` that has one row per key, or just a few.
 
     A table whose checked size fits the broadcast limit is broadcast. Beyond that the join is
     shuffled, with the rows of hot keys salted over many tasks.

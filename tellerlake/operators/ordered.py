@@ -121,6 +121,13 @@ class OrderedGroups:
         """Add each row's slice number, which rises along the order within its group."""
         return self.cuts.with_slice(rows, name) if self.cuts else rows.withColumn(name, F.lit(0))
 
+    def deal_in_order(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each task gets neighbouring slices."""
+        slices = len(self.cuts.points) + 1 if self.cuts else 1
+        tasks = min(slices, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        task = (F.col(_SLICE) * tasks / slices).cast("int")
+        return self.with_slice(rows, _SLICE).repartitionById(tasks, task).drop(_SLICE)
+
     def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
         """Add one column per scan. If a group is cut, ``rows`` is evaluated a second time."""
         if self.cuts is None:

@@ -1,7 +1,7 @@
 """Streams that keep the fraud alerts and the daily mart current.
 
-They run the very rules of the batch jobs, but only on the cards that a batch touches and only from
-the time it touches them. A late row can raise an alert, move it or take it back.
+They run the very rules of the batch jobs, but only on the cards that a batch touches and around the
+times it touches them. A late row can raise an alert, move it or take it back.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tellerlake.cdc.card_history import changes_in, merge_into_history, status_changes_in
 from tellerlake.cdc.envelope import CARD_EVENTS, TRANSACTION_EVENTS, events_of
-from tellerlake.cdc.transactions import typed_events, upsert_transactions
-from tellerlake.fraud.mart import rebuild_mart, revise_alerts, touched_cards
+from tellerlake.cdc.transactions import last_forms, typed_events
+from tellerlake.fraud.mart import Archive, rebuild_mart, revise_alerts, touched_cards
 from tellerlake.fraud.rules import DEFAULT_RULES, Evidence, Rule
 from tellerlake.operators.rows import union_all
 from tellerlake.session import materialize, run_concurrently
@@ -47,15 +47,18 @@ def alert_stream(
     card_changes = warehouse[tables.LIVE_CARD_CHANGES]
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
+        known = read_known()
         new_withdrawals = batch.where(F.col("txn_id").isNotNull())
-        new_changes = [status_changes_in(batch)] if rule.needs_card_changes else []
-        appends = [partial(card_changes.append, rows, progress) for rows in new_changes]
-        appends.append(partial(withdrawals.append, new_withdrawals, progress))
-        run_concurrently(warehouse.spark, appends)
-
-        touched = touched_cards([new_withdrawals], new_changes)
-        evidence_from = partial(_stored_evidence, withdrawals, card_changes, read_known)
-        revise_alerts(warehouse, rule, touched, evidence_from, progress)
+        new_changes = status_changes_in(batch) if rule.needs_card_changes else None
+        steps = [
+            partial(materialize, touched_cards(new_withdrawals, card_changes=new_changes)),
+            partial(withdrawals.append, new_withdrawals, progress),
+        ]
+        if rule.needs_card_changes:
+            steps.append(partial(card_changes.append, new_changes, progress))
+        touched, *_ = run_concurrently(warehouse.spark, steps)
+        archive = _archive(withdrawals, card_changes, known)
+        revise_alerts(warehouse, rule, touched, archive, progress)
 
     streams = [transactions.where(rule.concerns()).select(*withdrawals.layout.columns)]
     if rule.needs_card_changes:
@@ -71,28 +74,29 @@ def fraud_mart_stream(
 ) -> StreamJob:
     """Keep the alerts of all rules and the daily mart current from the change stream alone."""
     side_by_side = partial(run_concurrently, warehouse.spark)
-    transactions = warehouse[tables.RAW_STREAMED_TRANSACTIONS]
+    transactions = warehouse[tables.LIVE_TRANSACTIONS]
     history = warehouse[tables.CARD_HISTORY]
-    evidence_from = partial(_stored_evidence, transactions, history, read_known)
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
+        known = read_known()
         decoded = (typed_events(events_of(batch, TRANSACTION_EVENTS)), changes_in(batch))
         typed, changes = side_by_side(partial(materialize, rows) for rows in decoded)
 
         # A transaction that is sent again also touches the card and time of its old form. The
-        # upsert destroys that form, so the touched cards are stored first, for a replay to find.
+        # append hides that form, so the touched cards are stored first, for a replay to find.
         old_forms = transactions.read_matching(typed, ["txn_id"])
         touched = warehouse[tables.LIVE_TOUCHED_CARDS].replace(
-            touched_cards([typed, old_forms], [changes]), progress
+            touched_cards(typed, old_forms, changes), progress
         )
         side_by_side(
             [
-                partial(upsert_transactions, transactions, typed, progress),
+                partial(transactions.append, last_forms(typed), progress),
                 partial(merge_into_history, history, changes, progress),
             ]
         )
+        archive = _archive(transactions, history, known)
         side_by_side(
-            partial(revise_alerts, warehouse, rule, touched.read(), evidence_from, progress)
+            partial(revise_alerts, warehouse, rule, touched.read(), archive, progress)
             for rule in rules
         )
         rebuild_mart(warehouse)
@@ -100,8 +104,9 @@ def fraud_mart_stream(
     return StreamJob(warehouse, "fraud_mart", messages, apply_batch)
 
 
-def _stored_evidence(
-    transactions: Table, card_changes: Table, read_known: ReadKnown, first_second: int
-) -> Evidence:
-    cards, terminals = read_known()
-    return Evidence(transactions.read_period(first_second), cards, terminals, card_changes.read())
+def _archive(transactions: Table, card_changes: Table, known: Sequence[DataFrame]) -> Archive:
+    return Archive(
+        Evidence(transactions.read(), *known, card_changes.read()),
+        transactions.read_periods,
+        partial(card_changes.read_matching, keys=["card_id"]),
+    )

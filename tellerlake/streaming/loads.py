@@ -3,47 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.cdc.card_history import changes_in, current_states, merge_into_history
-from tellerlake.cdc.landing import land_messages
+from tellerlake.cdc.landing import commit_offsets, land_messages
 from tellerlake.dimensions import Dimensions
 from tellerlake.functions.predicates import is_successful
 from tellerlake.functions.times import hour_start
 from tellerlake.sources.broker import checked_topics
 from tellerlake.streaming.job import StreamJob
 from tellerlake.warehouse import Warehouse, tables
+from tellerlake.warehouse.layout import in_ranges_of
 from tellerlake.warehouse.version import Progress
 
-_TERMINAL_HOUR = ("terminal_id", "hour_start")
-
 
 def landing_stream(
     warehouse: Warehouse,
     messages: DataFrame,
     topics: str | Iterable[str] | None = None,
     keep_dead_letters: bool = False,
+    until: datetime | None = None,
 ) -> StreamJob:
-    """Append card and transaction events to their landing tables.
+    """Append card and transaction events to their landing tables, then save the offsets reached.
 
     Args:
         topics: The topics to take; all if left out. An empty selection is refused.
+        until: Takes only what reached the broker earlier. Such a run has a checkpoint of its own,
+            so a later one without it takes the rest, and skips the events that have landed.
     """
     if topics is not None:
         messages = messages.where(F.col("topic").isin(checked_topics(topics)))
-    land = partial(land_messages, warehouse, keep_dead_letters=keep_dead_letters)
-    return StreamJob(warehouse, "landing", messages, land)
+
+    def apply_batch(batch: DataFrame, progress: Progress) -> None:
+        land_messages(warehouse, batch, progress, keep_dead_letters)
+        commit_offsets(warehouse, batch, progress)
+
+    if until is None:
+        return StreamJob(warehouse, "landing", messages, apply_batch)
+    earlier = messages.where(F.col("broker_ts") < until)
+    return StreamJob(warehouse, f"landing_until_{until.timestamp()}", earlier, apply_batch)
 
 
 def current_card_stream(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     """Keep each card's latest state. An older event that arrives later changes nothing."""
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        cards = warehouse[tables.LIVE_CARDS]
-        cards.upsert(changes_in(batch), ["card_id"], current_states, progress)
+        warehouse[tables.LIVE_CARDS].append(current_states(changes_in(batch)), progress)
 
     return StreamJob(warehouse, "current_cards", messages, apply_batch)
 
@@ -60,20 +68,26 @@ def card_history_stream(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
 def fact_stream(
     warehouse: Warehouse, transactions: DataFrame, read_dimensions: Callable[[], Dimensions]
 ) -> StreamJob:
-    """Append each transaction to the fact, with the dimensions as they are when it arrives."""
+    """Append each transaction to the fact, with the dimensions as they are when it arrives.
+
+    A fact that another job has filled is refused, since it may hold these transactions already.
+    """
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        warehouse[tables.FACT].append(read_dimensions().describe(batch), progress)
+        fact = warehouse[tables.FACT]
+        if fact.version().folders and fact.version().writer != progress.name:
+            raise ValueError(f"Another job has written {fact.location}; the stream needs its own")
+        fact.append(read_dimensions().describe(batch), progress, in_ranges_of(batch))
 
     return StreamJob(warehouse, "fact", transactions, apply_batch)
 
 
 def terminal_hour_stream(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
-    """Keep counts of transactions and failures per terminal and UTC clock hour."""
+    """Keep counts of transactions and failures per terminal and UTC hour, as partial sums."""
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
         hours = warehouse[tables.LIVE_TERMINAL_HOURS]
-        hours.upsert(_add_up_hours(batch), _TERMINAL_HOUR, _add_up_hours, progress)
+        hours.append(hours.layout.fold.reduce(batch), progress)
 
     single_counts = transactions.where(F.col("terminal_id").isNotNull()).select(
         "terminal_id",
@@ -83,11 +97,3 @@ def terminal_hour_stream(warehouse: Warehouse, transactions: DataFrame) -> Strea
         F.col("txn_ts").alias("last_ts"),
     )
     return StreamJob(warehouse, "terminal_hours", single_counts, apply_batch)
-
-
-def _add_up_hours(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_TERMINAL_HOUR).agg(
-        F.sum("txn_cnt").alias("txn_cnt"),
-        F.sum("failed_cnt").alias("failed_cnt"),
-        F.max("last_ts").alias("last_ts"),
-    )

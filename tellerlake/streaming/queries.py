@@ -6,7 +6,7 @@ Each call processes the files that have arrived since the last call on the same
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from tellerlake.cdc.landing import landed_events
 from tellerlake.dimensions import Dimensions
-from tellerlake.fraud.rules import AmountProbe, BlockedCardAttempts, RapidWithdrawals, Rule
+from tellerlake.fraud.rules import (
+    DEFAULT_RULES,
+    AmountProbe,
+    BlockedCardAttempts,
+    RapidWithdrawals,
+    Rule,
+)
 from tellerlake.schemas import CARD, CDC_MESSAGE, DIMENSIONS, MESSAGE_KEY, TERMINAL, TRANSACTION
 from tellerlake.sources.parquet import FILES_PER_BATCH, read_tables, stream_table
 from tellerlake.streaming import alerts, loads
@@ -96,9 +102,10 @@ def stream_rapid_withdrawals(
     source: str,
     warehouse: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    rule: RapidWithdrawals = RapidWithdrawals(),
 ) -> DataFrame:
     """Keep the alerts on rapid withdrawals."""
-    return _watch(Warehouse.at(spark, warehouse), source, files_per_batch, RapidWithdrawals())
+    return _watch(Warehouse.at(spark, warehouse), source, files_per_batch, rule)
 
 
 def stream_amount_probe(
@@ -106,9 +113,10 @@ def stream_amount_probe(
     source: str,
     warehouse: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    rule: AmountProbe = AmountProbe(),
 ) -> DataFrame:
     """Keep the alerts on amount probing."""
-    return _watch(Warehouse.at(spark, warehouse), source, files_per_batch, AmountProbe())
+    return _watch(Warehouse.at(spark, warehouse), source, files_per_batch, rule)
 
 
 def stream_blocked_card_attempts(
@@ -116,9 +124,10 @@ def stream_blocked_card_attempts(
     source: str,
     warehouse: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    rule: BlockedCardAttempts = BlockedCardAttempts(),
 ) -> DataFrame:
     """Keep the alerts on attempts with blocked cards, from transactions and card changes."""
-    return _watch(Warehouse.at(spark, warehouse), source, files_per_batch, BlockedCardAttempts())
+    return _watch(Warehouse.at(spark, warehouse), source, files_per_batch, rule)
 
 
 def stream_fraud_daily(
@@ -126,12 +135,13 @@ def stream_fraud_daily(
     source: str,
     warehouse: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep the daily fraud mart from the change messages alone."""
     store = Warehouse.at(spark, warehouse)
     messages = stream_table(spark, source, CDC_MESSAGE, files_per_batch)
     read_known = partial(read_tables, spark, source, CARD, TERMINAL)
-    alerts.fraud_mart_stream(store, read_known, messages).catch_up()
+    alerts.fraud_mart_stream(store, read_known, messages, rules).catch_up()
     return store[tables.FRAUD_DAILY].read()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,10 @@ BUCKETS_SETTING = "spark.tellerlake.buckets"
 MAX_DEFAULT_BUCKETS = 1024
 
 
+class MissingInput(LookupError):
+    """A job needs a table that no job has written yet."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Gives access to tables by their layout, as in ``warehouse[tables.FACT]``.
@@ -26,6 +30,7 @@ class Warehouse:
 
     spark: SparkSession
     location: str
+    _tables: dict[Layout, Table] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Warehouse:
@@ -35,7 +40,14 @@ class Warehouse:
     def __getitem__(self, layout: Layout) -> Table:
         per_core = min(self.spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(per_core)))
-        return Table(self.spark, f"{self.location}/{layout.name}", layout, buckets)
+        table = Table(self.spark, f"{self.location}/{layout.name}", layout, buckets)
+        return self._tables.setdefault(layout, table)
+
+    def require(self, *layouts: Layout) -> None:
+        """Refuse inputs that were never written. A table that was written empty is fine."""
+        missing = [layout.name for layout in layouts if not self[layout].exists()]
+        if missing:
+            raise MissingInput(f"Never written in {self.location}: {', '.join(missing)}")
 
     def checkpoint_location(self, stream: str) -> str:
         """Return where the named stream saves its progress."""

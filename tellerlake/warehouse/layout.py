@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import utc_date, utc_month
+from tellerlake.operators.ordered import OrderedGroups
+from tellerlake.operators.ranking import latest
 from tellerlake.operators.rows import conform
 from tellerlake.schemas import Columns
 
 MONTH = "ym"
 DAY = "utc_day"
+REVISION = "revision"
 NO_MONTH = "undated"
 IDS_PER_RANGE = 2**26
 
@@ -77,6 +80,45 @@ def in_ranges(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.repartitionByRange(*layout.folder_columns, *layout.sort_by)
 
 
+def in_ranges_of(source: DataFrame) -> Spread:
+    """Like :func:`in_ranges` for costly rows: the ranges come from what they were made from."""
+    return lambda rows, layout: OrderedGroups.of(source, [], layout.sort_by).deal_in_order(rows)
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How readers reduce all the rows that were appended for a key to its current one.
+
+    A table with a fold takes changes as plain appends, so a batch writes only what it changes.
+    Each append may hold a key once. Compaction stores the folded rows.
+    """
+
+    keys: tuple[str, ...]
+    reduce: Callable[[DataFrame], DataFrame]
+
+
+def latest_per(
+    *keys: str, order: tuple[str, ...] = (REVISION,), unless_null: str | None = None
+) -> Fold:
+    """The last row wins, by default the last written. A null in ``unless_null`` removes the key."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        winners = latest(rows, keys, order)
+        return winners.dropna(subset=[unless_null]) if unless_null else winners
+
+    return Fold(keys, reduce)
+
+
+def totals_per(*keys: str, sums: tuple[str, ...] = ()) -> Fold:
+    """The columns in ``sums`` add up; of the others, the largest value counts."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        totals = {name: F.sum if name in sums else F.max for name in rows.drop(*keys).columns}
+        return rows.groupBy(*keys).agg(*[total(name).alias(name) for name, total in totals.items()])
+
+    return Fold(keys, reduce)
+
+
 @dataclass(frozen=True, eq=False)
 class Layout:
     """The declaration of a table.
@@ -86,6 +128,7 @@ class Layout:
         sort_by: The order of the rows in each file.
         stamp: A further column that holds the time at which each row was written.
         dated_by: A time column by whose UTC date readers can skip files.
+        fold: Set if changes are appended instead of replacing the stored rows.
     """
 
     name: str
@@ -95,6 +138,7 @@ class Layout:
     spread: Spread = as_given
     stamp: str = "loaded_at"
     dated_by: str | None = None
+    fold: Fold | None = None
 
     @property
     def stamped_columns(self) -> Columns:
@@ -104,24 +148,29 @@ class Layout:
     @property
     def file_columns(self) -> Columns:
         """The columns inside the Parquet files."""
-        return {**self.stamped_columns, **({DAY: "date"} if self.dated_by else {})}
+        day = {DAY: "date"} if self.dated_by else {}
+        return {**self.stamped_columns, **day, **({REVISION: "bigint"} if self.fold else {})}
 
     @property
     def folder_columns(self) -> list[str]:
         """The partition column, if there is one."""
         return [self.partitioning.name] if self.partitioning else []
 
-    def arrange(self, rows: DataFrame, buckets: int) -> DataFrame:
+    def arrange(
+        self, rows: DataFrame, buckets: int, revision: int, spread: Spread | None = None
+    ) -> DataFrame:
         """Type, stamp, distribute and sort rows for writing. Stamped rows keep their stamp."""
         is_stamped = self.stamp in rows.columns
         rows = conform(rows, self.stamped_columns if is_stamped else self.columns)
         if self.dated_by:
             rows = rows.withColumn(DAY, utc_date(self.dated_by))
+        if self.fold:
+            rows = rows.withColumn(REVISION, F.lit(revision).cast("bigint"))
         if self.partitioning:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value(buckets))
         now = F.current_timestamp()
         return (
-            self.spread(rows, self)
+            (spread or self.spread)(rows, self)
             .withColumn(self.stamp, F.coalesce(self.stamp, now) if is_stamped else now)
             .sortWithinPartitions(*self.folder_columns, *self.sort_by)
         )

@@ -22,18 +22,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.files import Folder
+from tellerlake.functions.predicates import any_of
 from tellerlake.functions.times import LAST_SECOND, date_of_second, is_within_seconds
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import conform, union_all
-from tellerlake.operators.skew import is_small
 from tellerlake.schemas import Columns, ddl
 from tellerlake.session import materialize
-from tellerlake.warehouse.layout import DAY, MONTH, Layout
+from tellerlake.warehouse.layout import DAY, MONTH, Layout, Spread
 from tellerlake.warehouse.version import Progress, Version, load_number_of, partition_of
 
 Combine = Callable[[DataFrame], DataFrame]
 """Reduces the stored and the new rows of some keys to the rows that these keys should have."""
 
+Period = tuple[int, int]
+"""A first and a last epoch second."""
+
 _VERSION_FILES = "_versions/*.json"
 _FOLDER_IN_PATH = r".*/(load=.*)/"
 
@@ -42,6 +45,16 @@ def _month(day: date) -> str:
     return f"{day.year:04d}{day.month:02d}"
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:08d}.json"
+
+
+def _scattered(folders: Collection[str], max_folders: int = 1) -> list[str]:
+    """Return the folders of the months or buckets that have more than ``max_folders``."""
+    counts = Counter(map(partition_of, folders))
+    return [folder for folder in folders if counts[partition_of(folder)] > max_folders]
+
+
 class Table:
     """A stored table. A frame that was read from it keeps showing the version of that moment.
 
@@ -53,13 +66,20 @@ class Table:
         self.spark = spark
         self.location = location
         self.layout = layout
-        self._initial = Version(0, buckets)
+        self._initial = self._seen = Version(0, buckets)
         self._folder = Folder(spark, location)
 
     def version(self) -> Version:
-        """Return the current version; number 0 if the table was never written."""
-        newest = self._folder.find_last(_VERSION_FILES)
-        return Version.from_json(self._folder.read_text(newest)) if newest else self._initial
+        """Return the current version; number 0 if the table was never written.
+
+        The version files are only listed if the one seen last is no longer the newest.
+        """
+        seen, has = self._seen, self._folder.has
+        if not has(_version_file(seen.number)) or has(_version_file(seen.number + 1)):
+            newest = self._folder.find_last(_VERSION_FILES)
+            seen = Version.from_json(self._folder.read_text(newest)) if newest else self._initial
+            self._seen = seen
+        return seen
 
     def exists(self) -> bool:
         """Test whether the table was ever written."""
@@ -67,28 +87,40 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return all rows. A table that was never written is empty."""
-        return self._scan(self.version().folders)
+        return self.read_stamped().drop(self.layout.stamp)
 
     def read_stamped(self) -> DataFrame:
         """Return all rows together with the time at which each was written."""
-        return self._scan(self.version().folders, self.layout.stamped_columns)
+        return self._current(self.version().folders)
 
     def read_month(self, month: str) -> DataFrame:
         """Return the rows of a month like ``202512``, without listing any other's files."""
-        return self._scan(self.version().folders_of({month}))
+        return self._current(self.version().folders_of({month})).drop(self.layout.stamp)
 
     def read_period(self, first_second: int, last_second: int = LAST_SECOND) -> DataFrame:
         """Return the rows whose ``dated_by`` time lies from one epoch second to another."""
-        first, last = date_of_second(first_second), date_of_second(last_second)
+        return self.read_periods([(first_second, last_second)])
+
+    def read_periods(self, periods: Sequence[Period]) -> DataFrame:
+        """Return the rows whose ``dated_by`` time lies in any of a few periods."""
+        days = [(date_of_second(first), date_of_second(last)) for first, last in periods]
         folders = self.version().folders
         if self.layout.folder_columns == [MONTH]:
-            folders = [one for one in folders if _month(first) <= partition_of(one) <= _month(last)]
-        return (
+            folders = [
+                folder
+                for folder in folders
+                if any(_month(a) <= partition_of(folder) <= _month(b) for a, b in days)
+            ]
+        is_within = any_of(is_within_seconds(self.layout.dated_by, *period) for period in periods)
+        rows = (
             self._scan(folders, self.layout.file_columns)
-            .where(F.col(DAY).between(first.isoformat(), last.isoformat()))
-            .where(is_within_seconds(self.layout.dated_by, first_second, last_second))
-            .drop(DAY, self.layout.stamp)
+            .where(any_of(F.col(DAY).between(a.isoformat(), b.isoformat()) for a, b in days))
+            .where(is_within)
+            .select(*self.layout.columns)
         )
+        # A later row of the same key may have moved it out of the periods.
+        fold = self.layout.fold
+        return self.read_matching(rows, fold.keys).where(is_within) if fold else rows
 
     def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Return the stored rows that share their key with one of ``rows``."""
@@ -96,7 +128,10 @@ class Table:
         if not version.folders:
             return self.read()
         folders, in_range = self._where_to_look(version, rows, keys)
-        return self._join_keys(self._scan(folders).where(in_range), rows, keys, "semi")
+        matching = self._current(
+            folders, lambda stored: self._join_keys(stored.where(in_range), rows, keys, "semi")
+        )
+        return matching.select(*self.layout.columns)
 
     def read_written_after(self, version_number: int) -> DataFrame:
         """Return the rows of later writes. Those rewritten by :meth:`compact` count as well."""
@@ -112,14 +147,18 @@ class Table:
         seen = consumer.version().progress_of(progress.name)
         return self.read_written_after(seen.position if seen else 0), progress
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> Table:
-        """Make ``rows`` the table's whole content."""
+    def replace(
+        self, rows: DataFrame, progress: Progress | None = None, spread: Spread | None = None
+    ) -> Table:
+        """Make ``rows`` the table's whole content. ``spread`` overrides that of the layout."""
         old = self.version()
-        return self._write(rows, old, old.folders, progress)
+        return self._write(rows, old, old.folders, progress, spread, adds_rows=True)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, spread: Spread | None = None
+    ) -> Table:
         """Add ``rows``, leaving all stored files as they are."""
-        return self._write(rows, self.version(), (), progress)
+        return self._write(rows, self.version(), (), progress, spread, adds_rows=True)
 
     def upsert(
         self,
@@ -156,11 +195,8 @@ class Table:
     def compact(self, max_folders: int = 1) -> Table:
         """Rewrite the months or buckets that appends have spread over more than ``max_folders``."""
         old = self.version()
-        counts = Counter(partition_of(folder) for folder in old.folders)
-        scattered = old.folders_of({name for name, count in counts.items() if count > max_folders})
-        if not scattered:
-            return self
-        return self._write(self._scan(scattered, self.layout.stamped_columns), old, scattered, None)
+        scattered = _scattered(old.folders, max_folders)
+        return self._write(self._current(scattered), old, scattered, None) if scattered else self
 
     def superseded_folders(self) -> list[str]:
         """List the folders that neither the current version nor a running write needs."""
@@ -191,9 +227,9 @@ class Table:
         self, version: Version, changes: DataFrame, keys: Sequence[str]
     ) -> list[str]:
         folders, in_range = self._where_to_look(version, changes, keys)
-        stored = self._scan(folders)
-        if not folders or is_small(stored):
+        if not folders:
             return folders
+        stored = self._scan(folders)
         located = stored.withColumn("_file", F.col("_metadata.file_path")).where(in_range)
         files = self._join_keys(located, changes, keys, "semi").select("_file").distinct()
         return files.agg(F.collect_set(F.regexp_extract("_file", _FOLDER_IN_PATH, 1))).first()[0]
@@ -204,6 +240,18 @@ class Table:
         wanted = rows.select(*keys).distinct()
         return lookup(stored, wanted, keys, how, spread_by=self.layout.sort_by[-1])
 
+    def _current(
+        self, folders: Collection[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Return the stamped rows of whole months or buckets, folded where there are appends."""
+        fold, columns = self.layout.fold, self.layout.stamped_columns
+        unfolded = set(_scattered(folders)) if fold else set()
+        rows = narrow(self._scan((one for one in folders if one not in unfolded), columns))
+        if not unfolded:
+            return rows
+        appended = narrow(self._scan(sorted(unfolded), self.layout.file_columns))
+        return rows.union(fold.reduce(appended).select(*columns))
+
     def _scan(self, folders: Iterable[str], columns: Columns | None = None) -> DataFrame:
         columns = columns or self.layout.columns
         paths = [f"{self.location}/{folder}" for folder in folders]
@@ -217,13 +265,21 @@ class Table:
         return self._folder.find("/".join(levels))
 
     def _write(
-        self, rows: DataFrame, old: Version, replaced: Collection[str], progress: Progress | None
+        self,
+        rows: DataFrame,
+        old: Version,
+        replaced: Collection[str],
+        progress: Progress | None,
+        spread: Spread | None = None,
+        adds_rows: bool = False,
     ) -> Table:
         if old.has_reached(progress):
             return self
         load = f"load={old.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        writer = self.layout.arrange(rows, old.buckets).write
-        writer.partitionBy(self.layout.folder_columns).parquet(f"{self.location}/{load}")
-        new = old.after(self._find_folders(load), replaced, progress)
-        self._folder.create_text(f"_versions/{new.number:08d}.json", new.to_json())
+        arranged = self.layout.arrange(rows, old.buckets, old.number + 1, spread)
+        arranged.write.partitionBy(self.layout.folder_columns).parquet(f"{self.location}/{load}")
+        writer = progress.name if progress else "" if adds_rows else old.writer
+        new = old.after(self._find_folders(load), replaced, progress, writer)
+        self._folder.create_text(_version_file(new.number), new.to_json())
+        self._seen = new
         return self

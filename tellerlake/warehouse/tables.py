@@ -10,6 +10,7 @@ from __future__ import annotations
 from tellerlake.schemas import (
     ACCOUNT,
     ACCOUNT_EXTRACT,
+    ARRIVAL_ORDER,
     CARD,
     CUSTOMER,
     DIMENSIONS,
@@ -29,6 +30,8 @@ from tellerlake.warehouse.layout import (
     by_value,
     in_blocks,
     in_ranges,
+    latest_per,
+    totals_per,
 )
 
 ALL: dict[str, Layout] = {}
@@ -137,6 +140,7 @@ CARD_HISTORY = _declare(
     sort_by=("card_id", "valid_from", "version_no"),
     partitioning=by_hash("card_id"),
     spread=in_blocks("version_no DIV 20000"),
+    fold=latest_per("card_id", "card_sk"),
 )
 
 FACT = _declare(
@@ -193,8 +197,14 @@ _ALERT: Columns = {
     "fraud_type": "string",
 }
 
+# An alert is withdrawn by appending a row with nothing but its card.
 ALERTS = {
-    fraud_type: _declare(f"cdm_fraud_{fraud_type}", columns, sort_by=("card_id",))
+    fraud_type: _declare(
+        f"cdm_fraud_{fraud_type}",
+        columns,
+        sort_by=("card_id",),
+        fold=latest_per("card_id", unless_null="fraud_txn_id"),
+    )
     for fraud_type, columns in {
         "rapid_withdrawals": without(_ALERT, "card_status_at_txn"),
         "blocked_card_attempts": _ALERT,
@@ -213,17 +223,16 @@ FRAUD_MODEL = _declare(
     "dm_fraud_model", {"feature": "string", "weight": "double"}, sort_by=("feature",)
 )
 
-# Copies of the source tables after requests to close, block or retire were applied.
+# Copies of the source tables after requests to close, block or retire were applied. A row notes
+# what changed it and in which version, and the updated_at of the source row that it came from.
+_CHANGE_NOTES = {"changed_by": "string", "changed_in": "bigint", "source_updated_at": "timestamp"}
 UPDATED = {
     entity: _declare(
-        f"updated_{entity.short_name}", {**entity.stored_columns, **notes}, sort_by=(entity.key,)
+        f"updated_{entity.short_name}",
+        {**entity.stored_columns, **_CHANGE_NOTES},
+        sort_by=(entity.key,),
     )
-    for entity, notes in {
-        CUSTOMER: {"changed": "boolean", "outcome": "string"},
-        ACCOUNT: {"changed": "boolean"},
-        CARD: {"changed": "boolean"},
-        TERMINAL: {"changed": "boolean"},
-    }.items()
+    for entity in DIMENSIONS
 }
 
 LOAD_WATERMARKS = _declare(
@@ -241,6 +250,24 @@ CDC_OFFSETS = _declare(
         "last_offset": "bigint",
     },
     sort_by=("topic", "kafka_partition", "last_offset"),
+    fold=latest_per("run_dt", "topic", "kafka_partition"),
+)
+
+# The events behind those counts, so that a run can be continued later on its day.
+CDC_TAKEN_EVENTS = _declare(
+    "ctl_cdc_taken",
+    {"run_start": "timestamp", **MESSAGE_KEY, "txn_id": "bigint"},
+    sort_by=("run_start", *MESSAGE_KEY),
+    partitioning=by_month("run_start"),
+    dated_by="run_start",
+)
+
+# The next offset that the landing stream will take from each partition.
+CONSUMER_OFFSETS = _declare(
+    "ctl_consumer_offsets",
+    {"topic": "string", "kafka_partition": "int", "committed_offset": "bigint"},
+    sort_by=("topic", "kafka_partition"),
+    fold=totals_per("topic", "kafka_partition"),
 )
 
 METRICS = _declare(
@@ -252,17 +279,34 @@ METRICS = _declare(
         "value": "double",
         "labels": "string",
         "alarm": "boolean",
+        "run_no": "bigint",
     },
     sort_by=("ts", "metric"),
     dated_by="ts",
 )
 
+# The polls whose metrics have reached the caller, with how many input rows each had then.
+REPORTED_POLLS = _declare(
+    "ctl_reported_poll", {"polled_at": "timestamp", "row_cnt": "bigint"}, sort_by=("polled_at",)
+)
+
 LIVE_CARDS = _declare(
     "live_card",
     {"card_id": "bigint", **CARD_STATE, "valid_from": "timestamp", **MESSAGE_KEY},
     sort_by=("card_id",),
     partitioning=by_hash("card_id"),
     spread=in_blocks(),
+    fold=latest_per("card_id", order=("valid_from", *ARRIVAL_ORDER)),
+)
+
+LIVE_TRANSACTIONS = _declare(
+    "live_transaction",
+    RAW_STREAMED_TRANSACTIONS.columns,
+    sort_by=("txn_id",),
+    partitioning=by_id_range("txn_id"),
+    spread=RAW_STREAMED_TRANSACTIONS.spread,
+    dated_by="txn_ts",
+    fold=latest_per("txn_id", order=("src_ts", *ARRIVAL_ORDER)),
 )
 
 LIVE_TERMINAL_HOURS = _declare(
@@ -276,6 +320,7 @@ LIVE_TERMINAL_HOURS = _declare(
     },
     sort_by=("hour_start", "terminal_id"),
     partitioning=by_month("hour_start"),
+    fold=totals_per("terminal_id", "hour_start", sums=("txn_cnt", "failed_cnt")),
 )
 
 # What each streamed rule has seen so far, to examine it again when a late row arrives.
@@ -299,10 +344,14 @@ LIVE_CARD_CHANGES = _declare(
         "valid_from": "timestamp",
         **MESSAGE_KEY,
     },
-    sort_by=("card_id", "valid_from"),
+    sort_by=("card_id", "valid_from", "kafka_offset"),
+    partitioning=by_hash("card_id"),
+    spread=in_blocks(),
 )
 
 # The cards that the latest batch of the change stream has touched.
 LIVE_TOUCHED_CARDS = _declare(
-    "live_touched_card", {"card_id": "bigint", "touched_at": "timestamp"}, sort_by=("card_id",)
+    "live_touched_card",
+    {"card_id": "bigint", "cause": "string", "first_second": "bigint", "last_second": "bigint"},
+    sort_by=("card_id",),
 )

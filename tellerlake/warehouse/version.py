@@ -22,12 +22,17 @@ class Progress:
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a version file. Progress is stored with the rows that it accounts for."""
+    """The content of a version file. Progress is stored with the rows that it accounts for.
+
+    Attributes:
+        writer: The input that last added rows; empty if they came without progress.
+    """
 
     number: int
     buckets: int
     folders: Sequence[str] = ()
     progress: Sequence[Progress] = ()
+    writer: str = ""
 
     @classmethod
     def from_json(cls, text: str) -> Version:
@@ -40,12 +45,12 @@ class Version:
         return json.dumps(asdict(self), indent=1)
 
     def after(
-        self, added: Iterable[str], replaced: Iterable[str], progress: Progress | None
+        self, added: Iterable[str], replaced: Iterable[str], progress: Progress | None, writer: str
     ) -> Version:
         """Return the version after a write."""
         folders = sorted({*self.folders, *added}.difference(replaced))
         by_name = {one.name: one for one in (*self.progress, progress) if one}
-        return Version(self.number + 1, self.buckets, folders, list(by_name.values()))
+        return Version(self.number + 1, self.buckets, folders, list(by_name.values()), writer)
 
     def progress_of(self, name: str) -> Progress | None:
         """Return how far the named input has come, if it was ever applied."""

@@ -67,11 +67,16 @@ MEMBERS = [
     ("amount", "1e999", None),
     ("amount", "true", None),
     ("amount", '"much"', None),
+    ("amount", '"12,50"', None),
+    ("amount", '"1,2,3"', None),
+    ("amount", '"12.50"', Decimal("12.50")),
     ("card_id", "3000000000", 3_000_000_000),
     ("card_id", "99999999999999999999", None),
     ("card_id", '{"id": [1]}', None),
     ("txn_ts", '"2026-01-15T15:00:00.000001+03:00"', at(0.000001)),
     ("txn_ts", '"2026-01-15T12:00:00Z"', at(0)),
+    ("txn_ts", '"2026-01-15T12:00Z"', at(0)),
+    ("txn_ts", '"2026-01-15T13:01+01:00"', at(60)),
     ("txn_ts", '"2026-02-30T12:00:00Z"', None),
     ("txn_ts", '"2026"', None),
     ("txn_ts", '""', None),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import pytest
 
 from tellerlake.lifecycle import closing, queries
-from tellerlake.schemas import ACCOUNT, CARD, CLOSE_REQUEST, CUSTOMER, DIMENSIONS
+from tellerlake.schemas import ACCOUNT, CARD, CLOSE_REQUEST, CUSTOMER, DIMENSIONS, TRANSACTION
 from tellerlake.sources.parquet import read_tables
 from tellerlake.warehouse import tables
 from tests.support import bank
@@ -66,9 +68,10 @@ def test_applying_the_requests_again_changes_nothing(spark, tmp_path):
     requests, customers, accounts, cards, terminals = read_tables(
         spark, folder, CLOSE_REQUEST, *DIMENSIONS
     )
+    closed = closing.close_usable_accounts(requests, accounts, customers).where("changed")
     updates = [
-        (accounts, lambda rows: closing.close_accounts(requests, rows, cards, customers)[0]),
-        (cards, lambda rows: closing.close_accounts(requests, accounts, rows, customers)[1]),
+        (accounts, lambda rows: closing.close_usable_accounts(requests, rows, customers)),
+        (cards, lambda rows: closing.close_cards_of(closed, rows)),
         (cards, lambda rows: closing.close_or_block_cards(requests, rows, accounts, customers)),
         (cards, lambda rows: closing.block_cards(rows, requests, at(0))),
         (customers, lambda rows: closing.close_customers(requests, rows, accounts)),
@@ -83,6 +86,68 @@ def test_applying_the_requests_again_changes_nothing(spark, tmp_path):
         ]
 
 
+@pytest.fixture
+def four_cards(tmp_path) -> Bank:
+    """Card 1 goes with its account, 2 is to be closed, 3 is probed, and 4 is hit by all three."""
+    amounts = [(card_id, amount) for card_id in (3, 4) for amount in (1, 2, 3, 9000)]
+    content = {
+        CUSTOMER: map(bank.customer, [1, 2]),
+        ACCOUNT: [bank.account(1, 1), bank.account(2, 2)],
+        CARD: map(bank.card, [1, 2, 3, 4], [1, 2, 2, 1]),
+        TRANSACTION: [bank.transaction(n, card, amount=a) for n, (card, a) in enumerate(amounts)],
+        CLOSE_REQUEST: [
+            request(1, "close_account", -9 * bank.DAY, account_id=1),
+            request(2, "close_card", 2, card_id=2),
+            request(3, "block_card", 3, card_id=4),
+            request(4, "close_customer", -10 * bank.DAY, customer_id=1),
+        ],
+    }
+    return Bank(tmp_path, content)
+
+
+@pytest.mark.parametrize(
+    "order",
+    list(permutations(["cascade_close_accounts", "soft_close_cards", "block_flagged_cards"])),
+    ids="-".join,
+)
+def test_card_updates_add_up_in_every_order(spark, four_cards, warehouse, order):
+    for name in order:
+        getattr(queries, name)(spark, four_cards.folder, warehouse.location)
+    first_effect = "closed" if order[0] == "cascade_close_accounts" else "blocked"
+    cards = rows_of(warehouse[tables.UPDATED[CARD]].read(), "card_id", "status")
+    assert cards == [(1, "closed"), (2, "closed"), (3, "blocked"), (4, first_effect)]
+
+
+def test_the_whole_job_survives_a_stop_and_repeats_nothing(spark, four_cards, warehouse):
+    def run():
+        return queries.lifecycle_run(spark, four_cards.folder, warehouse.location)
+
+    with stopping_at(tables.UPDATED[ACCOUNT]):
+        run()
+    resumed, again = run(), run()
+    assert rows_of(resumed.dropna(subset="changed_by"), "entity", "entity_id", "changed_by") == [
+        ("account", 1, "close_account"),
+        ("customer", 1, "close_customer"),
+    ]
+    expected = rows_of(stated(four_cards.folder, "lifecycle_run"), *again.columns[:-1])
+    assert rows_of(again) == [(*row, None) for row in expected]
+
+
+def test_source_updates_come_in_without_reopening_anything(spark, four_cards, warehouse, tmp_path):
+    queries.lifecycle_run(spark, four_cards.folder, warehouse.location)
+    cards = [
+        bank.card(2, 2, card_number="renumbered", updated_at=at(50)),
+        bank.card(3, 2, status="closed", is_deleted=True, updated_at=at(50)),
+        bank.card(5, 1),
+        bank.card(6, 2),
+    ]
+    later = Bank(tmp_path / "later", {CARD: cards})
+    queries.cascade_close_accounts(spark, later.folder, warehouse.location)
+    stored = warehouse[tables.UPDATED[CARD]].read()
+    assert rows_of(stored, "card_id", "status") == [*zip(range(1, 7), ["closed"] * 5 + ["active"])]
+    assert "renumbered" in values_of(stored, "card_number")
+
+
 def test_the_spot_check_draws_ten_different_usable_cards(spark, data):
     drawn = rows_of(queries.sample_active_cards(spark, str(data / "sf0.01")))
     usable = rows_of(stated(data / "sf0.01", "active_cards"), "card_id", "card_number")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from tellerlake.monitoring import queries
+from tellerlake.monitoring import health, queries
 from tellerlake.schemas import BROKER_OFFSET, CDC_MESSAGE, CONNECTOR_PROBE
 from tellerlake.warehouse import tables
 from tests.support.bank import Bank, at, message
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, values_of
+from tests.support.stops import stopping_at
 
 
 def reading(seconds: int, partition: int, end: int, committed: int | None) -> dict:
@@ -45,6 +46,54 @@ def test_each_poll_is_recorded_and_reported_once(spark, tmp_path, warehouse):
     assert warehouse[tables.METRICS].read().count() == 3
 
 
+def test_an_alarm_outlives_a_stop_and_compaction_does_not_revive_it(spark, tmp_path, warehouse):
+    source = Bank(tmp_path, {BROKER_OFFSET: [reading(0, 0, 9000, 0)]})
+
+    def alarms():
+        metrics = queries.cdc_monitoring_run(spark, source.folder, warehouse.location)
+        return values_of(metrics.where("alarm"), "ts")
+
+    with stopping_at(tables.REPORTED_POLLS):
+        alarms()
+    assert alarms() == [at(0)]
+    warehouse[tables.METRICS].compact()
+    assert alarms() == []
+
+
+def test_only_new_and_late_polls_are_computed(spark, tmp_path, warehouse, monkeypatch):
+    source = Bank(tmp_path, {BROKER_OFFSET: [reading(seconds, 0, 1, 0) for seconds in (0, 300)]})
+    queries.cdc_monitoring_run(spark, source.folder, warehouse.location)
+    source.deliver(BROKER_OFFSET, [reading(seconds, 0, 1, 0) for seconds in (-300, 600)])
+    computed, partition_lags = [], health.partition_lags
+
+    def noting(readings):
+        computed.extend(values_of(readings, "polled_at"))
+        return partition_lags(readings)
+
+    monkeypatch.setattr(health, "partition_lags", noting)
+    assert queries.cdc_monitoring_run(spark, source.folder, warehouse.location).count() == 4
+    assert computed == [at(-300), at(600)]
+
+
+def test_own_offsets_count_dropped_messages_and_wait_for_the_landing(spark, tmp_path, warehouse):
+    messages = [message(offset, None, broker_ts=at(offset)) for offset in (3, 4, 10)]
+    folder = Bank(tmp_path, {CDC_MESSAGE: [*messages, message(1, None, "other")]}).folder
+
+    def lags():
+        return queries.cdc_consumer_lag(spark, folder, warehouse.location, at(4), lag_limit=8)
+
+    with stopping_at(tables.LANDED_CARD_EVENTS):
+        lags()
+    assert not warehouse[tables.CONSUMER_OFFSETS].exists()
+    assert rows_of(lags(), "poll_no", "committed_offset", "partition_lag", "total_lag", "alarm") == [
+        (1, 4, 7, 9, True),
+        (1, None, 2, 9, True),
+        (2, 2, 0, 0, False),
+        (2, 11, 0, 0, False),
+    ]
+    assert values_of(warehouse[tables.METRICS].read(), "value") == [0, 0, 0, 2, 7, 9]
+
+
 def test_gaps_are_found_across_blocks_of_offsets(spark, tmp_path):
     offsets = [5, *range(62, 127), 128, 128, 2**62]
     source = Bank(tmp_path, {CDC_MESSAGE: [message(offset, None) for offset in offsets]})

@@ -151,17 +151,14 @@ def test_resolve_clears_unknown_keys(spark):
     assert rows_of(resolved, "id", "place") == [(1, 10), (2, None), (3, None)]
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [0, 1000])
-def test_connected_groups_follow_long_chains_and_big_stars(spark, max_edges_in_one_task):
-    chain = Random(7).sample(range(100, 160), 60)
+def test_connected_groups_follow_long_chains_and_big_stars(spark, either_size):
+    chain = Random(7).sample(range(100, 700), 600)
     star, alone = range(-20, 20), [50, 51]
     links = [(member, f"link {n}") for n, pair in enumerate(pairwise(chain)) for member in pair]
     links += [(member, "shared") for member in star] * 2 + [(50, "own")]
     members = frame(spark, [(member,) for member in (*chain, *star, *alone)], "id bigint")
 
-    groups = connected_groups(
-        members, frame(spark, links, "id bigint, via string"), "id", ["via"], max_edges_in_one_task
-    )
+    groups = connected_groups(members, frame(spark, links, "id bigint, via string"), "id", ["via"])
     expected = [(one, min(all_), len(all_)) for all_ in (chain, star, [50], [51]) for one in all_]
     assert rows_of(groups) == sorted(expected)
 
