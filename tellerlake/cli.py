@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake import catalog
 from tellerlake.fraud.rules import DEFAULT_RULES, Rule, rules_with
-from tellerlake.monitoring import health
-from tellerlake.plans import layers
-from tellerlake.plans.batch_load import run_batch_load
+from tellerlake.monitoring import consumer, health
+from tellerlake.plans import layers, shared_run
+from tellerlake.plans.batch_load import fill_in_history, run_batch_load
 from tellerlake.plans.change_load import run_change_load
 from tellerlake.schemas import BROKER_OFFSET, CARD, CDC_MESSAGE, CONNECTOR_PROBE, TERMINAL
 from tellerlake.session import build_session, scratch_scope
@@ -27,7 +27,7 @@ from tellerlake.sources.parquet import FILES_PER_BATCH, ParquetSource, read_tabl
 from tellerlake.streaming.alerts import fraud_mart_stream
 from tellerlake.streaming.job import StreamJob
 from tellerlake.streaming.loads import landing_stream
-from tellerlake.warehouse import Warehouse, tables
+from tellerlake.warehouse import MissingInput, Warehouse, tables
 
 ALARM_EXIT_STATUS = 3
 
@@ -41,7 +41,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.run is _list:
         return _list()
     with scratch_scope(_session(options)):
-        return options.run(options) or 0
+        try:
+            return options.run(options) or 0
+        except MissingInput as error:
+            print(error, file=sys.stderr)
+            return 1
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Copy, land, apply the changes and detect fraud on one warehouse: all stages or some."""
+    inputs = _warehouse(options), _source(options), _messages(options)
+    shared_run.run_stages(*inputs, options.stages, options.rules)
 
 
 def _batch_load(options: argparse.Namespace) -> None:
@@ -53,6 +63,7 @@ def _layers(options: argparse.Namespace) -> None:
     """Reload staging if a source is given, then build all or the selected models."""
     warehouse = _warehouse(options)
     if options.source:
+        fill_in_history(warehouse, _source(options))
         layers.reload_staging(warehouse, _source(options))
     built = layers.build_models(warehouse, options.select, options.rules)
     layers.describe_models(warehouse, built).show(len(built), truncate=False)
@@ -60,7 +71,7 @@ def _layers(options: argparse.Namespace) -> None:
 
 def _change_load(options: argparse.Namespace) -> None:
     """Turn landed events into transactions, the card history and the fact."""
-    run_change_load(_warehouse(options))
+    run_change_load(_warehouse(options), _dimensions(options))
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -71,25 +82,30 @@ def _land(options: argparse.Namespace) -> None:
 
 def _watch(options: argparse.Namespace) -> None:
     """Keep the fraud alerts and the daily mart current from the change stream."""
-    warehouse = _warehouse(options)
+    dimensions, known = _dimensions(options), [tables.DIMENSION[one] for one in (CARD, TERMINAL)]
+    dimensions.require(*known)
 
     def read_known() -> list[DataFrame]:
-        return [warehouse[tables.DIMENSION[entity]].read() for entity in (CARD, TERMINAL)]
+        return [dimensions[layout].read() for layout in known]
 
-    job = fraud_mart_stream(warehouse, read_known, _messages(options), options.rules)
+    job = fraud_mart_stream(_warehouse(options), read_known, _messages(options), options.rules)
     _run_stream(job, options)
 
 
 def _monitor(options: argparse.Namespace) -> int:
     """Record connector health and consumer lag; exit with status 3 on a new alarm."""
     warehouse = _warehouse(options)
-    inputs = read_tables(warehouse.spark, options.source, CONNECTOR_PROBE, BROKER_OFFSET)
-    run = health.run_monitoring(warehouse, *inputs, options.lag_limit, options.consumer_group)
-    if run.alarms.isEmpty():
-        return 0
-    print(f"{run.alarms.count()} new alarms, the latest first:", file=sys.stderr)
-    run.alarms.orderBy("ts", ascending=False).show(truncate=False)
-    return ALARM_EXIT_STATUS
+    probes, readings = read_tables(warehouse.spark, options.source, CONNECTOR_PROBE, BROKER_OFFSET)
+    if options.own_offsets:
+        readings = consumer.with_own_offsets(warehouse, readings)
+    run = health.run_monitoring(
+        warehouse, probes, readings, options.lag_limit, options.consumer_group
+    )
+    if alarm_count := run.alarms.count():
+        print(f"{alarm_count} new alarms, the latest first:", file=sys.stderr)
+        run.alarms.orderBy("ts", ascending=False).show(truncate=False)
+    run.acknowledge()
+    return ALARM_EXIT_STATUS if alarm_count else 0
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -136,7 +152,12 @@ def _parser() -> argparse.ArgumentParser:
 
     source_help = "a folder of Parquet tables, or a JDBC address"
     command("batch-load", _batch_load).add_argument("--source", required=True, help=source_help)
-    command("change-load", _change_load)
+    change = command("change-load", _change_load)
+
+    shared = command("run", _run)
+    shared.add_argument("--source", required=True, help=source_help)
+    shared.add_argument("--brokers", help="Kafka bootstrap servers; else the folder's messages")
+    shared.add_argument("--stages", nargs="+", choices=shared_run.STAGES, default=shared_run.STAGES)
 
     build = command("layers", _layers)
     build.add_argument("--source", help=source_help)
@@ -147,17 +168,23 @@ def _parser() -> argparse.ArgumentParser:
         origin = stream.add_mutually_exclusive_group(required=True)
         origin.add_argument("--brokers", help="Kafka bootstrap servers")
         origin.add_argument("--source", help="a folder with cdc_message.parquet")
+        stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+    for stream in (land, watch, shared):
         stream.add_argument("--topics", required=True, type=checked_topics, help="comma-separated")
         stream.add_argument("--batch-size", type=int, help="messages, or files, per batch")
-        stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+    for joining in (change, watch):
+        joining.add_argument("--dimensions", help="the copy job's warehouse, if it is another")
     land.add_argument("--dead-letters", action="store_true", help="also store dropped messages")
-    for detecting in (build, watch):
+    for detecting in (build, watch, shared):
         detecting.add_argument(
             "--rules", type=_rules_file, default=DEFAULT_RULES, help="a TOML file of thresholds"
         )
 
     monitor = command("monitor", _monitor)
     monitor.add_argument("--source", required=True, help="a folder with the monitor's readings")
+    monitor.add_argument(
+        "--own-offsets", action="store_true", help="measure new readings against what 'land' saved"
+    )
     monitor.add_argument("--lag-limit", type=int, default=health.DEFAULT_LAG_LIMIT)
     monitor.add_argument("--consumer-group", default=health.DEFAULT_CONSUMER_GROUP)
 
@@ -197,6 +224,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse)
 
 
+def _dimensions(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(options), options.dimensions or options.warehouse)
+
+
 def _source(options: argparse.Namespace) -> Source:
     if not options.source.startswith("jdbc:"):
         return ParquetSource(_session(options), options.source)

@@ -23,7 +23,8 @@ class Dimensions:
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> Dimensions:
-        """Read the dimensions of the raw layer."""
+        """Read the dimensions of the raw layer, all of which must have been loaded."""
+        warehouse.require(*[tables.RAW[entity] for entity in DIMENSIONS])
         return cls(*[warehouse[tables.RAW[entity]].read() for entity in DIMENSIONS])
 
     def card_owners(self) -> DataFrame:
@@ -38,10 +39,10 @@ class Dimensions:
         """Add the fact's columns. Where a dimension row is missing, even its id becomes null.
 
         The chain from card to customer is joined first, so the transactions take part in two joins
-        instead of four.
+        instead of four. The terminal comes before the card, while the rows are still narrow.
         """
         terminals = self.terminals.select("terminal_id", F.col("city").alias("terminal_city"))
-        owned = resolve(transactions, self.card_owners(), "card_id", spread_by="txn_id")
+        placed = resolve(transactions, terminals, "terminal_id", spread_by="txn_id")
         return resolve(
-            owned, terminals, "terminal_id", spread_by="txn_id", sampled_from=transactions
+            placed, self.card_owners(), "card_id", spread_by="txn_id", sampled_from=transactions
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.dimensions import Dimensions
@@ -17,6 +17,9 @@ from tellerlake.session import run_concurrently
 from tellerlake.sources import Source
 from tellerlake.warehouse import Warehouse, tables
 from tellerlake.warehouse.table import Table
+from tellerlake.warehouse.version import Progress
+
+_TAKEN_OVER = "taken_over"
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,13 +32,21 @@ class Increment:
 
 def run_batch_load(warehouse: Warehouse, source: Source) -> Table:
     """Run the whole copy job and return the fact."""
-    refreshes = (partial(refresh_dimension, warehouse, source, entity) for entity in DIMENSIONS)
-    run_concurrently(warehouse.spark, refreshes)
-    load_new_transactions(warehouse, source)
+    copy_source(warehouse, source)
     transactions = warehouse[tables.RAW[TRANSACTION]].read()
     return rebuild_fact(warehouse, transactions, Dimensions.stored_in(warehouse))
 
 
+def copy_source(warehouse: Warehouse, source: Source) -> None:
+    """Refresh the dimensions, and bring the raw transactions and the watermark up to date."""
+    refreshes = [partial(refresh_dimension, warehouse, source, entity) for entity in DIMENSIONS]
+    run_concurrently(warehouse.spark, [*refreshes, partial(fill_in_history, warehouse, source)])
+    increment = load_new_transactions(warehouse, source)
+    # Later jobs tell a source without transactions from one that was never copied.
+    if not warehouse[tables.RAW[TRANSACTION]].exists():
+        warehouse[tables.RAW[TRANSACTION]].append(increment.rows)
+
+
 def refresh_dimension(warehouse: Warehouse, source: Source, entity: Entity) -> Table:
     """Replace a dimension's staging, raw and current table from a single read of the source."""
     staging = warehouse[tables.STAGING[entity]].replace(source.extract(entity))
@@ -46,47 +57,51 @@ def refresh_dimension(warehouse: Warehouse, source: Source, entity: Entity) -> T
 def load_new_transactions(warehouse: Warehouse, source: Source) -> Increment:
     """Append the transactions beyond the watermark to staging and raw, then advance it.
 
-    Each table resumes from its own highest id where that is ahead of the watermark. So neither a
-    stop between the writes nor a watermark that was wound back repeats a row.
+    Only the watermark says what is due. Each table then takes those due ids that it lacks, so
+    neither a stop, nor a watermark that was wound back, nor another job's load loses or repeats one.
     """
     control = warehouse[tables.LOAD_WATERMARKS]
     staging, raw = warehouse[tables.STAGING[TRANSACTION]], warehouse[tables.RAW[TRANSACTION]]
-    watermark = TRANSACTION_LOAD.watermark(control.read())
-
-    extracted = source.extract(TRANSACTION, above=_last_id(staging, at_least=watermark))
-    if not extracted.isEmpty():
-        staging.append(extracted)
+    watermark, version_before = TRANSACTION_LOAD.watermark(control.read()), raw.version().number
+    is_due = F.col("txn_id") > watermark
 
-    loaded_up_to = _last_id(raw, at_least=watermark)
-    new_watermark = _last_id(staging, at_least=loaded_up_to)
-    if new_watermark > loaded_up_to:
-        raw.append(_beyond(staging, loaded_up_to))
-    if new_watermark > watermark:
+    _append_any(staging, _lacking(staging, source.extract(TRANSACTION, above=watermark), is_due))
+    _append_any(raw, _lacking(raw, staging.read(), is_due))
+    new_watermark = highest(staging.read().where(is_due), "txn_id")
+    if new_watermark is not None:
         TRANSACTION_LOAD.advance(control, new_watermark)
-    return Increment(_beyond(raw, loaded_up_to), new_watermark)
+        watermark = new_watermark
+    return Increment(raw.read_written_after(version_before), watermark)
 
 
-def take_over(warehouse: Warehouse, control: DataFrame, history: DataFrame | None = None) -> None:
-    """Let a new warehouse continue the loads of an existing one. Does nothing the second time.
+def take_over(warehouse: Warehouse, control: DataFrame) -> None:
+    """Let a new warehouse continue from the control table of an existing one, once.
 
-    Args:
-        control: The control table of the existing loads.
-        history: Transactions from which the raw table is filled up to the watermark.
+    The watermark of that moment is noted, so that :func:`fill_in_history` knows what was skipped.
     """
     own_control = warehouse[tables.LOAD_WATERMARKS]
-    if own_control.exists():
-        return
-    if history is not None:
-        loaded = history.where(F.col("txn_id") <= TRANSACTION_LOAD.watermark(control))
-        warehouse[tables.RAW[TRANSACTION]].replace(loaded)
-    own_control.replace(control)
+    if not own_control.exists():
+        own_control.replace(control, Progress(_TAKEN_OVER, TRANSACTION_LOAD.watermark(control)))
 
 
-def _beyond(table: Table, txn_id: int) -> DataFrame:
-    return table.read().where(F.col("txn_id") > txn_id)
+def fill_in_history(warehouse: Warehouse, source: Source) -> None:
+    """Add to the raw table, once, the transactions from before the warehouse took over."""
+    raw = warehouse[tables.RAW[TRANSACTION]]
+    skipped = warehouse[tables.LOAD_WATERMARKS].version().progress_of(_TAKEN_OVER)
+    if skipped and not raw.version().has_reached(skipped):
+        is_history = F.col("txn_id") <= skipped.position
+        raw.append(_lacking(raw, source.extract(TRANSACTION), is_history), skipped)
+
+
+def _lacking(table: Table, transactions: DataFrame, in_range: Column) -> DataFrame:
+    """Return the transactions in a range of ids that the table doesn't have.
+
+    The range lets Parquet skip all other stored rows, which usually leaves none to compare with.
+    """
+    offered, stored = transactions.where(in_range), table.read().where(in_range)
+    return offered if stored.isEmpty() else offered.join(stored, "txn_id", "anti")
 
 
-def _last_id(table: Table, at_least: int) -> int:
-    """Return the table's highest id. The floor lets Parquet skip all older rows."""
-    last_id = highest(_beyond(table, at_least), "txn_id") if table.exists() else None
-    return at_least if last_id is None else last_id
+def _append_any(table: Table, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        table.append(rows)

@@ -13,11 +13,22 @@ from tellerlake.warehouse import Warehouse, tables
 from tellerlake.warehouse.table import Table
 
 
-def run_change_load(warehouse: Warehouse) -> Table:
-    """Run the whole job and return the fact, which then holds the streamed transactions."""
+def run_change_load(warehouse: Warehouse, dimensions_from: Warehouse | None = None) -> Table:
+    """Run the whole job and return the fact, which then holds the streamed transactions.
+
+    Args:
+        dimensions_from: Where the copy job keeps the dimensions, if not in the same warehouse.
+    """
+    dimensions = Dimensions.stored_in(dimensions_from or warehouse)
+    return rebuild_fact(warehouse, apply_landed_events(warehouse).read(), dimensions)
+
+
+def apply_landed_events(warehouse: Warehouse) -> Table:
+    """Bring the streamed transactions and the card history up to date, and return the former."""
+    warehouse.require(tables.LANDED_CARD_EVENTS, tables.LANDED_TRANSACTION_EVENTS)
     steps = (partial(step, warehouse) for step in (load_landed_transactions, rebuild_card_history))
     transactions, _ = run_concurrently(warehouse.spark, steps)
-    return rebuild_fact(warehouse, transactions.read(), Dimensions.stored_in(warehouse))
+    return transactions
 
 
 def load_landed_transactions(warehouse: Warehouse) -> Table:

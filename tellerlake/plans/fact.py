@@ -2,26 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.cdc.card_history import current_states
 from tellerlake.dimensions import Dimensions
 from tellerlake.functions.times import utc_month
 from tellerlake.operators.gates import beyond_stored
+from tellerlake.operators.lookup import lookup
+from tellerlake.operators.skew import rereadable
+from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
+from tellerlake.warehouse.layout import in_ranges_of
 from tellerlake.warehouse.table import Table
 
 
 def rebuild_fact(warehouse: Warehouse, transactions: DataFrame, dimensions: Dimensions) -> Table:
     """Replace the stored fact by that of the given transactions."""
-    return warehouse[tables.FACT].replace(dimensions.describe(transactions))
+    fact = warehouse[tables.FACT]
+    return fact.replace(dimensions.describe(transactions), spread=in_ranges_of(transactions))
 
 
 def extend_fact(warehouse: Warehouse, transactions: DataFrame, dimensions: Dimensions) -> Table:
     """Add the transactions beyond the fact's highest id to the months in which they fall."""
     fact = warehouse[tables.FACT]
     missing = beyond_stored(transactions, fact.read(), "txn_id")
-    return fact.append(dimensions.describe(missing))
+    return fact.append(dimensions.describe(missing), spread=in_ranges_of(missing))
+
+
+def repair_orphans(
+    warehouse: Warehouse, transactions: DataFrame, dimensions: Dimensions, card_changes: DataFrame
+) -> DataFrame:
+    """Fill in card and owner where the card table lacks a card that the change stream knows.
+
+    The card's last change with a number and an account counts. Only folders with a row to mend are
+    rewritten. Returns the stored rows of all such orphans, and whether each is ``repaired``.
+    """
+    warehouse.require(tables.FACT)
+    fact = warehouse[tables.FACT]
+    uses, known = transactions.select("txn_id", "card_id"), dimensions.cards.select("card_id")
+    orphans = materialize(lookup(uses, known, "card_id", "anti", spread_by="txn_id"))
+    recovered = current_states(card_changes.dropna(subset=["card_number", "account_id"]))
+    owners = replace(dimensions, cards=rereadable(recovered)).card_owners()
+    repairs = lookup(orphans, owners, "card_id", "inner", spread_by="txn_id")
+    unrepaired = fact.read().where(F.col("card_id").isNull()).drop(*owners.columns)
+    fact.upsert(unrepaired.join(repairs, "txn_id"), ["txn_id"])
+
+    stored = lookup(fact.read(), orphans.select("txn_id"), "txn_id", "semi", spread_by="txn_id")
+    return stored.withColumn("repaired", F.col("card_id").isNotNull())
 
 
 def monthly_growth(earlier_fact: DataFrame, fact: DataFrame) -> DataFrame:

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.cdc.card_history import changes_in
 from tellerlake.cdc.landing import land_messages
 from tellerlake.cdc.transactions import streamed_transactions
-from tellerlake.plans import account_extracts, batch_load, fact, layers, transactions, watermarks
+from tellerlake.fraud.rules import DEFAULT_RULES, Rule
+from tellerlake.plans import (
+    account_extracts,
+    batch_load,
+    fact,
+    layers,
+    shared_run,
+    transactions,
+    watermarks,
+)
 from tellerlake.plans.change_load import run_change_load
 from tellerlake.schemas import (
     ACCOUNT,
@@ -25,7 +35,7 @@ from tellerlake.schemas import (
     Entity,
 )
 from tellerlake.session import run_concurrently
-from tellerlake.sources.parquet import ParquetSource, read_table, read_tables
+from tellerlake.sources.parquet import ParquetSource, read_table, read_tables, stream_table
 from tellerlake.warehouse import Warehouse, tables
 
 
@@ -37,7 +47,7 @@ def batch_warehouse_load(
     A new warehouse first takes over the source's watermarks and the transactions up to them.
     """
     store = Warehouse.at(spark, warehouse)
-    batch_load.take_over(store, *read_tables(spark, source, LOAD_CONTROL, TRANSACTION))
+    batch_load.take_over(store, read_table(spark, source, LOAD_CONTROL))
     return batch_load.run_batch_load(store, ParquetSource(spark, source)).read()
 
 
@@ -70,6 +80,22 @@ def cdc_warehouse_run(spark: SparkSession, source: str, warehouse: str | None =
     return run_change_load(store).read()
 
 
+def shared_warehouse_run(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    stages: Sequence[str] = shared_run.STAGES,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> DataFrame:
+    """Copy, land, apply the changes and detect on one warehouse; return the fact with its alerts."""
+    store = Warehouse.at(spark, warehouse)
+    if "copy" in stages:
+        batch_load.take_over(store, read_table(spark, source, LOAD_CONTROL))
+    messages = stream_table(spark, source, CDC_MESSAGE)
+    shared_run.run_stages(store, ParquetSource(spark, source), messages, stages, rules)
+    return shared_run.fact_with_alerts(store)
+
+
 def transaction_incremental_load(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -117,6 +143,21 @@ def fact_incremental_refresh(
     return fact.monthly_growth(earlier_fact, fact.extend_fact(store, rows, dimensions).read())
 
 
+def fact_orphan_repair(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Mend the fact's rows of unknown cards from the card history, and list all those rows.
+
+    A warehouse without a fact first gets that of the copy job.
+    """
+    store = Warehouse.at(spark, warehouse)
+    if not store[tables.FACT].exists():
+        batch_warehouse_load(spark, source, store.location)
+    rows, messages, *dimensions = read_tables(spark, source, TRANSACTION, CDC_MESSAGE, *DIMENSIONS)
+    orphans = fact.repair_orphans(store, rows, fact.Dimensions(*dimensions), changes_in(messages))
+    return orphans.drop(
+        "amount", "currency_code", "terminal_id", "terminal_city", "txn_type", "status"
+    )
+
+
 def transaction_monthly_storage(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -179,6 +220,7 @@ def _refresh(spark: SparkSession, source: str, warehouse: str | None, entity: En
 def _staged_warehouse(spark: SparkSession, source: str, warehouse: str | None) -> Warehouse:
     store = Warehouse.at(spark, warehouse)
     landing = partial(land_messages, store, read_table(spark, source, CDC_MESSAGE))
-    staging = partial(layers.reload_staging, store, ParquetSource(spark, source))
-    run_concurrently(spark, [landing, staging])
+    loads = (layers.reload_staging, batch_load.fill_in_history)
+    copies = [partial(load, store, ParquetSource(spark, source)) for load in loads]
+    run_concurrently(spark, [landing, *copies])
     return store

@@ -44,7 +44,10 @@ def strict_rules(tmp_path):
 
 def test_copy_then_build_selected_layers(run, source, warehouse, strict_rules, capsys):
     assert run("batch-load", "--source", source.folder) == 0
-    assert run("layers", "--select", "cdm", "dm", "--rules", strict_rules) == 0
+    assert run("layers", "--select", "cdm", "dm") == 1
+    assert "ods_dim_card_scd2" in capsys.readouterr().err
+    assert run("land", "--source", source.folder, "--topics", bank.CARD_TOPIC) == 0
+    assert run("layers", "--select", "ods_dim_card_scd2", "cdm", "dm", "--rules", strict_rules) == 0
     assert "dm_fraud_daily" in capsys.readouterr().out
     assert values_of(warehouse[tables.FRAUD_DAILY].read(), "fraud_type") == ["rapid_withdrawals"]
 
@@ -61,6 +64,7 @@ def test_land_then_load_changes_then_compact(run, source, warehouse, capsys):
     landed = warehouse[tables.LANDED_TRANSACTION_EVENTS]
     assert unneeded.count(f"{landed.location}/load=") == 2
     assert unneeded.count(f"{landed.location}/_versions/") == landed.version().number - 1
+    assert run("batch-load", "--source", source.folder) == 0
     assert run("change-load") == 0
     assert values_of(warehouse[tables.FACT].read(), "txn_id") == [1, 2, 9]
 
@@ -73,6 +77,30 @@ def test_watch_uses_the_stored_dimensions(run, source, warehouse, strict_rules):
     assert values_of(warehouse[tables.FRAUD_DAILY].read(), "fraud_cnt") == [1]
 
 
+def test_jobs_on_their_own_warehouse_need_the_dimensions(
+    run, source, warehouse, strict_rules, tmp_path, capsys
+):
+    stream = ("--source", source.folder, "--topics", bank.TRANSACTION_TOPIC)
+    assert [run("land", *stream), run("change-load"), run("watch", *stream)] == [0, 1, 1]
+    assert "ods_dim_card, ods_dim_terminal" in capsys.readouterr().err
+    assert not warehouse[tables.CARD_HISTORY].exists()
+
+    copy = str(tmp_path / "copy")
+    assert main(["run", *stream, "--warehouse", copy]) == 0
+    assert run("change-load", "--dimensions", copy) == 0
+    assert run("watch", *stream, "--dimensions", copy, "--rules", strict_rules) == 0
+    assert values_of(warehouse[tables.FACT].read(), "card_id") == [1, 1]
+    assert values_of(warehouse[tables.FRAUD_DAILY].read(), "fraud_cnt") == [1]
+
+
+def test_lag_can_be_measured_against_the_landing_stream(run, source, warehouse):
+    place = {"topic": bank.TRANSACTION_TOPIC, "kafka_partition": 0}
+    source.deliver(BROKER_OFFSET, [{"polled_at": at(0), **place, "end_offset": 9}])
+    run("land", "--source", source.folder, "--topics", bank.TRANSACTION_TOPIC)
+    assert run("monitor", "--source", source.folder, "--own-offsets") == 0
+    assert values_of(warehouse[tables.METRICS].read(), "value") == [7, 50, 57]
+
+
 def test_an_alarm_sets_the_exit_status_once(run, source):
     monitoring = ("monitor", "--source", source.folder, "--lag-limit", 49)
     assert [run(*monitoring), run(*monitoring)] == [ALARM_EXIT_STATUS, 0]
