@@ -12,6 +12,7 @@ from tellerlake.functions.predicates import has_valid_currency
 from tellerlake.functions.text import names_where
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import record, union_all, unpivot_records
+from tellerlake.operators.skew import rereadable
 from tellerlake.warehouse import Warehouse, tables
 from tellerlake.warehouse.table import Table
 
@@ -37,10 +38,9 @@ def split_off_faulty(
     warehouse: Warehouse, transactions: DataFrame, cards: DataFrame, terminals: DataFrame
 ) -> Table:
     """Replace and return the quarantine, and store all other transactions as the clean ones."""
-    faulty = with_faults(transactions, cards, terminals).where(F.isnotnull("reasons"))
-    quarantine = warehouse[tables.QUARANTINE].replace(faulty)
-    clean = transactions.join(quarantine.read().select("txn_id"), "txn_id", "anti")
-    warehouse[tables.CLEAN_TRANSACTIONS].replace(clean)
+    judged = rereadable(with_faults(transactions, cards, terminals))
+    quarantine = warehouse[tables.QUARANTINE].replace(judged.where(F.isnotnull("reasons")))
+    warehouse[tables.CLEAN_TRANSACTIONS].replace(judged.where(F.isnull("reasons")))
     return quarantine
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.cdc.card_history import changes_in, current_states
+from tellerlake.cdc.envelope import CARD_EVENTS, events_of
 from tellerlake.cdc.transactions import streamed_transactions
 from tellerlake.dimensions import Dimensions
-from tellerlake.quality import constraints, reconciliation
+from tellerlake.quality import change_stream, constraints, reconciliation
 from tellerlake.schemas import CARD, CDC_MESSAGE, DIMENSIONS, TERMINAL, TRANSACTION
-from tellerlake.sources.parquet import read_tables
+from tellerlake.sources.parquet import read_table, read_tables
 from tellerlake.warehouse import Warehouse
 
 
@@ -37,3 +38,14 @@ def reconcile_cards(spark: SparkSession, source: str) -> DataFrame:
     """List the cards that the copy and the stream don't agree on."""
     copied, messages = read_tables(spark, source, CARD, CDC_MESSAGE)
     return reconciliation.card_mismatches(copied, current_states(changes_in(messages)))
+
+
+def card_history_breaks(spark: SparkSession, source: str) -> DataFrame:
+    """List the card events that show a lost or misordered change before them."""
+    messages = read_table(spark, source, CDC_MESSAGE)
+    return change_stream.history_breaks(events_of(messages, CARD_EVENTS))
+
+
+def cdc_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Profile the members of the events' images, to spot missing, new and retyped fields."""
+    return change_stream.member_profile(events_of(read_table(spark, source, CDC_MESSAGE)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tellerlake import catalog
@@ -101,6 +101,34 @@ def test_window_queries_shuffle_once_and_prune_columns(spark, data, capsys, name
     assert "Python" not in plan
 
 
+@pytest.fixture
+def plans_of(spark, data, capsys, monkeypatch):
+    """Run a query without broadcasts, and return the plan of each thing that it writes."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans[path] = plan_of(writer._df, capsys)
+        write(writer, path)
+
+    def run(name: str) -> dict[str, str]:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plans["result"] = plan_of(catalog.queries()[name](spark, str(data / "sf0.001")), capsys)
+        return plans
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return run
+
+
+@pytest.mark.parametrize("name", ["transaction_quarantine", "fraud_alert_cases"])
+def test_transactions_are_not_shuffled_by_their_id(plans_of, name):
+    assert not any("hashpartitioning(txn_id" in plan for plan in plans_of(name).values())
+
+
+def test_the_star_join_is_not_run_again_to_find_ranges(plans_of):
+    (plan,) = [plan for path, plan in plans_of("batch_warehouse_load").items() if "_fact_" in path]
+    assert "SortMergeJoin" in plan and "rangepartitioning" not in plan
+
+
 def test_mini_statements_are_cut_before_the_shuffle(spark, data, capsys):
     statements = catalog.queries()["card_latest_transactions"](spark, str(data / "sf0.001"))
     assert "row_number(), 5, Partial" in plan_of(statements, capsys)
