@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,8 +58,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerlake-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tellerlake-')}"
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
@@ -77,13 +82,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(entered)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and return a scan of the result.
 
     The copy survives the loss of executors. Unlike a checkpoint it is columnar and has a known
     size, so later passes read only their columns and joins can tell whether it is small.
     """
-    location = scratch_location(rows.sparkSession, "rows")
+    location = location or scratch_location(rows.sparkSession, "rows")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
