@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import KEY, keyed, store, text_of
+from tellerlake.llm.corpus import KEY, keyed, store, stored_alone, text_of
+from tellerlake.llm.expressions import let
 from tellerlake.operators.lookup import lookup
 
 _WHITE_SPACE = " \t\r\v\f"
@@ -43,28 +44,33 @@ def remove_boilerplate(
         ``n_removed_lines`` added or replaced.
     """
     documents = keyed(documents)
+    text, removed = F.col("row.text"), F.coalesce("removed", F.array())
+    all_lines = F.split(text_of("row.text"), "\n")
+
+    def cleaned(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
+
+    row = (
+        F.col("row")
+        .withField("text", F.when(F.size(removed) > 0, let(all_lines, cleaned)).otherwise(text))
+        .withField("n_lines", F.when(text != "", F.size(all_lines)).otherwise(0).cast("bigint"))
+        .withField("n_removed_lines", F.size(removed).cast("bigint"))
+    )
+    found = _lines_to_remove(documents, site, min_sites, keep_first, sketch_bits)
+    return documents.join(found, KEY, "left").select(row.alias("row")).select("row.*")
+
+
+@stored_alone
+def _lines_to_remove(
+    documents: DataFrame, site: str, min_sites: int, keep_first: bool, sketch_bits: int
+) -> DataFrame:
     lines = store(_line_hashes(documents, site))
     spread = store(_spread_lines(lines, min_sites, sketch_bits))
     found = lookup(lines, spread, "line", "inner", spread_by="id_key")
     if keep_first:
         found = found.where(F.col("id_key") > F.col("first_id"))
-    removed = store(found.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed")))
-
-    split = documents.join(removed, KEY, "left").select(
-        "row",
-        F.split(text_of("row.text"), "\n").alias("lines"),
-        F.coalesce("removed", F.array()).alias("removed"),
-    )
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    cleaned = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
-    n_lines = F.when(F.col("row.text") != "", F.size("lines")).otherwise(0)
-    row = (
-        F.col("row")
-        .withField("text", F.when(F.size("removed") > 0, cleaned).otherwise(F.col("row.text")))
-        .withField("n_lines", n_lines.cast("bigint"))
-        .withField("n_removed_lines", F.size("removed").cast("bigint"))
-    )
-    return split.select(row.alias("row")).select("row.*")
+    return found.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed"))
 
 
 def _line_hashes(documents: DataFrame, site: str) -> DataFrame:

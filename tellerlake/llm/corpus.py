@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.session import materialize
+from tellerlake.session import materialize, scratch_location, scratch_scope
 
 KEY = ["id_key", "text_key"]
 """Two columns that are never null, and that differ between rows with another id or text."""
@@ -36,7 +39,7 @@ def keyed(documents: DataFrame) -> DataFrame:
     )
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Write a step to the shared scratch folder, and have Spark release its shuffle files.
 
     After a lost executor, work resumes from the written table, so those files serve nothing more.
@@ -46,6 +49,18 @@ def store(rows: DataFrame) -> DataFrame:
     earlier = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, location)
     finally:
         settings.set(_RELEASE_SHUFFLES, earlier)
+
+
+def stored_alone(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame store its result, and remove all it stored on the way there."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object) -> DataFrame:
+        location = scratch_location(rows.sparkSession, "rows")
+        with scratch_scope(rows.sparkSession):
+            return store(step(rows, *arguments), location)
+
+    return run

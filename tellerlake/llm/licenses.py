@@ -58,13 +58,15 @@ def find_licenses(
     )
 
 
-def _gram(position: str, gram_words: int) -> list[Column]:
-    return [F.get("words", F.col(position) + ahead) for ahead in range(gram_words)]
+def _grams(split: DataFrame, gram_words: int) -> tuple[DataFrame, Column, Column]:
+    """Replace ``words`` by one row per k-gram and its ``position``; give its hash and its text.
 
-
-def _positions(gram_words: int) -> Column:
-    """Explode the starts of k-grams. A shorter text gives one, which matches nothing."""
-    return F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - gram_words, F.lit(0))))
+    A text with fewer words gives one row, which matches nothing.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - gram_words, F.lit(0)))
+    parts = {f"word_{n}": F.get("words", F.col("position") + n) for n in range(gram_words)}
+    grams = split.withColumn("position", F.explode(starts)).withColumns(parts).drop("words")
+    return grams, F.xxhash64(*parts), F.concat_ws(" ", *parts)
 
 
 def _template_places(
@@ -81,13 +83,15 @@ def _template_places(
     )
     if short := split.where(F.size("words") < gram_words).first():
         raise ValueError(f"A template of {short.label} has fewer than {gram_words} words")
-    places = split.withColumn("place", _positions(gram_words)).select(
+    counted = split.withColumn("n_grams", F.size("words") - gram_words + 1)
+    grams, gram_hash, gram = _grams(counted, gram_words)
+    places = grams.select(
         "template",
         "label",
-        "place",
-        (F.size("words") - gram_words + 1).alias("n_grams"),
-        F.xxhash64(*_gram("place", gram_words)).alias("gram_hash"),
-        F.concat_ws(" ", *_gram("place", gram_words)).alias("gram"),
+        "n_grams",
+        F.col("position").alias("place"),
+        gram_hash.alias("gram_hash"),
+        gram.alias("gram"),
     )
     is_small = sum(len(template.text) for template in templates) <= _MAX_BROADCAST_CHARS
     return F.broadcast(places) if is_small else places.hint("shuffle_hash")
@@ -95,13 +99,12 @@ def _template_places(
 
 def _votes(split: DataFrame, places: DataFrame, gram_words: int) -> DataFrame:
     """Return the ``votes`` on each diagonal, and whether they are all that its template has."""
-    gram = _gram("position", gram_words)
+    grams, gram_hash, gram = _grams(split, gram_words)
     # As a plain equality this would become a join key, and be built for every word of the corpus.
-    same_words = F.array_contains(F.array("gram"), F.concat_ws(" ", *gram))
+    same_words = F.array_contains(F.array("gram"), gram)
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
     return (
-        split.withColumn("position", _positions(gram_words))
-        .join(places, (F.xxhash64(*gram) == F.col("gram_hash")) & same_words)
+        grams.join(places, (gram_hash == F.col("gram_hash")) & same_words)
         .groupBy(*KEY, "template", "label", "n_grams", diagonal)
         .agg(F.collect_set(F.struct("position", "place")).alias("votes"))
         .withColumn("verbatim", F.size("votes") == F.col("n_grams"))

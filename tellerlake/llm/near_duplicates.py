@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import KEY, keyed, store
+from tellerlake.llm.corpus import KEY, keyed, store, stored_alone
 from tellerlake.llm.minhash import Similarity, Tile, sign
 from tellerlake.operators.components import components
 from tellerlake.operators.lookup import lookup
@@ -42,7 +42,18 @@ def near_duplicate_groups(
     Returns:
         One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
     """
-    documents = keyed(documents)
+    return _assign_groups(keyed(documents), similarity, block_bytes)
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep the document with the smallest id of each group, once, with all its columns."""
+    later = near_duplicate_groups(documents, similarity).where(~F.col("kept"))
+    first = keyed(documents).join(later.select(F.col("doc_id").alias("id_key")), "id_key", "anti")
+    return first.select(*KEY, "row").dropDuplicates(KEY).select("row.*")
+
+
+@stored_alone
+def _assign_groups(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     signed = store(
         documents.select(*KEY, "doc_id", "text").mapInArrow(
             partial(sign, similarity=similarity),
@@ -69,13 +80,6 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the smallest id of each group, once, with all its columns."""
-    later = near_duplicate_groups(documents, similarity).where(~F.col("kept"))
-    first = keyed(documents).join(later.select(F.col("doc_id").alias("id_key")), "id_key", "anti")
-    return first.select(*KEY, "row").dropDuplicates(KEY).select("row.*")
-
-
 def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the first document with each set, and the links from it to the others."""
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())

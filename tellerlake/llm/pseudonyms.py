@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tellerlake.llm import entities
-from tellerlake.llm.corpus import KEY, keyed, store
+from tellerlake.llm.corpus import KEY, keyed, store, stored_alone
 from tellerlake.llm.names import KIND_OF_GIVEN_NAME, NAME_KINDS
 from tellerlake.llm.surrogates import surrogate, written_like
 from tellerlake.llm.words import small_batches
@@ -52,21 +52,25 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("Surrogates need a secret key")
     documents = keyed(documents)
-    texts = documents.select(*KEY, "text")
+    originals = documents.select(*KEY, "doc_id", F.make_valid_utf8("row.text").alias("text"))
+    return (
+        originals.join(_edits(documents.select(*KEY, "text"), key), KEY, "left")
+        .drop(*KEY)
+        .mapInArrow(_rewrite, from_arrow_schema(_REWRITTEN))
+    )
+
+
+@stored_alone
+def _edits(texts: DataFrame, key: bytes) -> DataFrame:
+    """Return the spans to replace in each text, with their surrogates but no real values."""
     mentions = store(texts.mapInArrow(_find_mentions, from_arrow_schema(_MENTIONS)))
     assigned = assign_surrogates(mentions.select(*_ENTITY).distinct(), key)
     edit = F.struct("start", "end", "kind", "surrogate")
-    edits = (
+    return (
         lookup(mentions, assigned, _ENTITY, "inner", spread_by="id_key")
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
-    originals = documents.select(*KEY, "doc_id", F.make_valid_utf8("row.text").alias("text"))
-    return (
-        originals.join(store(edits), KEY, "left")
-        .drop(*KEY)
-        .mapInArrow(_rewrite, from_arrow_schema(_REWRITTEN))
-    )
 
 
 def assign_surrogates(distinct_entities: DataFrame, key: bytes) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import KEY, keyed, store
+from tellerlake.llm.corpus import KEY, keyed, store, stored_alone
 from tellerlake.llm.words import SPACED, Words, slide, small_batches, window_hashes
 from tellerlake.operators.lookup import lookup
 
@@ -48,11 +48,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, first_level: int =
     if min(min_words, first_level) < 1:
         raise ValueError("A window needs at least one word")
     documents = keyed(documents)
-    passages = documents.select(*KEY, F.lit(0).cast("bigint").alias("first_word"), "text")
-    found = reduce(DataFrame.union, _later_repeats(passages, min_words, first_level))
-    spans = store(found.groupBy(*KEY).agg(F.collect_set("span").alias("spans")))
     return (
-        documents.join(spans, KEY, "left")
+        documents.join(_spans_to_remove(documents, min_words, first_level), KEY, "left")
         .select("doc_id", "text", "spans")
         .mapInArrow(
             _remove_spans,
@@ -70,6 +67,13 @@ def level_lengths(min_words: int, first_level: int) -> list[int]:
     return lengths
 
 
+@stored_alone
+def _spans_to_remove(documents: DataFrame, min_words: int, first_level: int) -> DataFrame:
+    passages = documents.select(*KEY, F.lit(0).cast("bigint").alias("first_word"), "text")
+    found = reduce(DataFrame.union, _later_repeats(passages, min_words, first_level))
+    return found.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
+
+
 def _later_repeats(passages: DataFrame, min_words: int, first_level: int) -> Iterator[DataFrame]:
     """Yield the spans to remove that each level settles."""
 
@@ -78,8 +82,8 @@ def _later_repeats(passages: DataFrame, min_words: int, first_level: int) -> Ite
 
     is_later = F.col("id_key") > F.coalesce("first_id", "id_key")
     for length in level_lengths(min_words, first_level)[:-1]:
-        survivors = _surviving_passages(passages, _repeated_windows(passages, length, min_words))
-        # A passage that an earlier document has word for word goes whole, and is not searched again.
+        survivors = _surviving_passages(passages, _candidate_spans(passages, length, min_words))
+        # A passage that an earlier document has word for word goes whole, without further search.
         survivors = store(_with_first_holder(survivors, ["digest"], "left"))
         yield in_document(survivors.where(is_later), F.col("n_words"))
         passages = survivors.where(~is_later).select(*_PASSAGE, "text")
@@ -107,10 +111,16 @@ def _repeated_windows(passages: DataFrame, length: int, min_words: int) -> DataF
     return _with_first_holder(store(windows), ["high", "low"], "inner")
 
 
-def _surviving_passages(passages: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Cut the passages down to the spans in which a full window may still repeat."""
-    spans = repeated.groupBy(*_PASSAGE).agg(F.collect_set("span").alias("spans"))
-    cut = passages.join(store(spans), _PASSAGE).mapInArrow(
+@stored_alone
+def _candidate_spans(passages: DataFrame, length: int, min_words: int) -> DataFrame:
+    """Return the ``spans`` of each passage in which a full window may still repeat."""
+    repeated = _repeated_windows(passages, length, min_words)
+    return repeated.groupBy(*_PASSAGE).agg(F.collect_set("span").alias("spans"))
+
+
+def _surviving_passages(passages: DataFrame, spans: DataFrame) -> DataFrame:
+    """Cut the passages down to their spans, and give each new passage a ``digest``."""
+    cut = passages.join(spans, _PASSAGE).mapInArrow(
         _cut_passages, f"{_PASSAGE_TYPES}, n_words bigint, text string"
     )
     return store(cut.withColumn("digest", F.unhex(F.sha2("text", 256))))

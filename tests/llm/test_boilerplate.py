@@ -44,3 +44,9 @@ def test_odd_rows_and_other_columns_pass_unchanged(spark):
     cleaned = remove_boilerplate(rows, min_sites=2)
     assert cleaned.columns == [*rows.columns, "n_lines", "n_removed_lines"]
     assert collected(cleaned, "doc_id", "text") == in_order(ODD_ROWS)
+
+
+def test_a_text_of_very_many_lines_is_split_once_even_under_a_filter(spark):
+    text = "\n".join(map(str, range(100_000)))
+    rows = documents(spark, [(1, f"shared\n{text}", "a"), (2, "shared", "b")], SITE)
+    assert collected(remove_boilerplate(rows, min_sites=2).where("text != ''"), "text") == [(text,)]

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from itertools import product
+from pathlib import Path
 
 import pytest
 
 from tellerlake.llm import entities, names
 from tellerlake.llm.pseudonyms import assign_surrogates, pseudonymize
 from tellerlake.llm.surrogates import surrogate
+from tellerlake.session import shared_folder
 from tests.llm.corpora import ODD_ROWS, collected, documents, in_order
 from tests.support.frames import frame
 
@@ -89,6 +91,14 @@ def test_identifiers_of_one_format_are_permuted_without_fixed_points():
     assert not any(one == other for one, other in zip(addresses, replaced))
 
 
+def test_no_real_value_stays_in_the_scratch_folder(spark):
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.iterdir())
+    rewritten(spark, "write to quibble@example.org")
+    (left,) = set(scratch.iterdir()) - earlier
+    assert "quibble" not in str(spark.read.parquet(str(left)).collect())
+
+
 def test_surrogates_depend_on_the_key(spark):
     assert surrogate(KEY, "ssn", "987654320") != surrogate(b"another", "ssn", "987654320")
     with pytest.raises(ValueError, match="secret key"):
