@@ -18,6 +18,7 @@ from tellerlake.llm.near_duplicates import drop_near_duplicates
 from tellerlake.llm.packing import pack_documents
 from tellerlake.llm.quality import drop_low_quality
 from tellerlake.llm.queries import END_ID, read_table, tokenizer_path
+from tellerlake.session import scratch_location, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,6 +71,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, writing each result to the shared scratch folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = scratch_location(spark, name)
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), location)
     return docs
