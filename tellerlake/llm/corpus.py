@@ -24,6 +24,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def texts_of(documents: DataFrame) -> DataFrame:
+    """Return just ``doc_id`` and a non-null ``text``."""
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Return ``KEY``, ``doc_id``, a non-null ``text``, and all input columns inside ``row``.
 

@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.tokens import ID_BYTES, tokenize
+from tellerlake.llm.corpus import texts_of
+from tellerlake.llm.tokens import ID_BYTES, Encoder
 
 _SEQUENCES_PER_PARTITION = 2**32
 _PIECES_PER_BATCH = 512
@@ -66,9 +67,10 @@ def pack_documents(
     """
     if capacity < 1 or not 0 <= max_padding <= 1:
         raise ValueError("A sequence needs room for a token, and padding is a share from 0 to 1")
-    ordered = documents.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    return tokenize(ordered, tokenizer_file, end_id).mapInArrow(
-        partial(_pack_partition, capacity=capacity, max_padding=max_padding),
+    encoder = Encoder(documents.sparkSession, tokenizer_file, end_id)
+    ordered = texts_of(documents).sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(
+        partial(_pack_partition, encoder=encoder, capacity=capacity, max_padding=max_padding),
         ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary",
     )
 
@@ -116,12 +118,12 @@ def _poured(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], capacity: int, max_padding: float
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int, max_padding: float
 ) -> Iterator[pa.RecordBatch]:
     documents = (
         Piece(doc_id, 0, len(ids) // ID_BYTES, len(ids) // ID_BYTES, ids)
         for batch in batches
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist())
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
     )
     first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
     sequences = enumerate(harmonic_sequences(documents, capacity, max_padding), first_id)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tellerlake.llm.corpus import store, text_of
+from tellerlake.llm.corpus import store, texts_of
 from tellerlake.llm.randomness import ALPHABETS, infer_encoding, randomness
 from tellerlake.llm.words import small_batches
 
@@ -70,10 +70,8 @@ def find_secrets(
     """
     if not 8 <= min_length <= 1000:
         raise ValueError("The least token length must be from 8 to 1000")
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
-    scanned = store(
-        texts.mapInArrow(partial(_scan, min_length=min_length), from_arrow_schema(_SCANNED))
-    )
+    scan = partial(_scan, min_length=min_length)
+    scanned = store(texts_of(documents).mapInArrow(scan, from_arrow_schema(_SCANNED)))
     dismissed_from = _dismissal_levels(scanned.select(F.inline("tested")), false_discovery_rate)
 
     def looks_random(token: Column) -> Column:

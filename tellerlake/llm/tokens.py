@@ -4,18 +4,12 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator
-from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tellerlake.llm.corpus import text_of
-from tellerlake.llm.words import small_batches
-
 ID_BYTES = 4
 """Ids are stored end to end as unsigned little-endian integers of this size."""
 
@@ -25,34 +19,29 @@ _PUNCTUATION = b".,;:!?"
 _PROBE = "The  quick Fox's den,\n\tTHE dens?! 1234 naïve Straße. 東京 a-b (c) end."
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Return ``doc_id`` and binary ``ids`` for every row: the tokens of its text, then ``end_id``.
+class Encoder:
+    """Turns texts into ids inside tasks.
 
-    A null or empty text gives just ``end_id``. Only the submitting machine needs the file, whose
-    size is bounded by its vocabulary.
+    Only the submitting machine needs the file, whose size is bounded by its vocabulary.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
-    return texts.mapInArrow(
-        partial(_encode, shared=shared, end=_packed([end_id])), "doc_id bigint, ids binary"
-    )
 
+    def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int) -> None:
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
+        self._end = _packed([end_id])
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Yield the ids of each non-null text, followed by the end id."""
+        # A worker keeps a broadcast value between tasks, and so the words that it has learnt.
+        shared = self._shared.value
+        if "encoder" not in shared:
+            shared["encoder"] = _encoder(Tokenizer.from_str(shared["definition"]))
+        for text in texts.cast(pa.large_binary()):
+            yield shared["encoder"](text.as_py()) + self._end
 
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, end: bytes
-) -> Iterator[pa.RecordBatch]:
-    # A worker keeps a broadcast value between tasks, and so the words that it has learnt.
-    if "encoder" not in shared.value:
-        shared.value["encoder"] = _encoder(Tokenizer.from_str(shared.value["definition"]))
-    encoder = shared.value["encoder"]
-    for batch in small_batches(batches):
-        ids = [encoder(text) + end for text in batch["text"].cast(pa.large_binary()).to_pylist()]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:

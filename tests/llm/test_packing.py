@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tellerlake.llm.packing import Piece, assemble_sequences, harmonic_sequences, pack_documents
 from tellerlake.llm.queries import TOKENIZER_FILE, tokenizer_path
-from tellerlake.llm.tokens import tokenize
-from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
+from tellerlake.llm.tokens import Encoder
+from tests.llm.corpora import ODD_ROWS, documents, prose
 
 # Tokenizers take time that grows with the square of a word's length.
 ROWS = [(doc_id, text) for doc_id, text in ODD_ROWS if doc_id != 9006] + [(9006, "x" * 5000)]
@@ -33,8 +34,8 @@ def test_ids_equal_those_of_whole_texts(spark, name):
     random, file = Random(0), os.path.join(os.environ["TOKENIZER_DIR"], name)
     parts = [*"  \n\x0b\x1f\x85.,!?;:'sTtIİΣßé́ 7-", "the", "'ll", "<|endoftext|>", "日本"]
     rows = [(n, "".join(random.choices(parts, k=40))) for n in range(400)] + ROWS
-    found = tokenize(documents(spark, rows), file, end_id=1).collect()
-    assert in_order((n, ids_of(ids)) for n, ids in found) == in_order(expected_ids(rows, file))
+    found = Encoder(spark, file, end_id=1).encode(pa.array(text or "" for _, text in rows))
+    assert list(map(ids_of, found)) == [ids for _, ids in expected_ids(rows, file)]
 
 
 def test_sequences_give_back_every_document(spark):
