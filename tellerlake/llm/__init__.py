@@ -1,4 +1,4 @@
-"""Preparing text for the training of language models: extracting, filtering, deduplicating, packing.
+"""Preparing text for training language models: extracting, filtering, deduplicating, packing.
 
 Nothing else in the library depends on this package. Its operators share these rules:
 

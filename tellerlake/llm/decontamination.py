@@ -111,7 +111,8 @@ def _search(
     occurrences = store(_verified(sightings, prefixes, overlap))
 
     covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word")
-    hit_words = occurrences.select(*KEY, covered).groupBy(*KEY).agg(_sorted_set("word", "hit_words"))
+    words = occurrences.select(*KEY, covered)
+    hit_words = words.groupBy(*KEY).agg(_sorted_set("word", "hit_words"))
     named = lookup(occurrences, items, "window", "inner", spread_by="id_key")
     item_ids = named.groupBy(*KEY).agg(_sorted_set("item_id", "item_ids"))
     return scanned.drop("sightings"), hit_words.join(item_ids, KEY, "left")

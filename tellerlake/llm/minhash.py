@@ -35,7 +35,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("Shingles need a word, and the threshold must be from 1 to 100 percent")
+            raise ValueError("Shingles need a word, and the threshold is from 1 to 100 percent")
         if self.min_matches() < 1:
             raise ValueError("This threshold and miss rate need more coordinates")
 
@@ -103,7 +103,7 @@ class Tile:
         self._marks = np.zeros(len(vocabulary), bool)
 
     def spanning_links(self) -> Iterator[tuple[int, int]]:
-        """Yield confirmed links that connect all that any links would: fewer than there are rows."""
+        """Yield just enough confirmed links to connect all that is linked: fewer than the rows."""
         ids, blocks = self._rows["id_key"].to_pylist(), self._rows["block"].to_numpy()
         sides = blocks if blocks.min() < blocks.max() else np.arange(len(ids))
         components = self._rows["component"].to_numpy().copy()

@@ -41,7 +41,7 @@ SOUNDS = {
 }
 
 # Endings of surnames that show the bearer's gender. A surrogate keeps them.
-SURNAME_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "ский", "ος", "ου", "ης", "ska", "ski")
+SURNAME_ENDINGS = "ов ова ев ева ин ина ский ская ος ου ης ski ska".split()
 
 
 def script_of(word: str) -> str:

@@ -166,7 +166,7 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, block_bytes: int) ->
 
 
 def _link_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return the spanning links of each tile, which is the blocks ``low`` and ``high`` of a cell."""
+    """Return the spanning links of each tile: the blocks ``low`` and ``high`` of a cell."""
     min_matches = similarity.min_matches()
 
     def link(rows: pa.Table) -> pa.Table:

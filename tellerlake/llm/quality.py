@@ -126,6 +126,8 @@ class Rule:
     rejects: Callable[[Text], Column]
 
 
+_REPORTED = (Text.n_words, Text.word_chars, Text.n_symbols, Text.n_dup_lines, Text.n_repeat_words)
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -221,7 +223,6 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = STYLE_RULES) ->
         rule at which the cascade stopped. Of several broken rules, timing decides which that is.
     """
     cascade = Cascade.tuned(documents, rules)
-    measures = (Text.n_words, Text.word_chars, Text.n_symbols, Text.n_dup_lines, Text.n_repeat_words)
 
     def verdict(text: Text, measured: Column) -> Column:
         repeats, words = measured["n_repeat_words"], measured["n_words"]
@@ -230,7 +231,7 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = STYLE_RULES) ->
         return F.struct(measured.alias("measured"), failed.alias("failed"), broken.alias("broken"))
 
     def report(text: Text) -> Column:
-        measured = F.struct(*(measure(text).alias(measure.__name__) for measure in measures))
+        measured = F.struct(*(measure(text).alias(measure.__name__) for measure in _REPORTED))
         return let(measured, lambda values: verdict(text, values))
 
     return documents.select("doc_id", F.inline(F.array(Text.measure(text_of(), report)))).select(

@@ -139,7 +139,10 @@ def harmonic_packing(
 
 
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
-    """Locate the credentials and random-looking tokens in every document."""
+    """Locate the credentials and random-looking tokens in every document.
+
+    An assignment's span begins with its name. In ``value_spans`` it covers only the value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -149,6 +152,7 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(_listed(of_kind(*SHAPES)), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
+        _listed(F.col("secrets"), "value_start").alias("value_spans"),
     )
 
 
@@ -156,6 +160,6 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
 
-def _listed(spans: Column) -> Column:
-    written = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+def _listed(spans: Column, start: str = "start") -> Column:
+    written = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one[start], one["end"]))
     return F.array_join(written, ",")

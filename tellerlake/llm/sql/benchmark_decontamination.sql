@@ -9,7 +9,9 @@ WITH items AS (
     FROM benchmark
 ),
 wanted AS (
-    SELECT item, unnest([words[i + 1:i + 10] FOR i IN range(greatest(len(words) - 9, 1))]) AS sequence
+    SELECT
+        item,
+        unnest([words[i + 1:i + 10] FOR i IN range(greatest(len(words) - 9, 1))]) AS sequence
     FROM items
     WHERE len(words) > 0
 ),

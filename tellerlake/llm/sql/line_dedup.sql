@@ -7,7 +7,9 @@ WITH lines AS (
     FROM documents
     WHERE text <> ''
 ),
-trimmed AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core FROM lines),
+trimmed AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core FROM lines
+),
 judged AS (
     SELECT *, core <> '' AND count(DISTINCT site) OVER (PARTITION BY core) >= 10 AS is_spread
     FROM trimmed

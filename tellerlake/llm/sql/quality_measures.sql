@@ -15,7 +15,9 @@ repeated AS (
 ),
 covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 3)) FROM repeated),
 lined AS (
-    SELECT *, [line FOR line IN split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    SELECT
+        *,
+        [line FOR line IN split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM document_words
 )
 SELECT
@@ -26,4 +28,5 @@ SELECT
     len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(repeats, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM lined LEFT JOIN (SELECT doc_id, count(*) AS repeats FROM covered GROUP BY doc_id) USING (doc_id)
+FROM lined
+LEFT JOIN (SELECT doc_id, count(*) AS repeats FROM covered GROUP BY doc_id) USING (doc_id)

@@ -8,7 +8,7 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
     QUALIFY count(*) OVER ahead = 50
 ),
-later AS (SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY sequence)),
+later AS (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY sequence)),
 removed AS (SELECT doc_id, unnest(range(place, place + 50)) AS place FROM later),
 kept AS (FROM words ANTI JOIN removed USING (doc_id, place))
 SELECT

@@ -10,6 +10,7 @@ import hashlib
 import string
 import unicodedata
 from collections.abc import Sequence
+from itertools import groupby
 
 from tellerlake.llm import names
 from tellerlake.llm.entities import card_check_digit, iban_check_digits
@@ -17,7 +18,7 @@ from tellerlake.llm.entities import card_check_digit, iban_check_digits
 _ROUNDS = 10
 _HEX_LETTERS = "abcdef"
 _ASCII_CLASSES = (string.digits, "aeiou", "bcdfghjklmnpqrstvwxyz")
-_OCTETS_BY_WIDTH = {width: [str(n) for n in range(256) if len(str(n)) == width] for width in (1, 2, 3)}
+_OCTETS_BY_WIDTH = {width: list(octets) for width, octets in groupby(map(str, range(256)), len)}
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -94,9 +95,12 @@ def _peers(symbol: str) -> str:
         return symbol
     if symbol.isascii():
         return next(peers for peers in _ASCII_CLASSES if symbol in peers)
-    sort = names.script_of(symbol), unicodedata.category(symbol)
     nearby = map(chr, range(ord(symbol) & ~31, (ord(symbol) | 31) + 1))
-    return "".join(one for one in nearby if (names.script_of(one), unicodedata.category(one)) == sort)
+    return "".join(one for one in nearby if _sort_of(one) == _sort_of(symbol))
+
+
+def _sort_of(symbol: str) -> tuple[str, str]:
+    return names.script_of(symbol), unicodedata.category(symbol)
 
 
 def _name(key: bytes, kind: str, value: str, attempt: int) -> str:

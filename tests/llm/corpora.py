@@ -25,7 +25,8 @@ def prose(seed: int, words: int) -> str:
     """Return invented words that no other seed gives in this order."""
     random = Random(seed)
     syllables = [one + other for one in "bdklmnprst" for other in "aeiouéü"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 5))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 5)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -43,7 +43,10 @@ def test_an_optional_box_does_not_shift_the_alignment():
 def test_copies_and_versions_of_one_article_keep_their_text():
     lines = [prose(number, 15) for number in range(8)]
     versions = [[*lines, f"update {number // 2}"] for number in range(12)]
-    pages = [f"<div>{prose(50 + n, 3)}</div><article><p>{'<p>'.join(v)}" for n, v in enumerate(versions)]
+    pages = [
+        f"<div>{prose(50 + number, 3)}</div><article><p>{'<p>'.join(version)}"
+        for number, version in enumerate(versions)
+    ]
     assert main_texts(pages) == ["\n".join(version) for version in versions]
 
 
@@ -52,17 +55,21 @@ def test_copies_and_versions_of_one_article_keep_their_text():
     [
         ("plain &amp; &#233;&eacute; \n text", "plain & éé text"),
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><p>a<!-- b -->c", "ac"),
-        ("<p><b>bo</b>ld <a href=x>link</a><br><p>next</i></div><ul><li>x<li>y", "bold link\nnext\nx\ny"),
+        (
+            "<p><b>bo</b>ld <a href=x>link</a><br><p>next</i></div><ul><li>x<li>y",
+            "bold link\nnext\nx\ny",
+        ),
         ("<p>seen <span hidden>not</span>too<p style='display: none'>no<p>yes", "seen too\nyes"),
         (
-            "<header><h1><a href=/>Site</a></h1></header><nav>menu</nav><div class=cookieBar>ok</div>"
+            "<header><h1><a href=/>Site</a></h1></header><nav>menu</nav>"
+            "<div class=cookieBar>ok</div>"
             "<article><header><h1>Title</h1>by someone</header><p>one<div class='ad-2'>buy</div>"
             "<blockquote>two</blockquote><table><tr><td>3<td>4</table><form>name</form></article>"
             f"<aside>side</aside><div id=comments><article>{prose(1, 99)}</article></div><footer>f",
             "Title\none\ntwo\n3\n4",
         ),
         ("<form><div class=has-sidebar><h1>Title</h1><p>body</div></form>", "Title\nbody"),
-        ("<div><h1>Title</h1></div><div class=text>" + "word " * 20, "Title\n" + "word " * 19 + "word"),
+        (f"<div><h1>Title</h1></div><div class=text>{prose(2, 20)}", f"Title\n{prose(2, 20)}"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>" + "<div>wide</div>" * 3000, "\n".join(["wide"] * 3000)),
         ("<![bad]><p>&#" + "9" * 5000 + ";", "�"),
@@ -77,7 +84,8 @@ def test_a_page_alone_and_beside_its_copy(html, expected):
 def test_tag_soup_never_fails():
     random = Random(0)
     tags = "div p a h1 li td tr table nav script b article svg br".split()
-    parts = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad>", "<{}/>")]
+    forms = ("<{}>", "</{}>", "<{} class=ad>", "<{}/>")
+    parts = [form.format(tag) for tag in tags for form in forms]
     parts += ["text ", "<", "&", "<!--", "<?", '"'] * 4
     for _ in range(60):
         assert len(main_texts(["".join(random.choices(parts, k=80)) for _ in range(5)])) == 5
@@ -86,9 +94,11 @@ def test_tag_soup_never_fails():
 def test_a_large_host_is_split_and_odd_rows_are_returned(spark, either_size):
     rows = [(n, f"https://Big.example:80/{n}", unmarked_page(n)) for n in range(1, 91)]
     expected = [(n, url, "\n".join(article(n))) for n, url, _ in rows]
-    odd = [(100, None, "no host"), (None, "", "long " * 200_000 + "end"), *[(101, "//b", "twice")] * 2]
+    odd = [(100, None, "no host"), (None, "", "long " * 200_000 + "end")]
+    odd += [(101, "//b", "twice")] * 2
     empty = [(102, "//b", None), (103, None, "")]
-    pages = with_clashes(frame(spark, rows + odd + empty, "page_id bigint, url string, html string"))
+    columns = "page_id bigint, url string, html string"
+    pages = with_clashes(frame(spark, rows + odd + empty, columns))
     assert collected(extract_main_text(pages), "page_id", "url", "text") == in_order(
         expected + odd + [(n, url, "") for n, url, _ in empty]
     )

@@ -26,7 +26,8 @@ def ids_of(packed: bytes) -> list[int]:
 
 def expected_ids(rows, file):
     tokenizer = Tokenizer.from_file(file)
-    return [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for n, text in rows]
+    encodings = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    return [(doc_id, [*encoding.ids, 1]) for (doc_id, _), encoding in zip(rows, encodings)]
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])

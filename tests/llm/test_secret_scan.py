@@ -24,7 +24,8 @@ ORDERLY = [
 
 
 def shaped(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    name = "(password|passwd|secret|token|api_?key)"
+    assign = name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [(m, 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [(m, 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(m, 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]

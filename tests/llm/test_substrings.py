@@ -7,7 +7,16 @@ from random import Random
 import pytest
 
 from tellerlake.llm import substrings
-from tests.llm.corpora import ODD_ROWS, collected, documents, edited, in_order, prose, spaced, windows
+from tests.llm.corpora import (
+    ODD_ROWS,
+    collected,
+    documents,
+    edited,
+    in_order,
+    prose,
+    spaced,
+    windows,
+)
 
 
 def brute_force(rows, length):
@@ -22,13 +31,15 @@ def brute_force(rows, length):
         words = spaced(text)
         later = [at for at, one in enumerate(windows(words, length)) if first[one] < rank(doc_id)]
         removed = {at + step for at in later for step in range(length)}
-        yield doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed]
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        yield doc_id, len(words), len(removed), kept
 
 
 def assert_like_brute_force(spark, rows, length, first_level=16):
     result = substrings.remove_repeats(documents(spark, rows), length, first_level)
     found = collected(result, "doc_id", "n_words", "n_removed", "text")
-    assert in_order((*row[:3], spaced(row[3])) for row in found) == in_order(brute_force(rows, length))
+    expected = in_order(brute_force(rows, length))
+    assert in_order((*row[:3], spaced(row[3])) for row in found) == expected
 
 
 def test_copies_passages_and_odd_rows(spark, either_size):
