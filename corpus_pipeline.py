@@ -7,6 +7,8 @@ go at the first stage, repeated rows at the third, and an empty table stays empt
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tellerlake.llm.near_duplicates import drop_near_duplicates
 from tellerlake.llm.packing import pack_documents
 from tellerlake.llm.quality import drop_low_quality
 from tellerlake.llm.queries import END_ID, read_table, tokenizer_path
-from tellerlake.session import scratch_location, scratch_scope
+from tellerlake.session import build_session, scratch_location, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,3 +78,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = store(stage(spark, docs, sf_dir), location)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and leave nothing behind but its output."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
