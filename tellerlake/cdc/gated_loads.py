@@ -58,7 +58,8 @@ def load_behind_offset_gate(warehouse: Warehouse, events: DataFrame) -> DataFram
     beyond = lookup(events, stored, _PARTITION, spread_by="kafka_offset").where(
         is_beyond("kafka_offset", "stored_offset")
     )
-    pending = _by_run(beyond.withColumn("broker_ts", F.greatest("broker_ts", day_start("stored_run"))))
+    counts_from = F.greatest("broker_ts", day_start("stored_run"))
+    pending = _by_run(beyond.withColumn("broker_ts", counts_from))
     run_start = F.unix_seconds(day_start("run_dt"))
     first_run, last_run = pending.agg(F.min(run_start), F.max(run_start)).first()
     if first_run is None:
@@ -67,7 +68,8 @@ def load_behind_offset_gate(warehouse: Warehouse, events: DataFrame) -> DataFram
     gated = with_gates(pending, "run_dt", "kafka_offset", _PARTITION, spread_by="kafka_offset")
     taken = gated.where(is_beyond("kafka_offset"))
     upsert_transactions(warehouse[tables.RAW_STREAMED_TRANSACTIONS], taken)
-    log = warehouse[tables.CDC_TAKEN_EVENTS].append(taken.withColumn("run_start", day_start("run_dt")))
+    log = warehouse[tables.CDC_TAKEN_EVENTS]
+    log.append(taken.withColumn("run_start", day_start("run_dt")))
     offsets = (
         log.read_period(first_run, last_run)
         .groupBy(utc_date("run_start").alias("run_dt"), *_PARTITION)

@@ -74,12 +74,13 @@ def response_times(alerts: DataFrame, evidence: Evidence) -> DataFrame:
     of_flagged = lookup(rereadable(states), flagged, "card_id", "inner", spread_by="kafka_offset")
     cards, of_flagged = OrderedGroups.of_costly(of_flagged, ["card_id"], CHANGE_ORDER)
     is_earlier = F.col("valid_from") < F.col("flagged_at")
+    earlier_position = F.when(is_earlier, F.struct(*CHANGE_ORDER))
     stops = ~is_earlier & is_set("is_inactive") & ~is_set("before.is_inactive")
     responses = (
         cards.scan(of_flagged, before=previous_row("is_inactive"))
         .groupBy("card_id")
         .agg(
-            F.max_by("is_inactive", F.when(is_earlier, F.struct(*CHANGE_ORDER))).alias("was_inactive"),
+            F.max_by("is_inactive", earlier_position).alias("was_inactive"),
             F.min(F.when(stops, F.col("valid_from"))).alias("stopped_at"),
         )
     )

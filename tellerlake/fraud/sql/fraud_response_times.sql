@@ -9,7 +9,8 @@ states AS (
     SELECT
         *,
         coalesce(upper(status) IN ('BLOCKED', 'CLOSED') OR is_deleted = 1, false) AS is_inactive,
-        lag(is_inactive, 1, false) OVER (PARTITION BY card_id ORDER BY version_no) AS inactive_before
+        lag(is_inactive, 1, false) OVER (PARTITION BY card_id ORDER BY version_no)
+            AS inactive_before
     FROM card_versions
 ),
 cases AS (

@@ -88,7 +88,8 @@ def covering_periods(periods: Iterable[tuple[int, int]], at_most: int) -> list[t
     ordered = sorted(periods)
     if not ordered:
         return []
-    firsts, reached = [first for first, _ in ordered], list(accumulate((b for _, b in ordered), max))
+    firsts, lasts = zip(*ordered)
+    reached = list(accumulate(lasts, max))
     gaps = sorted((reached[at - 1] - firsts[at], at) for at in range(1, len(ordered)))
     cuts = sorted(at for overlap, at in gaps[: at_most - 1] if overlap < 0)
     return [(firsts[start], reached[end - 1]) for start, end in pairwise([0, *cuts, len(ordered)])]

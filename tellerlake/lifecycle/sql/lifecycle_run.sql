@@ -13,7 +13,9 @@ WITH requests AS (
     FROM close_request
 ),
 live_cards AS (
-    SELECT card_id AS entity_id, account_id FROM bank_card WHERE status = 'active' AND NOT is_deleted
+    SELECT card_id AS entity_id, account_id
+    FROM bank_card
+    WHERE status = 'active' AND NOT is_deleted
 ),
 closed_accounts AS (
     FROM requests
@@ -32,7 +34,8 @@ valid AS (
     WHERE changed_by = 'close_customer' AND entity_id IN (
         SELECT customer_id FROM bank_customer WHERE NOT is_deleted
         EXCEPT
-        SELECT customer_id FROM bank_account ANTI JOIN closed_accounts closed ON account_id = closed.entity_id
+        SELECT customer_id
+        FROM bank_account ANTI JOIN closed_accounts closed ON account_id = closed.entity_id
         WHERE status = 'active' AND NOT is_deleted
     )
     UNION ALL

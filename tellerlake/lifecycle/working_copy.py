@@ -1,4 +1,4 @@
-"""The warehouse's copy of the four dimensions, in which closes and blocks add up from run to run."""
+"""The warehouse's copy of the dimensions, in which closes and blocks add up from run to run."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ class WorkingCopy:
 
     def _refreshed(self, entity: Entity) -> DataFrame:
         table = self._tables[entity]
-        extracted = self._source.extract(entity).withColumn("source_updated_at", F.col("updated_at"))
+        extracted = self._source.extract(entity).selectExpr("*", "updated_at AS source_updated_at")
         unchanged = extracted.withColumns(dict.fromkeys(("changed_by", "changed_in"), F.lit(None)))
         fresh = conform(unchanged, table.layout.columns)
         if not table.exists():
@@ -94,7 +94,8 @@ class WorkingCopy:
 
         old, new = F.col("old"), F.col("new")
         is_newer = old.isNull() | (new["updated_at"] > old["source_updated_at"])
-        stands = old["changed_by"].isNotNull() & (is_set("old.is_deleted") | ~is_set("new.is_deleted"))
+        source_goes_further = is_set("new.is_deleted") & ~is_set("old.is_deleted")
+        stands = old["changed_by"].isNotNull() & ~source_goes_further
 
         def merged(name: str) -> Column:
             takes_new = is_newer & ~stands if name in _DECIDED_HERE else is_newer
@@ -105,9 +106,12 @@ class WorkingCopy:
 
 
 def run_lifecycle(
-    copy: WorkingCopy, requests: DataFrame, blocked_at: datetime, rules: Sequence[Rule] = PAYOUT_RULES
+    copy: WorkingCopy,
+    requests: DataFrame,
+    blocked_at: datetime,
+    rules: Sequence[Rule] = PAYOUT_RULES,
 ) -> dict[Entity, DataFrame]:
-    """Apply all requests and fraud blocks. Closing comes first, so a closed card is never blocked."""
+    """Apply all requests and fraud blocks. Closing comes first: a closed card is never blocked."""
     copy.close_or_block_cards(requests.where(F.col("request_type") == "close_card"))
     copy.close_accounts(requests)
     copy.close_customers(requests)

@@ -66,7 +66,7 @@ def run_monitoring(
         return recent.join(pending, "polled_at", "semi")
 
     if first is not None:
-        metrics = health_metrics(of_pending(probes), of_pending(readings), lag_limit, consumer_group)
+        metrics = health_metrics(*map(of_pending, (probes, readings)), lag_limit, consumer_group)
         new = metrics.join(table.read_period(first, last), ["ts", "metric", "subject"], "anti")
         table.append(new.withColumn("run_no", F.lit(table.version().number + 1)))
 

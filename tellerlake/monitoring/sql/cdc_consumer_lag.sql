@@ -9,7 +9,8 @@ partitions AS (
         max(kafka_offset) FILTER (broker_ts < cutoff) + 1 AS committed_offset,
         greatest(end_offset - coalesce(committed_offset, 0), 0) AS partition_lag,
         count(DISTINCT kafka_offset) FILTER (broker_ts < cutoff AND op IS NOT NULL) AS landed_cnt
-    FROM cdc_message LEFT JOIN change_events USING (topic, kafka_partition, kafka_offset, broker_ts),
+    FROM cdc_message
+    LEFT JOIN change_events USING (topic, kafka_partition, kafka_offset, broker_ts),
         polls
     GROUP BY poll_no, topic, kafka_partition
 )

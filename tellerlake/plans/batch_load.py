@@ -58,7 +58,7 @@ def load_new_transactions(warehouse: Warehouse, source: Source) -> Increment:
     """Append the transactions beyond the watermark to staging and raw, then advance it.
 
     Only the watermark says what is due. Each table then takes those due ids that it lacks, so
-    neither a stop, nor a watermark that was wound back, nor another job's load loses or repeats one.
+    none is lost or repeated after a stop, a watermark that was wound back, or another job's load.
     """
     control = warehouse[tables.LOAD_WATERMARKS]
     staging, raw = warehouse[tables.STAGING[TRANSACTION]], warehouse[tables.RAW[TRANSACTION]]

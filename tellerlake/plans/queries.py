@@ -87,7 +87,7 @@ def shared_warehouse_run(
     stages: Sequence[str] = shared_run.STAGES,
     rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
-    """Copy, land, apply the changes and detect on one warehouse; return the fact with its alerts."""
+    """Copy, land, apply changes and detect on one warehouse; return the fact with its alerts."""
     store = Warehouse.at(spark, warehouse)
     if "copy" in stages:
         batch_load.take_over(store, read_table(spark, source, LOAD_CONTROL))

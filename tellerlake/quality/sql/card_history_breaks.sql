@@ -24,7 +24,9 @@ compared AS (
         lag(if(op = 'd', pair[1], pair[2])) OVER versions AS actual,
         lag((op, pair)) OVER versions IS NOT DISTINCT FROM (op, pair) AS is_repeat
     FROM images
-    WINDOW versions AS (PARTITION BY entity_id ORDER BY src_ts, kafka_partition, kafka_offset, topic)
+    WINDOW versions AS (
+        PARTITION BY entity_id ORDER BY src_ts, kafka_partition, kafka_offset, topic
+    )
 )
 SELECT
     card_id, version_no, changed_at,

@@ -8,16 +8,13 @@ the dimensions and the fact, ``cdm`` the fraud alerts, ``dm`` the mart and ``ctl
 from __future__ import annotations
 
 from tellerlake.schemas import (
-    ACCOUNT,
     ACCOUNT_EXTRACT,
     ARRIVAL_ORDER,
     CARD,
-    CUSTOMER,
     DIMENSIONS,
     ENTITIES,
     LOAD_CONTROL,
     MESSAGE_KEY,
-    TERMINAL,
     TRANSACTION,
     Columns,
     without,

@@ -85,7 +85,8 @@ def test_own_offsets_count_dropped_messages_and_wait_for_the_landing(spark, tmp_
     with stopping_at(tables.LANDED_CARD_EVENTS):
         lags()
     assert not warehouse[tables.CONSUMER_OFFSETS].exists()
-    assert rows_of(lags(), "poll_no", "committed_offset", "partition_lag", "total_lag", "alarm") == [
+    columns = ("poll_no", "committed_offset", "partition_lag", "total_lag", "alarm")
+    assert rows_of(lags(), *columns) == [
         (1, 4, 7, 9, True),
         (1, None, 2, 9, True),
         (2, 2, 0, 0, False),

@@ -19,36 +19,36 @@ from tests.support.stops import stopping_at
 
 
 @pytest.fixture
-def ten_transactions(tmp_path) -> Bank:
+def ten_rows(tmp_path) -> Bank:
     content = {TRANSACTION: map(bank.transaction, range(1, 11)), LOAD_CONTROL: [bank.watermark(2)]}
     return Bank(tmp_path, content)
 
 
 @pytest.mark.parametrize("job", [queries.batch_warehouse_load, queries.layered_warehouse_run])
-def test_a_full_load_after_an_incremental_one_has_the_history(spark, ten_transactions, warehouse, job):
+def test_a_full_load_after_an_incremental_one_has_the_history(spark, ten_rows, warehouse, job):
     for query in (queries.transaction_incremental_load, job):
-        query(spark, ten_transactions.folder, warehouse.location)
+        query(spark, ten_rows.folder, warehouse.location)
     for layout in (tables.RAW[TRANSACTION], tables.FACT):
         assert values_of(warehouse[layout].read(), "txn_id") == list(range(1, 11))
 
 
 @pytest.mark.parametrize("built", ["stg_transaction", "raw_transaction"])
-def test_a_partial_reload_does_not_make_the_watermark_skip(spark, ten_transactions, warehouse, built):
-    layers.reload_staging(warehouse, ParquetSource(spark, ten_transactions.folder), {TRANSACTION: 7})
+def test_a_partial_reload_does_not_make_the_watermark_skip(spark, ten_rows, warehouse, built):
+    layers.reload_staging(warehouse, ParquetSource(spark, ten_rows.folder), {TRANSACTION: 7})
     layers.build_models(warehouse, [built])
-    queries.transaction_incremental_load(spark, ten_transactions.folder, warehouse.location)
+    queries.transaction_incremental_load(spark, ten_rows.folder, warehouse.location)
     for layer in (tables.STAGING, tables.RAW):
         assert values_of(warehouse[layer[TRANSACTION]].read(), "txn_id") == list(range(3, 11))
 
 
 @pytest.mark.parametrize("earlier", [[], [stream_fact_load]], ids=["new", "resumed"])
-def test_the_fact_stream_refuses_another_jobs_fact(spark, ten_transactions, warehouse, earlier):
+def test_the_fact_stream_refuses_another_jobs_fact(spark, ten_rows, warehouse, earlier):
     for query in earlier:
-        query(spark, ten_transactions.folder, warehouse.location)
-    ten_transactions.deliver(TRANSACTION, [bank.transaction(11)])
-    queries.fact_incremental_refresh(spark, ten_transactions.folder, warehouse.location)
+        query(spark, ten_rows.folder, warehouse.location)
+    ten_rows.deliver(TRANSACTION, [bank.transaction(11)])
+    queries.fact_incremental_refresh(spark, ten_rows.folder, warehouse.location)
     with pytest.raises(StreamingQueryException, match="Another job has written"):
-        stream_fact_load(spark, ten_transactions.folder, warehouse.location)
+        stream_fact_load(spark, ten_rows.folder, warehouse.location)
     assert warehouse[tables.FACT].read().count() == 11
 
 
@@ -63,9 +63,9 @@ def test_a_run_that_is_continued_keeps_one_row(spark, tmp_path, warehouse):
 
 
 @pytest.mark.parametrize("stages", [["change"], ["detect"], ["land", "change"], ["copy", "change"]])
-def test_a_stage_without_its_input_fails_before_it_writes(spark, ten_transactions, warehouse, stages):
+def test_a_stage_without_its_input_fails_before_it_writes(spark, ten_rows, warehouse, stages):
     with pytest.raises(MissingInput):
-        queries.shared_warehouse_run(spark, ten_transactions.folder, warehouse.location, stages)
+        queries.shared_warehouse_run(spark, ten_rows.folder, warehouse.location, stages)
     outputs = [tables.RAW_STREAMED_TRANSACTIONS, tables.FACT, *tables.ALERTS.values()]
     assert not any(warehouse[layout].exists() for layout in outputs)
 

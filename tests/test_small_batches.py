@@ -32,7 +32,9 @@ WRITTEN = {
 def incident(card_id: int, first_id: int, seconds: int) -> dict:
     """A card is blocked, and then used in a way that breaks all three rules."""
     uses = [(1, "approved")] * 3 + [(9000, "approved")] + [(50, "declined")] * 3
-    rows = [bank.transaction(first_id + n, card_id, seconds, n % 3, *use) for n, use in enumerate(uses)]
+    rows = [
+        bank.transaction(first_id + n, card_id, seconds, n % 3, *use) for n, use in enumerate(uses)
+    ]
     block = bank.card_change(first_id, card_id, seconds - 1, "blocked", broker_ts=at(30 * DAY))
     events = [bank.transaction_event(row["txn_id"], row) for row in rows]
     return {TRANSACTION: rows, CDC_MESSAGE: [block, *events]}
@@ -63,7 +65,8 @@ def test_only_changed_keys_are_written_and_compaction_folds_them(spark, source,
 def test_a_late_row_does_not_widen_the_scan(spark, source, warehouse, monkeypatch):
     def alerts():
         rule = RapidWithdrawals(min_withdrawals=5)
-        found = queries.stream_rapid_withdrawals(spark, source.folder, warehouse.location, rule=rule)
+        query = queries.stream_rapid_withdrawals
+        found = query(spark, source.folder, warehouse.location, rule=rule)
         return values_of(found, "card_id")
 
     scanned, read_periods = [], Table.read_periods
@@ -74,7 +77,8 @@ def test_a_late_row_does_not_widen_the_scan(spark, source, warehouse, monkeypatc
 
     assert alerts() == []
     monkeypatch.setattr(Table, "read_periods", noting)
-    source.deliver(TRANSACTION, [bank.transaction(1000, 1, DAY), bank.transaction(1001, 2, 25 * DAY)])
+    late, punctual = bank.transaction(1000, 1, DAY), bank.transaction(1001, 2, 25 * DAY)
+    source.deliver(TRANSACTION, [late, punctual])
     assert alerts() == [1]
     assert scanned == [2400, 2400]
 

@@ -24,7 +24,8 @@ def result(spark, tmp_path):
 
     def run(name: str, *columns: str, **content) -> list[tuple]:
         tables = {getattr(schemas, table.upper()): rows for table, rows in content.items()}
-        return rows_of(catalog.queries()[name](spark, Bank(tmp_path / name, tables).folder), *columns)
+        folder = Bank(tmp_path / name, tables).folder
+        return rows_of(catalog.queries()[name](spark, folder), *columns)
 
     return run
 
@@ -40,7 +41,7 @@ def label(txn_id: int, is_fraud: int, seconds: int = 0) -> dict:
 
 
 def test_daily_counts_go_by_the_day_of_the_first_withdrawal(result):
-    rows = [*probe(1, MIDNIGHT - 0.5, span=600), *probe(2, MIDNIGHT), *probe(3, span=601), *probe(4)]
+    rows = probe(1, MIDNIGHT - 0.5, span=600) + probe(2, MIDNIGHT) + probe(3, span=601) + probe(4)
     counts = result("fraud_daily", transaction=rows, card=map(bank.card, [1, 2, 3]))
     assert counts == [(TODAY, "amount_probe", 1), (TOMORROW, "amount_probe", 1)]
 
@@ -104,7 +105,8 @@ def test_falling_amounts_must_fall_strictly_and_soon(result):
         for card, chain in chains.items()
         for n, (seconds, amount) in enumerate(chain)
     ]
-    assert result("fraud_falling_amounts", transaction=rows) == [(10, 1, 1, at(0), 3, 900, 700, True)]
+    found = result("fraud_falling_amounts", transaction=rows)
+    assert found == [(10, 1, 1, at(0), 3, 900, 700, True)]
 
 
 def test_risk_is_shared_through_a_terminal_however_often_it_is_used(result):
@@ -140,7 +142,8 @@ def test_cases_rankings_and_quality_of_five_alerts(result):
     content["transaction"].append(transaction(99, card_id=9))
     ranking = result("fraud_terminal_ranking", "rank_no", "terminal_id", "alert_cnt", **content)
     assert ranking == [(1, 4, 2), (2, 1, 1), (3, 2, 1)]
-    cases = result("fraud_alert_cases", "fraud_txn_id", "amount", "account_id", "rule_cnt", **content)
+    columns = ("fraud_txn_id", "amount", "account_id", "rule_cnt")
+    cases = result("fraud_alert_cases", *columns, **content)
     assert cases == [(10 * card, 10, None, 1) for card in range(1, 6)]
     assert result("fraud_rule_quality", **content)[1:3] == [
         ("any", 5, 1, 0.2, 0.5),
@@ -170,7 +173,8 @@ def test_customers_are_linked_along_alternating_contacts(result):
 
 
 def test_the_limit_itself_is_no_breach(result):
-    uses = [(1, 0, 1, 3000), (2, 0, 1, 3000), (1, 0, 1, "0.01"), (1, 1, 1, 5), (1, MIDNIGHT, 1, 6000)]
+    uses = [(1, 0, 1, 3000), (2, 0, 1, 3000), (1, 0, 1, "0.01"), (1, 1, 1, 5)]
+    uses.append((1, MIDNIGHT, 1, 6000))
     breaches = result(
         "daily_limit_breaches",
         transaction=[transaction(n, *use) for n, use in enumerate(uses)],
@@ -225,7 +229,8 @@ def test_changes_of_one_instant_follow_their_offsets(result):
     messages = [bank.card_change(offset, 1, *state) for offset, state in enumerate(states)] * 2
     daily = result("card_status_daily", cdc_message=messages)
     assert daily == [(TODAY, "BLOCKED", 0, 1), (TOMORROW, "CLOSED", 0, 1)]
-    audit = result("card_field_changes", "version_no", "old_value", "new_value", cdc_message=messages)
+    columns = ("version_no", "old_value", "new_value")
+    audit = result("card_field_changes", *columns, cdc_message=messages)
     assert audit == [(2, "active", "blocked"), (3, "blocked", "closed")]
 
 
@@ -266,7 +271,8 @@ def test_a_break_is_a_before_image_that_contradicts_the_last_state(result):
 
 
 def test_members_are_counted_by_their_json_type(result):
-    image = r'{"txn_id":1,"amount":"12","status":null,"a\"b":[1],"x":{"k":"v"},"on":true,"on":false}'
+    unexpected = r'"a\"b":[1],"x":{"k":"v"},"on":true,"on":false'
+    image = f'{{"txn_id":1,"amount":"12","status":null,{unexpected}}}'
     messages = [bank.message(0, f'{{"op":"c","after":{image}}}')] * 2
     profile = [row[2:6] for row in result("cdc_schema_drift", cdc_message=messages)]
     assert [row for row in profile if row[1] != "missing"] == [
