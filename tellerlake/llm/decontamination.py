@@ -126,8 +126,11 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Return the distinct pairs of ``item_id`` and ``window``, its words joined by spaces."""
 
     def windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        return F.transform(starts, lambda at: F.array_join(F.slice(words, at, window_words), " "))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - window_words, F.lit(0)))
+        ahead = range(window_words)
+        return F.transform(
+            starts, lambda at: F.concat_ws(" ", *(F.get(words, at + n) for n in ahead))
+        )
 
     exploded = F.explode(let(plain_words(text_of()), windows)).alias("window")
     pairs = benchmark.select(F.col("item_id").cast("string").alias("item_id"), exploded)
