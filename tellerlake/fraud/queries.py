@@ -97,19 +97,19 @@ def fraud_episodes(
     return patterns.withdrawal_episodes(_evidence(spark, source, [rule]), rule)
 
 
-def fraud_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
+def fraud_threshold_sweep(spark: SparkSession, source: str, **grid: Sequence[int]) -> DataFrame:
     """Count the cards that the rapid-withdrawal rule would flag under other thresholds."""
-    return patterns.threshold_sweep(_evidence(spark, source, [RapidWithdrawals()]))
+    return patterns.threshold_sweep(_evidence(spark, source, [RapidWithdrawals()]), **grid)
 
 
-def fraud_falling_amounts(spark: SparkSession, source: str) -> DataFrame:
+def fraud_falling_amounts(spark: SparkSession, source: str, **limits: int) -> DataFrame:
     """Find balance probing: declined withdrawals retried with ever lower amounts."""
-    return patterns.falling_amounts(read_table(spark, source, TRANSACTION))
+    return patterns.falling_amounts(read_table(spark, source, TRANSACTION), **limits)
 
 
-def fraud_impossible_travel(spark: SparkSession, source: str) -> DataFrame:
+def fraud_impossible_travel(spark: SparkSession, source: str, **limits: float) -> DataFrame:
     """Find copied cards: consecutive uses further apart than a plane could fly."""
-    return patterns.impossible_travel(*read_tables(spark, source, TRANSACTION, TERMINAL))
+    return patterns.impossible_travel(*read_tables(spark, source, TRANSACTION, TERMINAL), **limits)
 
 
 def fraud_alert_cases(

@@ -52,11 +52,14 @@ def batch_warehouse_load(
 
 
 def layered_warehouse_run(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
     """Stage the source, build every model and return the daily fraud mart."""
     store = _staged_warehouse(spark, source, warehouse)
-    layers.build_models(store)
+    layers.build_models(store, rules=rules)
     return store[tables.FRAUD_DAILY].read()
 
 

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tellerlake import plain_sql
-from tellerlake.schemas import SOURCE_TABLES
 
 _JSON_COLUMNS = {"payload_before", "payload_after", "labels"}
 
@@ -21,10 +20,9 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run a statement in DuckDB on the tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in SOURCE_TABLES:
-            path = Path(folder) / f"{table.name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
