@@ -59,10 +59,16 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Node:
-    """A container with ``children``, or a run of ``blocks``, which has no tag."""
+    """A container with ``children``, or a run of ``blocks``, which has no tag.
+
+    Attributes:
+        names: The words in its class, id and role, without numbers, which may vary by page.
+        style: Its class, exactly as written.
+    """
 
     tag: str = ""
     names: frozenset[str] = frozenset()
+    style: str = ""
     children: list[Node] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
@@ -101,7 +107,7 @@ class _TreeBuilder(HTMLParser):
         self._open: list[tuple[str, Node | None]] = [("", self.root)]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._in_link, self._title = 0, False, ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -112,7 +118,8 @@ class _TreeBuilder(HTMLParser):
             return
         values = dict(attrs)
         named = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
-        node = Node(tag, frozenset(map(str.lower, _NAME_WORD.findall(named))))
+        names = frozenset(map(str.lower, _NAME_WORD.findall(named)))
+        node = Node(tag, names, values.get("class") or "")
         holder = self._open[-1][1]
         if tag == "a":
             self._in_link = "href" in values
@@ -142,6 +149,8 @@ class _TreeBuilder(HTMLParser):
         if self._open[-1][1]:
             self._text.append(data)
             self._link_chars += len(data) if self._in_link else 0
+        elif self._open[-1][0] == "title" and not self._title:
+            self._title = " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as browsers do, as a comment."""
@@ -155,7 +164,9 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self._text).split()):
             if not holder.children or holder.children[-1].tag:
                 holder.children.append(Node())
-            block = Block(text, min(self._link_chars, len(text)), self._open[-1][0] == "h1")
+            tag = self._open[-1][0]
+            is_headline = tag == "h1" or tag in ("h2", "h3") and self._title.startswith(text)
+            block = Block(text, min(self._link_chars, len(text)), is_headline)
             holder.children[-1].blocks.append(block)
         self._text, self._link_chars = [], 0
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 from statistics import fmean
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ _ARTICLE_TAGS = ("article", "main")
 _LANDMARK_FACTOR = 4
 _TEMPLATE_WEIGHT = 0.01
 _MAX_LINK_SHARE = 0.8
+_MIN_LEAD_CHARS = 100
 
 
 def extract_main_text(
@@ -75,73 +77,103 @@ def main_texts(htmls: list[str]) -> list[str]:
         for node, score in page.scores.items():
             scores[wrapper.slots[node]].append(score)
     slot_scores = {slot: fmean(values) for slot, values in scores.items()}
-    return ["\n".join(block.text for block in page.article(slot_scores)) for page in pages]
+    articles = [(page, page.article_runs(slot_scores)) for page in pages]
+    whole = [[block for run in runs for block in run.blocks] for _, runs in articles]
+    varying = [[block for run in runs for block in page.varying[run]] for page, runs in articles]
+    # Where most blocks recur, the pages are versions of one article rather than a template.
+    are_versions = 3 * sum(map(len, varying)) < sum(map(len, whole))
+    return [
+        page.with_headline(runs, all_blocks if are_versions else own_blocks or all_blocks)
+        for (page, runs), all_blocks, own_blocks in zip(articles, whole, varying)
+    ]
 
 
 class _Page:
     """One page as seen through the wrapper.
 
     Attributes:
+        varying: For each run, in page order, the blocks that aren't template.
         scores: For each container outside the furniture, its varying text, with half the weight
             for each level that it lies deeper, and more if the markup points to it.
     """
 
     def __init__(self, tree: Node, wrapper: Wrapper) -> None:
-        self._tree, self._slots = tree, wrapper.slots
-        self._varying = {run: wrapper.varying_blocks(run) for run in tree.walk() if run.blocks}
+        self._slots = wrapper.slots
+        self.varying = {run: wrapper.varying_blocks(run) for run in tree.walk() if run.blocks}
         self._length = self._varying_length(tree)
         self._parents: dict[Node, Node] = {}
         self.scores: dict[Node, float] = {}
+        self._opening = self._opening_runs()
         self._score(tree, in_article=False)
 
-    def article(self, slot_scores: dict[Slot, float]) -> list[Block]:
-        """Return the blocks of the container whose slot scores best over all pages."""
+    def article_runs(self, slot_scores: dict[Slot, float]) -> list[Node]:
+        """Return the runs of the container whose slot scores best over all pages."""
         if not self.scores:
             return []
         best = max(self.scores, key=lambda node: slot_scores[self._slots[node]])
-        runs = [run for part in self._parts_with(best) for run in self._readable_runs(part)]
-        whole = [block for run in runs for block in run.blocks]
-        varying = [block for run in runs for block in self._varying[run]]
-        # Where most blocks recur, the pages are versions of one article rather than a template.
-        blocks = varying if 3 * len(varying) >= len(whole) else whole
+        return [run for part in self._parts_with(best) for run in self._readable_runs(part)]
+
+    def with_headline(self, runs: list[Node], blocks: list[Block]) -> str:
+        """Join the blocks of the article's runs. If they lack a headline, take the last before."""
+        headlines = []
         if runs and not any(block.is_headline for block in blocks):
-            return self._headlines_before(runs[0])[-1:] + blocks
-        return blocks
+            for run in takewhile(lambda run: run is not runs[0], self.varying):
+                headlines += [b for b in self.varying[run] if b.is_headline and not b.link_chars]
+        return "\n".join(block.text for block in headlines[-1:] + blocks)
+
+    def _opening_runs(self) -> set[Node]:
+        """Return the runs with a headline, and after each the first with a paragraph's worth."""
+        opening, awaits_lead = set(), False
+        for run, blocks in self.varying.items():
+            has_lead = text_length(b for b in blocks if not b.is_headline) >= _MIN_LEAD_CHARS
+            if any(block.is_headline for block in blocks) or awaits_lead and has_lead:
+                opening.add(run)
+                awaits_lead = blocks[-1].is_headline
+        return opening
 
     def _score(self, node: Node, in_article: bool) -> float:
         in_article = in_article or node.tag in _ARTICLE_TAGS
-        weight, has_headline = 0.0, False
+        weight, opens = 0.0, False
         for child in node.children:
             if child.blocks:
-                weight += text_length(self._varying[child])
+                weight += text_length(self.varying[child])
                 weight += _TEMPLATE_WEIGHT * text_length(child.blocks)
-                has_headline |= any(block.is_headline for block in self._varying[child])
-            elif not self._is_furniture(child):
+                opens |= child in self._opening
+            elif not self._is_furniture(child) and not self._is_reply(child, node):
                 self._parents[child] = node
                 weight += self._score(child, in_article) / 2
         if weight:
-            self.scores[node] = weight * _LANDMARK_FACTOR ** (in_article + has_headline)
+            self.scores[node] = weight * _LANDMARK_FACTOR ** (in_article + opens)
         return weight
 
     def _varying_length(self, node: Node) -> int:
-        return sum(text_length(self._varying[run]) for run in node.walk() if run.blocks)
+        return sum(text_length(self.varying[run]) for run in node.walk() if run.blocks)
 
     def _is_furniture(self, node: Node) -> bool:
         """Believe the markup, unless the node wraps the article, as ``has-sidebar`` would."""
         if not node.is_marked_furniture or any(one.tag == "main" for one in node.walk()):
             return False
         has_headline = any(block.is_headline for run in node.walk() for block in run.blocks)
-        return not (has_headline and 2 * self._varying_length(node) > self._length)
+        has_article = any(one.tag == "article" for one in node.walk())
+        return not (has_headline and (has_article or 2 * self._varying_length(node) > self._length))
 
-    def _parts_with(self, best: Node) -> list[Node]:
-        """Widen a container to the article element around it, or to its siblings of one kind."""
-        node: Node | None = best
+    def _is_reply(self, node: Node, parent: Node) -> bool:
+        """A nested article is, by HTML's convention, a comment, unless it opens the text."""
+        is_nested = node.tag == "article" and self._article_around(parent) is not None
+        return is_nested and self._opening.isdisjoint(node.walk())
+
+    def _article_around(self, node: Node | None) -> Node | None:
         while node and node.tag != "article":
             node = self._parents.get(node)
-        if node:
-            return [node]
-        if best.names or best.tag == "section":
-            return [one for one in self._parents[best].children if one.label == best.label]
+        return node
+
+    def _parts_with(self, best: Node) -> list[Node]:
+        """Widen a container to the article element around it, or to its siblings of one kind."""
+        if article := self._article_around(best):
+            return [article]
+        if best.style or best.tag == "section":
+            siblings = (one for one in self._parents[best].children if one in self._parents)
+            return [one for one in siblings if (one.label, one.style) == (best.label, best.style)]
         return [best]
 
     def _readable_runs(self, node: Node) -> Iterator[Node]:
@@ -151,14 +183,6 @@ class _Page:
             elif child in self._parents and not _is_link_list(child):
                 yield from self._readable_runs(child)
 
-    def _headlines_before(self, first_run: Node) -> list[Block]:
-        headlines = []
-        for run, blocks in self._varying.items():
-            if run is first_run:
-                break
-            headlines += [block for block in blocks if block.is_headline and not block.link_chars]
-        return headlines
-
 
 def _is_link_list(node: Node) -> bool:
     blocks = [block for run in node.walk() for block in run.blocks]

@@ -19,6 +19,8 @@ _MAX_ALIGNED_CHILDREN = 24
 # A single block amid varying text takes more evidence than a whole run that never changes.
 _BLOCK_PAGES, _BLOCK_SHARE = 4, 0.8
 
+_STYLE_WEIGHT = 4
+
 _Alignment = dict[Node, tuple["Slot", "_Alignment"]]
 
 
@@ -28,6 +30,7 @@ class Slot:
 
     label: tuple
     children: list[Slot] = field(default_factory=list)
+    styles: set[str] = field(default_factory=set)
     runs: Counter = field(default_factory=Counter)
     blocks: Counter = field(default_factory=Counter)
 
@@ -62,6 +65,7 @@ class Wrapper:
     def _merge(self, slot: Slot, node: Node, alignment: _Alignment) -> None:
         """Put a node into its slot, and give its unmatched children new slots in their places."""
         self.slots[node] = slot
+        slot.styles.add(node.style)
         is_list, place = _is_list(node), 0
         records = {child.label: child for child in slot.children} if is_list else {}
         for child in node.children:
@@ -82,10 +86,12 @@ class Wrapper:
 def match_trees(slot: Slot, node: Node) -> tuple[int, _Alignment]:
     """Return the weight and the pairs of the best matching that keeps order and parents.
 
-    A pair weighs one, or two if the slot has held this very text, which tells unnamed boxes apart.
+    A pair weighs more if the slot has held this very class or text, which tells like boxes apart.
     """
+    same_style = bool(node.style) and node.style in slot.styles
+    own = 1 + _STYLE_WEIGHT * same_style + (tuple(node.blocks) in slot.runs)
     if not node.children or _is_list(node):
-        return 1 + (tuple(node.blocks) in slot.runs), {}
+        return own, {}
     # For the slots so far and the first n children: the best weight, and a chain of its pairs.
     best: list[tuple[int, tuple]] = [(0, ())] * (len(node.children) + 1)
     for candidate in slot.children:
@@ -98,7 +104,7 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, _Alignment]:
                     option = best[n][0] + weight, (*best[n][1], (child, (candidate, below)))
             row.append(option)
         best = row
-    return 1 + best[-1][0], dict(best[-1][1])
+    return own + best[-1][0], dict(best[-1][1])
 
 
 def text_length(blocks: Iterable[Block]) -> int:

@@ -33,6 +33,31 @@ def test_the_wrapper_alone_tells_content_from_template():
     assert texts == ["\n".join(article(number)) for number in range(1, 13)]
 
 
+@pytest.mark.parametrize("pages", [1, 2, 12])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=c1>{side}</div><div class=c2><h1>{title}</h1>{text}</div><div class=c3>{talk}",
+        "<div><h1>{title}</h1></div><div>{text}</div><div>{talk}</div><div>{side}</div>",
+        "<title>{title} | S</title><table><tr><td>{side}<td><h2>{title}</h2>{text}<tr><td>{talk}",
+        "<main><article><h1>{title}</h1>{text}<article>{talk}</article></article>{side}</main>",
+    ],
+    ids=["numbered", "bare", "table", "nested"],
+)
+def test_unmarked_comments_and_teasers_are_left_out_though_longer(layout, pages):
+    def page(number):
+        return layout.format(
+            title=prose(900 + number, 4),
+            text="".join(f"<p>{text}</p>" for text in article(number)),
+            side=f"<p>{prose(800 + number, 40)}</p>",
+            talk="".join(f"<div><p>{prose(1000 * number + n, 30)}</div>" for n in range(5)),
+        )
+
+    numbers = range(1, pages + 1)
+    expected = ["\n".join([prose(900 + number, 4), *article(number)]) for number in numbers]
+    assert main_texts([page(number) for number in numbers]) == expected
+
+
 def test_an_optional_box_does_not_shift_the_alignment():
     short = parse("<div>top</div><div><ul><li>one</ul></div>")
     long = parse("<div>extra</div><div>top</div><div><ul><li>two</ul></div>")
