@@ -111,7 +111,8 @@ def revise_alerts(
         touched: The result of :func:`touched_cards` for all that changed since the last revision.
     """
     table = warehouse[tables.ALERTS[rule.fraud_type]]
-    if not table.exists():
+    # Alerts that another job has stored rest on other transactions than a stream's own.
+    if not table.exists() or progress and table.version().writer != progress.name:
         return table.replace(rule.alerts(archive.evidence), progress)
     if table.version().has_reached(progress):
         return table

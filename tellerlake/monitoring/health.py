@@ -56,7 +56,9 @@ def run_monitoring(
     """
     table, reported = warehouse[tables.METRICS], warehouse[tables.REPORTED_POLLS]
     times = union_all(rows.select("polled_at") for rows in (probes, readings))
-    polls = times.groupBy("polled_at").agg(F.count("*").alias("row_cnt"))
+    polls = times.groupBy("polled_at").agg(
+        F.lit(consumer_group).alias("consumer_group"), F.count("*").alias("row_cnt")
+    )
     pending = materialize(polls.join(reported.read(), polls.columns, "anti"))
     second = F.unix_seconds("polled_at")
     first, last = pending.agg(F.min(second), F.max(second)).first()

@@ -20,7 +20,7 @@ def run_change_load(warehouse: Warehouse, dimensions_from: Warehouse | None = No
         dimensions_from: Where the copy job keeps the dimensions, if not in the same warehouse.
     """
     dimensions = Dimensions.stored_in(dimensions_from or warehouse)
-    return rebuild_fact(warehouse, apply_landed_events(warehouse).read(), dimensions)
+    return rebuild_fact(warehouse, apply_landed_events(warehouse).read(), dimensions, streamed=True)
 
 
 def apply_landed_events(warehouse: Warehouse) -> Table:

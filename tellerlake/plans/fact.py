@@ -17,17 +17,28 @@ from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
 from tellerlake.warehouse.layout import in_ranges_of
 from tellerlake.warehouse.table import Table
+from tellerlake.warehouse.version import Progress
 
+_CHANGE_STREAM = "change_stream"
 
-def rebuild_fact(warehouse: Warehouse, transactions: DataFrame, dimensions: Dimensions) -> Table:
-    """Replace the stored fact by that of the given transactions."""
+
+def rebuild_fact(
+    warehouse: Warehouse, transactions: DataFrame, dimensions: Dimensions, streamed: bool = False
+) -> Table:
+    """Replace the stored fact by that of the given transactions, noting if any were streamed."""
     fact = warehouse[tables.FACT]
-    return fact.replace(dimensions.describe(transactions), spread=in_ranges_of(transactions))
+    origin = Progress(_CHANGE_STREAM, fact.version().number) if streamed else None
+    return fact.replace(dimensions.describe(transactions), origin, in_ranges_of(transactions))
 
 
 def extend_fact(warehouse: Warehouse, transactions: DataFrame, dimensions: Dimensions) -> Table:
-    """Add the transactions beyond the fact's highest id to the months in which they fall."""
+    """Add the transactions beyond the fact's highest id to the months in which they fall.
+
+    A fact of streamed transactions is refused: its highest id says nothing about the lower ones.
+    """
     fact = warehouse[tables.FACT]
+    if fact.version().writer == _CHANGE_STREAM:
+        raise ValueError(f"{fact.location} comes from the change stream; rebuild it instead")
     missing = beyond_stored(transactions, fact.read(), "txn_id")
     return fact.append(dimensions.describe(missing), spread=in_ranges_of(missing))
 

@@ -60,7 +60,7 @@ def rebuild_unified_fact(warehouse: Warehouse) -> Table:
     dimensions = Dimensions.stored_in(warehouse)
     streamed = apply_landed_events(warehouse).read().select(*TRANSACTION.columns)
     unified = unify(warehouse[tables.RAW[TRANSACTION]].read(), streamed)
-    return rebuild_fact(warehouse, unified, dimensions)
+    return rebuild_fact(warehouse, unified, dimensions, streamed=True)
 
 
 def fact_with_alerts(warehouse: Warehouse) -> DataFrame:

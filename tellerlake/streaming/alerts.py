@@ -18,6 +18,7 @@ from tellerlake.cdc.transactions import last_forms, typed_events
 from tellerlake.fraud.mart import Archive, rebuild_mart, revise_alerts, touched_cards
 from tellerlake.fraud.rules import DEFAULT_RULES, Evidence, Rule
 from tellerlake.operators.rows import union_all
+from tellerlake.schemas import MESSAGE_KEY
 from tellerlake.session import materialize, run_concurrently
 from tellerlake.streaming.job import StreamJob
 from tellerlake.warehouse import Warehouse, tables
@@ -84,13 +85,14 @@ def fraud_mart_stream(
 
         # A transaction that is sent again also touches the card and time of its old form. The
         # append hides that form, so the touched cards are stored first, for a replay to find.
-        old_forms = transactions.read_matching(typed, ["txn_id"])
+        forms = materialize(_changed_forms(transactions, typed))
         touched = warehouse[tables.LIVE_TOUCHED_CARDS].replace(
-            touched_cards(typed, old_forms, changes), progress
+            touched_cards(forms.where("in_force"), forms.where("in_force IS NULL"), changes),
+            progress,
         )
         side_by_side(
             [
-                partial(transactions.append, last_forms(typed), progress),
+                partial(transactions.append, forms, progress),
                 partial(merge_into_history, history, changes, progress),
             ]
         )
@@ -104,6 +106,15 @@ def fraud_mart_stream(
     return StreamJob(warehouse, "fraud_mart", messages, apply_batch)
 
 
+def _changed_forms(table: Table, typed: DataFrame) -> DataFrame:
+    """Return the forms that come ``in_force``, and without that flag the ones they displace."""
+    stored = table.read_matching(typed, ["txn_id"]).drop("in_force")
+    current = last_forms(stored.union(typed.select(*stored.columns)))
+    form = ["txn_id", *MESSAGE_KEY]
+    added = current.join(stored, form, "anti").withColumn("in_force", F.lit(True))
+    return union_all([added, stored.join(current, form, "anti")])
+
+
 def _archive(transactions: Table, card_changes: Table, known: Sequence[DataFrame]) -> Archive:
     return Archive(
         Evidence(transactions.read(), *known, card_changes.read()),

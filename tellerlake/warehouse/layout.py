@@ -90,7 +90,8 @@ class Fold:
     """How readers reduce all the rows that were appended for a key to its current one.
 
     A table with a fold takes changes as plain appends, so a batch writes only what it changes.
-    Each append may hold a key once. Compaction stores the folded rows.
+    The append that brings a key in may hold it only once. A change of a row's ``dated_by`` time
+    must also withdraw it at the old time. Compaction stores the folded rows.
     """
 
     keys: tuple[str, ...]

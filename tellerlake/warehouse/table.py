@@ -111,16 +111,10 @@ class Table:
                 for folder in folders
                 if any(_month(a) <= partition_of(folder) <= _month(b) for a, b in days)
             ]
+        is_on_days = any_of(F.col(DAY).between(a.isoformat(), b.isoformat()) for a, b in days)
         is_within = any_of(is_within_seconds(self.layout.dated_by, *period) for period in periods)
-        rows = (
-            self._scan(folders, self.layout.file_columns)
-            .where(any_of(F.col(DAY).between(a.isoformat(), b.isoformat()) for a, b in days))
-            .where(is_within)
-            .select(*self.layout.columns)
-        )
-        # A later row of the same key may have moved it out of the periods.
-        fold = self.layout.fold
-        return self.read_matching(rows, fold.keys).where(is_within) if fold else rows
+        rows = self._current(folders, lambda stored: stored.where(is_on_days & is_within))
+        return rows.select(*self.layout.columns)
 
     def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Return the stored rows that share their key with one of ``rows``."""
@@ -244,13 +238,12 @@ class Table:
         self, folders: Collection[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """Return the stamped rows of whole months or buckets, folded where there are appends."""
-        fold, columns = self.layout.fold, self.layout.stamped_columns
+        fold, columns = self.layout.fold, self.layout.file_columns
         unfolded = set(_scattered(folders)) if fold else set()
         rows = narrow(self._scan((one for one in folders if one not in unfolded), columns))
-        if not unfolded:
-            return rows
-        appended = narrow(self._scan(sorted(unfolded), self.layout.file_columns))
-        return rows.union(fold.reduce(appended).select(*columns))
+        if unfolded:
+            rows = rows.unionByName(fold.reduce(narrow(self._scan(sorted(unfolded), columns))))
+        return rows.select(*self.layout.stamped_columns)
 
     def _scan(self, folders: Iterable[str], columns: Columns | None = None) -> DataFrame:
         columns = columns or self.layout.columns

@@ -20,6 +20,7 @@ from tellerlake.schemas import (
     without,
 )
 from tellerlake.warehouse.layout import (
+    REVISION,
     Layout,
     by_hash,
     by_id_range,
@@ -284,7 +285,9 @@ METRICS = _declare(
 
 # The polls whose metrics have reached the caller, with how many input rows each had then.
 REPORTED_POLLS = _declare(
-    "ctl_reported_poll", {"polled_at": "timestamp", "row_cnt": "bigint"}, sort_by=("polled_at",)
+    "ctl_reported_poll",
+    {"polled_at": "timestamp", "consumer_group": "string", "row_cnt": "bigint"},
+    sort_by=("polled_at",),
 )
 
 LIVE_CARDS = _declare(
@@ -296,14 +299,15 @@ LIVE_CARDS = _declare(
     fold=latest_per("card_id", order=("valid_from", *ARRIVAL_ORDER)),
 )
 
+# A correction appends the new form, and the old one again without ``in_force``.
 LIVE_TRANSACTIONS = _declare(
     "live_transaction",
-    RAW_STREAMED_TRANSACTIONS.columns,
+    {**RAW_STREAMED_TRANSACTIONS.columns, "in_force": "boolean"},
     sort_by=("txn_id",),
     partitioning=by_id_range("txn_id"),
     spread=RAW_STREAMED_TRANSACTIONS.spread,
     dated_by="txn_ts",
-    fold=latest_per("txn_id", order=("src_ts", *ARRIVAL_ORDER)),
+    fold=latest_per("txn_id", order=("src_ts", *ARRIVAL_ORDER, REVISION), unless_null="in_force"),
 )
 
 LIVE_TERMINAL_HOURS = _declare(

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tellerlake.cdc.queries import cdc_offset_gate_runs
+from tellerlake.fraud.queries import fraud_amount_probe
 from tellerlake.plans import layers, queries
 from tellerlake.schemas import CARD, CDC_MESSAGE, LOAD_CONTROL, TRANSACTION
 from tellerlake.sources.parquet import ParquetSource
-from tellerlake.streaming.queries import stream_fact_load
+from tellerlake.streaming.queries import stream_fact_load, stream_fraud_daily
 from tellerlake.warehouse import MissingInput, tables
 from tests.support import bank
 from tests.support.awkward import awkward_tables
@@ -52,6 +53,20 @@ def test_the_fact_stream_refuses_another_jobs_fact(spark, ten_rows, warehouse, e
     assert warehouse[tables.FACT].read().count() == 11
 
 
+def test_a_fact_of_streamed_transactions_is_not_extended(spark, ten_rows, warehouse):
+    ten_rows.deliver(CDC_MESSAGE, [bank.transaction_event(0, bank.transaction(9))])
+    queries.cdc_warehouse_run(spark, ten_rows.folder, warehouse.location)
+    with pytest.raises(ValueError, match="comes from the change stream"):
+        queries.fact_incremental_refresh(spark, ten_rows.folder, warehouse.location)
+
+
+def test_a_stream_does_not_build_on_another_jobs_alerts(spark, tmp_path, warehouse):
+    probing = [bank.transaction(n, amount=amount) for n, amount in enumerate([1, 1, 1, 9000])]
+    source = Bank(tmp_path, {CARD: [bank.card(1)], TRANSACTION: probing})
+    assert fraud_amount_probe(spark, source.folder, warehouse.location).count() == 1
+    assert stream_fraud_daily(spark, source.folder, warehouse.location).isEmpty()
+
+
 def test_a_run_that_is_continued_keeps_one_row(spark, tmp_path, warehouse):
     source = Bank(tmp_path, {CDC_MESSAGE: [bank.transaction_event(0, bank.transaction(1))]})
     cdc_offset_gate_runs(spark, source.folder, warehouse.location)

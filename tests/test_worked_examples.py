@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -286,6 +287,83 @@ def test_members_are_counted_by_their_json_type(result):
     assert len(profile) == 6 + 5
 
 
+def test_dimensions_keep_text_old_dates_and_nulls(result):
+    born = date(1900, 1, 1)
+    old = bank.customer(1, full_name=" Zoë\n", birth_date=born, email="", is_deleted=True)
+    customers = result("dim_customer_load", customer=[old])
+    assert customers == [(1, "uuid-1", " Zoë\n", born, "", None, None, 1)]
+    terminals = result("dim_terminal_load", terminal=[bank.terminal(1, latitude=Decimal("1.5"))])
+    assert terminals == [(1, "ATM1", "Alder", "QA", 1.5, None, 1, 0)]
+    spaced = [bank.account(1, status="Active ")]
+    assert result("dim_account_load", "status", "closed_at", account=spaced) == [("Active ", None)]
+
+
+def test_the_latest_watermark_wins_and_then_the_larger(result):
+    rows = [bank.watermark(9, 0), bank.watermark(4, 1), bank.watermark(5, 1)]
+    assert result("load_watermarks", "last_id", "wound_back", load_control=rows) == [(5, True)]
+    marks = result("source_high_water_marks", transaction=[transaction(1, 1, 0.5), transaction(7)])
+    assert marks[-2:] == [("bank_terminal", 0, 0, None), ("bank_transaction", 2, 7, at(0.5))]
+
+
+def test_the_key_gate_loses_lower_ids_but_not_the_one_it_has(result):
+    arrivals = [(5, MIDNIGHT - 1), (3, MIDNIGHT), (5, MIDNIGHT), (6, MIDNIGHT)]
+    messages = [
+        bank.transaction_event(offset, transaction(txn_id), broker_ts=at(seconds))
+        for offset, (txn_id, seconds) in enumerate(arrivals)
+    ]
+    runs = result("cdc_key_gate_runs", cdc_message=messages * 2)
+    assert runs == [(TODAY, 1, 1, 0, 5), (TOMORROW, 3, 1, 1, 6)]
+
+
+def test_constraints_count_every_offending_row(result):
+    cards = [bank.card(1), bank.card(2, card_number=f"{1:016d}", status="Active")]
+    rows = [transaction(1, terminal_id=None), transaction(2, 9, currency_code="QRN\n")]
+    counts = result("source_constraint_check", card=cards, transaction=rows)
+    assert {rule: violations for rule, _, violations in counts if violations} == {
+        **dict.fromkeys(["card_account", "card_number"], 2),
+        **dict.fromkeys(["card_status", "txn_card", "txn_currency", "txn_terminal"], 1),
+    }
+
+
+def test_a_card_that_is_deleted_and_purged_agrees(result):
+    states = [(1, 0, "blocked"), (1, 0, "active"), (2, 0, "Active"), (4, 0, "active")]
+    messages = [bank.card_change(offset, *state) for offset, state in enumerate(states)]
+    messages.append(bank.card_deletion(9, 5, 0))
+    assert result("reconcile_cards", card=map(bank.card, [1, 2, 3]), cdc_message=messages) == [
+        (2, "differs", "active", "Active"),
+        (3, "batch_only", "active", None),
+        (4, "stream_only", None, "active"),
+    ]
+
+
+def test_statements_go_by_time_and_months_by_utc(result):
+    times = [0.2, 0.1, 0.1, 16.5 * DAY, 16.5 * DAY - 1, -1]
+    content = {
+        "transaction": [transaction(n, 1, seconds, 1 + n % 2) for n, seconds in enumerate(times)],
+        "customer": [bank.customer(1, city="Alder")],
+        "account": [bank.account(1)],
+        "card": [bank.card(1)],
+        "terminal": [bank.terminal(1), bank.terminal(2, city="alder")],
+    }
+    latest = result("card_latest_transactions", "recency_no", "txn_id", **content)
+    assert latest == list(enumerate([3, 4, 0, 2, 1], start=1))
+    months = result("customer_monthly_activity", "ym", "withdrawn_sum", "away_cnt", **content)
+    assert months == [("202601", 500, 2), ("202602", 100, 1)]
+
+
+def test_a_sweep_includes_the_end_of_each_window(result):
+    uses = [(0, 1), (0, 1), (600, 2), (1201, 3)]
+    counts = result(
+        "fraud_threshold_sweep",
+        transaction=[transaction(n, 1, *use) for n, use in enumerate(uses)],
+        card=[bank.card(1)],
+        terminal=map(bank.terminal, [1, 2, 3]),
+    )
+    flagging = [row[:3] for row in counts if row[3]]
+    within_an_hour = [(3600, count, terminals) for count in (3, 4) for terminals in (2, 3)]
+    assert flagging == [(600, 3, 2), (1200, 3, 2), *within_an_hour]
+
+
 def test_large_transactions_meet_broadcast_dimensions(spark, result):
     crowd = [transaction(1000 + n, 2, n * 1.000001, amount=11 + n) for n in range(4000)]
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
