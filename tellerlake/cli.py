@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(options: argparse.Namespace) -> None:
     """Copy, land, apply the changes and detect fraud on one warehouse: all stages or some."""
-    inputs = _warehouse(options), _source(options), _messages(options)
+    inputs = _warehouse(options), _source(options), lambda: _messages(options)
     shared_run.run_stages(*inputs, options.stages, options.rules)
 
 

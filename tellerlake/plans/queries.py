@@ -94,8 +94,8 @@ def shared_warehouse_run(
     store = Warehouse.at(spark, warehouse)
     if "copy" in stages:
         batch_load.take_over(store, read_table(spark, source, LOAD_CONTROL))
-    messages = stream_table(spark, source, CDC_MESSAGE)
-    shared_run.run_stages(store, ParquetSource(spark, source), messages, stages, rules)
+    open_stream = partial(stream_table, spark, source, CDC_MESSAGE)
+    shared_run.run_stages(store, ParquetSource(spark, source), open_stream, stages, rules)
     return shared_run.fact_with_alerts(store)
 
 

@@ -6,7 +6,7 @@ fact holds both the copied and the streamed transactions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,18 +33,18 @@ STAGES = ("copy", "land", "change", "detect")
 def run_stages(
     warehouse: Warehouse,
     source: Source,
-    messages: DataFrame,
+    open_stream: Callable[[], DataFrame],
     stages: Sequence[str] = STAGES,
     rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> None:
     """Run the named stages in the given order. One that lacks an input fails before it writes.
 
     Args:
-        messages: The change stream.
+        open_stream: Gives the change messages. Only the stage ``land`` calls it.
     """
     steps = {
         "copy": partial(copy_source, warehouse, source),
-        "land": landing_stream(warehouse, messages).catch_up,
+        "land": lambda: landing_stream(warehouse, open_stream()).catch_up(),
         "change": partial(rebuild_unified_fact, warehouse),
         "detect": partial(build_models, warehouse, ("cdm", "dm"), rules),
     }

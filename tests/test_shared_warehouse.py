@@ -93,7 +93,8 @@ def test_the_shared_run_equals_the_rules_on_unified_transactions(spark, tmp_path
 
     with stopping_at(tables.FACT):
         run("land", "copy", "change")
-    fact = run("change", "detect")
+    nowhere = str(tmp_path / "no such source")
+    fact = queries.shared_warehouse_run(spark, nowhere, warehouse.location, ["change", "detect"])
 
     unified = stated(source.folder, "transactions_unified").to_pylist()
     as_copy = Bank(tmp_path / "copy", awkward_tables(seed=4) | {TRANSACTION: unified})
