@@ -84,6 +84,17 @@ def sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[
         )
 
 
+def list_shingles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row by one per distinct ``shingle`` of its ``text``."""
+    for batch in small_batches(batches):
+        sets = similarity.shingle_sets(batch["text"])
+        rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+        shingles = pa.array(np.concatenate(sets).view(np.int64))
+        yield batch.drop_columns("text").take(rows).append_column("shingle", shingles)
+
+
 class Tile:
     """A bounded number of documents that may be near duplicates of each other.
 

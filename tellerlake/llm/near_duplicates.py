@@ -6,25 +6,38 @@
 3. Lists that begin with the same document form a *cell*. Tasks merge the lists of a cell, count
    collisions, confirm on the full sets, and return a spanning forest instead of pairs.
 4. A cell too large for a task is cut into overlapping blocks, which connects a large group of near
-   copies in linear time. Whatever is then still outside the cell's main component is compared with
-   every block, so no link is lost to the cutting.
+   copies in linear time.
+5. No link is lost to that cutting: what is still outside a cell's main component meets all other
+   blocks, except where counts of shared shingles prove that there can be no link.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm.corpus import KEY, keyed, store, stored_alone
-from tellerlake.llm.minhash import Similarity, Tile, sign
+from tellerlake.llm.minhash import Similarity, Tile, list_shingles, sign
 from tellerlake.operators.components import components
 from tellerlake.operators.lookup import lookup
 
 BLOCK_BYTES = 1024 * 1024
 _BYTES_BESIDE_TEXT = 2048
+_FIRST_BLOCKS_PER_BLOCK = 4
+
+# The roles in a cell that was cut, and the range of roles that each may still be linked with. A
+# leaf shares so little that only a smaller set can be similar to it, so two leaves never are.
+_MAIN_HUB, _OUTER_HUB, _OUTER_LEAF, _MAIN_LEAF = range(4)
+_PARTNERS = {
+    _MAIN_HUB: [_OUTER_HUB, _OUTER_LEAF],
+    _OUTER_HUB: [_MAIN_HUB, _MAIN_LEAF],
+    _OUTER_LEAF: [_MAIN_HUB, _OUTER_HUB],
+    _MAIN_LEAF: [_OUTER_HUB, _OUTER_HUB],
+}
 
 
 def near_duplicate_groups(
@@ -37,7 +50,7 @@ def near_duplicate_groups(
     id share their component.
 
     Args:
-        block_bytes: A task compares about twice this much text at a time. No result depends on it.
+        block_bytes: A task compares up to about twice this much text at a time.
 
     Returns:
         One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -63,13 +76,16 @@ def _assign_groups(documents: DataFrame, similarity: Similarity, block_bytes: in
     )
     representatives, copies = _collapse_equal_sets(signed)
     prefixes = store(_prefixes(representatives, similarity.min_matches()))
-    members = _cell_members(store(documents.select(*KEY, "text").join(prefixes, KEY)), block_bytes)
+    candidates = store(documents.select(*KEY, "text").join(prefixes, KEY))
+    members = _cell_members(candidates, block_bytes / _FIRST_BLOCKS_PER_BLOCK)
 
     links = store(copies.union(_link_tiles(_overlapping_blocks(members), similarity)))
     groups = store(components(links))
-    further = store(_link_tiles(_remaining_tiles(members, groups, block_bytes), similarity))
-    if not further.isEmpty():
-        groups = store(components(links.union(further)))
+    unsettled = store(_unsettled_members(members, groups))
+    if not unsettled.isEmpty():
+        viable = store(_with_roles(unsettled, representatives, similarity))
+        further = store(_link_tiles(_remaining_tiles(viable, block_bytes), similarity))
+        groups = groups if further.isEmpty() else components(links.union(further))
 
     component = F.coalesce("group_id", "doc_id")
     return signed.join(groups.withColumnRenamed("node", "id_key"), "id_key", "left").select(
@@ -83,7 +99,8 @@ def _assign_groups(documents: DataFrame, similarity: Similarity, block_bytes: in
 def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the first document with each set, and the links from it to the others."""
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    first = linkable.groupBy("digest").agg(F.min(F.struct(*KEY, "signature")).alias("first"))
+    described = F.struct(*KEY, "n_shingles", "signature")
+    first = linkable.groupBy("digest").agg(F.min(described).alias("first"))
     representatives = store(first.select("digest", "first.*"))
     ids = representatives.select("digest", F.col("id_key").alias("a"))
     copies = lookup(linkable, ids, "digest", "inner", spread_by="id_key")
@@ -113,7 +130,7 @@ def _cell_members(candidates: DataFrame, block_bytes: int) -> DataFrame:
     """Return one row per document and cell that it isn't alone in, with the cell's ``blocks``."""
     members = candidates.withColumn("cell", F.explode(F.array_distinct("prefix.cell"))).select(
         "cell",
-        "id_key",
+        *KEY,
         "text",
         F.filter("prefix", lambda entry: entry["cell"] == F.col("cell"))["list"].alias("lists"),
         (F.octet_length("text").cast("bigint") + _BYTES_BESIDE_TEXT).alias("bytes"),
@@ -125,20 +142,20 @@ def _cell_members(candidates: DataFrame, block_bytes: int) -> DataFrame:
     return lookup(members, shared, "cell", "inner", spread_by="id_key")
 
 
-def _block_among(blocks: str, draw: int = 0) -> Column:
-    return F.pmod(F.xxhash64(F.lit(draw), "cell", "id_key"), F.col(blocks))
+def _block_among(blocks: Column, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64(F.lit(draw), "cell", *KEY), blocks)
 
 
 def _overlapping_blocks(members: DataFrame) -> DataFrame:
     """Put each member into two of its cell's blocks, so that links carry over between blocks."""
-    drawn = F.array_distinct(F.array(_block_among("blocks"), _block_among("blocks", draw=1)))
+    drawn = F.array_distinct(F.array(*(_block_among(F.col("blocks"), draw) for draw in (0, 1))))
     return members.withColumn("block", F.explode(drawn)).withColumns(
         {"low": F.col("block"), "high": F.col("block"), "component": F.col("id_key")}
     )
 
 
-def _remaining_tiles(members: DataFrame, groups: DataFrame, block_bytes: int) -> DataFrame:
-    """In cells that were cut, pair each block outside the main component with every block."""
+def _unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keep the cells that were cut and still hold several components, and name the ``main`` one."""
     crowded = store(
         members.where("blocks > 1")
         .join(groups.withColumnRenamed("node", "id_key"), "id_key", "left")
@@ -146,21 +163,60 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, block_bytes: int) ->
     )
     cells = (
         crowded.groupBy("cell", "component")
-        .agg(F.sum("bytes").alias("bytes"))
+        .agg(F.struct(F.sum("bytes"), "component").alias("sized"))
         .groupBy("cell")
-        .agg(
-            F.max(F.struct("bytes", "component"))["component"].alias("main"),
-            F.ceil(F.max("bytes") / block_bytes).alias("inner"),
-            F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("outer"),
-        )
+        .agg(F.max("sized")["component"].alias("main"), F.count("*").alias("components"))
+    )
+    return lookup(crowded, cells.where("components > 1"), "cell", "inner", spread_by="id_key")
+
+
+def _with_roles(members: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each member its ``role``, and drop those that nobody in their cell can be similar to.
+
+    Shingles that no other member has bound a set's overlap with any other, and so the size up to
+    which another can be similar. That settles a crowd of texts which only share a template.
+    """
+    texts = members.select(*KEY, "text").dropDuplicates(KEY)
+    listed = partial(list_shingles, similarity=similarity)
+    unshared = (
+        texts.mapInArrow(listed, "id_key bigint, text_key bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in KEY))
+        .where("holders = 1")
+        .groupBy(*KEY)
+        .agg(F.count("*").alias("unshared"))
+    )
+    sized = store(members.join(sizes.select(*KEY, "n_shingles"), KEY).join(unshared, KEY, "left"))
+    smallest = sized.groupBy("cell").agg(F.min("n_shingles").alias("smallest"))
+
+    def can_match(other_size: str) -> Column:
+        common = F.col("n_shingles") - F.zeroifnull("unshared")
+        union = F.col("n_shingles") + F.col(other_size) - common
+        return 100 * common >= similarity.min_percent * union
+
+    is_main, is_hub = F.col("component") == F.col("main"), can_match("n_shingles")
+    role = (
+        F.when(is_main & is_hub, _MAIN_HUB)
+        .when(is_main, _MAIN_LEAF)
+        .when(is_hub, _OUTER_HUB)
+        .otherwise(_OUTER_LEAF)
     )
-    is_outside, outer = F.col("component") != F.col("main"), F.col("outer")
-    block = F.when(is_outside, _block_among("outer")).otherwise(outer + _block_among("inner"))
-    partners = F.when(is_outside, outer + F.col("inner")).otherwise(outer)
+    compared = lookup(sized, smallest, "cell", "inner", spread_by="id_key")
+    return compared.where(can_match("smallest")).withColumn("role", role)
+
+
+def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Cut each role of a cell into blocks, and pair every block with all of its partner roles."""
+    role, starts = F.col("role"), F.col("starts")
+    weights = (F.sum(F.when(role == one, F.col("bytes")).otherwise(0)) for one in _PARTNERS)
+    firsts = accumulate((F.ceil(weight / block_bytes) for weight in weights), initial=F.lit(0))
+    cells = members.groupBy("cell").agg(F.array(*firsts).alias("starts"))
+    partner_roles = F.lit(list(_PARTNERS.values()))[role]
+    first, end = starts[partner_roles[0]], starts[partner_roles[1] + 1]
     return (
-        lookup(crowded, store(cells.where(outer > 0)), "cell", "inner", spread_by="id_key")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        lookup(members, cells, "cell", "inner", spread_by="id_key")
+        .withColumn("block", starts[role] + _block_among(starts[role + 1] - starts[role]))
+        .withColumn("partner", F.explode(F.when(first < end, F.sequence(first, end - 1))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, cycle
 
 import pyarrow as pa
 import pytest
 
+from tellerlake.llm import near_duplicates
 from tellerlake.llm.minhash import Similarity, Tile
 from tellerlake.llm.near_duplicates import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import (
@@ -22,6 +23,7 @@ from tests.llm.corpora import (
 )
 
 STRICT = Similarity(shingle_words=3, min_percent=85)
+IDS = range(300)
 
 
 def brute_force(rows, similarity):
@@ -67,6 +69,20 @@ def test_cutting_cells_into_tiny_blocks_loses_no_link(spark, as_if_large):
     assert grouped(spark, rows, STRICT, block_bytes=12_000) == expected
 
 
+@pytest.mark.parametrize("own_words", [[12], [0, *[12] * 150], range(25)])
+def test_texts_that_share_a_template_are_not_all_paired(spark, monkeypatch, own_words):
+    rows = [(n, f"{prose(-1, 100)} {prose(n + 2, size)}") for n, size in zip(IDS, cycle(own_words))]
+    placed, link_tiles = [], near_duplicates._link_tiles
+
+    def noting(tiles, similarity):
+        placed.append(tiles.count())
+        return link_tiles(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", noting)
+    assert grouped(spark, rows, STRICT, block_bytes=40_000) == brute_force(rows, STRICT)
+    assert placed[1] < 4 * placed[0]
+
+
 def test_a_tile_returns_a_spanning_tree_instead_of_all_pairs():
     ids = list(range(300))
     columns = {"id_key": ids, "component": ids, "block": [0] * 300, "lists": [[1]] * 300}
