@@ -28,6 +28,7 @@ from tellerlake.operators.lookup import lookup
 BLOCK_BYTES = 1024 * 1024
 _BYTES_BESIDE_TEXT = 2048
 _FIRST_BLOCKS_PER_BLOCK = 4
+_SCREENING_MATCHES = 16
 
 # The roles in a cell that was cut, and the range of roles that each may still be linked with. A
 # leaf shares so little that only a smaller set can be similar to it, so two leaves never are.
@@ -67,28 +68,22 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 @stored_alone
 def _assign_groups(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    signed = store(
-        documents.select(*KEY, "doc_id", "text").mapInArrow(
-            partial(sign, similarity=similarity),
-            "id_key bigint, text_key bigint, doc_id bigint, "
-            "n_shingles bigint, digest binary, signature array<bigint>",
-        )
-    )
-    representatives, copies = _collapse_equal_sets(signed)
-    prefixes = store(_prefixes(representatives, similarity.min_matches()))
-    candidates = store(documents.select(*KEY, "text").join(prefixes, KEY))
+    profiles = _profiles(documents, similarity)
+    prefixes = profiles.select(*KEY, "n_shingles", "prefix").dropna().dropDuplicates(KEY)
+    candidates = store(documents.select(*KEY, "text").join(prefixes, KEY).dropDuplicates(KEY))
     members = _cell_members(candidates, block_bytes / _FIRST_BLOCKS_PER_BLOCK)
 
+    copies = profiles.select("first_id", "doc_id").where("first_id < doc_id")
     links = store(copies.union(_link_tiles(_overlapping_blocks(members), similarity)))
     groups = store(components(links))
     unsettled = store(_unsettled_members(members, groups))
     if not unsettled.isEmpty():
-        viable = store(_with_roles(unsettled, representatives, similarity))
+        viable = store(_with_roles(unsettled, similarity))
         further = store(_link_tiles(_remaining_tiles(viable, block_bytes), similarity))
         groups = groups if further.isEmpty() else components(links.union(further))
 
     component = F.coalesce("group_id", "doc_id")
-    return signed.join(groups.withColumnRenamed("node", "id_key"), "id_key", "left").select(
+    return profiles.join(groups.withColumnRenamed("node", "id_key"), "id_key", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -96,41 +91,69 @@ def _assign_groups(documents: DataFrame, similarity: Similarity, block_bytes: in
     )
 
 
-def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the first document with each set, and the links from it to the others."""
+@stored_alone
+def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each row ``n_shingles``, the ``first_id`` with the same set, and its ``prefix``.
+
+    Only the first document of a set that may be similar to another has a prefix.
+    """
+    signed = store(
+        documents.select(*KEY, "doc_id", "text").mapInArrow(
+            partial(sign, similarity=similarity),
+            "id_key bigint, text_key bigint, doc_id bigint, "
+            "n_shingles bigint, digest binary, signature array<bigint>",
+        )
+    )
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    described = F.struct(*KEY, "n_shingles", "signature")
-    first = linkable.groupBy("digest").agg(F.min(described).alias("first"))
+    first = linkable.groupBy("digest").agg(F.min(F.struct(*KEY, "signature")).alias("first"))
     representatives = store(first.select("digest", "first.*"))
-    ids = representatives.select("digest", F.col("id_key").alias("a"))
-    copies = lookup(linkable, ids, "digest", "inner", spread_by="id_key")
-    return representatives, copies.select("a", F.col("id_key").alias("b")).where("a < b")
+    prefixes = _prefixes(store(_screened(representatives, similarity)), similarity)
+    first_ids = representatives.select("digest", F.col("id_key").alias("first_id"))
+    return (
+        lookup(signed.drop("signature"), first_ids, "digest", spread_by="id_key")
+        .join(prefixes, KEY, "left")
+        .drop("digest")
+    )
 
 
-def _prefixes(representatives: DataFrame, min_matches: int) -> DataFrame:
-    """Return the ``prefix`` of each document that shares enough lists to reach the threshold."""
-    postings = representatives.select(
-        *KEY, F.posexplode("signature").alias("coordinate", "value")
-    ).select(*KEY, F.xxhash64("coordinate", "value").alias("list"))
+def _shared_postings(signed: DataFrame, coordinates: int) -> DataFrame:
+    """Post documents under their first coordinates, and keep the lists that hold several."""
+    values = F.posexplode(F.slice("signature", 1, coordinates)).alias("coordinate", "value")
+    name = F.xxhash64("coordinate", "value").alias("list")
+    postings = signed.select(*KEY, values).select(*KEY, name)
     lists = postings.groupBy("list").agg(
         F.count("*").alias("length"), F.min("id_key").alias("cell")
     )
-    shared = lookup(postings, store(lists.where("length > 1")), "list", "inner", spread_by="id_key")
+    return lookup(postings, store(lists.where("length > 1")), "list", "inner", spread_by="id_key")
+
+
+def _screened(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rule out most documents on part of their signature: those alone in too many of its lists."""
+    spare = similarity.coordinates - similarity.min_matches()
+    needed = min(_SCREENING_MATCHES, similarity.min_matches())
+    shared = _shared_postings(signed, spare + needed).groupBy(*KEY).count()
+    return signed.join(store(shared.where(F.col("count") >= needed)), KEY, "semi")
+
+
+def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return the ``prefix`` of each document that shares enough lists to reach the threshold."""
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "list", "cell")))
-    needed = F.size("shared") - min_matches + 1
+    needed = F.size("shared") - similarity.min_matches() + 1
     return (
-        shared.groupBy(*KEY)
+        _shared_postings(signed, similarity.coordinates)
+        .groupBy(*KEY)
         .agg(shortest_first.alias("shared"))
         .where(needed > 0)
         .select(*KEY, F.slice("shared", 1, needed).alias("prefix"))
     )
 
 
-def _cell_members(candidates: DataFrame, block_bytes: int) -> DataFrame:
+def _cell_members(candidates: DataFrame, block_bytes: float) -> DataFrame:
     """Return one row per document and cell that it isn't alone in, with the cell's ``blocks``."""
     members = candidates.withColumn("cell", F.explode(F.array_distinct("prefix.cell"))).select(
         "cell",
         *KEY,
+        "n_shingles",
         "text",
         F.filter("prefix", lambda entry: entry["cell"] == F.col("cell"))["list"].alias("lists"),
         (F.octet_length("text").cast("bigint") + _BYTES_BESIDE_TEXT).alias("bytes"),
@@ -170,7 +193,7 @@ def _unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(crowded, cells.where("components > 1"), "cell", "inner", spread_by="id_key")
 
 
-def _with_roles(members: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_roles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each member its ``role``, and drop those that nobody in their cell can be similar to.
 
     Shingles that no other member has bound a set's overlap with any other, and so the size up to
@@ -186,7 +209,7 @@ def _with_roles(members: DataFrame, sizes: DataFrame, similarity: Similarity) ->
         .groupBy(*KEY)
         .agg(F.count("*").alias("unshared"))
     )
-    sized = store(members.join(sizes.select(*KEY, "n_shingles"), KEY).join(unshared, KEY, "left"))
+    sized = store(members.join(unshared, KEY, "left"))
     smallest = sized.groupBy("cell").agg(F.min("n_shingles").alias("smallest"))
 
     def can_match(other_size: str) -> Column:
