@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import KEY, keyed, store, stored_alone, text_of
+from tellerlake.llm.corpus import KEY, keyed, store, stored_alone, text_of, with_findings
 from tellerlake.llm.expressions import let
 from tellerlake.operators.lookup import lookup
 
@@ -58,7 +58,7 @@ def remove_boilerplate(
         .withField("n_removed_lines", F.size(removed).cast("bigint"))
     )
     found = _lines_to_remove(documents, site, min_sites, keep_first, sketch_bits)
-    return documents.join(found, KEY, "left").select(row.alias("row")).select("row.*")
+    return with_findings(documents, found).select(row.alias("row")).select("row.*")
 
 
 @stored_alone

@@ -44,6 +44,15 @@ def keyed(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to keyed documents their lists of findings, null where there are none.
+
+    Such lists grow with the corpus, and take far more room in memory than their files suggest. So
+    they are never broadcast, and the plan is the same at every size.
+    """
+    return documents.join(findings.hint("merge"), KEY, "left")
+
+
 def store(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Write a step to the shared scratch folder, and have Spark release its shuffle files.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tellerlake.llm import entities
-from tellerlake.llm.corpus import KEY, keyed, store, stored_alone
+from tellerlake.llm.corpus import KEY, keyed, store, stored_alone, with_findings
 from tellerlake.llm.names import KIND_OF_GIVEN_NAME, NAME_KINDS
 from tellerlake.llm.surrogates import surrogate, written_like
 from tellerlake.llm.words import small_batches
@@ -54,7 +54,7 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     documents = keyed(documents)
     originals = documents.select(*KEY, "doc_id", F.make_valid_utf8("row.text").alias("text"))
     return (
-        originals.join(_edits(documents.select(*KEY, "text"), key), KEY, "left")
+        with_findings(originals, _edits(documents.select(*KEY, "text"), key))
         .drop(*KEY)
         .mapInArrow(_rewrite, from_arrow_schema(_REWRITTEN))
     )

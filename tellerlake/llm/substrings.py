@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import KEY, keyed, store, stored_alone
+from tellerlake.llm.corpus import KEY, keyed, store, stored_alone, with_findings
 from tellerlake.llm.words import SPACED, Words, slide, small_batches, window_hashes
 from tellerlake.operators.lookup import lookup
 
@@ -49,7 +49,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, first_level: int =
         raise ValueError("A window needs at least one word")
     documents = keyed(documents)
     return (
-        documents.join(_spans_to_remove(documents, min_words, first_level), KEY, "left")
+        with_findings(documents, _spans_to_remove(documents, min_words, first_level))
         .select("doc_id", "text", "spans")
         .mapInArrow(
             _remove_spans,
