@@ -31,7 +31,8 @@ def remove_boilerplate(
 
     Lines end at a line feed and are compared without the white space around them. Blank lines
     stay, and a null text stays null. A row without a site counts for none but loses its
-    boilerplate too. Repeated rows don't change any count.
+    boilerplate too. Repeated rows don't change any count. Texts of any length are read whole, and
+    an empty table gives no rows.
 
     Args:
         site: The column that names a document's site.

@@ -61,6 +61,8 @@ def find_contamination(
     or empty text has none, on either side. Repeated items count once. An item without an id hits
     words but isn't listed.
 
+    Texts of any length are read whole. Other columns are ignored; an empty table gives no rows.
+
     Args:
         benchmark: ``item_id`` and ``text``.
 

@@ -40,6 +40,8 @@ def extract_main_text(
     blocks are joined by a line feed. A null or empty ``html`` gives an empty text. A page without
     a host is read by itself. Repeated rows are all returned, and count once towards the template.
 
+    Pages of any length are read whole. Other columns are ignored; an empty table gives no rows.
+
     Args:
         cohort_pages, cohort_bytes: The most pages and HTML that a cohort has on average.
     """

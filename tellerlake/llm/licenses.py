@@ -32,6 +32,9 @@ def find_licenses(
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A null
     or empty text has none. Every verbatim occurrence is reported. An edited one is reported unless
     it overlaps a better match, as the notices of related licences do.
+    Repeated rows get equal lists.
+
+    Texts of any length are read whole. Other columns are ignored; an empty table gives no rows.
 
     Args:
         gram_words: The k of the k-grams. A template with fewer words is refused.

@@ -2,7 +2,8 @@
 
 1. Documents with equal sets are represented by one of them.
 2. Each is posted under every (coordinate, value) of its signature. A pair with enough collisions
-   must meet in the *prefix* of both, their shortest lists, so all longer lists are skipped.
+   must meet in the *prefix* of both, their shortest lists, so all longer lists are skipped. Most
+   documents are alone in so many of their first lists that the rest need not be posted.
 3. Lists that begin with the same document form a *cell*. Tasks merge the lists of a cell, count
    collisions, confirm on the full sets, and return a spanning forest instead of pairs.
 4. A cell too large for a task is cut into overlapping blocks, which connects a large group of near
@@ -50,6 +51,8 @@ def near_duplicate_groups(
     with nothing. Nor is a row without id: it is kept, with a null component. Rows that share an
     id share their component.
 
+    Texts of any length are read whole. Other columns are ignored; an empty table gives no rows.
+
     Args:
         block_bytes: A task compares up to about twice this much text at a time.
 

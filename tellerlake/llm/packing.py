@@ -57,6 +57,8 @@ def pack_documents(
     Each input row is packed, repeated rows and rows without id too. A null or empty text is just
     ``end_id``. Rows are taken in a fixed order, so a retried task makes the same sequences.
 
+    Texts of any length are read whole. Other columns are ignored; an empty table gives no rows.
+
     Args:
         max_padding: The share of a sequence that may stay empty; only the last sequence of a
             partition can exceed it. More means fewer cuts, and from 0.5 on, none for this reason.

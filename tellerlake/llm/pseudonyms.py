@@ -41,6 +41,8 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     number valid check digits. All other text stays as it is; a null text stays null. Rows with
     the same text get the same result, whatever their ids.
 
+    Texts of any length are read whole. Other columns are ignored; an empty table gives no rows.
+
     Args:
         key: A secret. Whoever has it can reverse the identifiers and test guesses of names. The
             scratch folder holds the real values while the job runs, so protect it like the input.

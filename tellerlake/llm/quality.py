@@ -215,7 +215,10 @@ def _trial(sample: DataFrame, rules: Sequence[Rule]) -> tuple[dict[tuple, int],
 def judge_quality(documents: DataFrame, rules: Sequence[Rule] = STYLE_RULES) -> DataFrame:
     """Measure every document, and put those that pass the base rules through a cascade.
 
-    A null or empty text has no words, so it fails the base rules.
+    A null or empty text has no words, so it fails the base rules. Each row is judged alone,
+    whether its id is null, repeated or unique.
+
+    Texts of any length are read whole. Other columns are ignored; an empty table gives no rows.
 
     Returns:
         One row per input row: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,

@@ -59,6 +59,8 @@ def find_secrets(
     unless a known shape covers it. A null or empty text has none. A token counts once towards the
     thresholds however often it occurs, so repeated rows change nothing.
 
+    Texts of any length are read whole. Other columns are ignored; an empty table gives no rows.
+
     Args:
         min_length: Shorter tokens aren't tested.
         false_discovery_rate: The expected share of random tokens among those dismissed.

@@ -38,6 +38,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, first_level: int =
     repeats within one id stay. A row without id comes after all others. A null or empty text has
     no words.
 
+    Texts of any length are read whole. Other columns are ignored; an empty table gives no rows.
+
     Args:
         first_level: The search starts with windows of at most this many words.
 
