@@ -29,6 +29,7 @@ from tellerlake.operators.lookup import lookup
 BLOCK_BYTES = 1024 * 1024
 _BYTES_BESIDE_TEXT = 2048
 _FIRST_BLOCKS_PER_BLOCK = 4
+_MIN_BLOCK_MEMBERS = 4
 _SCREENING_MATCHES = 16
 
 # The roles in a cell that was cut, and the range of roles that each may still be linked with. A
@@ -161,9 +162,9 @@ def _cell_members(candidates: DataFrame, block_bytes: float) -> DataFrame:
         F.filter("prefix", lambda entry: entry["cell"] == F.col("cell"))["list"].alias("lists"),
         (F.octet_length("text").cast("bigint") + _BYTES_BESIDE_TEXT).alias("bytes"),
     )
-    cells = members.groupBy("cell").agg(
-        F.count("*").alias("members"), F.ceil(F.sum("bytes") / block_bytes).alias("blocks")
-    )
+    # However long the texts are, blocks only connect if each holds a few of them.
+    blocks = F.ceil(F.least(F.sum("bytes") / block_bytes, F.count("*") / _MIN_BLOCK_MEMBERS))
+    cells = members.groupBy("cell").agg(F.count("*").alias("members"), blocks.alias("blocks"))
     shared = store(cells.where("members > 1").drop("members"))
     return lookup(members, shared, "cell", "inner", spread_by="id_key")
 

@@ -83,6 +83,12 @@ def test_texts_that_share_a_template_are_not_all_paired(spark, monkeypatch, own_
     assert placed[1] < 4 * placed[0]
 
 
+def test_near_copies_longer_than_a_block_connect_in_the_first_step(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_remaining_tiles")
+    rows = [(n, edited(prose(7, 400), n, 1)) for n in range(60)]
+    assert {row[2] for row in grouped(spark, rows, STRICT, block_bytes=100)} == {0}
+
+
 def test_a_tile_returns_a_spanning_tree_instead_of_all_pairs():
     ids = list(range(300))
     columns = {"id_key": ids, "component": ids, "block": [0] * 300, "lists": [[1]] * 300}
