@@ -109,9 +109,11 @@ def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    first = linkable.groupBy("digest").agg(F.min(F.struct(*KEY, "signature")).alias("first"))
+    first = linkable.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("first"))
     representatives = store(first.select("digest", "first.*"))
-    prefixes = _prefixes(store(_screened(representatives, similarity)), similarity)
+    promising = store(_screened(linkable, similarity).join(representatives, KEY, "semi"))
+    posted = signed.select(*KEY, "signature").join(promising, KEY, "semi").dropDuplicates(KEY)
+    prefixes = _prefixes(store(posted), similarity)
     first_ids = representatives.select("digest", F.col("id_key").alias("first_id"))
     return (
         lookup(signed.drop("signature"), first_ids, "digest", spread_by="id_key")
@@ -132,11 +134,11 @@ def _shared_postings(signed: DataFrame, coordinates: int) -> DataFrame:
 
 
 def _screened(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rule out most documents on part of their signature: those alone in too many of its lists."""
+    """Return the keys of the documents that aren't alone in too many of their first lists."""
     spare = similarity.coordinates - similarity.min_matches()
     needed = min(_SCREENING_MATCHES, similarity.min_matches())
     shared = _shared_postings(signed, spare + needed).groupBy(*KEY).count()
-    return signed.join(store(shared.where(F.col("count") >= needed)), KEY, "semi")
+    return shared.where(F.col("count") >= needed).select(*KEY)
 
 
 def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,7 +196,8 @@ def _unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
         .groupBy("cell")
         .agg(F.max("sized")["component"].alias("main"), F.count("*").alias("components"))
     )
-    return lookup(crowded, cells.where("components > 1"), "cell", "inner", spread_by="id_key")
+    divided = store(cells.where("components > 1"))
+    return lookup(crowded, divided, "cell", "inner", spread_by="id_key")
 
 
 def _with_roles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,7 +231,7 @@ def _with_roles(members: DataFrame, similarity: Similarity) -> DataFrame:
         .when(is_hub, _OUTER_HUB)
         .otherwise(_OUTER_LEAF)
     )
-    compared = lookup(sized, smallest, "cell", "inner", spread_by="id_key")
+    compared = lookup(sized, store(smallest), "cell", "inner", spread_by="id_key")
     return compared.where(can_match("smallest")).withColumn("role", role)
 
 
@@ -241,7 +244,7 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     partner_roles = F.lit(list(_PARTNERS.values()))[role]
     first, end = starts[partner_roles[0]], starts[partner_roles[1] + 1]
     return (
-        lookup(members, cells, "cell", "inner", spread_by="id_key")
+        lookup(members, store(cells), "cell", "inner", spread_by="id_key")
         .withColumn("block", starts[role] + _block_among(starts[role + 1] - starts[role]))
         .withColumn("partner", F.explode(F.when(first < end, F.sequence(first, end - 1))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
