@@ -36,11 +36,24 @@ _ENDS = {
 
 # Elements, and words of class, id or role, by which a page itself marks what isn't its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads adslot advert advertisement advertising adverts promo sponsor sponsored".split()
+)
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup related replies reply share sidebar social subscribe widget".split()
+    "popup related replies reply respond share sidebar social subscribe toolbar widget".split()
+)
+
+# Classes that tell an element's topic or state, not its part in the page.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|tag|has|with|no)[-_]\S*")
+
+# Captions by which a box tells readers that it isn't the article.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|responses|kommentare|commentaires|comentarios"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|share this"
+    r"|advertisement|sponsored|anzeige|publicité|publicidad)(?: \(\d+\))?:?",
+    re.IGNORECASE,
 )
 
 _MAX_DEPTH = 100
@@ -82,6 +95,13 @@ class Node:
         """Whether the markup calls this a menu, an advert or the like."""
         return self.tag in _FURNITURE_TAGS or not self.names.isdisjoint(_FURNITURE_WORDS)
 
+    @property
+    def is_captioned_furniture(self) -> bool:
+        """Whether this begins with a caption such as "Advertisement" or "3 comments"."""
+        opening = self.children[0].blocks[:1] if self.children else []
+        is_box = self.tag in ("div", "section", "details")
+        return is_box and any(_FURNITURE_CAPTION.fullmatch(block.text) for block in opening)
+
     def walk(self) -> Iterator[Node]:
         """Yield this node and all below it, in page order."""
         waiting = [self]
@@ -118,7 +138,7 @@ class _TreeBuilder(HTMLParser):
             return
         values = dict(attrs)
         named = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
-        names = frozenset(map(str.lower, _NAME_WORD.findall(named)))
+        names = frozenset(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", named))))
         node = Node(tag, names, values.get("class") or "")
         holder = self._open[-1][1]
         if tag == "a":

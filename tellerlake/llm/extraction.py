@@ -106,6 +106,8 @@ class _Page:
         self._parents: dict[Node, Node] = {}
         self.scores: dict[Node, float] = {}
         self._opening = self._opening_runs()
+        articles = (node for node in tree.walk() if node.tag == "article")
+        self._inside_articles = {node for article in articles for node in article.walk()}
         self._score(tree, in_article=False)
 
     def article_runs(self, slot_scores: dict[Slot, float]) -> list[Node]:
@@ -116,11 +118,15 @@ class _Page:
         return [run for part in self._parts_with(best) for run in self._readable_runs(part)]
 
     def with_headline(self, runs: list[Node], blocks: list[Block]) -> str:
-        """Join the blocks of the article's runs. If they lack a headline, take the last before."""
+        """Join the blocks of the article's runs. If they lack a headline, take the last before.
+
+        Outside an article element, a headline that is a link is taken for the site's name.
+        """
         headlines = []
         if runs and not any(block.is_headline for block in blocks):
             for run in takewhile(lambda run: run is not runs[0], self.varying):
-                headlines += [b for b in self.varying[run] if b.is_headline and not b.link_chars]
+                found = (block for block in self.varying[run] if block.is_headline)
+                headlines += [b for b in found if run in self._inside_articles or not b.link_chars]
         return "\n".join(block.text for block in headlines[-1:] + blocks)
 
     def _opening_runs(self) -> set[Node]:
@@ -152,12 +158,25 @@ class _Page:
         return sum(text_length(self.varying[run]) for run in node.walk() if run.blocks)
 
     def _is_furniture(self, node: Node) -> bool:
-        """Believe the markup, unless the node wraps the article, as ``has-sidebar`` would."""
-        if not node.is_marked_furniture or any(one.tag == "main" for one in node.walk()):
+        """Believe the markup or a caption, unless that would cost the article."""
+        if node.is_marked_furniture:
+            return not self._wraps_article(node)
+        if not node.is_captioned_furniture:
             return False
-        has_headline = any(block.is_headline for run in node.walk() for block in run.blocks)
-        has_article = any(one.tag == "article" for one in node.walk())
-        return not (has_headline and (has_article or 2 * self._varying_length(node) > self._length))
+        if self._opening:
+            return self._opening.isdisjoint(node.walk())
+        return 2 * self._varying_length(node) < self._length
+
+    def _wraps_article(self, node: Node) -> bool:
+        """Tell a frame around the whole page, such as ``sidebar-left``, from the sidebar in it."""
+        _, *inner = nodes = list(node.walk())
+        tags, length = {one.tag for one in nodes}, self._varying_length(node)
+        if "main" in tags:
+            return True
+        if any(block.is_headline for run in inner for block in run.blocks):
+            return "article" in tags or 2 * length > self._length
+        is_frame = node.tag in ("div", "form") and any(one.is_marked_furniture for one in inner)
+        return is_frame and 0 < length == self._length
 
     def _is_reply(self, node: Node, parent: Node) -> bool:
         """A nested article is, by HTML's convention, a comment, unless it opens the text."""

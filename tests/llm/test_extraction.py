@@ -41,8 +41,13 @@ def test_the_wrapper_alone_tells_content_from_template():
         "<div><h1>{title}</h1></div><div>{text}</div><div>{talk}</div><div>{side}</div>",
         "<title>{title} | S</title><table><tr><td>{side}<td><h2>{title}</h2>{text}<tr><td>{talk}",
         "<main><article><h1>{title}</h1>{text}<article>{talk}</article></article>{side}</main>",
+        "<div class=sidebar-left><div><h2>{title}</h2>{text}</div><div class=sidebar>{side}{talk}",
+        "<article class='tag-menu'><h2>{title}</h2>{text}</article><div class=comments>{talk}",
+        "<article><h1>{title}</h1>{text}<section><h3>5 Comments</h3>{talk}</section></article>",
+        "<div><h1>{title}</h1>{text}<div><span>Advertisement</span>{side}</div></div>",
+        "<article><header><h1><a href=/self>{title}</a></h1></header>{text}</article>",
     ],
-    ids=["numbered", "bare", "table", "nested"],
+    ids="numbered bare table nested framed tagged captioned advert linked".split(),
 )
 def test_unmarked_comments_and_teasers_are_left_out_though_longer(layout, pages):
     def page(number):
@@ -58,6 +63,12 @@ def test_unmarked_comments_and_teasers_are_left_out_though_longer(layout, pages)
     assert main_texts([page(number) for number in numbers]) == expected
 
 
+@pytest.mark.parametrize("headline", ["", "<h1>Title</h1>"])
+def test_a_caption_does_not_cost_the_article_below_it(headline):
+    (text,) = main_texts([f"{headline}<div><p>Sponsored<p>{prose(1, 40)}</div>"])
+    assert text.endswith(prose(1, 40))
+
+
 def test_an_optional_box_does_not_shift_the_alignment():
     short = parse("<div>top</div><div><ul><li>one</ul></div>")
     long = parse("<div>extra</div><div>top</div><div><ul><li>two</ul></div>")
