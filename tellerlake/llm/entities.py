@@ -5,11 +5,17 @@ from __future__ import annotations
 import ipaddress
 import re
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import datetime
 from typing import NamedTuple
 
-from tellerlake.llm.names import KIND_OF_GIVEN_NAME, SURNAME, TITLES
+from tellerlake.llm.names import INTRODUCTIONS, KIND_OF_GIVEN_NAME, SURNAME, TITLES
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_YEAR = r"(?:19|20)[0-9]{2}"
+_STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd"
+_BIRTH = r"born(?:\ on)?|dob|date\ of\ birth|geboren\ am|née?\ le|nacid[oa]\ el"
+_DATE_FORMATS = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y")
 
 # The named group is the part that identifies someone. Country codes and top-level domains stay.
 _IDENTIFIER = re.compile(
@@ -23,16 +29,21 @@ _IDENTIFIER = re.compile(
       | (?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
       | (?:\+1[\ .-]?)?(?P<phone>(?:\([0-9]{{3}}\)\ ?|[0-9]{{3}}[\ .-])[0-9]{{3}}[\ .-][0-9]{{4}})
       | \+(?:[17]|[0-9]{{3}}(?=[\ -])|[0-9]{{2}})(?P<phone_abroad>(?:[\ ()-]{{0,2}}[0-9]){{7,12}})
+      | (?<![0-9][\ .,-])0(?P<phone_national>[1-9](?:[0-9]{{1,3}}\ [0-9]{{3,4}}\ ?[0-9]{{3,4}}
+                                                   |(?:[\ .][0-9]{{2}}){{4}}))(?![\ .][0-9])
+      | (?<![0-9]:)(?P<mac>[0-9A-Fa-f]{{2}}(?::[0-9A-Fa-f]{{2}}){{5}})(?!:\w)
+      | (?!{_YEAR}\ )(?P<street>[1-9][0-9]{{0,4}}(?:\ [A-Z][a-z]+){{1,3}})\ (?:{_STREET})
+      | (?i:{_BIRTH}):?\ (?P<birthday>{_YEAR}(?:-[0-9]{{2}}){{2}}|(?:[0-9]{{2}}[./]){{2}}{_YEAR})
     )(?!\w)""",
     re.VERBOSE,
 )
-IDENTIFIER_HINT = r"@|[0-9][ .()-]*[0-9]|[0-9A-Fa-f]:[0-9A-Fa-f:]"
+IDENTIFIER_HINT = r"@|[0-9][ .()-]*[0-9]|[0-9A-Fa-f]:[0-9A-Fa-f:]|[0-9] [A-Z]"
 """A text without this pattern has no identifier."""
 
 _CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΩΆΈ-Ώ]"
 _WORD = rf"(?<!\w)(?:[OD]['’])?{_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)?(?!\w)"
 _GIVEN = "|".join(f"{name.capitalize()}|{name.upper()}" for name in KIND_OF_GIVEN_NAME)
-_TITLE = "|".join(TITLES)
+_TITLE = "|".join(TITLES | INTRODUCTIONS)
 _PERSON = re.compile(
     rf"(?<!\w)(?:(?:(?P<title>{_TITLE})\.? )+(?P<first>{_WORD})|(?P<given>{_GIVEN})(?= {_CAPITAL}))"
     rf"(?P<middle>(?: (?:{_GIVEN})(?= {_WORD}))*)(?: {_CAPITAL}\.)?(?: (?P<last>{_WORD}))?"
@@ -51,17 +62,15 @@ class Mention(NamedTuple):
 
 
 def find_identifiers(text: str) -> Iterator[Mention]:
-    """Yield email and IP addresses, and phone, card, account and social security numbers."""
+    """Yield addresses, dates of birth, and phone, card, account and social security numbers."""
     for match in _IDENTIFIER.finditer(text):
-        kind, written = match.lastgroup.removesuffix("_abroad"), match[match.lastgroup]
-        keeps_signs = kind in ("email", "ipv4", "ipv6")
-        value = "".join(one.lower()[0] for one in written if keeps_signs or one.isalnum())
-        if _is_valid(kind, value):
+        kind, written = match.lastgroup.partition("_")[0], match[match.lastgroup]
+        if (value := _normal_form(kind, written)) and _is_valid(kind, value):
             yield Mention(*match.span(match.lastgroup), kind, value)
 
 
 def find_names(text: str) -> Iterator[Mention]:
-    """Yield each part of the names that follow a title or begin with a known given name.
+    """Yield each part of the names after a title or introduction, or with a known given name.
 
     Once a text has introduced a name, its parts also count wherever they stand alone.
     """
@@ -70,7 +79,8 @@ def find_names(text: str) -> Iterator[Mention]:
         first, last = (match["first"] or match["given"]).lower(), match["last"]
         if last or match["title"]:
             by_title = TITLES.get(match["title"]) if last else SURNAME
-            kinds.setdefault(first, KIND_OF_GIVEN_NAME.get(first, by_title or SURNAME))
+            by_context = INTRODUCTIONS.get(match["title"]) or by_title or SURNAME
+            kinds.setdefault(first, KIND_OF_GIVEN_NAME.get(first, by_context))
         for middle in match["middle"].lower().split():
             kinds.setdefault(middle, KIND_OF_GIVEN_NAME.get(middle, SURNAME))
         if last:
@@ -92,6 +102,23 @@ def iban_check_digits(country: str, account: str) -> str:
     return f"{98 - number % 97:02}"
 
 
+def date_format(written: str) -> str | None:
+    """Return the format of a date, month first if in doubt, or None if there is no such day."""
+    for candidate in _DATE_FORMATS:
+        with suppress(ValueError):
+            datetime.strptime(written, candidate)
+            return candidate
+    return None
+
+
+def _normal_form(kind: str, written: str) -> str | None:
+    if kind == "birthday":
+        layout = date_format(written)
+        return layout and datetime.strptime(written, layout).date().isoformat()
+    keeps_signs = kind in ("email", "ipv4", "ipv6")
+    return "".join(one.lower()[0] for one in written if keeps_signs or one.isalnum())
+
+
 def _is_valid(kind: str, value: str) -> bool:
     if kind == "card":
         return value[-1] == card_check_digit(value[:-1])

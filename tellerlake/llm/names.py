@@ -33,6 +33,13 @@ TITLES = {
     **dict.fromkeys(("Mx", "Dr", "Prof"), GIVEN),
 }
 
+# Phrases that introduce a person by the given name.
+INTRODUCTIONS = {
+    **dict.fromkeys(("Her name is", "her name is"), FEMALE),
+    **dict.fromkeys(("His name is", "his name is"), MALE),
+    **dict.fromkeys(("My name is", "my name is", "Ich heiße", "Je m'appelle", "Me llamo"), GIVEN),
+}
+
 # Per script: the consonants and vowels of coined names, and how each kind of given name ends.
 SOUNDS = {
     "LATIN": ("bdfghklmnprstvz", "aeiou", {FEMALE: "na", MALE: "no", GIVEN: "n"}),

@@ -35,7 +35,10 @@ _REWRITTEN = pa.schema(
 
 
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
-    """Replace names, email and IP addresses, and phone, card, account and social security numbers.
+    """Replace names, dates of birth, addresses and personal numbers by look-alikes.
+
+    That covers street, email, IP and hardware addresses, and phone, card, account and social
+    security numbers.
 
     A surrogate has the kind, script and format of the original, a name also its gender, and a
     number valid check digits. All other text stays as it is; a null text stays null. Rows with

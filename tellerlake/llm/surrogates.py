@@ -10,10 +10,11 @@ import hashlib
 import string
 import unicodedata
 from collections.abc import Sequence
+from datetime import date
 from itertools import groupby
 
 from tellerlake.llm import names
-from tellerlake.llm.entities import card_check_digit, iban_check_digits
+from tellerlake.llm.entities import card_check_digit, date_format, iban_check_digits
 
 _ROUNDS = 10
 _HEX_LETTERS = "abcdef"
@@ -33,9 +34,16 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "ipv4":
         octets = value.split(".")
         return ".".join(_permute(key, octets, [_OCTETS_BY_WIDTH[len(one)] for one in octets]))
-    if kind == "ipv6":
+    if kind in ("ipv6", "mac"):
         alphabets = [_HEX_LETTERS if one in _HEX_LETTERS else _peers(one) for one in value]
         return "".join(_permute(key, value, alphabets))
+    if kind in ("phone", "street"):
+        leading = "0" if value[0] == "0" else string.digits[1:]
+        return "".join(_permute(key, value, [leading, *map(_peers, value[1:])]))
+    if kind == "birthday":
+        # Days trade places within runs of a thousand, so an age changes by less than three years.
+        day = str(date.fromisoformat(value).toordinal())
+        return date.fromordinal(int(day[:-3] + _lookalike(key, day[-3:]))).isoformat()
     if kind == "card":
         digits = value[0] + _lookalike(key, value[1:-1])
         return digits + card_check_digit(digits)
@@ -49,6 +57,8 @@ def written_like(original: str, kind: str, replacement: str) -> str:
     """Give a surrogate the case, spacing and punctuation of the mention that it replaces."""
     if kind in names.NAME_KINDS:
         return replacement.upper() if original.isupper() else replacement.title()
+    if kind == "birthday":
+        return date.fromisoformat(replacement).strftime(date_format(original))
     symbols = filter(str.isalnum, replacement)
     replaced = (next(symbols) if one.isalnum() else one for one in original)
     return "".join(new.upper()[0] if old.isupper() else new for old, new in zip(original, replaced))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from itertools import product
 from pathlib import Path
 
@@ -27,6 +28,12 @@ IDENTIFIERS = {
     "378282246310005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "987-65-4320": "ssn",
+    "020 7946 0958": "phone",
+    "01 99 00 12 34": "phone",
+    "00:00:5E:00:53:af": "mac",
+    "7 Old Quibble Road": "street",
+    "born on 1984-02-29": "birthday",
+    "DOB: 31/12/1990": "birthday",
 }
 
 
@@ -73,6 +80,24 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert hers == f"{his}а" != "Петрова" and names.script_of(his) == "CYRILLIC"
 
 
+def test_dates_and_phone_numbers_agree_across_notations(spark):
+    texts = "born 1984-02-29", "born 29.02.1984", "+44 20 7946 0958", "020 7946 0958"
+    iso, dotted, abroad, national = (row.text for row in rewritten(spark, *texts))
+    day = date.fromisoformat(iso.removeprefix("born "))
+    assert dotted == f"born {day:%d.%m.%Y}" and 0 < abs((day - date(1984, 2, 29)).days) < 1000
+    assert national == abroad.replace("+44 ", "0") != texts[-1]
+
+
+def test_an_introduction_gives_away_an_unknown_name():
+    found = entities.find_names("Her name is Zuleika Quibble. My name is Orbo. Ask Zuleika.")
+    assert [one.kind for one in found] == [names.FEMALE, names.SURNAME, names.GIVEN, names.FEMALE]
+
+
+def test_years_counts_and_impossible_dates_are_not_personal():
+    text = "In 2008 Wall Street drew 01 02 03 04 05 06, born 1990-02-30, due 1990-02-03"
+    assert list(entities.find_identifiers(text)) == []
+
+
 def test_colliding_names_draw_again(spark):
     real = {"".join(letters) for letters in product("bdklm", "aeiou", repeat=3)}
     first_draws = {surrogate(KEY, names.SURNAME, name) for name in real}
