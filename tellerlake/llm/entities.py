@@ -16,16 +16,17 @@ _YEAR = r"(?:19|20)[0-9]{2}"
 _STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd"
 _BIRTH = r"born(?:\ on)?|dob|date\ of\ birth|geboren\ am|née?\ le|nacid[oa]\ el"
 _DATE_FORMATS = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y")
+_SHORTEST_IBAN = 15
 
 # The named group is the part that identifies someone. Country codes and top-level domains stay.
 _IDENTIFIER = re.compile(
     rf"""(?<!\w)(?:
         (?<![.%+-])(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)*)\.[^\W\d_]{{2,}}
-      | (?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[0-9]{{1,3}})?)
+      | (?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?)
       | (?<![0-9]\.)(?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.[0-9])
       | (?<!:)(?P<ipv6>[0-9A-Fa-f]{{4}}(?:::?[0-9A-Fa-f]{{1,4}}){{2,7}})
       | (?P<card>[2-6][0-9]{{12,18}}|[2-6][0-9]{{3}}(?:(?:[\ -][0-9]{{4}}){{3}}
-                                                     |[\ -][0-9]{{6}}[\ -][0-9]{{5}}))
+                                                     |[\ -][0-9]{{6}}[\ -][0-9]{{4,5}}))
       | (?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
       | (?:\+1[\ .-]?)?(?P<phone>(?:\([0-9]{{3}}\)\ ?|[0-9]{{3}}[\ .-])[0-9]{{3}}[\ .-][0-9]{{4}})
       | \+(?:[17]|[0-9]{{3}}(?=[\ -])|[0-9]{{2}})(?P<phone_abroad>(?:[\ ()-]{{0,2}}[0-9]){{7,12}})
@@ -62,11 +63,20 @@ class Mention(NamedTuple):
 
 
 def find_identifiers(text: str) -> Iterator[Mention]:
-    """Yield addresses, dates of birth, and phone, card, account and social security numbers."""
-    for match in _IDENTIFIER.finditer(text):
-        kind, written = match.lastgroup.partition("_")[0], match[match.lastgroup]
-        if (value := _normal_form(kind, written)) and _is_valid(kind, value):
-            yield Mention(*match.span(match.lastgroup), kind, value)
+    """Yield addresses, dates of birth, and phone, card, account and social security numbers.
+
+    A number in groups runs into a year before it or an amount after it. So a match that fails its
+    checksum is tried again without its last groups, and then without its first.
+    """
+    position = 0
+    while match := _IDENTIFIER.search(text, position):
+        position = match.start() + 1
+        while match and not (mention := _valid_mention(match)):
+            last_gap = text.rfind(" ", *match.span())
+            match = _IDENTIFIER.match(text, match.start(), last_gap) if last_gap > 0 else None
+        if match:
+            position = match.end()
+            yield mention
 
 
 def find_names(text: str) -> Iterator[Mention]:
@@ -111,6 +121,14 @@ def date_format(written: str) -> str | None:
     return None
 
 
+def _valid_mention(match: re.Match) -> Mention | None:
+    kind = match.lastgroup.partition("_")[0]
+    value = _normal_form(kind, match[match.lastgroup])
+    if value and _is_valid(kind, value):
+        return Mention(*match.span(match.lastgroup), kind, value)
+    return None
+
+
 def _normal_form(kind: str, written: str) -> str | None:
     if kind == "birthday":
         layout = date_format(written)
@@ -123,7 +141,8 @@ def _is_valid(kind: str, value: str) -> bool:
     if kind == "card":
         return value[-1] == card_check_digit(value[:-1])
     if kind == "iban":
-        return value[2:4] == iban_check_digits(value[:2], value[4:])
+        expected = iban_check_digits(value[:2], value[4:])
+        return len(value) >= _SHORTEST_IBAN and value[2:4] == expected
     if kind == "ipv6":
         try:
             ipaddress.IPv6Address(value)

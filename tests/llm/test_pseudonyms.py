@@ -134,3 +134,24 @@ def test_look_alikes_and_odd_rows_stay_unchanged(spark):
     harmless = "4111111111111112 on 2026-01-15 at 12:30:45, v1.2.3.4.5, 300.1.2.3, @name, Mary had"
     rows = [(1, harmless), *ODD_ROWS]
     assert collected(pseudonymize(documents(spark, rows), KEY), "doc_id", "text") == in_order(rows)
+
+
+@pytest.mark.parametrize(
+    "before, number, after",
+    [
+        ("Pay to ", "BE68 5390 0754 7034", " 100 EUR"),
+        ("Pay to ", "BE68 5390 0754 7034", " 2500 EUR today"),
+        ("Pay to ", "BE68539007547034", " BIC follows"),
+        ("Pay to ", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "."),
+        ("Valid since 2024 ", "4111 1111 1111 1111", " 123"),
+        ("Card ", "3056 930902 5904", ""),
+    ],
+)
+def test_a_grouped_number_is_told_from_its_neighbours(before, number, after):
+    text = before + number + after
+    assert [text[one.start : one.end] for one in entities.find_identifiers(text)] == [number]
+
+
+def test_no_part_of_a_number_with_a_wrong_checksum_is_taken():
+    text = "4111 1111 1111 1112 and BE69 5390 0754 7034 100, born on 1984-02-30"
+    assert not list(entities.find_identifiers(text))
