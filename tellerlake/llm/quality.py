@@ -64,35 +64,48 @@ class Text:
 
     def n_repeat_words(self, window: int = 3) -> Column:
         """Count the words inside windows that occur twice or more, first occurrences included."""
-        starts = F.sequence(F.lit(0), F.size(self.words) - window)
-        windows = F.transform(
-            starts, lambda at: F.concat_ws(" ", *(self.words[at + n] for n in range(window)))
-        )
 
-        def covered(all_windows: Column) -> Column:
+        def covered(hashes: Column) -> Column:
             # Each repeated window adds the words that the one before it hasn't covered.
             gains = F.aggregate(
-                _places_of_repeats(all_windows),
+                _places_of_repeats(hashes, lambda at: F.concat_ws(" ", *self._window(at, window))),
                 F.struct(F.lit(-window).alias("last"), F.lit(0).alias("words")),
                 lambda so_far, at: F.struct(
                     at.alias("last"),
                     (so_far["words"] + F.least(at - so_far["last"], F.lit(window))).alias("words"),
                 ),
             )
-            return F.when(_n_repeated(all_windows) > 0, gains["words"]).otherwise(0)
+            return F.when(_n_repeated(hashes) > 0, gains["words"]).otherwise(0)
+
+        return let(self._window_hashes(window), covered).cast("bigint")
+
+    def repeats_more_than(self, percent: int, window: int = 3) -> Column:
+        """Test whether :meth:`n_repeat_words` exceeds a share of the words.
+
+        A hash that was seen before accounts for the words of two windows at most. That bound
+        clears ordinary prose, so only the remaining texts are counted exactly.
+        """
+        limit = percent * self.n_words()
+        at_most = 2 * window * _n_repeated(self._window_hashes(window)).cast("bigint")
+        return (100 * at_most > limit) & (100 * self.n_repeat_words(window) > limit)
+
+    def _window(self, start: Column, length: int) -> list[Column]:
+        return [self.words[start + n] for n in range(length)]
 
-        return F.when(self.n_words() > window, let(windows, covered)).otherwise(0).cast("bigint")
+    def _window_hashes(self, length: int) -> Column:
+        firsts = F.slice(self.words, 1, F.greatest(F.size(self.words) - length + 1, F.lit(0)))
+        return F.transform(firsts, lambda _, at: F.hash(*self._window(at, length)))
 
 
 def _n_repeated(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _places_of_repeats(values: Column) -> Column:
-    """Return the sorted indexes of the values that occur more than once.
+def _places_of_repeats(hashes: Column, text_at: Callable[[Column], Column]) -> Column:
+    """Return the sorted indexes of the texts that occur more than once, given their hashes.
 
     Numbers sort far faster than texts. So hashes, with the index in their low bits, pick out the
-    suspects first, and only those are compared as texts.
+    suspects first, and only those are built and compared as texts.
     """
 
     def with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
@@ -105,12 +118,12 @@ def _places_of_repeats(values: Column) -> Column:
             ),
         )
 
-    tagged = F.transform(values, lambda one, at: F.shiftleft(F.hash(one).cast("bigint"), 32) + at)
+    tagged = F.transform(hashes, lambda one, at: F.shiftleft(one.cast("bigint"), 32) + at)
     suspects = F.transform(
         with_equal_neighbour(tagged, lambda tag: F.shiftright(tag, 32)),
         lambda tag: tag.bitwiseAND(2**31 - 1).cast("int"),
     )
-    texts = F.transform(suspects, lambda at: F.struct(values[at].alias("value"), at.alias("at")))
+    texts = F.transform(suspects, lambda at: F.struct(text_at(at).alias("value"), at.alias("at")))
     return F.sort_array(with_equal_neighbour(texts, lambda one: one["value"])["at"])
 
 
@@ -133,7 +146,7 @@ MAX_REPEAT_PERCENT = 50
 
 BASE_RULES = (
     Rule("too_short", lambda t: t.n_words() < MIN_WORDS),
-    Rule("repeated_phrases", lambda t: 100 * t.n_repeat_words() > MAX_REPEAT_PERCENT * t.n_words()),
+    Rule("repeated_phrases", lambda t: t.repeats_more_than(MAX_REPEAT_PERCENT)),
 )
 
 # After the filters of Rae et al. (2021) and Raffel et al. (2020), without those tied to English.

@@ -33,6 +33,18 @@ def test_measures_equal_plain_python(spark):
     assert collected(judged, *judged.columns[:7]) == in_order((n, *measures(t)) for n, t in rows)
 
 
+def test_the_filter_draws_the_same_line_as_the_exact_measures(spark):
+    # Lone windows that occur just twice cover the most words per repeated hash.
+    words = [f"w{n}" for n in range(200)]
+    triples = [" ".join(words[at : at + 3]) for at in range(0, 30, 3)]
+    apart = " ".join(f"{triple} gap{n}" for n, triple in enumerate(triples * 2))
+    rows = [(n, " ".join([apart, *words[100 : 100 + n]])) for n in (0, 39, 40, 41)]
+    assert [measures(text)[-1] for _, text in rows] == [True, True, False, False]
+    rows += [(n, f"{prose(1, 15)} {prose(2, n)} {prose(1, 15)}") for n in (29, 30)] + [*ODD_ROWS]
+    kept = quality.drop_low_quality(documents(spark, rows), quality.BASE_RULES)
+    assert collected(kept, "doc_id") == in_order((n,) for n, text in rows if not measures(text)[-1])
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     words, lines = prose(4, 80).split(), [prose(n, 8) for n in range(10)]
     # Deliberately corrupted text, made up for this test.
