@@ -7,33 +7,14 @@ there. Text that stays the same from page to page is template; text that varies
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
 
+from tellerlake.llm.alignment import Slot, match_trees
 from tellerlake.llm.dom import Block, Node
 
-# A node with more children is a list of records, which share one slot per label.
-_MAX_ALIGNED_CHILDREN = 24
-
 # A single block amid varying text takes more evidence than a whole run that never changes.
 _BLOCK_PAGES, _BLOCK_SHARE = 4, 0.8
 
-_STYLE_WEIGHT = 4
-
-_Alignment = dict[Node, tuple["Slot", "_Alignment"]]
-
-
-@dataclass(eq=False)
-class Slot:
-    """A place in the template, with how many pages have each run and each block there."""
-
-    label: tuple
-    children: list[Slot] = field(default_factory=list)
-    styles: set[str] = field(default_factory=set)
-    runs: Counter = field(default_factory=Counter)
-    blocks: Counter = field(default_factory=Counter)
-
 
 class Wrapper:
     """The common template of some pages, and the slot of each of their nodes."""
@@ -42,13 +23,13 @@ class Wrapper:
         self.slots: dict[Node, Slot] = {}
         root, seen = Slot(()), set()
         for page in pages:
-            self._merge(root, page, match_trees(root, page)[1])
+            self._merge(root, page)
             runs = [(self.slots[node], tuple(node.blocks)) for node in page.walk() if node.blocks]
             # Copies of one article count once, or it would pass for template.
             longest = max((run for _, run in runs), key=text_length, default=None)
             if longest not in seen:
                 seen.add(longest)
-                for slot, run in set(runs):
+                for slot, run in runs:
                     slot.runs[run] += 1
                     slot.blocks.update(set(run))
 
@@ -62,55 +43,24 @@ class Wrapper:
         constant_from = max(_BLOCK_PAGES, _BLOCK_SHARE * pages)
         return [block for block in run.blocks if slot.blocks[block] < constant_from]
 
-    def _merge(self, slot: Slot, node: Node, alignment: _Alignment) -> None:
-        """Put a node into its slot, and give its unmatched children new slots in their places."""
-        self.slots[node] = slot
-        slot.styles.add(node.style)
-        is_list, place = _is_list(node), 0
-        records = {child.label: child for child in slot.children} if is_list else {}
-        for child in node.children:
-            if child in alignment:
-                own, below = alignment[child]
-                place = slot.children.index(own) + 1
-            elif own := records.get(child.label):
-                below = match_trees(own, child)[1]
-            else:
-                own, below = Slot(child.label), {}
-                slot.children.insert(place, own)
+    def _merge(self, root: Slot, page: Node) -> None:
+        """Put each node into a slot of its own, and give unmatched ones new slots in their places.
+
+        So a slot has at most one run from each page, and its runs add up to its pages.
+        """
+        self.slots |= match_trees(root, page)
+        for node in page.walk():
+            slot, place = self.slots[node], 0
+            slot.styles.add(node.style)
+            for child in node.children:
+                if child in self.slots:
+                    place = slot.children.index(self.slots[child], place)
+                else:
+                    self.slots[child] = Slot(child.label)
+                    slot.children.insert(place, self.slots[child])
                 place += 1
-                if is_list:
-                    records[child.label] = own
-            self._merge(own, child, below)
-
-
-def match_trees(slot: Slot, node: Node) -> tuple[int, _Alignment]:
-    """Return the weight and the pairs of the best matching that keeps order and parents.
-
-    A pair weighs more if the slot has held this very class or text, which tells like boxes apart.
-    """
-    same_style = bool(node.style) and node.style in slot.styles
-    own = 1 + _STYLE_WEIGHT * same_style + (tuple(node.blocks) in slot.runs)
-    if not node.children or _is_list(node):
-        return own, {}
-    # For the slots so far and the first n children: the best weight, and a chain of its pairs.
-    best: list[tuple[int, tuple]] = [(0, ())] * (len(node.children) + 1)
-    for candidate in slot.children:
-        row = best[:1]
-        for n, child in enumerate(node.children):
-            option = row[n] if row[n][0] >= best[n + 1][0] else best[n + 1]
-            if candidate.label == child.label:
-                weight, below = match_trees(candidate, child)
-                if best[n][0] + weight > option[0]:
-                    option = best[n][0] + weight, (*best[n][1], (child, (candidate, below)))
-            row.append(option)
-        best = row
-    return own + best[-1][0], dict(best[-1][1])
 
 
 def text_length(blocks: Iterable[Block]) -> int:
     """Count the characters outside links."""
     return sum(len(block.text) - block.link_chars for block in blocks)
-
-
-def _is_list(node: Node) -> bool:
-    return len(node.children) > _MAX_ALIGNED_CHILDREN

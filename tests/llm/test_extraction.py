@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from tellerlake.llm.alignment import match_trees
 from tellerlake.llm.dom import parse
 from tellerlake.llm.extraction import extract_main_text, main_texts
 from tellerlake.llm.wrappers import Wrapper
@@ -76,6 +77,54 @@ def test_an_optional_box_does_not_shift_the_alignment():
     assert [slots[node] for node in short.children] == [slots[node] for node in long.children[1:]]
 
 
+@pytest.mark.parametrize("lists", [12, 40])
+def test_one_long_article_does_not_hide_the_template_of_the_others(lists):
+    parts = [(prose(2000 + n, 20), prose(3000 + n, 5)) for n in range(lists)]
+    long = "".join(f"<p>{text}<ul><li>{item}</ul>" for text, item in parts)
+    bodies = [f"{long * (n == 5)}<p>{'<p>'.join(article(n))}" for n in range(32)]
+    expected = [article(n) for n in range(32)]
+    expected[5][:0] = [text for part in parts for text in part]
+    texts = main_texts([f"<article>{body}<p>Thanks for reading</article>" for body in bodies])
+    assert texts == ["\n".join(blocks) for blocks in expected]
+
+
+@pytest.mark.parametrize("boxes", [25, 400])
+@pytest.mark.parametrize("box", ["<div>{1}</div>", "<div class=c{0}>{1}</div>"])
+def test_the_article_is_found_among_many_like_boxes(box, boxes):
+    def page(number):
+        texts = [prose(5000 + n, 30 if n < 25 else 3) for n in range(boxes)]
+        texts[2], texts[17] = prose(700 + number, 3), "<p>".join(article(number))
+        return "".join(box.format(n, text) for n, text in enumerate(texts))
+
+    assert main_texts([page(n) for n in range(8)]) == ["\n".join(article(n)) for n in range(8)]
+
+
+def test_the_matching_is_as_heavy_as_that_of_the_plain_recurrence():
+    def own(slot, node):
+        same_style = bool(node.style) and node.style in slot.styles
+        shares_block = any(block in slot.blocks for block in node.blocks)
+        return 2 + 8 * same_style + shares_block + (tuple(node.blocks) in slot.runs)
+
+    def heaviest(slot, node):
+        best = [0] * (len(node.children) + 1)
+        for candidate in slot.children:
+            row = [0]
+            for n, child in enumerate(node.children):
+                weight = heaviest(candidate, child) if candidate.label == child.label else 0
+                row.append(max(row[n], best[n + 1], best[n] + weight))
+            best = row
+        return own(slot, node) + best[-1]
+
+    random = Random(0)
+    parts = ["<div>", "<div class=c1>", "<div class=c2>", "<ul>a</ul>", *"abc", *["</div>"] * 5]
+    for size in range(200):
+        *earlier, page = (parse("".join(random.choices(parts, k=size))) for _ in range(4))
+        root = Wrapper(earlier).slots[earlier[0]]
+        slots = match_trees(root, page)
+        assert len(set(slots.values())) == len(slots)
+        assert sum(own(slot, node) for node, slot in slots.items()) == heaviest(root, page)
+
+
 def test_copies_and_versions_of_one_article_keep_their_text():
     lines = [prose(number, 15) for number in range(8)]
     versions = [[*lines, f"update {number // 2}"] for number in range(12)]
