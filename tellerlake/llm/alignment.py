@@ -16,7 +16,7 @@ import numpy as np
 from tellerlake.llm.dom import Block, Node
 
 _STYLE_WEIGHT = 4
-_OTHER_TEXT = Block("", 0, False)
+_OTHER_TEXT = Block("", 0, 0, False)
 
 
 @dataclass(eq=False)

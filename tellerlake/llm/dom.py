@@ -66,9 +66,15 @@ class Block(NamedTuple):
     """A paragraph, heading or list item, with its white space collapsed."""
 
     text: str
+    chars: int
     link_chars: int
     is_headline: bool
 
+    @property
+    def is_furniture_caption(self) -> bool:
+        """Whether this says no more than "Advertisement", "3 comments" or the like."""
+        return bool(_FURNITURE_CAPTION.fullmatch(self.text))
+
 
 @dataclass(eq=False)
 class Node:
@@ -100,7 +106,7 @@ class Node:
         """Whether this begins with a caption such as "Advertisement" or "3 comments"."""
         opening = self.children[0].blocks[:1] if self.children else []
         is_box = self.tag in ("div", "section", "details")
-        return is_box and any(_FURNITURE_CAPTION.fullmatch(block.text) for block in opening)
+        return is_box and any(block.is_furniture_caption for block in opening)
 
     def walk(self) -> Iterator[Node]:
         """Yield this node and all below it, in page order."""
@@ -186,7 +192,7 @@ class _TreeBuilder(HTMLParser):
                 holder.children.append(Node())
             tag = self._open[-1][0]
             is_headline = tag == "h1" or tag in ("h2", "h3") and self._title.startswith(text)
-            block = Block(text, min(self._link_chars, len(text)), is_headline)
+            block = Block(text, len(text), min(self._link_chars, len(text)), is_headline)
             holder.children[-1].blocks.append(block)
         self._text, self._link_chars = [], 0
 

@@ -1,33 +1,40 @@
 """The main text of web pages, by wrapper induction among pages of the same host.
 
 A host's pages are dealt into cohorts of a bounded size, so a host of any size spreads over the
-cluster and every page takes part. Each cohort induces its own wrapper. The article is in the slot
-with the most varying text; what the wrapper finds constant is dropped. The markup's own hints
-cover what varies without being content, such as adverts and comments, and hosts with one page.
+cluster and every page takes part. The cohorts' templates are merged into one per host, and each
+page is aligned with that. Which texts are constant, which slot holds the article, and whether the
+pages are versions of one article is then counted over all pages of the host. These steps work on
+outlines; the HTML is read once to make them, and once more for the blocks that were chosen.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import takewhile
+from collections.abc import Callable, Iterator
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tellerlake.llm.corpus import store, text_of
+from tellerlake.llm.articles import Page
+from tellerlake.llm.corpus import store, stored_alone, text_of
 from tellerlake.llm.dom import Block, Node, parse
-from tellerlake.llm.wrappers import Slot, Wrapper, text_length
+from tellerlake.llm.outlines import (
+    HostTemplate,
+    digest,
+    digest_texts,
+    label_paths,
+    pack,
+    text_keys,
+    unpack,
+)
+from tellerlake.llm.wrappers import BLOCK_PAGES, BLOCK_SHARE, Wrapper, text_length
 from tellerlake.operators.lookup import lookup
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_ARTICLE_TAGS = ("article", "main")
-_LANDMARK_FACTOR = 4
-_TEMPLATE_WEIGHT = 0.01
-_MAX_LINK_SHARE = 0.8
-_MIN_LEAD_CHARS = 100
 
 
 def extract_main_text(
@@ -45,167 +52,260 @@ def extract_main_text(
     Args:
         cohort_pages, cohort_bytes: The most pages and HTML that a cohort has on average.
     """
+    identity = F.concat_ws(" ", F.xxhash64("page_id", "url").cast("string"), "html")
     hosted = pages.select(
         F.col("page_id").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         text_of("html").alias("html"),
         F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host"),
-    ).withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    load = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    hosts = store(hosted.groupBy("host").agg(F.ceil(load).alias("cohorts")))
+    ).withColumn("lot", F.unhex(F.md5(identity)))
+    chosen = _choose_blocks(hosted.where(F.col("host") != ""), cohort_pages, cohort_bytes)
     return (
-        lookup(hosted, hosts, "host", "inner", spread_by="lot")
-        .select("host", F.pmod("lot", "cohorts").alias("cohort"), "lot", "page_id", "url", "html")
-        .groupBy("host", "cohort")
-        .applyInArrow(_extract_cohort, hosted.select("page_id", "url").schema.add("text", "string"))
+        hosted.join(chosen.hint("merge"), "lot", "left")
+        .select("page_id", "url", "html", "chosen")
+        .mapInArrow(_read_chosen, hosted.select("page_id", "url").schema.add("text", "string"))
     )
 
 
-def _extract_cohort(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("lot")
-    htmls = rows["html"].to_pylist()
-    groups = [htmls] if rows["host"][0].as_py() else [[html] for html in htmls]
-    texts = [text for group in groups for text in main_texts(group)]
-    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-
 def main_texts(htmls: list[str]) -> list[str]:
     """Return the article of each of a few pages from one site."""
     trees = [parse(html) for html in htmls]
     wrapper = Wrapper(trees)
-    pages = [_Page(tree, wrapper) for tree in trees]
+    pages = [
+        Page(tree, {run: wrapper.varying_blocks(run) for run in tree.walk() if run.blocks})
+        for tree in trees
+    ]
     scores = defaultdict(list)
     for page in pages:
         for node, score in page.scores.items():
             scores[wrapper.slots[node]].append(score)
-    slot_scores = {slot: fmean(values) for slot, values in scores.items()}
-    articles = [(page, page.article_runs(slot_scores)) for page in pages]
-    whole = [[block for run in runs for block in run.blocks] for _, runs in articles]
-    varying = [[block for run in runs for block in page.varying[run]] for page, runs in articles]
-    # Where most blocks recur, the pages are versions of one article rather than a template.
-    are_versions = 3 * sum(map(len, varying)) < sum(map(len, whole))
-    return [
-        page.with_headline(runs, all_blocks if are_versions else own_blocks or all_blocks)
-        for (page, runs), all_blocks, own_blocks in zip(articles, whole, varying)
+    means = {slot: fmean(values) for slot, values in scores.items()}
+    articles = [
+        page.article(max(page.scores, key=lambda node: means[wrapper.slots[node]], default=None))
+        for page in pages
     ]
+    varying, blocks = sum(one.n_varying for one in articles), sum(one.n_blocks for one in articles)
+    chosen = (one.whole if _are_versions(varying, blocks) else one.own for one in articles)
+    return ["\n".join(block.text for block in article) for article in chosen]
+
+
+def _are_versions(n_varying: int | Column, n_blocks: int | Column) -> bool | Column:
+    """Where most blocks recur, the pages are versions of one article rather than a template."""
+    return 3 * n_varying < n_blocks
+
+
+@stored_alone
+def _choose_blocks(hosted: DataFrame, cohort_pages: int, cohort_bytes: int) -> DataFrame:
+    """Return for each ``lot`` the numbers of the blocks ``chosen`` as its article."""
+    pages = _with_constants(_align(hosted, cohort_pages, cohort_bytes))
+    pages = pages.join(_best_slots(pages).hint("merge"), "lot", "left")
+    articles = store(
+        _flat_map(
+            pages.select("host", "lot", "outline", "slots", "constants", "best"),
+            _article,
+            "host string, lot binary, whole array<int>, own array<int>, "
+            "n_blocks int, n_varying int",
+        )
+    )
+    are_versions = _are_versions(F.sum("n_varying"), F.sum("n_blocks"))
+    hosts = store(articles.groupBy("host").agg(are_versions.alias("are_versions")))
+    return lookup(articles, hosts, "host", "inner", spread_by="lot").select(
+        "lot", F.when(F.col("are_versions"), F.col("whole")).otherwise(F.col("own")).alias("chosen")
+    )
+
+
+@stored_alone
+def _align(hosted: DataFrame, cohort_pages: int, cohort_bytes: int) -> DataFrame:
+    """Return each distinct page's ``outline``, its nodes' ``slots`` and the ``texts`` in them."""
+    outlines = store(
+        _flat_map(
+            hosted.select("host", "lot", "html"),
+            _outline,
+            "host string, lot binary, bytes bigint, outline string, paths array<bigint>",
+        )
+    )
+    load = F.greatest(F.count("*") / cohort_pages, F.sum("bytes") / cohort_bytes)
+    hosts = store(outlines.groupBy("host").agg(F.ceil(load).alias("cohorts")))
+    lone = (
+        outlines.select(F.xxhash64("lot").alias("draw"), F.explode("paths").alias("path"))
+        .groupBy("path")
+        .agg(F.min("draw").alias("draw"), F.max("draw").alias("last"))
+        .where(F.col("draw") == F.col("last"))
+        .groupBy("draw")
+        .agg(F.collect_list("path").alias("lone"))
+    )
+    cohorts = store(
+        lookup(outlines, hosts, "host", "inner", spread_by="lot")
+        .withColumn("draw", F.xxhash64("lot"))
+        .join(lone.hint("merge"), "draw", "left")
+        .groupBy("host", F.pmod("draw", "cohorts").alias("cohort"))
+        .agg(F.collect_set(F.struct("lot", "outline", "lone")).alias("pages"))
+    )
+    most_cohorts = hosts.agg(F.max("cohorts")).first()[0] or 1
+    templates = _host_templates(cohorts, most_cohorts, max(cohort_pages, 2))
+    cohorts = lookup(cohorts, templates, "host", "inner", spread_by="cohort")
+    return _flat_map(
+        cohorts.select("host", "template", "pages"),
+        _place,
+        "host string, lot binary, outline string, slots array<bigint>, article bigint, "
+        "texts array<struct<slot: bigint, key: bigint, is_run: boolean>>",
+    )
+
 
+@stored_alone
+def _host_templates(cohorts: DataFrame, most_cohorts: int, at_once: int) -> DataFrame:
+    """Merge the templates of the cohorts, a few at once, until each host has one ``template``."""
+    columns = "host string, cohort bigint, template string"
+    templates = _flat_map(cohorts.select("host", "cohort", "pages"), _cohort_template, columns)
+    merged = 1
+    while merged < most_cohorts:
+        groups = templates.groupBy("host", F.expr(f"cohort div {at_once}").alias("cohort"))
+        members = F.sort_array(F.collect_list("template")).alias("templates")
+        templates = _flat_map(groups.agg(members), _merge_templates, columns)
+        merged *= at_once
+    return templates.drop("cohort")
 
-class _Page:
-    """One page as seen through the wrapper.
 
-    Attributes:
-        varying: For each run, in page order, the blocks that aren't template.
-        scores: For each container outside the furniture, its varying text, with half the weight
-            for each level that it lies deeper, and more if the markup points to it.
+@stored_alone
+def _with_constants(pages: DataFrame) -> DataFrame:
+    """Add the keys of the ``constants`` of each page, by the rules of ``Wrapper.varying_blocks``.
+
+    Copies of one article count once, or it would pass for template.
     """
+    counts = store(
+        pages.groupBy("article")
+        .agg(F.min_by("texts", "lot").alias("texts"))
+        .select(F.inline("texts"))
+        .groupBy("slot", "key", "is_run")
+        .count()
+    )
+    count, is_run = F.col("count"), F.col("is_run")
+    slots = store(
+        counts.where(is_run)
+        .groupBy("slot")
+        .agg(F.sum(count).alias("pages"), F.sum(F.when(count > 1, count)).alias("recurring"))
+        .where(F.col("pages") > 1)
+    )
+    is_constant = F.when(is_run, 2 * F.col("recurring") > F.col("pages")).otherwise(
+        (count >= BLOCK_PAGES) & (count >= BLOCK_SHARE * F.col("pages"))
+    )
+    recurring = lookup(counts.where(count > 1), slots, "slot", "inner", spread_by="key")
+    constants = store(recurring.where(is_constant).select("key"))
+    keys = pages.select("lot", F.explode("texts.key").alias("key"))
+    found = (
+        lookup(keys, constants, "key", "semi", spread_by="lot")
+        .groupBy("lot")
+        .agg(F.collect_list("key").alias("constants"))
+    )
+    return pages.drop("article", "texts").join(found.hint("merge"), "lot", "left")
+
+
+@stored_alone
+def _best_slots(pages: DataFrame) -> DataFrame:
+    """Return the ``best`` of each page's slots by its mean score over the host, or the first."""
+    scores = store(
+        _flat_map(
+            pages.select("lot", "outline", "slots", "constants"),
+            _scores,
+            "lot binary, slot bigint, place int, score double",
+        )
+    )
+    # Unlike a sum of doubles, this one doesn't depend on the order in which the rows arrive.
+    mean = F.avg(F.col("score").cast("decimal(28, 12)")).cast("double")
+    means = store(scores.groupBy("slot").agg(mean.alias("mean")))
+    return (
+        lookup(scores, means, "slot", "inner", spread_by="lot")
+        .groupBy("lot")
+        .agg(F.max_by("slot", F.struct("mean", -F.col("place"))).alias("best"))
+    )
+
+
+def _flat_map(rows: DataFrame, function: Callable[..., Iterator[tuple]], columns: str) -> DataFrame:
+    """Call a function with the values of each row, and return all the rows that it yields."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = zip(*(column.to_pylist() for column in batch.columns))
+            if made := [row for values in given for row in function(*values)]:
+                yield pa.record_batch([list(column) for column in zip(*made)], schema=arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
 
-    def __init__(self, tree: Node, wrapper: Wrapper) -> None:
-        self._slots = wrapper.slots
-        self.varying = {run: wrapper.varying_blocks(run) for run in tree.walk() if run.blocks}
-        self._length = self._varying_length(tree)
-        self._parents: dict[Node, Node] = {}
-        self.scores: dict[Node, float] = {}
-        self._opening = self._opening_runs()
-        articles = (node for node in tree.walk() if node.tag == "article")
-        self._inside_articles = {node for article in articles for node in article.walk()}
-        self._score(tree, in_article=False)
-
-    def article_runs(self, slot_scores: dict[Slot, float]) -> list[Node]:
-        """Return the runs of the container whose slot scores best over all pages."""
-        if not self.scores:
-            return []
-        best = max(self.scores, key=lambda node: slot_scores[self._slots[node]])
-        return [run for part in self._parts_with(best) for run in self._readable_runs(part)]
-
-    def with_headline(self, runs: list[Node], blocks: list[Block]) -> str:
-        """Join the blocks of the article's runs. If they lack a headline, take the last before.
-
-        Outside an article element, a headline that is a link is taken for the site's name.
-        """
-        headlines = []
-        if runs and not any(block.is_headline for block in blocks):
-            for run in takewhile(lambda run: run is not runs[0], self.varying):
-                found = (block for block in self.varying[run] if block.is_headline)
-                headlines += [b for b in found if run in self._inside_articles or not b.link_chars]
-        return "\n".join(block.text for block in headlines[-1:] + blocks)
-
-    def _opening_runs(self) -> set[Node]:
-        """Return the runs with a headline, and after each the first with a paragraph's worth."""
-        opening, awaits_lead = set(), False
-        for run, blocks in self.varying.items():
-            has_lead = text_length(b for b in blocks if not b.is_headline) >= _MIN_LEAD_CHARS
-            if any(block.is_headline for block in blocks) or awaits_lead and has_lead:
-                opening.add(run)
-                awaits_lead = blocks[-1].is_headline
-        return opening
-
-    def _score(self, node: Node, in_article: bool) -> float:
-        in_article = in_article or node.tag in _ARTICLE_TAGS
-        weight, opens = 0.0, False
-        for child in node.children:
-            if child.blocks:
-                weight += text_length(self.varying[child])
-                weight += _TEMPLATE_WEIGHT * text_length(child.blocks)
-                opens |= child in self._opening
-            elif not self._is_furniture(child) and not self._is_reply(child, node):
-                self._parents[child] = node
-                weight += self._score(child, in_article) / 2
-        if weight:
-            self.scores[node] = weight * _LANDMARK_FACTOR ** (in_article + opens)
-        return weight
-
-    def _varying_length(self, node: Node) -> int:
-        return sum(text_length(self.varying[run]) for run in node.walk() if run.blocks)
-
-    def _is_furniture(self, node: Node) -> bool:
-        """Believe the markup or a caption, unless that would cost the article."""
-        if node.is_marked_furniture:
-            return not self._wraps_article(node)
-        if not node.is_captioned_furniture:
-            return False
-        if self._opening:
-            return self._opening.isdisjoint(node.walk())
-        return 2 * self._varying_length(node) < self._length
-
-    def _wraps_article(self, node: Node) -> bool:
-        """Tell a frame around the whole page, such as ``sidebar-left``, from the sidebar in it."""
-        _, *inner = nodes = list(node.walk())
-        tags, length = {one.tag for one in nodes}, self._varying_length(node)
-        if "main" in tags:
-            return True
-        if any(block.is_headline for run in inner for block in run.blocks):
-            return "article" in tags or 2 * length > self._length
-        is_frame = node.tag in ("div", "form") and any(one.is_marked_furniture for one in inner)
-        return is_frame and 0 < length == self._length
-
-    def _is_reply(self, node: Node, parent: Node) -> bool:
-        """A nested article is, by HTML's convention, a comment, unless it opens the text."""
-        is_nested = node.tag == "article" and self._article_around(parent) is not None
-        return is_nested and self._opening.isdisjoint(node.walk())
-
-    def _article_around(self, node: Node | None) -> Node | None:
-        while node and node.tag != "article":
-            node = self._parents.get(node)
-        return node
-
-    def _parts_with(self, best: Node) -> list[Node]:
-        """Widen a container to the article element around it, or to its siblings of one kind."""
-        if article := self._article_around(best):
-            return [article]
-        if best.style or best.tag == "section":
-            siblings = (one for one in self._parents[best].children if one in self._parents)
-            return [one for one in siblings if (one.label, one.style) == (best.label, best.style)]
-        return [best]
-
-    def _readable_runs(self, node: Node) -> Iterator[Node]:
-        for child in node.children:
-            if child.blocks:
-                yield child
-            elif child in self._parents and not _is_link_list(child):
-                yield from self._readable_runs(child)
-
-
-def _is_link_list(node: Node) -> bool:
-    blocks = [block for run in node.walk() for block in run.blocks]
-    links = sum(block.link_chars for block in blocks)
-    return node.tag not in ("td", "th") and links > _MAX_LINK_SHARE * (links + text_length(blocks))
+
+def _outline(host: str, lot: bytes, html: str) -> Iterator[tuple]:
+    tree = parse(html)
+    digest_texts(tree)
+    yield host, lot, len(html.encode()), pack(tree), list(set(label_paths(host, tree).values()))
+
+
+def _cohort_template(host: str, cohort: int, pages: list[dict]) -> Iterator[tuple]:
+    """Merge the pages. A node whose path no other page of the host has needs no common slot."""
+    trees = []
+    for page in sorted(pages, key=lambda page: page["lot"]):
+        trees.append(tree := unpack(page["outline"]))
+        if lone := set(page["lone"] or ()):
+            paths = label_paths(host, tree)
+            for node in paths:
+                node.children = [child for child in node.children if paths[child] not in lone]
+    yield host, cohort, pack(Wrapper(trees).typical_page())
+
+
+def _merge_templates(host: str, cohort: int, templates: list[str]) -> Iterator[tuple]:
+    yield host, cohort, pack(Wrapper(map(unpack, templates)).typical_page())
+
+
+def _place(host: str, typical_page: str, pages: list[dict]) -> Iterator[tuple]:
+    template = HostTemplate(host, unpack(typical_page))
+    for page in pages:
+        nodes = list(unpack(page["outline"]).walk())
+        slots, texts = template.slots_of(nodes[0]), []
+        runs = [node for node in nodes if node.blocks]
+        for run in runs:
+            whole, blocks = text_keys(slots[run], run)
+            texts += [(slots[run], whole, True), *((slots[run], key, False) for key in set(blocks))]
+        longest = max((run.blocks for run in runs), key=text_length, default=None)
+        article = digest(f"{host} {longest}")
+        yield host, page["lot"], page["outline"], [slots[node] for node in nodes], article, texts
+
+
+def _page(outline: str, slots: list[int], constants: list | None) -> tuple[Page, dict[Node, int]]:
+    tree, constant, varying = unpack(outline), set(constants or ()), {}
+    slot_of = dict(zip(tree.walk(), slots))
+    for run in (node for node in slot_of if node.blocks):
+        varying[run] = run.blocks
+        if constant:
+            whole, keys = text_keys(slot_of[run], run)
+            own = [block for block, key in zip(run.blocks, keys) if key not in constant]
+            varying[run] = [] if whole in constant else own
+    return Page(tree, varying), slot_of
+
+
+def _scores(lot: bytes, outline: str, slots: list[int], constants: list | None) -> Iterator[tuple]:
+    page, slot_of = _page(outline, slots, constants)
+    for place, (node, score) in enumerate(page.scores.items()):
+        yield lot, slot_of[node], place, score
+
+
+def _article(
+    host: str, lot: bytes, outline: str, slots: list[int], constants: list | None, best: int | None
+) -> Iterator[tuple]:
+    page, slot_of = _page(outline, slots, constants)
+    article = page.article(next((node for node in page.scores if slot_of[node] == best), None))
+    blocks = (block for node in slot_of for block in node.blocks)
+    numbers: dict[Block, int] = {block: n for n, block in enumerate(blocks)}
+    whole, own = ([numbers[block] for block in one] for one in (article.whole, article.own))
+    yield host, lot, whole, own, article.n_blocks, article.n_varying
+
+
+def _read_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def text(html: str, chosen: list[int] | None) -> str:
+        if chosen is None:
+            return main_texts([html])[0]
+        blocks = [block for node in parse(html).walk() for block in node.blocks]
+        return "\n".join(blocks[n].text for n in chosen)
+
+    for rows in batches:
+        texts = list(map(text, rows["html"].to_pylist(), rows["chosen"].to_pylist()))
+        yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -7,13 +7,14 @@ there. Text that stays the same from page to page is template; text that varies
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from tellerlake.llm.alignment import Slot, match_trees
 from tellerlake.llm.dom import Block, Node
 
 # A single block amid varying text takes more evidence than a whole run that never changes.
-_BLOCK_PAGES, _BLOCK_SHARE = 4, 0.8
+BLOCK_PAGES, BLOCK_SHARE = 4, 0.8
 
 
 class Wrapper:
@@ -21,9 +22,9 @@ class Wrapper:
 
     def __init__(self, pages: Iterable[Node]) -> None:
         self.slots: dict[Node, Slot] = {}
-        root, seen = Slot(()), set()
+        self.root, seen = Slot(Node("body").label), set()
         for page in pages:
-            self._merge(root, page)
+            self._merge(page)
             runs = [(self.slots[node], tuple(node.blocks)) for node in page.walk() if node.blocks]
             # Copies of one article count once, or it would pass for template.
             longest = max((run for _, run in runs), key=text_length, default=None)
@@ -40,15 +41,40 @@ class Wrapper:
         recurring = sum(count for count in slot.runs.values() if count > 1)
         if slot.runs[tuple(run.blocks)] > 1 and 2 * recurring > pages:
             return []
-        constant_from = max(_BLOCK_PAGES, _BLOCK_SHARE * pages)
+        constant_from = max(BLOCK_PAGES, BLOCK_SHARE * pages)
         return [block for block in run.blocks if slot.blocks[block] < constant_from]
 
-    def _merge(self, root: Slot, page: Node) -> None:
+    def typical_page(self) -> Node:
+        """Return a page that fills every slot, with the class and the run most usual there.
+
+        It stands for these pages when their template is merged with others.
+        """
+        styles, runs, blocks = (defaultdict(Counter) for _ in range(3))
+        for node, slot in self.slots.items():
+            styles[slot][node.style] += 1
+            if node.blocks:
+                runs[slot][tuple(node.blocks)] += 1
+                blocks[slot].update(set(node.blocks))
+
+        def usual_run(slot: Slot) -> list[Block]:
+            def support(run: tuple) -> tuple[int, int]:
+                return max(map(blocks[slot].get, run)), runs[slot][run]
+
+            return list(max(runs[slot], key=support, default=()))
+
+        nodes: dict[Slot, Node] = {}
+        for slot in reversed(list(self.root.walk())):
+            children = [nodes[child] for child in slot.children]
+            style = max(styles[slot], key=styles[slot].get)
+            nodes[slot] = Node(*slot.label, style, children, usual_run(slot))
+        return nodes[self.root]
+
+    def _merge(self, page: Node) -> None:
         """Put each node into a slot of its own, and give unmatched ones new slots in their places.
 
         So a slot has at most one run from each page, and its runs add up to its pages.
         """
-        self.slots |= match_trees(root, page)
+        self.slots |= match_trees(self.root, page)
         for node in page.walk():
             slot, place = self.slots[node], 0
             slot.styles.add(node.style)
@@ -63,4 +89,4 @@ class Wrapper:
 
 def text_length(blocks: Iterable[Block]) -> int:
     """Count the characters outside links."""
-    return sum(len(block.text) - block.link_chars for block in blocks)
+    return sum(block.chars - block.link_chars for block in blocks)

@@ -187,3 +187,35 @@ def test_a_large_host_is_split_and_odd_rows_are_returned(spark, either_size):
     assert collected(extract_main_text(pages), "page_id", "url", "text") == in_order(
         expected + odd + [(n, url, "") for n, url, _ in empty]
     )
+
+
+def test_the_template_is_decided_over_all_pages_of_a_host(spark, either_size):
+    def page(blocks):
+        return f"<article><p>{'<p>'.join(blocks)}</article>"
+
+    def with_shared_lines(n):
+        kept = [*article(n), *["On seven pages in ten"] * (n % 10 < 7)]
+        return page(kept + ["On seventeen pages in twenty"] * (n % 20 < 17)), kept
+
+    def with_rare_layout(n):
+        rare = f"<section><p>{'<p>'.join(article(n))}<p>Printed for you</section>"
+        return page(article(n)) if n % 50 else rare, article(n)
+
+    def with_rare_box(n):
+        box = f"<div>{prose(-2, 9)}</div>" * (n % 50 == 0)
+        return box + unmarked_page(n), article(n)
+
+    def with_copies(n):
+        return f"<div>{n}</div>{page(article(min(n, 9)))}", article(min(n, 9))
+
+    def with_versions(n):
+        version = [*article(3), f"update {n}"]
+        return page(version), version
+
+    sites = with_shared_lines, with_rare_layout, with_rare_box, with_copies, with_versions
+    rows = [(n, f"//{site.__name__}.example", *site(n)) for site in sites for n in range(200)]
+    pages = frame(spark, [row[:3] for row in rows], "page_id bigint, url string, html string")
+    expected = in_order((n, url, "\n".join(blocks)) for n, url, _, blocks in rows)
+    for cohort_pages in (4, 32):
+        texts = extract_main_text(pages, cohort_pages)
+        assert collected(texts, "page_id", "url", "text") == expected
