@@ -7,13 +7,13 @@ affordable because children that must weigh the same against a slot are weighed
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
 
-from tellerlake.llm.dom import Block, Node
+from tellerlake.llm.dom import Block, Node, descend
 
 _STYLE_WEIGHT = 4
 _OTHER_TEXT = Block("", 0, 0, False)
@@ -54,7 +54,7 @@ def match_trees(root: Slot, page: Node) -> dict[Node, Slot]:
             pairs, candidates, children = _evident_pairs(slot, node)
             waiting += pairs
             if candidates and children:
-                waiting += matcher.best_pairs(candidates, children)[1]
+                waiting += descend(matcher.best_pairs(candidates, children))[1]
     return slots
 
 
@@ -63,7 +63,7 @@ class _Matcher:
         self._root, self._page = root, page
         self._weights: dict[tuple[Slot, Node], int] = {}
 
-    def best_pairs(self, candidates: list[Slot], children: list[Node]) -> tuple[int, _Pairs]:
+    def best_pairs(self, candidates: list[Slot], children: list[Node]) -> Generator:
         """Return the weight and the pairs of the best matching of two rows of siblings."""
         shapes, kinds, holders = {}, defaultdict(list), defaultdict(set)
         shape_numbers = np.empty(len(children), np.intp)
@@ -84,12 +84,12 @@ class _Matcher:
             by_shape = []
             for shape in shapes:
                 is_like = candidate.label == shape.label
-                by_shape.append(self._weight(candidate, shape) if is_like else 0)
+                by_shape.append((yield self._weight(candidate, shape)) if is_like else 0)
             weights = np.array(by_shape)[shape_numbers]
             held = (block for slot in candidate.walk() for block in slot.blocks) if holders else ()
             for kind in {kind for block in held for kind in holders.get(block, ())}:
                 if candidate.label == kind.label:
-                    weights[members[kind]] = self._weight(candidate, kind)
+                    weights[members[kind]] = yield self._weight(candidate, kind)
             row = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights))
             slot_adds = row > best[1:]
             best[1:] = row
@@ -104,7 +104,7 @@ class _Matcher:
                 pairs.append((candidate, children[n]))
         return int(best[-1]), pairs
 
-    def _weight(self, slot: Slot, node: Node) -> int:
+    def _weight(self, slot: Slot, node: Node) -> Generator:
         if (slot, node) in self._weights:
             return self._weights[slot, node]
         same_style = bool(node.style) and node.style in slot.styles
@@ -114,9 +114,9 @@ class _Matcher:
         if node.children:
             pairs, candidates, children = _evident_pairs(slot, node)
             for pair in pairs:
-                weight += self._weight(*pair)
+                weight += yield self._weight(*pair)
             if candidates and children:
-                weight += self.best_pairs(candidates, children)[0]
+                weight += (yield self.best_pairs(candidates, children))[0]
                 self._weights[slot, node] = weight
         return weight
 

@@ -6,11 +6,11 @@ without being content, such as adverts and comments, and hosts with one page.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from itertools import takewhile
 from typing import NamedTuple
 
-from tellerlake.llm.dom import Block, Node
+from tellerlake.llm.dom import Block, Node, descend
 from tellerlake.llm.wrappers import text_length
 
 _ARTICLE_TAGS = ("article", "main")
@@ -46,7 +46,7 @@ class Page:
         self._opening = self._opening_runs()
         articles = (node for node in tree.walk() if node.tag == "article")
         self._inside_articles = {node for article in articles for node in article.walk()}
-        self._score(tree, in_article=False)
+        descend(self._score(tree, in_article=False))
 
     def article(self, best: Node | None) -> Article:
         """Return the article around the container whose slot scores best over all pages, if any."""
@@ -79,7 +79,7 @@ class Page:
                 awaits_lead = blocks[-1].is_headline
         return opening
 
-    def _score(self, node: Node, in_article: bool) -> float:
+    def _score(self, node: Node, in_article: bool) -> Generator:
         in_article = in_article or node.tag in _ARTICLE_TAGS
         weight, opens = 0.0, False
         for child in node.children:
@@ -89,7 +89,7 @@ class Page:
                 opens |= child in self._opening
             elif not self._is_furniture(child) and not self._is_reply(child, node):
                 self._parents[child] = node
-                weight += self._score(child, in_article) / 2
+                weight += (yield self._score(child, in_article)) / 2
         if weight:
             self.scores[node] = weight * _LANDMARK_FACTOR ** (in_article + opens)
         return weight
@@ -137,15 +137,21 @@ class Page:
             return [one for one in siblings if (one.label, one.style) == (best.label, best.style)]
         return [best]
 
-    def _readable_runs(self, node: Node) -> Iterator[Node]:
-        for child in node.children:
-            if child.blocks:
-                yield child
-            elif child in self._parents and not _is_link_list(child):
-                yield from self._readable_runs(child)
-
-
-def _is_link_list(node: Node) -> bool:
-    blocks = [block for run in node.walk() for block in run.blocks]
-    links = sum(block.link_chars for block in blocks)
-    return node.tag not in ("td", "th") and links > _MAX_LINK_SHARE * (links + text_length(blocks))
+    def _readable_runs(self, part: Node) -> Iterator[Node]:
+        waiting, link_lists = part.children[::-1], _link_lists(part)
+        while waiting:
+            node = waiting.pop()
+            if node.blocks:
+                yield node
+            elif node in self._parents and node not in link_lists:
+                waiting += reversed(node.children)
+
+
+def _link_lists(part: Node) -> set[Node]:
+    """Return the nodes, other than table cells, whose text is mostly links."""
+    links, chars = {}, {}
+    for node in reversed(list(part.walk())):
+        links[node] = sum(map(links.get, node.children)) + sum(b.link_chars for b in node.blocks)
+        chars[node] = sum(map(chars.get, node.children)) + sum(b.chars for b in node.blocks)
+    boxes = (node for node in links if node.tag not in ("td", "th"))
+    return {node for node in boxes if links[node] > _MAX_LINK_SHARE * chars[node]}

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from typing import NamedTuple
+from typing import Any, NamedTuple, TypeVar
+
+T = TypeVar("T")
 
 # HTML elements by their part in the tree. All others are inline and just contribute their text.
 _CONTAINERS = frozenset(
@@ -56,7 +58,6 @@ _FURNITURE_CAPTION = re.compile(
     re.IGNORECASE,
 )
 
-_MAX_DEPTH = 100
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
@@ -116,6 +117,19 @@ class Node:
             waiting += reversed(node.children)
 
 
+def descend(call: Generator[Generator, Any, T]) -> T:
+    """Run a recursion of any depth, written as a generator that yields its calls for results."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            calls.pop()
+            result = finished.value
+    return result
+
+
 def parse(html: str) -> Node:
     """Return the tree of any text. Unclosed and stray tags are tolerated."""
     builder = _TreeBuilder()
@@ -155,10 +169,9 @@ class _TreeBuilder(HTMLParser):
             if holder and node.names.isdisjoint(_ADVERT_WORDS):
                 return
             holder = None
-        elif holder and len(self._open) < _MAX_DEPTH:
-            if tag in _CONTAINERS or node.is_marked_furniture:
-                holder.children.append(node)
-                holder = node
+        elif holder and (tag in _CONTAINERS or node.is_marked_furniture):
+            holder.children.append(node)
+            holder = node
         self._open.append((tag, holder))
         self._open_tags[tag] += 1
 

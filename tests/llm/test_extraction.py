@@ -166,6 +166,19 @@ def test_a_page_alone_and_beside_its_copy(html, expected):
     assert main_texts([html, html]) == [expected] * 2
 
 
+@pytest.mark.parametrize("depth", [100, 1200])
+@pytest.mark.parametrize("level", ["<div>", "<div></div><div>"])
+def test_furniture_is_left_out_at_any_depth(level, depth):
+    def page(n):
+        return (
+            f"{level * depth}<nav>menu {n}</nav><p>{'<p>'.join(article(n))}"
+            f"<div class=ad>buy {n}</div><aside>side {n}</aside><form>name {n}</form>"
+            f"<div class=comment>talk {n}</div><footer>end {n}"
+        )
+
+    assert main_texts([page(n) for n in range(2)]) == ["\n".join(article(n)) for n in range(2)]
+
+
 def test_tag_soup_never_fails():
     random = Random(0)
     tags = "div p a h1 li td tr table nav script b article svg br".split()
