@@ -38,7 +38,8 @@ def find_licenses(
 
     Args:
         gram_words: The k of the k-grams. A template with fewer words is refused.
-        max_drift: Diagonals at most this far apart are merged.
+        max_drift: Diagonals at most this far apart are always merged. Longer templates get as
+            much as the longest insertion or deletion that can still reach ``min_score``.
         min_score: The least share of agreeing words, in the longer of template and span.
 
     Returns:
@@ -48,7 +49,12 @@ def find_licenses(
     """
     places = _template_places(documents.sparkSession, templates, gram_words)
     split = keyed(documents).select(*KEY, "doc_id", plain_words("text").alias("words"))
-    spans = _verify(_merge_diagonals(_votes(split, places, gram_words), max_drift), gram_words)
+    diagonals = (
+        _votes(split, places, gram_words)
+        .withColumn("length", F.col("n_grams") + gram_words - 1)
+        .withColumn("slack", _slack(F.col("length"), min_score))
+    )
+    spans = _verify(_merge_diagonals(diagonals, max_drift), gram_words)
     match = F.struct("start", "end", "template", "label", "score", "verbatim")
     matches = (
         _without_outscored(spans.where(F.col("score") >= min_score))
@@ -114,42 +120,69 @@ def _votes(split: DataFrame, places: DataFrame, gram_words: int) -> DataFrame:
     )
 
 
+def _slack(length: Column, min_score: float) -> Column:
+    """Return the most words that a span can add to a template and pass. It can drop no more."""
+    if min_score <= 0:
+        return F.lit(float("inf"))
+    return F.floor(F.round(length / min_score, 6)) - length
+
+
 def _merge_diagonals(diagonals: DataFrame, max_drift: int) -> DataFrame:
     """Pool the votes of neighbouring diagonals. A verbatim one stays by itself."""
     in_order = Window.partitionBy(*KEY).orderBy("template", "diagonal")
+    drift = F.greatest("slack", F.lit(max_drift))
     continues = (
         (F.lag("template").over(in_order) == F.col("template"))
-        & (F.col("diagonal") - F.lag("diagonal").over(in_order) <= max_drift)
+        & (F.col("diagonal") - F.lag("diagonal").over(in_order) <= drift)
         & ~(F.lag("verbatim").over(in_order) | F.col("verbatim"))
     )
     return (
         diagonals.withColumn("opens", ~continues.eqNullSafe(True))
         .withColumn("band", F.count_if("opens").over(in_order))
-        .groupBy(*KEY, "band", "template", "label", "n_grams", "verbatim")
+        .groupBy(*KEY, "band", "template", "label", "length", "slack", "verbatim")
         .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
     )
 
 
 def _verify(bands: DataFrame, gram_words: int) -> DataFrame:
-    """Score each band by a chain of its votes that advances in both document and template."""
+    """Score each band by the best chain of its votes that advances in document and template.
+
+    A band may also hold stray votes before, in or after the wording, which that chain passes by.
+    """
+    votes, length, slack = F.col("votes"), F.col("length"), F.col("slack")
 
     def link(vote: Column, words: Column) -> Column:
         return F.struct(vote.alias("last"), words.alias("words"))
 
-    def extend(chain: Column, vote: Column) -> Column:
-        steps = [vote[side] - chain["last"][side] for side in ("position", "place")]
-        gain = F.least(*steps, F.lit(gram_words))
-        return F.when(gain > 0, link(vote, chain["words"] + gain)).otherwise(chain)
-
-    first = F.col("votes")[0]
-    longer = F.greatest(F.col("end") - F.col("start"), F.col("n_grams") + gram_words - 1)
-    return (
-        bands.withColumn("chain", F.aggregate("votes", link(first, F.lit(gram_words)), extend))
-        .withColumn("start", first["position"].cast("bigint"))
-        .withColumn("end", F.col("chain.last.position").cast("bigint") + gram_words)
-        .withColumn("score", F.col("chain.words") / longer)
-        .drop("votes", "chain")
-    )
+    def extend(chains: Column, vote: Column) -> Column:
+        def words_after(chain: Column) -> Column:
+            steps = [vote[side] - chain["last"][side] for side in ("position", "place")]
+            gain = F.least(*steps, F.lit(gram_words))
+            return F.when(gain > 0, chain["words"] + gain)
+
+        return F.concat(chains, F.array(link(vote, F.array_max(F.transform(chains, words_after)))))
+
+    def span(first: Column, last: Column, words: Column) -> Column:
+        start, end = first["position"].cast("bigint"), last["position"].cast("bigint") + gram_words
+        score = words / F.greatest(end - start, length)
+        ranked = {"score": score, "brevity": start - end, "start": start, "end": end}
+        return F.struct(*(value.alias(name) for name, value in ranked.items()))
+
+    def best_from(first: Column, index: Column) -> Column:
+        def can_follow(vote: Column) -> Column:
+            is_near = (vote["position"] - first["position"]).between(1, length + slack)
+            return is_near & (vote["place"] > first["place"])
+
+        # A position has at most one vote per place, so later votes lie beyond any passing span.
+        reach = F.least((length + slack) * length, F.size(votes) - index).cast("int")
+        following = F.filter(F.slice(votes, index + 1, reach), can_follow)
+        chains = F.aggregate(following, F.array(link(first, F.lit(gram_words))), extend)
+        spans = F.transform(chains, lambda chain: span(first, chain["last"], chain["words"]))
+        return F.when(first["place"] <= slack, F.array_max(spans))
+
+    whole = span(votes[0], F.element_at(votes, -1), length)
+    best = F.when(F.col("verbatim"), whole).otherwise(F.array_max(F.transform(votes, best_from)))
+    return bands.select("*", F.inline(F.array(best))).drop("votes", "brevity")
 
 
 def _without_outscored(spans: DataFrame) -> DataFrame:

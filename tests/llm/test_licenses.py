@@ -56,6 +56,26 @@ def test_an_edited_notice_is_one_span_and_a_scrambled_one_none(spark):
     assert scrambled == half == []
 
 
+def test_one_long_edit_is_bridged_as_far_as_the_score_allows(spark):
+    # The edits of the 49-word notice are made up for the test.
+    words, added = plain(NOTICES[0].text), plain(prose(1, 9))
+    shortened = words[:16] + words[22:]
+    cases = [
+        (shortened, [(0, 43, 43 / 49)]),
+        (words[:16] + words[23:], [(0, 42, 42 / 49)]),
+        (words[:16] + words[24:], []),
+        (words[:16] + added[:8] + words[16:], [(0, 57, 49 / 57)]),
+        (words[:16] + added + words[16:], []),
+        (words[:3] + added[:3] + shortened + added[:3] + words[-3:], [(6, 49, 43 / 49)]),
+        (words[:16] + words[23:26] + words[16:], [(0, 52, 49 / 52)]),
+        (shortened * 2, [(0, 43, 43 / 49), (43, 86, 43 / 49)]),
+    ]
+    found = matches_in(spark, *(" ".join(text) for text, _ in cases))
+    assert [[(m.label, m.start, m.end, m.score) for m in matches] for matches in found] == [
+        [("mit", *span) for span in spans] for _, spans in cases
+    ]
+
+
 def test_a_notice_is_not_also_taken_for_its_relatives(spark):
     found = matches_in(spark, *(notice.text for notice in NOTICES))
     assert [{one.label for one in matches} for matches in found] == [{n.label} for n in NOTICES]
