@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.lookup import resolve
+from tellerlake.operators.skew import is_small, rereadable
 from tellerlake.schemas import DIMENSIONS
 from tellerlake.warehouse import Warehouse, tables
 
@@ -35,14 +37,26 @@ class Dimensions:
         owned_accounts = resolve(accounts, customers, "customer_id", spread_by="account_id")
         return resolve(cards, owned_accounts, "account_id", spread_by="card_id")
 
-    def describe(self, transactions: DataFrame) -> DataFrame:
+    def describe(
+        self, transactions: DataFrame, deal: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Add the fact's columns. Where a dimension row is missing, even its id becomes null.
 
         The chain from card to customer is joined first, so the transactions take part in two joins
-        instead of four. The terminal comes before the card, while the rows are still narrow.
+        instead of four. Terminals that need a shuffle come before the card, while the rows are
+        still narrow. Those that can be broadcast come last, so their cities are never shuffled.
+
+        Args:
+            deal: Takes the rows to the tasks in which they are to end up.
         """
         terminals = self.terminals.select("terminal_id", F.col("city").alias("terminal_city"))
-        placed = resolve(transactions, terminals, "terminal_id", spread_by="txn_id")
-        return resolve(
-            placed, self.card_owners(), "card_id", spread_by="txn_id", sampled_from=transactions
-        )
+        terminals, owners = rereadable(terminals), self.card_owners()
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return resolve(rows, terminals, "terminal_id", spread_by="txn_id")
+
+        def owned(rows: DataFrame) -> DataFrame:
+            rows = resolve(rows, owners, "card_id", spread_by="txn_id", sampled_from=transactions)
+            return deal(rows) if deal else rows
+
+        return placed(owned(transactions)) if is_small(terminals) else owned(placed(transactions))

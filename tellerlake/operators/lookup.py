@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.key_filter import with_possible_match
+from tellerlake.operators.rows import union_all
 from tellerlake.operators.skew import HotKeys, is_small
 
 _SALT = "_salt"
@@ -41,6 +43,24 @@ def lookup(
     return _salted_join(rows, table, hot, how, spread_by)
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, spread_by: str
+) -> DataFrame:
+    """Do a :func:`lookup` in which few rows find a match, shuffling only those that may.
+
+    A ``left`` or ``anti`` join reads ``rows`` twice, so they should come straight from files.
+    """
+    if is_small(table):
+        return lookup(rows, table, on, how, spread_by=spread_by)
+    keys = [on] if isinstance(on, str) else list(on)
+    marked = with_possible_match(rows, table, keys, "_may_match")
+    candidates = marked.where("_may_match").drop("_may_match")
+    joined = lookup(candidates, table, keys, how, spread_by=spread_by, sampled_from=rows)
+    if how in ("inner", "semi"):
+        return joined
+    return union_all([joined, marked.where("NOT _may_match").drop("_may_match")])
+
+
 def resolve(
     rows: DataFrame,
     table: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tellerlake.operators.lookup import lookup
 from tellerlake.operators.skew import rereadable
 from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
-from tellerlake.warehouse.layout import in_ranges_of
+from tellerlake.warehouse.layout import as_given, in_ranges_of
 from tellerlake.warehouse.table import Table
 from tellerlake.warehouse.version import Progress
 
@@ -28,7 +29,8 @@ def rebuild_fact(
     """Replace the stored fact by that of the given transactions, noting if any were streamed."""
     fact = warehouse[tables.FACT]
     origin = Progress(_CHANGE_STREAM, fact.version().number) if streamed else None
-    return fact.replace(dimensions.describe(transactions), origin, in_ranges_of(transactions))
+    in_order = partial(in_ranges_of(transactions), layout=fact.layout)
+    return fact.replace(dimensions.describe(transactions, in_order), origin, as_given)
 
 
 def extend_fact(warehouse: Warehouse, transactions: DataFrame, dimensions: Dimensions) -> Table:

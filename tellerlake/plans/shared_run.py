@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tellerlake.dimensions import Dimensions
 from tellerlake.fraud.rules import DEFAULT_RULES, Rule
-from tellerlake.operators.lookup import lookup
+from tellerlake.operators.lookup import sparse_lookup
 from tellerlake.operators.rows import union_all
+from tellerlake.operators.skew import rereadable
 from tellerlake.plans.batch_load import copy_source
 from tellerlake.plans.change_load import apply_landed_events
 from tellerlake.plans.fact import rebuild_fact
@@ -67,5 +68,5 @@ def fact_with_alerts(warehouse: Warehouse) -> DataFrame:
     """Return the fact with ``fraud_types``, the alerts that begin at each transaction, or null."""
     alerts = union_all(warehouse[layout].read() for layout in tables.ALERTS.values())
     listed = F.array_join(F.sort_array(F.collect_set("fraud_type")), ",").alias("fraud_types")
-    flagged = alerts.groupBy(F.col("fraud_txn_id").alias("txn_id")).agg(listed)
-    return lookup(warehouse[tables.FACT].read(), flagged, "txn_id", spread_by="txn_id")
+    flagged = rereadable(alerts.groupBy(F.col("fraud_txn_id").alias("txn_id")).agg(listed))
+    return sparse_lookup(warehouse[tables.FACT].read(), flagged, "txn_id", spread_by="txn_id")

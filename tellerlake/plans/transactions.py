@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.times import utc_month
 from tellerlake.operators.ordered import OrderedGroups, row_number
 from tellerlake.operators.rows import side_by_side
+from tellerlake.operators.skew import rereadable
 from tellerlake.session import materialize
 
 
@@ -33,6 +34,7 @@ def unify(copied: DataFrame, streamed: DataFrame) -> DataFrame:
     """Return every transaction of either side once, with its ``origin``. The copy wins.
 
     The stream only goes back so far. Older copied rows, which are most, pass without a shuffle.
+    The others are joined once, however often the result is read.
     """
     streamed = materialize(streamed)
     first_streamed_id = streamed.agg(F.min("txn_id")).first()[0]
@@ -45,7 +47,7 @@ def unify(copied: DataFrame, streamed: DataFrame) -> DataFrame:
         .when(F.col("copied").isNull(), "stream")
         .otherwise("both")
     )
-    recent = (
+    recent = rereadable(
         side_by_side("txn_id", copied=copied.where(~is_older), streamed=streamed)
         .select(F.coalesce("copied", "streamed").alias("winner"), origin.alias("origin"))
         .select("winner.*", "origin")

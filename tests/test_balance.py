@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tellerlake import catalog
+from tellerlake.dimensions import Dimensions
 from tellerlake.operators.as_of import as_of
 from tellerlake.operators.forward_window import PERIOD, Count, Periods, forward_counts
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ordered import row_number, scan_groups
-from tellerlake.schemas import TRANSACTION
+from tellerlake.plans.shared_run import fact_with_alerts
+from tellerlake.schemas import DIMENSIONS, TRANSACTION
 from tellerlake.sources.parquet import ParquetSource
-from tests.support.compare import values_of
+from tests.support.compare import assert_same_rows, values_of
 from tests.support.settings import session_settings
 
 ROWS = 30_000
@@ -41,6 +45,26 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def inputs_of(node: str, plan: str) -> list[str]:
+    """Return the columns that go into each node of a kind, such as ``Exchange``."""
+    return re.findall(rf"^\(\d+\) {node}\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+
+
+def shuffled_share(rows: DataFrame, column: str) -> float:
+    """Run a frame, and return the rows that shuffles carried with the column per row of result."""
+
+    def carried(node) -> int:
+        below = sum(carried(node.children().apply(i)) for i in range(node.children().size()))
+        if node.nodeName() != "Exchange" or column not in list(node.schema().fieldNames()):
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        row_cnt = len(fresh.collect())
+    return carried(fresh._jdf.queryExecution().executedPlan()) / row_cnt
+
+
 def test_a_plain_window_would_not_be_balanced(events):
     numbered = events.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     assert largest_share(numbered, "n") > 0.5
@@ -129,6 +153,29 @@ def test_the_star_join_is_not_run_again_to_find_ranges(plans_of):
     assert "SortMergeJoin" in plan and "rangepartitioning" not in plan
 
 
+def test_the_shared_fact_neither_unifies_again_nor_shuffles_what_it_can_derive(plans_of):
+    (plan,) = [plan for path, plan in plans_of("shared_warehouse_run").items() if "_fact_" in path]
+    assert "FullOuter" not in plan
+    assert not any("ym#" in columns for columns in inputs_of("Exchange", plan))
+
+
+def test_cities_of_broadcast_terminals_are_not_shuffled(spark, data, capsys):
+    source = ParquetSource(spark, str(data / "sf0.001"))
+    dimensions = Dimensions(*map(source.extract, DIMENSIONS))
+    fact = dimensions.describe(source.extract(TRANSACTION), lambda rows: rows.repartition(2))
+    (shuffled,) = inputs_of("Exchange", plan_of(fact, capsys))
+    assert "card_number" in shuffled and "terminal_city" not in shuffled
+
+
+def test_fact_rows_without_an_alert_stay_in_their_task(spark, data, warehouse):
+    source = str(data / "sf0.001")
+    expected = catalog.queries()["shared_warehouse_run"](spark, source, warehouse.location)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = fact_with_alerts(warehouse)
+        assert_same_rows(fact, expected)
+        assert 0 < shuffled_share(fact, "account_number") < 0.1
+
+
 def test_mini_statements_are_cut_before_the_shuffle(spark, data, capsys):
     statements = catalog.queries()["card_latest_transactions"](spark, str(data / "sf0.001"))
     assert "row_number(), 5, Partial" in plan_of(statements, capsys)

@@ -9,12 +9,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tellerlake.operators import ordered
+from tellerlake.operators import key_filter, ordered
 from tellerlake.operators.as_of import as_of
 from tellerlake.operators.components import connected_groups
 from tellerlake.operators.forward_window import Count, forward_counts
 from tellerlake.operators.gates import beyond_stored, is_beyond, with_gates
-from tellerlake.operators.lookup import lookup, resolve
+from tellerlake.operators.lookup import lookup, resolve, sparse_lookup
 from tellerlake.operators.ranking import earliest, latest, sample_by_key
 from tellerlake.operators.rows import repeat_rows
 from tellerlake.operators.skew import HotKeys
@@ -202,3 +202,15 @@ def test_rows_are_repeated_across_chunks(spark):
     rows = frame(spark, [("none", 0), ("one", 1), ("many", 20_001)], "name string, times bigint")
     expected = [("many", copy) for copy in range(1, 20_002)] + [("one", 1)]
     assert rows_of(repeat_rows(rows, "times", "copy"), "name", "copy") == expected
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_sparse_lookup_equals_a_plain_join(spark, as_if_large, monkeypatch, how):
+    keys = [None, 3, 3, *range(-50, 150)]
+    rows = frame(spark, enumerate(keys), "id bigint, key bigint")
+    table = frame(spark, enumerate([None, 3, *range(-90, 90, 3)]), "value bigint, key int")
+    expected = rows.join(table, "key", how).toArrow()
+    assert_same_rows(sparse_lookup(rows, table, "key", how, spread_by="id"), expected)
+    # With a single word, most keys pass the filter without having a match.
+    monkeypatch.setattr(key_filter, "_WORDS", 1)
+    assert_same_rows(sparse_lookup(rows, table, "key", how, spread_by="id"), expected)
