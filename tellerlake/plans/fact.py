@@ -12,7 +12,7 @@ from tellerlake.cdc.card_history import current_states
 from tellerlake.dimensions import Dimensions
 from tellerlake.functions.times import utc_month
 from tellerlake.operators.gates import beyond_stored
-from tellerlake.operators.lookup import lookup
+from tellerlake.operators.lookup import lookup, sparse_lookup
 from tellerlake.operators.skew import rereadable
 from tellerlake.session import materialize
 from tellerlake.warehouse import Warehouse, tables
@@ -63,7 +63,8 @@ def repair_orphans(
     unrepaired = fact.read().where(F.col("card_id").isNull()).drop(*owners.columns)
     fact.upsert(unrepaired.join(repairs, "txn_id"), ["txn_id"])
 
-    stored = lookup(fact.read(), orphans.select("txn_id"), "txn_id", "semi", spread_by="txn_id")
+    orphan_ids = orphans.select("txn_id")
+    stored = sparse_lookup(fact.read(), orphan_ids, "txn_id", "semi", spread_by="txn_id")
     return stored.withColumn("repaired", F.col("card_id").isNotNull())
 
 

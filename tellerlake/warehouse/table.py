@@ -27,8 +27,8 @@ from tellerlake.functions.times import LAST_SECOND, date_of_second, is_within_se
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.rows import conform, union_all
 from tellerlake.schemas import Columns, ddl
-from tellerlake.session import materialize
-from tellerlake.warehouse.layout import DAY, MONTH, Layout, Spread
+from tellerlake.session import materialize, one_file_per_task
+from tellerlake.warehouse.layout import DAY, MONTH, Layout, Spread, as_given, in_ranges
 from tellerlake.warehouse.version import Progress, Version, load_number_of, partition_of
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -39,6 +39,7 @@ Period = tuple[int, int]
 
 _VERSION_FILES = "_versions/*.json"
 _FOLDER_IN_PATH = r".*/(load=.*)/"
+_MAX_BROADCAST_CHANGES = 1_000_000
 
 
 def _month(day: date) -> str:
@@ -163,6 +164,9 @@ class Table:
     ) -> Table:
         """Replace or add rows by key, rewriting only the folders that hold one of the keys.
 
+        A table whose files follow each other in order stays so. It is only shuffled for that if
+        rows are added or move, or if the changes are too many to broadcast.
+
         Args:
             keys: Non-null columns, the first an id. A key has to stay in its month or bucket.
             combine: Is given the changes stacked on the stored rows of their keys, and of no
@@ -179,6 +183,9 @@ class Table:
 
         folders = self._folders_to_rewrite(old, changes, keys)
         stored = self._scan(folders, self.layout.stamped_columns)
+        if not combine and self._can_patch(stored, changes, keys):
+            patched = self._patched(folders, changes, keys)
+            return self._write(patched, old, folders, progress, as_given)
         kept = self._join_keys(stored, changes, keys, "anti")
         if combine:
             matched = self._join_keys(stored, changes, keys, "semi")
@@ -228,6 +235,33 @@ class Table:
         files = self._join_keys(located, changes, keys, "semi").select("_file").distinct()
         return files.agg(F.collect_set(F.regexp_extract("_file", _FOLDER_IN_PATH, 1))).first()[0]
 
+    def _can_patch(self, stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> bool:
+        """Test for a few changes that each take the very place of one row of an ordered table."""
+        if self.layout.spread is not in_ranges:
+            return False
+        change_cnt = changes.count()
+        if change_cnt > _MAX_BROADCAST_CHANGES:
+            return False
+        place = F.struct(*self.layout.sort_by)
+        places = conform(changes, self.layout.columns).select(*keys, place.alias("_place"))
+        counts = stored.join(F.broadcast(places), list(keys)).agg(
+            F.count("*"), F.count_distinct(*keys), F.count_if(place.eqNullSafe(F.col("_place")))
+        )
+        return set(counts.first()) == {change_cnt}
+
+    def _patched(
+        self, folders: Collection[str], changes: DataFrame, keys: Sequence[str]
+    ) -> DataFrame:
+        """Return the folders' rows with the changes swapped in, one unbroken range per task."""
+        columns, stamp = self.layout.columns, self.layout.stamp
+        stored = self._scan(folders, self.layout.stamped_columns, one_file_per_task(self.spark))
+        new_rows = conform(changes, columns).select(*keys, F.struct(*columns).alias("_new"))
+        new, is_kept = F.col("_new"), F.isnull("_new")
+        return stored.join(F.broadcast(new_rows), list(keys), "left").select(
+            *[F.when(is_kept, F.col(name)).otherwise(new[name]).alias(name) for name in columns],
+            F.when(is_kept, F.col(stamp)).alias(stamp),
+        )
+
     def _join_keys(
         self, stored: DataFrame, rows: DataFrame, keys: Sequence[str], how: str
     ) -> DataFrame:
@@ -245,13 +279,18 @@ class Table:
             rows = rows.unionByName(fold.reduce(narrow(self._scan(sorted(unfolded), columns))))
         return rows.select(*self.layout.stamped_columns)
 
-    def _scan(self, folders: Iterable[str], columns: Columns | None = None) -> DataFrame:
+    def _scan(
+        self,
+        folders: Iterable[str],
+        columns: Columns | None = None,
+        session: SparkSession | None = None,
+    ) -> DataFrame:
         columns = columns or self.layout.columns
         paths = [f"{self.location}/{folder}" for folder in folders]
         if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        return (session or self.spark).read.schema(ddl(columns)).parquet(*paths)
 
     def _find_folders(self, load: str) -> list[str]:
         levels = [load, *[f"{column}=*" for column in self.layout.folder_columns]]

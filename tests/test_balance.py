@@ -176,6 +176,12 @@ def test_fact_rows_without_an_alert_stay_in_their_task(spark, data, warehouse):
         assert 0 < shuffled_share(fact, "account_number") < 0.1
 
 
+def test_a_repair_does_not_shuffle_the_fact(plans_of):
+    plans = plans_of("fact_orphan_repair")
+    built, repaired = [plan for path, plan in plans.items() if "/ods_fact_" in path]
+    assert inputs_of("Exchange", built) and not inputs_of("Exchange", repaired)
+
+
 def test_mini_statements_are_cut_before_the_shuffle(spark, data, capsys):
     statements = catalog.queries()["card_latest_transactions"](spark, str(data / "sf0.001"))
     assert "row_number(), 5, Partial" in plan_of(statements, capsys)

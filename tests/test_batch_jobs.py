@@ -71,6 +71,22 @@ def test_the_copy_job_survives_stops_and_stores_an_ordered_fact(spark, data, war
     assert None not in values_of(warehouse[tables.FACT].read_stamped(), "loaded_at")
 
 
+def test_a_repair_keeps_the_order_of_the_fact_and_its_other_rows(spark, data, warehouse):
+    source, fact = str(data / "sf0.001"), warehouse[tables.FACT]
+    many_files = {MIN_SLICE_ROWS_SETTING: "50", "spark.sql.files.minPartitionNum": "2"}
+    with session_settings(spark, many_files):
+        queries.batch_warehouse_load(spark, source, warehouse.location)
+        before = rows_of(fact.read_stamped())
+        orphans = queries.fact_orphan_repair(spark, source, warehouse.location)
+
+    files = columns_by_file(fact.read(), "txn_ts", "txn_id")
+    stored_order = [row for file in files for row in file]
+    assert len(files) >= 8 and stored_order == sorted(stored_order)
+    pairs = zip(before, rows_of(fact.read_stamped()), strict=True)
+    changed = [new[0] for old, new in pairs if old != new]
+    assert changed == values_of(orphans.where("repaired"), "txn_id") != []
+
+
 def test_a_refresh_drops_rows_that_left_the_source(spark, tmp_path, warehouse):
     for name, ids in {"full": [1, 2], "purged": [2], "empty": []}.items():
         source = Bank(tmp_path / name, {CARD: map(bank.card, ids)})

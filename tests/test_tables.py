@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tellerlake.files import Folder
 from tellerlake.session import materialize, run_concurrently, scratch_location, scratch_scope
 from tellerlake.warehouse import BUCKETS_SETTING
-from tellerlake.warehouse.layout import Layout, by_hash, by_month
+from tellerlake.warehouse.layout import Layout, by_hash, by_month, in_ranges
 from tellerlake.warehouse.version import Progress
 from tests.support.bank import DAY, at
 from tests.support.compare import rows_of, values_of
@@ -22,6 +22,7 @@ from tests.support.stops import stopping_at
 COLUMNS = {"id": "bigint", "ts": "timestamp", "note": "string"}
 MONTHLY = Layout("monthly", COLUMNS, ("id",), by_month("ts"), dated_by="ts")
 BUCKETED = Layout("bucketed", COLUMNS, ("id",), by_hash("id"))
+ORDERED = Layout("ordered", COLUMNS, ("ts", "id"), spread=in_ranges)
 JANUARY, FEBRUARY = at(16.5 * DAY - 0.5), at(16.5 * DAY)
 
 
@@ -88,6 +89,19 @@ def test_a_large_upsert_rewrites_only_the_loads_that_hold_its_keys(table, notes,
     assert untouched < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize(
+    "changed",
+    [[(1, 1)], [(1, 9)], [(1, 1), (7, 0)], [(1, 1), (1, 1)], [(3, 3), (7, 7)]],
+    ids=["in place", "moved", "added", "given twice", "stored twice"],
+)
+def test_an_upsert_into_an_ordered_table_replaces_and_adds(warehouse, notes, changed):
+    stored = [(id_, at(id_), "old") for id_ in (1, 2, 3, 3)]
+    changes = [(id_, at(seconds), None) for id_, seconds in changed]
+    table = warehouse[ORDERED].replace(notes(*stored)).upsert(notes(*changes), ["id"])
+    kept = [row for row in stored if row[0] not in dict(changed)]
+    assert rows_of(table.read()) == rows_of(notes(*kept, *changes))
+
+
 def test_an_upsert_combines_only_the_changed_keys(table, notes):
     def count_rows(rows):
         return rows.groupBy("id", "ts").agg(F.count("*").cast("string").alias("note"))
