@@ -7,7 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.cdc.envelope import CARD_EVENTS, TRANSACTION_EVENTS, dead_letters, events_of
+from tellerlake.cdc.envelope import (
+    CARD_EVENTS,
+    TRANSACTION_EVENTS,
+    dead_letters,
+    distinct_events_of,
+)
 from tellerlake.operators.rows import union_all
 from tellerlake.schemas import MESSAGE_KEY
 from tellerlake.session import run_concurrently
@@ -41,7 +46,7 @@ def land_messages(
         table.append(rows, progress)
 
     steps = [
-        partial(land, layout, events_of(messages, kind).distinct())
+        partial(land, layout, distinct_events_of(messages, kind))
         for kind, layout in LANDING_TABLES.items()
     ]
     if keep_dead_letters:

@@ -41,6 +41,9 @@ _VERSION_FILES = "_versions/*.json"
 _FOLDER_IN_PATH = r".*/(load=.*)/"
 _MAX_BROADCAST_CHANGES = 1_000_000
 
+# Ids and digit strings hardly shrink under Spark's default codec. The lowest level is the quickest.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def _month(day: date) -> str:
     return f"{day.year:04d}{day.month:02d}"
@@ -309,7 +312,8 @@ class Table:
             return self
         load = f"load={old.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         arranged = self.layout.arrange(rows, old.buckets, old.number + 1, spread)
-        arranged.write.partitionBy(self.layout.folder_columns).parquet(f"{self.location}/{load}")
+        output = arranged.write.options(**_COMPRESSION).partitionBy(self.layout.folder_columns)
+        output.parquet(f"{self.location}/{load}")
         writer = progress.name if progress else "" if adds_rows else old.writer
         new = old.after(self._find_folders(load), replaced, progress, writer)
         self._folder.create_text(_version_file(new.number), new.to_json())

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tellerlake import catalog
+from tellerlake.cdc.envelope import KINDS, distinct_events_of, events_of
 from tellerlake.dimensions import Dimensions
 from tellerlake.operators.as_of import as_of
 from tellerlake.operators.forward_window import PERIOD, Count, Periods, forward_counts
 from tellerlake.operators.lookup import lookup
 from tellerlake.operators.ordered import row_number, scan_groups
 from tellerlake.plans.shared_run import fact_with_alerts
-from tellerlake.schemas import DIMENSIONS, TRANSACTION
-from tellerlake.sources.parquet import ParquetSource
+from tellerlake.schemas import CDC_MESSAGE, DIMENSIONS, TRANSACTION
+from tellerlake.sources.parquet import ParquetSource, read_table
 from tests.support.compare import assert_same_rows, values_of
 from tests.support.settings import session_settings
 
@@ -190,3 +191,13 @@ def test_mini_statements_are_cut_before_the_shuffle(spark, data, capsys):
 def test_a_message_is_parsed_once(spark, data, capsys):
     plan = plan_of(catalog.queries()["approx_cdc_delay"](spark, str(data / "sf0.001")), capsys)
     assert plan.count('{"items":[') == 1
+
+
+@pytest.mark.parametrize("kind", KINDS, ids=lambda kind: kind.name)
+def test_only_repeated_deliveries_are_shuffled_to_drop_them(spark, data, monkeypatch, kind):
+    monkeypatch.setattr("tellerlake.operators.skew._BYTES_OF_A_SMALL_SPLIT", 0)
+    messages = read_table(spark, str(data / "sf0.001"), CDC_MESSAGE)
+    events, delivered = distinct_events_of(messages, kind), events_of(messages, kind)
+    assert_same_rows(events, delivered.distinct())
+    assert events.count() < delivered.count()
+    assert 0 < shuffled_share(events, "payload_after") < 0.1

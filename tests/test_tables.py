@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,11 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
     assert warehouse[MONTHLY].read().isEmpty()
 
 
+def test_tables_are_stored_with_zstandard(table):
+    files = [pq.read_metadata(urlparse(file).path) for file in table.read().inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_months_are_cut_at_midnight_utc_and_read_alone(table):
     january = table.read_month("202601")
     assert values_of(january, "id") == [1]
