@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from tellerlake.cdc.card_history import with_card_state
 from tellerlake.functions import predicates
 from tellerlake.functions.times import utc_date
-from tellerlake.operators.forward_window import Count, forward_counts
+from tellerlake.operators.forward_window import Count, events_near, forward_counts
 from tellerlake.operators.lookup import resolve
 from tellerlake.operators.ranking import earliest
 from tellerlake.operators.rows import union_all
-from tellerlake.operators.skew import rereadable
+from tellerlake.operators.skew import is_small, rereadable
 from tellerlake.session import run_concurrently
 
 TIMELINE = ("second", "txn_id")
@@ -214,20 +214,32 @@ class AmountProbe(Rule):
 
     def hits(self, evidence: Evidence) -> DataFrame:
         large_is_extra_row = self.large_from > self.small_up_to
-        counted = self._count(evidence.transactions, self.min_small + large_is_extra_row)
+        withdrawals = self._by_size(evidence.transactions)
+        if self.min_small > 0 and not is_small(withdrawals):
+            # Every row in the window of a hit is near a tiny withdrawal.
+            tiny = self._withdrawals(evidence.transactions.where(self._is_tiny()))
+            near = events_near(withdrawals, tiny, "card_id", "second", self.window_seconds)
+            withdrawals = rereadable(near)
+        counted = self._count(withdrawals, self.min_small + large_is_extra_row)
         return counted.where((F.col("small_cnt") >= self.min_small) & (F.col("large_cnt") > 0))
 
     def windows(self, transactions: DataFrame) -> DataFrame:
         """Count the tiny amounts and look for a large success in every withdrawal's window."""
         has_big = (F.col("large_cnt") > 0).alias("has_big")
-        return self._count(transactions).select("txn_id", "card_id", "small_cnt", has_big)
+        counted = self._count(self._by_size(transactions))
+        return counted.select("txn_id", "card_id", "small_cnt", has_big)
 
-    def _count(self, transactions: DataFrame, min_rows: int = 1) -> DataFrame:
-        withdrawals = self._withdrawals(
+    def _is_tiny(self) -> Column:
+        return F.col("amount") <= self.small_up_to
+
+    def _by_size(self, transactions: DataFrame) -> DataFrame:
+        return self._withdrawals(
             transactions,
-            (F.col("amount") <= self.small_up_to).alias("is_tiny"),
+            self._is_tiny().alias("is_tiny"),
             ((F.col("amount") >= self.large_from) & self._is_successful()).alias("is_large"),
         )
+
+    def _count(self, withdrawals: DataFrame, min_rows: int = 1) -> DataFrame:
         counts = {
             "small_cnt": Count(self.window_seconds, where=F.col("is_tiny")),
             "large_cnt": Count(self.window_seconds, where=F.col("is_large")),

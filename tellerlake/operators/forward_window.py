@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import period_number
+from tellerlake.operators.key_filter import with_possible_match
 from tellerlake.operators.ordered import OrderedGroups, next_row, previous_row, running_sum
 from tellerlake.operators.skew import HotKeys
 from tellerlake.session import materialize
@@ -75,6 +76,21 @@ class Periods:
         return period_number(F.col(self.second) + shift, length)
 
 
+def events_near(
+    events: DataFrame, marks: DataFrame, key: str, second: str, reach: int
+) -> DataFrame:
+    """Keep the events within ``reach`` seconds of a mark of their key, and some further off.
+
+    The events are not shuffled. A window of that length which holds a mark keeps all its rows.
+    """
+    length, at = 2 * max(reach, 1), F.col(second)
+    reached = F.sequence(period_number(at - reach, length), period_number(at + reach, length))
+    marked = marks.select(key, F.explode(reached).alias(PERIOD))
+    dated = events.withColumn(PERIOD, period_number(at, length))
+    near = with_possible_match(dated, marked, [key, PERIOD], "_is_near").where("_is_near")
+    return near.select(*events.columns)
+
+
 def forward_counts(
     events: DataFrame,
     key: str,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -121,12 +121,19 @@ class OrderedGroups:
         """Add each row's slice number, which rises along the order within its group."""
         return self.cuts.with_slice(rows, name) if self.cuts else rows.withColumn(name, F.lit(0))
 
-    def deal_in_order(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each task gets neighbouring slices."""
-        slices = len(self.cuts.points) + 1 if self.cuts else 1
-        tasks = min(slices, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        task = (F.col(_SLICE) * tasks / slices).cast("int")
-        return self.with_slice(rows, _SLICE).repartitionById(tasks, task).drop(_SLICE)
+    def deal_in_order(self, rows: DataFrame, min_tasks: int = 1) -> DataFrame:
+        """Shuffle rows so that each task gets neighbouring slices.
+
+        Rows are compared only with the cuts between tasks. ``min_tasks`` asks for more tasks than
+        the session's shuffle partitions, up to one per slice.
+        """
+        points = self.cuts.points if self.cuts else ()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = len(points) + 1
+        tasks = min(slices, max(partitions, min_tasks))
+        borders = [points[task * slices // tasks - 1] for task in range(1, tasks)]
+        by_task = replace(self, cuts=replace(self.cuts, points=borders) if borders else None)
+        return by_task.with_slice(rows, _SLICE).repartitionById(tasks, F.col(_SLICE)).drop(_SLICE)
 
     def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
         """Add one column per scan. If a group is cut, ``rows`` is evaluated a second time."""

@@ -12,6 +12,7 @@ from tellerlake.functions.times import utc_date, utc_month
 from tellerlake.operators.ordered import OrderedGroups
 from tellerlake.operators.ranking import latest
 from tellerlake.operators.rows import conform
+from tellerlake.operators.skew import has_known_size, input_bytes
 from tellerlake.schemas import Columns
 
 MONTH = "ym"
@@ -19,6 +20,7 @@ DAY = "utc_day"
 REVISION = "revision"
 NO_MONTH = "undated"
 IDS_PER_RANGE = 2**26
+_SOURCE_BYTES_PER_SORT = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -81,8 +83,16 @@ def in_ranges(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def in_ranges_of(source: DataFrame) -> Spread:
-    """Like :func:`in_ranges` for costly rows: the ranges come from what they were made from."""
-    return lambda rows, layout: OrderedGroups.of(source, [], layout.sort_by).deal_in_order(rows)
+    """Like :func:`in_ranges` for costly rows: the ranges come from what they were made from.
+
+    A larger source gets more ranges, so that each can be sorted in memory.
+    """
+
+    def spread(rows: DataFrame, layout: Layout) -> DataFrame:
+        tasks = input_bytes(source) // _SOURCE_BYTES_PER_SORT if has_known_size(source) else 1
+        return OrderedGroups.of(source, [], layout.sort_by).deal_in_order(rows, tasks)
+
+    return spread
 
 
 @dataclass(frozen=True)

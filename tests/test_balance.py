@@ -18,7 +18,7 @@ from tellerlake.operators.ordered import row_number, scan_groups
 from tellerlake.plans.shared_run import fact_with_alerts
 from tellerlake.schemas import CDC_MESSAGE, DIMENSIONS, TRANSACTION
 from tellerlake.sources.parquet import ParquetSource, read_table
-from tests.support.compare import assert_same_rows, values_of
+from tests.support.compare import assert_same_rows, stated, values_of
 from tests.support.settings import session_settings
 
 ROWS = 30_000
@@ -93,6 +93,21 @@ def test_a_crowd_at_the_start_of_a_period_also_crowds_the_one_before(events):
     assert set(values_of(crowded, PERIOD)) == {-1, 0}
 
 
+def test_the_probe_rule_shuffles_only_withdrawals_near_tiny_ones(
+    spark, data, as_if_large, monkeypatch
+):
+    counted_rows, source = [], str(data / "sf0.001")
+
+    def noting(withdrawals, *arguments, **options):
+        counted_rows.append(withdrawals.count())
+        return forward_counts(withdrawals, *arguments, **options)
+
+    monkeypatch.setattr("tellerlake.fraud.rules.forward_counts", noting)
+    alerts = catalog.queries()["fraud_amount_probe"](spark, source)
+    assert_same_rows(alerts, stated(source, "fraud_amount_probe"))
+    assert 0 < sum(counted_rows) < ParquetSource(spark, source).extract(TRANSACTION).count() / 4
+
+
 def test_as_of_is_balanced_when_both_sides_are_hot(events):
     joined = as_of(
         events,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tellerlake.operators import key_filter, ordered
 from tellerlake.operators.as_of import as_of
 from tellerlake.operators.components import connected_groups
-from tellerlake.operators.forward_window import Count, forward_counts
+from tellerlake.operators.forward_window import Count, events_near, forward_counts
 from tellerlake.operators.gates import beyond_stored, is_beyond, with_gates
 from tellerlake.operators.lookup import lookup, resolve, sparse_lookup
 from tellerlake.operators.ranking import earliest, latest, sample_by_key
@@ -214,3 +214,29 @@ def test_a_sparse_lookup_equals_a_plain_join(spark, as_if_large, monkeypatch, ho
     # With a single word, most keys pass the filter without having a match.
     monkeypatch.setattr(key_filter, "_WORDS", 1)
     assert_same_rows(sparse_lookup(rows, table, "key", how, spread_by="id"), expected)
+
+
+@pytest.mark.parametrize("reach", [0, 5])
+def test_all_events_near_a_mark_are_kept_and_distant_ones_dropped(spark, reach):
+    events = random_events(seed=6)
+    marks = events[::9]
+
+    def within(seconds: int) -> set[int]:
+        return {
+            id_
+            for key, second, id_, _ in events
+            if any(mark[0] == key and abs(mark[1] - second) <= seconds for mark in marks)
+        }
+
+    rows, marked = frame(spark, events, EVENT), frame(spark, marks, EVENT)
+    kept = values_of(events_near(rows, marked, "key", "second", reach), "id")
+    assert within(reach) <= set(kept) <= within(3 * reach + 1)
+    assert len(kept) == len(set(kept))
+
+
+def test_rows_can_be_dealt_in_order_to_more_tasks_than_partitions(spark, as_if_large):
+    rows = spark.range(20_000)
+    dealt = ordered.OrderedGroups.of(rows, [], ["id"]).deal_in_order(rows, min_tasks=20)
+    tasks = [task for _, task in rows_of(dealt.withColumn("task", F.spark_partition_id()))]
+    assert tasks == sorted(tasks)
+    assert (len(tasks), set(tasks)) == (20_000, set(range(20)))
